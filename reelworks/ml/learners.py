@@ -44,6 +44,7 @@ class Forest:
             maxDepth=self.max_depth or _DEEPEST_TREE,
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy=self.max_features,
+            cacheNodeIds=True,
             maxBins=_BINS,
             seed=SEED,
         )

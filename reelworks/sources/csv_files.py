@@ -44,11 +44,11 @@ class CsvSource(ABC):
 
     @abstractmethod
     def _fields(self, table: Table) -> DataFrame:
-        """``RECORD_ORDER``, the table's columns as text, and the misfit column."""
+        """``_source``, ``_record_no``, the table's columns as text, and the misfit column."""
 
     def records(self, table: Table) -> DataFrame:
         """``RECORD_ORDER``, the typed columns, and ``malformed_text``, which is null for a well-formed record."""
-        return _typed_records(self._fields(table), table)
+        return _typed_records(self._fields(table), table).toDF(*RECORD_ORDER, *table.columns, "malformed_text")
 
     def well_formed(self, table: Table) -> DataFrame:
         return self.records(table).where("malformed_text IS NULL").drop("malformed_text")
@@ -58,11 +58,12 @@ class CsvSource(ABC):
         return malformed.selectExpr(*RECORD_ORDER, "malformed_text AS record_text")
 
     def read(self, table: Table) -> DataFrame:
-        return self.well_formed(table).select(*table.columns)
+        """The well-formed records as rows of the table."""
+        return _rows(self._fields(table), table)
 
     def keys(self, table: Table) -> DataFrame:
         """The distinct keys of the well-formed records."""
-        return self.well_formed(table).select(*table.key).distinct()
+        return self.read(table).select(*table.key).distinct()
 
 
 class CsvFolder(CsvSource):
@@ -138,8 +139,7 @@ class CsvFolder(CsvSource):
     def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
         draft = self.draft_path()
         rows.select(*table.columns).write.options(**_DIALECT, header=True, emptyValue="", lineSep="\n").csv(draft)
-        written = self._read_files(table, [self.publish(table.name, draft, mode)], lineSep="\n")
-        return _typed_records(written, table).where("malformed_text IS NULL").select(*table.columns)
+        return _rows(self._read_files(table, [self.publish(table.name, draft, mode)], lineSep="\n"), table)
 
     def _parts(self, name: str) -> tuple[list[str], list[str]]:
         """The current files from other tools, and the current numbered writes."""
@@ -158,13 +158,13 @@ class CsvFolder(CsvSource):
         groups = [(foreign, {}), (own, {"lineSep": "\n"})]
         frames = [self._read_files(table, paths, **options) for paths, options in groups if paths]
         if not frames:
-            return local_frame(self.spark, [], f"source string, record_no bigint, {_field_schema(table)}")
+            return local_frame(self.spark, [], f"_source string, _record_no bigint, {_field_schema(table)}")
         return reduce(DataFrame.unionByName, frames)
 
     def _read_files(self, table: Table, paths: list[str], **options: str) -> DataFrame:
         reader = self.spark.read.schema(_field_schema(table)).options(**_READING, **options, multiLine=True)
         return reader.csv(paths).selectExpr(
-            "_metadata.file_path AS source", "monotonically_increasing_id() AS record_no", "*"
+            "_metadata.file_path AS _source", "monotonically_increasing_id() AS _record_no", "*"
         )
 
 
@@ -197,7 +197,7 @@ class CsvArchive(CsvSource):
         text = F.replace("record_text", F.lit("\uffff"), F.lit("\ufffd"))
         fields = F.inline(F.array(F.from_csv(text, _field_schema(table), _READING)))
         records = self.rows.where(F.col("file_name") == table.name)
-        return records.select(F.col("file_name").alias("source"), "record_no", fields)
+        return records.select(F.col("file_name").alias("_source"), F.col("record_no").alias("_record_no"), fields)
 
 
 def _text_table(name: str, columns: list[str]) -> Table:
@@ -208,6 +208,10 @@ def _field_schema(table: Table) -> str:
     return _text_table(table.name, [*table.columns, _MISFIT]).ddl
 
 
+def _rows(fields: DataFrame, table: Table) -> DataFrame:
+    return _typed_records(fields, table).where("_malformed IS NULL").drop("_source", "_record_no", "_malformed")
+
+
 def _typed_records(fields: DataFrame, table: Table) -> DataFrame:
     typed = {column: text_value(f"`{column}`", sql_type) for column, sql_type in table.columns.items()}
     text = "array_join(array({}), ',', '')".format(", ".join(f"`{column}`" for column in table.columns))
@@ -216,7 +220,8 @@ def _typed_records(fields: DataFrame, table: Table) -> DataFrame:
     # The test of the first field spares nearly all records from being joined up again.
     suspect = F.when(F.col(f"`{first}`").endswith(first), F.coalesce(_MISFIT, F.expr(text))).otherwise("")
     return fields.where(~suspect.isin(header, _BYTE_ORDER_MARK + header)).selectExpr(
-        *RECORD_ORDER,
+        "_source",
+        "_record_no",
         *(f"{value} AS `{column}`" for column, value in typed.items()),
-        f"coalesce({_MISFIT}, CASE WHEN {keyless} THEN {text} END) AS malformed_text",
+        f"coalesce({_MISFIT}, CASE WHEN {keyless} THEN {text} END) AS _malformed",
     )
