@@ -16,6 +16,9 @@ _INTEGER = r"\A([+-]?[0-9]+)(\.0)?\z"
 _NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# The variant type that a JSON value must have to be read as each SQL type. A date is written as a string.
+_VARIANT_TYPES = {"string": "STRING", "date": "STRING", "int": "BIGINT", "bigint": "BIGINT", "boolean": "BOOLEAN"}
+
 
 def text_value(text: str, sql_type: str) -> str:
     """Read a string expression as ``sql_type``. Integers may end in ".0"; dates are real days written yyyy-MM-dd."""
@@ -25,34 +28,39 @@ def text_value(text: str, sql_type: str) -> str:
         case "int" | "bigint":
             return f"try_cast(regexp_extract({text}, r'{_INTEGER}', 1) AS {sql_type})"
         case "double":
-            return _finite_double(text, f"{text} RLIKE r'{_NUMBER}'")
+            return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN {finite(f'try_cast({text} AS double)')} END"
         case "date":
             return f"CASE WHEN {text} RLIKE r'{_DAY}' THEN try_cast({text} AS date) END"
     raise ValueError(f"no reader for type {sql_type!r}")
 
 
-def json_value(variant: str, wanted: JsonType) -> str:
-    """Read a variant expression as ``wanted``. A value of another JSON type is null; such a list is empty."""
-    match wanted:
-        case "string" | "date":
-            text = f"CASE WHEN schema_of_variant({variant}) = 'STRING' THEN cast({variant} AS string) END"
-            return text_value(text, wanted)
-        case "int" | "bigint":
-            return f"CASE WHEN schema_of_variant({variant}) = 'BIGINT' THEN try_cast({variant} AS {wanted}) END"
-        case "double":
-            return _finite_double(variant, f"schema_of_variant({variant}) NOT IN ('STRING', 'BOOLEAN')")
-        case Mapping():
-            return _entries_with_id(variant, wanted)
-    raise ValueError(f"no reader for type {wanted!r}")
+def variant_value(variant: str, wanted: JsonType) -> str:
+    """Read a variant expression as ``wanted``. A value of another JSON type is null."""
+    if isinstance(wanted, Mapping):
+        entries = f"try_cast({variant} AS array<{struct_type(dict.fromkeys(wanted, 'variant'))}>)"
+        return f"transform({entries}, entry -> {variant_struct('entry', wanted)})"
+    if wanted == "variant":
+        return variant
+    if wanted == "double":
+        number = finite(f"try_cast({variant} AS double)")
+        return f"CASE WHEN schema_of_variant({variant}) NOT IN ('STRING', 'BOOLEAN') THEN {number} END"
+    value = text_value(f"string({variant})", wanted) if wanted == "date" else f"try_cast({variant} AS {wanted})"
+    return f"CASE WHEN schema_of_variant({variant}) = '{_VARIANT_TYPES[wanted]}' THEN {value} END"
+
+
+def variant_struct(variants: str, fields: Mapping[str, JsonType]) -> str:
+    """Read a struct of variants field by field."""
+    values = (f"'{name}', {variant_value(f'{variants}.`{name}`', wanted)}" for name, wanted in fields.items())
+    return f"named_struct({', '.join(values)})"
 
 
-def _finite_double(value: str, is_number: str) -> str:
-    number = f"try_cast({value} AS double)"
-    return f"CASE WHEN {is_number} AND abs({number}) < double('Infinity') THEN {number} END"
+def struct_type(fields: Mapping[str, JsonType]) -> str:
+    declared = (
+        f"`{name}`: {f'array<{struct_type(wanted)}>' if isinstance(wanted, Mapping) else wanted}"
+        for name, wanted in fields.items()
+    )
+    return f"struct<{', '.join(declared)}>"
 
 
-def _entries_with_id(variant: str, fields: Mapping[str, str]) -> str:
-    untyped = ", ".join(f"`{name}`: variant" for name in fields)
-    typed = ", ".join(f"'{name}', {json_value(f'entry.`{name}`', wanted)}" for name, wanted in fields.items())
-    entries = f"coalesce(try_cast({variant} AS array<struct<{untyped}>>), array())"
-    return f"filter(transform({entries}, entry -> named_struct({typed})), entry -> entry.id IS NOT NULL)"
+def finite(number: str) -> str:
+    return f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END"

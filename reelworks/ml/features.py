@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.functions.rules import is_trainable
@@ -35,7 +35,7 @@ _FLOAT_LIMIT = "3.4028234E38"
 class FeatureSpace:
     """Five numeric features, then an indicator for each language and for each of the top link ids.
 
-    Its size does not grow with the catalogue, so it is kept in memory, broadcast, and saved beside each model.
+    Its size does not grow with the catalogue, so it is kept in memory and saved beside each model.
     The encoding methods take rows of the movies table and stacked links.
     """
 
@@ -81,7 +81,8 @@ class FeatureSpace:
 
     def link_indicators(self, movies: DataFrame, links: DataFrame) -> DataFrame:
         """Distinct ``movie_id`` and ``feature`` for each link of the movies that has a feature."""
-        return self._link_features(links).distinct().join(movies, "movie_id", "left_semi")
+        features = self._listed(links).selectExpr("movie_id", "kind || '_id_' || ref_id AS feature")
+        return features.distinct().join(movies, "movie_id", "left_semi")
 
     def long_form(self, movies: DataFrame, links: DataFrame) -> DataFrame:
         """``movie_id``, ``feature`` and ``value``: the five numeric features, and the indicators that are 1."""
@@ -91,19 +92,22 @@ class FeatureSpace:
 
     def with_vectors(self, movies: DataFrame, links: DataFrame) -> DataFrame:
         """The movies with ``features``, a dense array of finite 32-bit floats."""
-        # A movie collects at most one position per feature, however many links it has.
-        ones = (
-            self._language_features(movies)
-            .union(self._link_features(links))
-            .join(F.broadcast(self.vocabulary(movies.sparkSession)), "feature")
-            .groupBy("movie_id")
-            .agg(F.collect_set("position").alias("ones"))
+        # The listed ids of one kind fit the bits of one number, so a movie's links add up to four numbers.
+        bits = (
+            f"bit_or(shiftleft(1L, int(array_position(array({_literals(ids)}), ref_id)) - 1))"
+            f" FILTER (WHERE kind = '{kind}') AS {kind}_bits"
+            for kind, ids in self.link_ids.items()
+        )
+        linked = self._listed(links).groupBy("movie_id").agg(*map(F.expr, bits))
+        language = F.array_position(F.lit(self.languages).cast("array<string>"), self._language()) - 1
+        encoded = movies.join(linked, "movie_id", "left").withColumns(
+            {"numbers": F.struct(*numeric_features(self.scaling)), "language_no": language}
         )
-        first, count = len(NUMERIC_FEATURES), len(self.names) - len(NUMERIC_FEATURES)
-        numbers = f"transform(numbers, number -> float(greatest(least(number, {_FLOAT_LIMIT}), -{_FLOAT_LIMIT})))"
-        flags = f"transform(array_repeat(0F, {count}), (zero, i) -> if(array_contains(ones, {first} + i), 1F, zero))"
-        encoded = movies.join(ones, "movie_id", "left").withColumn("numbers", F.array(*numeric_features(self.scaling)))
-        return encoded.selectExpr(*movies.columns, f"concat({numbers}, {flags}) AS features")
+        values = [f"greatest(least(numbers.{name}, {_FLOAT_LIMIT}), -{_FLOAT_LIMIT})" for name in NUMERIC_FEATURES]
+        values += [f"language_no <=> {number}" for number in range(len(self.languages))]
+        for link in LINKS:
+            values += [f"getbit(coalesce({link.kind}_bits, 0), {bit})" for bit in range(len(self.link_ids[link.kind]))]
+        return encoded.selectExpr(*movies.columns, f"array({', '.join(f'float({x})' for x in values)}) AS features")
 
     def wide_form(self, movies: DataFrame, links: DataFrame) -> DataFrame:
         """``movie_id`` and one float column per feature.
@@ -125,19 +129,21 @@ class FeatureSpace:
         used = self.vocabulary(movies.sparkSession).join(counts, "feature", "left")
         return used.select("position", "feature", "movies").fillna(0)
 
+    def _language(self) -> Column:
+        return F.expr("original_language" if self.encodes_empty_language else "nullif(original_language, '')")
+
     def _language_features(self, movies: DataFrame) -> DataFrame:
-        languages = [language for language in self.languages if language or self.encodes_empty_language]
-        known = movies.where(F.col("original_language").isin(languages))
+        known = movies.where(self._language().isin(self.languages))
         return known.selectExpr("movie_id", "'lang_' || original_language AS feature")
 
-    def _link_features(self, links: DataFrame) -> DataFrame:
+    def _listed(self, links: DataFrame) -> DataFrame:
         # Lists of literals reach the Parquet scans, so links without a feature are dropped before any shuffle.
-        listed = (
-            f"kind = '{kind}' AND ref_id IN ({', '.join(f'{ref_id}L' for ref_id in ids)})"
-            for kind, ids in self.link_ids.items()
-            if ids
-        )
-        return links.where(" OR ".join(listed) or "false").selectExpr("movie_id", "kind || '_id_' || ref_id AS feature")
+        tests = (f"kind = '{kind}' AND ref_id IN ({_literals(ids)})" for kind, ids in self.link_ids.items() if ids)
+        return links.where(" OR ".join(tests) or "false")
+
+
+def _literals(ids: list[int]) -> str:
+    return ", ".join(f"{ref_id}L" for ref_id in ids)
 
 
 def _languages(training: DataFrame) -> list[str]:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from reelworks.functions.rules import is_in_production, is_trainable
 from reelworks.functions.text import dollars, figure_text
+from reelworks.ml.evaluation import regression_scores
 from reelworks.ml.features import FeatureSpace
 from reelworks.ml.learners import DEFAULT_MODEL
 from reelworks.ml.registry import ModelRegistry, TrainedModel
-from reelworks.ml.samples import TARGETS, check_choices
+from reelworks.ml.samples import TARGETS, check_choices, train_test_split
 from reelworks.ml.training import load_or_train
 from reelworks.operators.keyed import absent_from, union_all
 from reelworks.plans.serving import distinct_titles, look_up_title, resolve_titles
@@ -95,6 +96,19 @@ def forecast_title(
     return _for_display(predict(movie, stored_links(tables).join(movie, "movie_id", "left_semi"), models))
 
 
+def accuracy_by_scaling(tables: Snapshot, models: Sequence[TrainedModel]) -> DataFrame:
+    """Each model's scores on its test rows under each ``scaling``: what scoring with the fixed constants costs."""
+    movies = tables.read(MOVIES)
+    held_out = materialize(train_test_split(movies).where("split = 'test'"))
+    tested = movies.join(held_out, "movie_id", "left_semi")
+    scored = union_all(
+        predict(tested, stored_links(tables), models, scaling).withColumn("scaling", F.lit(scaling))
+        for scaling in SCALINGS
+    )
+    compared = scored.join(held_out, ["movie_id", "target"]).groupBy("model", "target", "scaling")
+    return compared.agg(F.count("*").alias("test_samples"), *regression_scores())
+
+
 class CallAnswerer:
     """Answers prediction calls from one snapshot of the catalogue and the nine models that are current at the start.
 

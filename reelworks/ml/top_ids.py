@@ -13,6 +13,7 @@ from reelworks.schema import LINKS
 from reelworks.scratch import as_lookup
 from reelworks.sources.links import link_counts
 
+# At most 64: the encoding keeps one bit of a 64-bit number for each.
 IDS_PER_KIND = 50
 
 

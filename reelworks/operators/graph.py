@@ -16,44 +16,53 @@ from reelworks.operators.skew import HotKeys
 from reelworks.parallel import map_together
 from reelworks.scratch import as_lookup, materialize, scratch_path, scratch_scope, write_table
 
+_FURTHER_STEPS = 3
 _ITERATIONS_PER_PLAN = 5
 
 
 def components(memberships: DataFrame) -> DataFrame:
     """``member`` and ``component``, a label that two members share exactly when a chain of neighbours connects them.
 
-    Each pass merges every member into its neighbour with the least hash and drops the teams that have shrunk to one
-    member (randomized contraction; Bögeholz, Brand and Todor, 2020). A fixed share of the members goes with each pass,
-    so the passes grow with the logarithm of a component's size, not with its diameter.
+    Each team becomes a star of edges to its lowest member. Each pass then merges every node into a nearby one with a
+    lower hash and drops the edges that this closes (randomized contraction; Bögeholz, Brand and Todor, 2020). A fixed
+    share of the nodes goes with each pass, so the passes grow with the logarithm of a component's size, however long
+    its chains are.
     """
     spark = memberships.sparkSession
     location = scratch_path(spark, "components")
     with scratch_scope(spark):
+        hubs = as_lookup(memberships.groupBy("team").agg(F.min("member").alias("low")))
+        edges = materialize(memberships.join(hubs, "team").selectExpr("low", "member AS high"))
         merges = []
         for attempt in count():
-            merges.append(materialize(_least_neighbour(memberships, attempt)))
-            memberships = _contract(memberships, merges[-1])
-            if memberships.isEmpty():
+            merges.append(_merge_targets(edges, attempt))
+            edges = _contract(edges, merges[-1])
+            if edges.isEmpty():
                 break
         labels = merges.pop()
         for earlier in reversed(merges):
-            onward = earlier.join(labels.toDF("merged_into", "final"), "merged_into", "left")
-            labels = onward.select("member", F.coalesce("final", "merged_into").alias("merged_into"))
+            onward = earlier.join(labels.toDF("target", "final"), "target", "left")
+            labels = onward.select("node", F.coalesce("final", "target"))
         return write_table(labels.toDF("member", "component"), location)
 
 
-def _least_neighbour(memberships: DataFrame, attempt: int) -> DataFrame:
-    def least(column: str) -> Column:
-        return F.min_by(column, F.xxhash64(F.lit(attempt), column)).alias("merged_into")
+def _merge_targets(edges: DataFrame, attempt: int) -> DataFrame:
+    """Each ``node`` with the ``target`` that it reaches by a few steps to the neighbour with the least hash."""
+    ends = edges.selectExpr(
+        "explode(array(low, high)) AS node",
+        f"if(xxhash64({attempt}, low) < xxhash64({attempt}, high), low, high) AS better",
+    )
+    steps = materialize(ends.groupBy("node").agg(F.expr(f"min_by(better, xxhash64({attempt}, better)) AS target")))
+    targets = steps
+    for _ in range(_FURTHER_STEPS):
+        targets = targets.join(steps.toDF("target", "further"), "target").selectExpr("node", "further AS target")
+    return materialize(targets)
 
-    leaders = as_lookup(memberships.groupBy("team").agg(least("member")))
-    return memberships.join(leaders, "team").groupBy("member").agg(least("merged_into"))
 
-
-def _contract(memberships: DataFrame, merges: DataFrame) -> DataFrame:
-    merged = memberships.join(merges, "member").select(F.col("merged_into").alias("member"), "team").distinct()
-    shared = merged.groupBy("team").count().where("count > 1")
-    return materialize(merged.join(shared, "team", "left_semi"))
+def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    moved = edges.join(targets.toDF("low", "one"), "low").join(targets.toDF("high", "other"), "high")
+    remaining = moved.where("one <> other").selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
+    return materialize(remaining.distinct())
 
 
 def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:

@@ -40,8 +40,8 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
 
 
 def flag_present(rows: DataFrame, stored: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
-    """Add the boolean column ``flag``: whether ``stored`` holds the row's key."""
-    present = stored.select(*key).distinct().withColumn(flag, F.lit(True))
+    """Add the boolean column ``flag``: whether ``stored``, which has one row per key, holds the row's key."""
+    present = stored.select(*key).withColumn(flag, F.lit(True))
     return rows.join(present, list(key), "left").fillna({flag: False})
 
 

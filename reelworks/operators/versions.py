@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelworks.scratch import materialize
+
 
 def versions(readings: DataFrame, key: str, time: str, tiebreak: str, tracked: Sequence[str]) -> DataFrame:
     """One row per key and run of equal ``tracked`` values, null equalling null.
@@ -17,7 +19,7 @@ def versions(readings: DataFrame, key: str, time: str, tiebreak: str, tracked: S
     One key may hold most readings, so no window sees all of a key's rows. Runs are found within each hour, and only a
     one-row summary of each hour is ordered per key to stitch them together.
     """
-    runs = _runs_by_hour(readings, key, time, tiebreak, tracked)
+    runs = materialize(_runs_by_hour(readings, key, time, tiebreak, tracked))
     numbered = runs.join(_version_offsets(runs, key), [key, "hour"])
     # A run counts towards its own version and bounds the end of the version before it.
     contributions = numbered.selectExpr(

@@ -38,12 +38,13 @@ def _backfill(responses: Responses, folder: CsvFolder, link: Link, entity: str)
     The second step starts from all links in the file, not only the new ones, so it also finishes a run that stopped
     between the two.
     """
-    fetched = unstack(link, current_links(responses, entity)).join(folder.keys(MOVIES), "movie_id", "left_semi")
+    movies = materialize(folder.keys(MOVIES))
+    fetched = unstack(link, current_links(responses.narrowed_to(movies), entity)).join(movies, "movie_id", "left_semi")
     link_rows = folder.append(link.table, fetched.join(folder.keys(link.table), list(link.table.key), "left_anti"))
 
     key = link.id_column
     linked = folder.read(link.table).select(key).distinct()
     missing = materialize(linked.join(folder.keys(link.dimension), key, "left_anti"))
-    found = materialize(current_rows(responses, link.dimension).join(missing, key, "left_semi"))
+    found = materialize(current_rows(responses.narrowed_to(missing), link.dimension).join(missing, key, "left_semi"))
     folder.append(link.dimension, found)
     return Backfilled(link, link_rows, found, unresolved=missing.join(found, key, "left_anti"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from reelworks.parallel import map_together, run_together
 from reelworks.plans.discovery import ids_in_window
 from reelworks.plans.extract import actor_details, current_lists, current_rows, lead_cast, link_entries
-from reelworks.plans.tables import seed_roles
+from reelworks.plans.tables import read_with_roles
 from reelworks.schema import (
     GENRE_LINK,
     MOVIE_GENRES,
@@ -17,7 +19,6 @@ from reelworks.schema import (
     MOVIES,
     PRODUCTION_LINK,
     PRODUCTIONS,
-    ROLES,
     TABLES,
     Table,
 )
@@ -41,7 +42,7 @@ def export_catalog(tables: Snapshot, folder: CsvFolder) -> dict[str, int]:
     """Write the ten tables as data sets that the loader can read, check each by reading it back, and count the rows."""
 
     def export(table: Table) -> tuple[str, int]:
-        rows = seed_roles(tables.spark) if table is ROLES and not tables.has(ROLES) else tables.read(table)
+        rows = read_with_roles(tables, table)
         exported, expected = folder.replace(table, rows).count(), rows.count()
         if exported != expected:
             raise IncompleteExport(f"{table.name} has {expected} rows, but {exported} were read back")
@@ -56,21 +57,20 @@ def export_window(responses: Responses, first_day: date, last_day: date, folder:
     There is no budget limit. Links stay even where the actor or company was never fetched.
     """
 
-    def export_links(table: Table, links: DataFrame, dimension: Table, details: DataFrame) -> None:
-        written = folder.replace(table, links)
-        folder.replace(dimension, details.join(written, dimension.id_column, "left_semi"))
+    def export_links(table: Table, links: DataFrame, dimension: Table, read: Callable[[Responses], DataFrame]) -> None:
+        named = materialize(folder.replace(table, links).select(dimension.id_column).distinct())
+        folder.replace(dimension, read(responses.narrowed_to(named)).join(named, dimension.id_column, "left_semi"))
 
     with scratch_scope(folder.spark):
         listed = materialize(ids_in_window(responses, first_day, last_day))
-        answers = current_lists(responses, "movie", *MOVIES.value_columns)
-        movies = materialize(answers.join(listed, "movie_id", "left_semi"))
-        links = link_entries(movies).distinct()
-        leads = lead_cast(responses).join(movies, "movie_id", "left_semi")
-        companies = current_rows(responses, PRODUCTIONS)
+        answers = responses.narrowed_to(listed)
+        movies = materialize(current_lists(answers, "movie", *MOVIES.value_columns).join(listed, "movie_id"))
+        genres, companies = (unstack(link, link_entries(movies)).distinct() for link in (GENRE_LINK, PRODUCTION_LINK))
+        leads = lead_cast(answers).join(movies, "movie_id", "left_semi")
         run_together(
             folder.spark,
             lambda: folder.replace(MOVIES, movies),
-            lambda: folder.replace(MOVIE_GENRES, unstack(GENRE_LINK, links)),
-            lambda: export_links(MOVIE_ACTORS, leads, ACTORS, actor_details(responses)),
-            lambda: export_links(MOVIE_PRODUCTIONS, unstack(PRODUCTION_LINK, links), PRODUCTIONS, companies),
+            lambda: folder.replace(MOVIE_GENRES, genres),
+            lambda: export_links(MOVIE_ACTORS, leads, ACTORS, actor_details),
+            lambda: export_links(MOVIE_PRODUCTIONS, companies, PRODUCTIONS, partial(current_rows, table=PRODUCTIONS)),
         )

@@ -18,6 +18,8 @@ _FIELD_NAMES = {"person_name": "name", "production_name": "name", "keyword_name"
 
 # The lists in each entity's answer that link a movie to something.
 LINK_LISTS = {"movie": ("genres", "production_companies"), "movie_keywords": ("keywords",), "credits": ("cast", "crew")}
+# The entities that say nothing about a movie but such lists.
+LIST_ENTITIES = ("credits", "movie_keywords")
 
 # The credits that the catalogue keeps: cast billed before this position, and these crew jobs.
 LEAD_CAST_LIMIT = 10

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import product
@@ -17,7 +17,14 @@ from reelworks.functions.text import key_text, relabel
 from reelworks.operators.keyed import absent_from, flag_present, union_all
 from reelworks.parallel import map_together, run_together
 from reelworks.plans.discovery import INGEST_YEARS, ids_by_year
-from reelworks.plans.extract import DETAIL_ENTITIES, current_genres, current_lists, current_rows, link_entries
+from reelworks.plans.extract import (
+    DETAIL_ENTITIES,
+    LIST_ENTITIES,
+    current_genres,
+    current_lists,
+    current_rows,
+    link_entries,
+)
 from reelworks.plans.landing import set_aside_bad
 from reelworks.schema import GENRES, LINK_TABLES, LINKS, MOVIES, Link, Table
 from reelworks.scratch import materialize, scratch_scope
@@ -44,6 +51,10 @@ INGEST_AUDIT = Table(
 )
 AUDITED_TABLES = (*DETAIL_ENTITIES, *LINK_TABLES)
 
+_DETAILED_LINKS = tuple(link for link in LINKS if link.dimension in DETAIL_ENTITIES)
+_NAMED = ["kind", "ref_id"]
+_IS_READY = "dimension <> 'missing' AND NOT was_stored"
+
 
 class Store(Protocol):
     """What the ingest needs of a catalogue, be it Parquet tables or CSV files."""
@@ -55,12 +66,18 @@ class Store(Protocol):
 
 @dataclass(frozen=True)
 class AddedLinks:
-    """What adding one kind of link wrote, and the links that must wait because their dimension row is missing."""
+    """The dimension rows and links that were inserted, by table, and the state of every link that was offered.
+
+    ``placed`` has the offered links with two more columns: ``was_stored``, and ``dimension``, which says whether the
+    row that the link names was 'stored', is 'new' or is still 'missing'.
+    """
 
-    link: Link
-    dimension_rows: DataFrame | None
-    link_rows: DataFrame
-    waiting: DataFrame
+    inserted: dict[Table, DataFrame]
+    placed: DataFrame
+
+    @property
+    def held_back(self) -> DataFrame:
+        return self.placed.where("dimension = 'missing' AND NOT was_stored").select(*STACKED_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -80,6 +97,28 @@ class Ingested:
         )
 
 
+class _NewMovies:
+    """The discovered movies that are not stored (``candidates``), and those of them above the budget limit (``kept``).
+
+    The kept movies have the given columns, their link lists and the ``year`` that first lists them.
+    """
+
+    def __init__(self, responses: Responses, stored: DataFrame, years: Sequence[int], columns: Sequence[str]):
+        self.candidates = materialize(_candidates(responses, stored, years))
+        self._responses = responses.narrowed_to(self.candidates.select("movie_id"))
+        answers = current_lists(self._responses, "movie", *columns).where(above_budget_limit())
+        self.kept = materialize(answers.join(self.candidates, "movie_id"))
+
+    def links(self) -> DataFrame:
+        """The kept movies' distinct stacked links, each with its movie's ``year`` and its number of ``entries``."""
+        years = self.kept.select("movie_id", "year")
+        lists = (current_lists(self._responses, entity).join(years, "movie_id") for entity in LIST_ENTITIES)
+        return union_all(
+            link_entries(answers, "year").groupBy(*STACKED_COLUMNS, "year").agg(F.count("*").alias("entries"))
+            for answers in (self.kept, *lists)
+        )
+
+
 def budget_gate(responses: Responses, movies: DataFrame, years: Sequence[int] = INGEST_YEARS) -> DataFrame:
     """Every discovered movie that is not stored, with its ``outcome``: 'kept', 'low_budget' or 'failed' (no answer)."""
     budgets = current_rows(responses, MOVIES, ["budget"]).fillna({"budget": 0.0})
@@ -89,17 +128,30 @@ def budget_gate(responses: Responses, movies: DataFrame, years: Sequence[int] =
 
 def named_dimensions(responses: Responses, tables: Snapshot, years: Sequence[int] = INGEST_YEARS) -> DataFrame:
     """All that the movies due for ingest name: by how many ``movies``, and whether it is ``stored`` or ``fetched``."""
-    kept = materialize(_kept_movies(responses, tables.keys(MOVIES), years, ["budget"]))
-    named = _links_of(kept, responses).groupBy("kind", F.col("ref_id").alias("id"))
-    report = named.agg(F.count_distinct("movie_id").alias("movies"))
+    new = _NewMovies(responses, tables.keys(MOVIES), years, ["budget"])
+    named = new.links().groupBy(*_NAMED).agg(F.count_distinct("movie_id").alias("movies"))
+    fetched = _stacked_ids({link: _fetched_ids(responses, link.dimension) for link in LINKS})
+    named = flag_present(named, _stored_ids(tables), _NAMED, "stored")
+    return flag_present(named, fetched, _NAMED, "fetched").withColumnRenamed("ref_id", "id")
 
-    def fetched(table: Table) -> DataFrame:
-        return current_genres(responses) if table is GENRES else current_rows(responses, table, [])
 
-    for flag, rows in (("stored", tables.keys), ("fetched", fetched)):
-        ids = (rows(link.dimension).selectExpr(f"'{link.kind}' AS kind", f"{link.id_column} AS id") for link in LINKS)
-        report = flag_present(report, union_all(ids), ["kind", "id"], flag)
-    return report
+def fetch_worklist(responses: Responses, tables: Snapshot, years: Sequence[int] = INGEST_YEARS) -> DataFrame:
+    """``entity`` and ``request_id`` of each call that the crawler has yet to make before the ingest is complete.
+
+    These are the details of the discovered movies, the credits and keywords of those above the budget limit, and the
+    unstored people, companies and keywords that they name. Answers bring new names, so ask again until it is empty.
+    """
+    new = _NewMovies(responses, tables.keys(MOVIES), years, ["budget"])
+    unstored = new.links().select(*_NAMED).distinct().join(_stored_ids(tables), _NAMED, "left_anti")
+    entity = relabel("kind", {link.kind: DETAIL_ENTITIES[link.dimension] for link in _DETAILED_LINKS})
+    needed = [
+        new.candidates.select(F.lit("movie"), "movie_id"),
+        new.kept.select(F.explode(F.lit(list(LIST_ENTITIES))), "movie_id"),
+        unstored.where(entity.isNotNull()).select(entity, "ref_id"),
+    ]
+    call = ["entity", "request_id"]
+    answered = responses.without_listings().inspected().where("reason IS NULL").select(*call).distinct()
+    return union_all(calls.toDF(*call) for calls in needed).join(answered, call, "left_anti")
 
 
 def ingest(responses: Responses, catalog: Catalog, years: Sequence[int] = INGEST_YEARS) -> Ingested:
@@ -111,20 +163,24 @@ def ingest(responses: Responses, catalog: Catalog, years: Sequence[int] = INGEST
     started_at = datetime.now(UTC)
     logger.info("ingest of the years %s started", list(years))
     with catalog.transaction() as change:
-        (kept, links), genres, _ = run_together(
+        new, genres, _ = run_together(
             catalog.spark,
-            lambda: _collect(responses, change, years),
+            lambda: _NewMovies(responses, change.keys(MOVIES), years, MOVIES.value_columns),
             lambda: add_genres(change, current_genres(responses)),
             lambda: set_aside_bad(responses, change),
         )
-        movies = change.append(MOVIES, kept.select(*MOVIES.columns))
+        movies, links = run_together(
+            catalog.spark,
+            lambda: change.append(MOVIES, new.kept.select(*MOVIES.columns)),
+            lambda: materialize(new.links()),
+        )
         added = add_links(change, links, responses)
         held_back, _ = run_together(
             catalog.spark,
-            lambda: change.append(QUARANTINED_LINKS, _unstored_waiting(change, added)),
-            lambda: change.append(INGEST_AUDIT, _audit_record(_counters(kept, links, added), years, started_at)),
+            lambda: change.append(QUARANTINED_LINKS, added.held_back),
+            lambda: change.append(INGEST_AUDIT, _audit_record(_counters(new.kept, added.placed), years, started_at)),
         )
-    return _ingested(movies, genres, added, held_back)
+    return Ingested({MOVIES: movies, GENRES: genres, **added.inserted}, held_back)
 
 
 def ingest_to_csv(responses: Responses, folder: CsvFolder, years: Sequence[int]) -> Ingested:
@@ -134,16 +190,23 @@ def ingest_to_csv(responses: Responses, folder: CsvFolder, years: Sequence[int])
     after a stop appends exactly the rows that are missing.
     """
     with scratch_scope(folder.spark):
-        (kept, links), genres = run_together(
+        new, genres = run_together(
             folder.spark,
-            lambda: _collect(responses, folder, years),
+            lambda: _NewMovies(responses, folder.keys(MOVIES), years, MOVIES.value_columns),
             lambda: add_genres(folder, current_genres(responses)),
         )
-        added = add_links(folder, links, responses)
-        waiting = _unstored_waiting(folder, added)
-        held_back = folder.append(QUARANTINED_LINKS, waiting.subtract(folder.keys(QUARANTINED_LINKS)))
-        movies = folder.append(MOVIES, kept)
-    return _ingested(movies, genres, added, held_back)
+        added = add_links(folder, materialize(new.links()), responses)
+        held_back = folder.append(QUARANTINED_LINKS, added.held_back.subtract(folder.keys(QUARANTINED_LINKS)))
+        movies = folder.append(MOVIES, new.kept)
+    return Ingested({MOVIES: movies, GENRES: genres, **added.inserted}, held_back)
+
+
+def release_quarantined_links(responses: Responses, catalog: Catalog) -> Ingested:
+    """Insert the quarantined links whose dimension row has been stored or fetched since; the others stay."""
+    with catalog.transaction() as change:
+        change.create(QUARANTINED_LINKS)
+        added = add_links(change, change.read(QUARANTINED_LINKS), responses)
+        return Ingested(added.inserted, change.replace(QUARANTINED_LINKS, added.held_back))
 
 
 def add_genres(store: Store, listed: DataFrame) -> DataFrame:
@@ -151,80 +214,57 @@ def add_genres(store: Store, listed: DataFrame) -> DataFrame:
     return store.append(GENRES, listed.join(store.keys(GENRES), "genre_id", "left_anti"))
 
 
-def add_links(store: Store, links: DataFrame, details: Responses) -> list[AddedLinks]:
+def add_links(store: Store, links: DataFrame, details: Responses) -> AddedLinks:
     """Insert the unstored people, companies and keywords that links name, then the links whose dimension row exists.
 
-    ``links`` holds distinct stacked links and should be materialized. The four kinds are handled side by side.
+    ``links`` holds distinct stacked links and should be materialized.
     """
-
-    def add(link: Link) -> AddedLinks:
-        rows, key = unstack(link, links), link.id_column
-        missing = materialize(absent_from(rows.select(key).distinct(), store.keys(link.dimension), [key]))
-        dimension_rows = None
-        if link.dimension in DETAIL_ENTITIES:
-            fetched = current_rows(details, link.dimension).join(missing, key, "left_semi")
-            dimension_rows = store.append(link.dimension, fetched)
-            missing = missing.join(dimension_rows, key, "left_anti")
-        unstored = absent_from(rows, store.keys(link.table), link.table.key)
-        link_rows = store.append(link.table, unstored.join(missing, key, "left_anti").select(*link.table.columns))
-        return AddedLinks(link, dimension_rows, link_rows, waiting=rows.join(missing, key, "left_semi"))
-
-    return map_together(links.sparkSession, add, LINKS)
+    spark = links.sparkSession
+    unstored = materialize(absent_from(links.select(*_NAMED).distinct(), _stored_ids(store), _NAMED))
+
+    def add_dimension_rows(link: Link) -> tuple[Link, DataFrame]:
+        wanted = unstored.where(F.col("kind") == link.kind).select(F.col("ref_id").alias(link.id_column))
+        fetched = current_rows(details.narrowed_to(wanted), link.dimension).join(wanted, link.id_column, "left_semi")
+        return link, store.append(link.dimension, fetched)
+
+    new_rows = dict(map_together(spark, add_dimension_rows, _DETAILED_LINKS))
+    stored_links = union_all(stack(link, store.keys(link.table)) for link in LINKS).join(links, "movie_id", "left_semi")
+    placed = materialize(
+        flag_present(links, stored_links.distinct(), list(STACKED_COLUMNS), "was_stored")
+        .join(flag_present(unstored, _stacked_ids(new_rows), _NAMED, "added"), _NAMED, "left")
+        .withColumn("dimension", F.expr("CASE added WHEN true THEN 'new' WHEN false THEN 'missing' ELSE 'stored' END"))
+        .drop("added")
+    )
+    ready = placed.where(_IS_READY)
+    new_links = map_together(spark, lambda link: (link.table, store.append(link.table, unstack(link, ready))), LINKS)
+    return AddedLinks({link.dimension: rows for link, rows in new_rows.items()} | dict(new_links), placed)
 
 
 def _candidates(responses: Responses, movies: DataFrame, years: Sequence[int]) -> DataFrame:
     return ids_by_year(responses, years).join(movies, "movie_id", "left_anti")
 
 
-def _kept_movies(responses: Responses, movies: DataFrame, years: Sequence[int], columns: Sequence[str]) -> DataFrame:
-    """The candidates above the budget limit, with ``columns``, their link lists and their ``year``."""
-    answers = current_lists(responses, "movie", *columns).where(above_budget_limit())
-    return answers.join(_candidates(responses, movies, years), "movie_id")
-
-
-def _links_of(kept: DataFrame, responses: Responses) -> DataFrame:
-    """The distinct stacked links of the kept movies, each with its movie's ``year`` and its number of ``entries``."""
-    years = kept.select("movie_id", "year")
-    others = (current_lists(responses, entity).join(years, "movie_id") for entity in ("credits", "movie_keywords"))
-    return union_all(
-        link_entries(answers, "year").groupBy(*STACKED_COLUMNS, "year").agg(F.count("*").alias("entries"))
-        for answers in (kept, *others)
-    )
-
-
-def _collect(responses: Responses, store: Store, years: Sequence[int]) -> tuple[DataFrame, DataFrame]:
-    kept = materialize(_kept_movies(responses, store.keys(MOVIES), years, MOVIES.value_columns))
-    return kept, materialize(_links_of(kept, responses))
+def _stacked_ids(rows: Mapping[Link, DataFrame]) -> DataFrame:
+    """``kind`` and ``ref_id`` for the rows of several dimensions."""
+    return union_all(ids.select(F.lit(link.kind), link.id_column).toDF(*_NAMED) for link, ids in rows.items())
 
 
-def _unstored_waiting(store: Store, added: Sequence[AddedLinks]) -> DataFrame:
-    return union_all(
-        stack(kind.link, absent_from(kind.waiting, store.keys(kind.link.table), kind.link.table.key)) for kind in added
-    )
+def _stored_ids(store: Store | Snapshot) -> DataFrame:
+    return _stacked_ids({link: store.keys(link.dimension) for link in LINKS})
 
 
-def _ingested(movies: DataFrame, genres: DataFrame, added: Sequence[AddedLinks], held_back: DataFrame) -> Ingested:
-    dimensions = {kind.link.dimension: kind.dimension_rows for kind in added if kind.dimension_rows is not None}
-    links = {kind.link.table: kind.link_rows for kind in added}
-    return Ingested({MOVIES: movies, GENRES: genres, **dimensions, **links}, held_back)
+def _fetched_ids(responses: Responses, dimension: Table) -> DataFrame:
+    return current_genres(responses) if dimension is GENRES else current_rows(responses, dimension, [])
 
 
-def _counters(kept: DataFrame, links: DataFrame, added: Sequence[AddedLinks]) -> DataFrame:
+def _counters(kept: DataFrame, placed: DataFrame) -> DataFrame:
     """Rows collected and inserted per year and table. A dimension row counts in the earliest year that names it."""
-    new_links = union_all(stack(kind.link, kind.link_rows) for kind in added)
-    new_ids = union_all(
-        kind.dimension_rows.selectExpr(f"'{kind.link.kind}' AS kind", f"{kind.link.id_column} AS ref_id")
-        for kind in added
-        if kind.dimension_rows is not None
-    )
-    first_named = links.groupBy("kind", "ref_id").agg(F.min("year").alias("year"))
-    dimension_name = relabel("kind", {link.kind: link.dimension.name for link in LINKS})
-    one, zero = F.lit(1), F.lit(0)
+    new_ids = placed.where("dimension = 'new'").groupBy(*_NAMED).agg(F.min("year").alias("year"))
+    one = F.lit(1)
     tallies = [
         kept.select("year", F.lit(MOVIES.name), one, one),
-        first_named.join(new_ids, ["kind", "ref_id"]).select("year", dimension_name, one, one),
-        links.select("year", link_table_name(), "entries", zero),
-        new_links.join(kept.select("movie_id", "year"), "movie_id").select("year", link_table_name(), zero, one),
+        new_ids.select("year", relabel("kind", {link.kind: link.dimension.name for link in LINKS}), one, one),
+        placed.select("year", link_table_name(), "entries", F.expr(_IS_READY).cast("int")),
     ]
     named = union_all(tally.toDF("year", "table_name", "collected", "inserted") for tally in tallies)
     return named.groupBy("year", "table_name").sum("collected", "inserted")

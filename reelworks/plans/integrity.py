@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from reelworks.functions.text import key_text
 from reelworks.operators.keyed import first_per_key, union_all
 from reelworks.plans.extract import current_rows
-from reelworks.plans.tables import seed_roles
+from reelworks.plans.tables import read_with_roles, seed_roles
 from reelworks.schema import KEYWORDS, LINK_TABLES, PARENT_TABLES, ROLES, TABLES, Table
 from reelworks.scratch import as_lookup, materialize
+from reelworks.sources.catalog import Snapshot
 from reelworks.sources.csv_files import RECORD_ORDER, CsvSource
 from reelworks.sources.responses import Responses
 
@@ -32,6 +33,17 @@ def csv_orphans(source: CsvSource) -> DataFrame:
     return orphans.select(*RECORD_ORDER, "column_name", "file_name", "missing_id")
 
 
+def stored_orphans(tables: Snapshot) -> DataFrame:
+    """One row per stored link and foreign key whose id has no row in the parent table."""
+
+    def broken(table: Table, parent: Table) -> DataFrame:
+        orphans = tables.read(table).join(read_with_roles(tables, parent), parent.id_column, "left_anti")
+        report = orphans.select(F.lit(table.name), key_text(table.key), F.lit(parent.id_column), parent.id_column)
+        return report.toDF("table_name", "row_key", "column_name", "missing_id")
+
+    return union_all(broken(table, parent) for table in LINK_TABLES for parent in table.parents)
+
+
 def csv_repeats(source: CsvSource) -> DataFrame:
     """Keys held by several records (rule 'primary_key') and unique names held by several ids (rule 'unique_name').
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.functions.values import json_value
+from reelworks.functions.values import variant_value
 from reelworks.operators.keyed import last_per_key, union_all
 from reelworks.schema import Table
 from reelworks.scratch import materialize
@@ -44,11 +44,19 @@ def compact_log(responses: Responses, location: str) -> DataFrame:
 
     ``good_responses`` counts the answers that it stands for. The result can be read with ``Responses.read``.
     """
-    key = ["entity", "request_id"]
-    good = responses.without_listings().inspected().where("reason IS NULL")
-    # Counting distinct answers needs a shuffle by seq, so it is done apart from the bodies.
-    counts = good.groupBy(*key).agg(F.count_distinct("seq").alias("good_responses"))
-    compacted = last_per_key(good.select(*key, "seq", "fetched_at", "body"), key, FETCH_ORDER).join(counts, key)
+    asked = responses.without_listings()
+    # Counting distinct answers takes two shuffles, so the winners are chosen without their bodies.
+    winners = (
+        asked.inspected()
+        .where("reason IS NULL")
+        .select("entity", "request_id", *FETCH_ORDER)
+        .distinct()
+        .groupBy("entity", "request_id")
+        .agg(F.max(F.struct(*FETCH_ORDER)).seq.alias("seq"), F.count("*").alias("good_responses"))
+        .select("seq", "good_responses")
+    )
+    bodies = asked.log.select("entity", "request_id", "seq", "fetched_at", "body")
+    compacted = bodies.dropDuplicates(["seq"]).join(winners, "seq").select(*bodies.columns, "good_responses")
     compacted.write.partitionBy("entity").parquet(location)
     return responses.spark.read.schema(compacted.schema).parquet(location).select(*compacted.columns)
 
@@ -87,14 +95,14 @@ def _entity_field_quality(responses: Responses, entity: str) -> DataFrame:
 
     def is_valid(field: str) -> str:
         value = f"payload.{field}"
-        readable = f"{json_value(value, fields[field])} IS NOT NULL"
+        readable = f"{variant_value(value, fields[field])} IS NOT NULL"
         return f"CASE WHEN {value} IS NOT NULL AND NOT is_variant_null({value}) THEN {readable} END AS {field}"
 
     def counters(field: str) -> str:
         return f"""named_struct('entity', '{entity}', 'field', '{field}', 'responses', count(*),
             'missing', count_if({field} IS NULL), 'valid', count_if({field}), 'invalid', count_if(NOT {field}))"""
 
-    good = responses.only(entity).inspected(fields).where("reason IS NULL")
+    good = responses.only(entity).inspected(dict.fromkeys(fields, "variant")).where("reason IS NULL")
     checks = good.selectExpr("request_id", *FETCH_ORDER, *map(is_valid, fields))
     current = last_per_key(checks, ["request_id"], FETCH_ORDER)
     return current.selectExpr(f"array({', '.join(map(counters, fields))}) AS counters").selectExpr("inline(counters)")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelworks.operators.keyed import first_per_key, last_per_key
 from reelworks.operators.merge import apply_updates
 from reelworks.schema import ROLE_NAMES, ROLES, TABLES, Table
-from reelworks.sources.catalog import Catalog, Transaction
+from reelworks.sources.catalog import Catalog, Snapshot, Transaction
 from reelworks.sources.frames import Batch, batch_frame, conform, local_frame
 
 
@@ -18,6 +18,11 @@ def seed_roles(spark: SparkSession) -> DataFrame:
     return local_frame(spark, ROLE_NAMES.items(), ROLES.ddl).coalesce(1)
 
 
+def read_with_roles(tables: Snapshot, table: Table) -> DataFrame:
+    """Read any of the ten tables. A catalogue that does not store its roles has the standard ones."""
+    return seed_roles(tables.spark) if table is ROLES and not tables.has(ROLES) else tables.read(table)
+
+
 def create_tables(change: Transaction) -> None:
     """Create those of the ten tables that are absent. A new roles table gets the four standard roles."""
     if not change.has(ROLES):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelworks.plans import network, reports, serving, talent
+from reelworks.plans import integrity, network, reports, serving, talent
 from reelworks.queries.dataset import Dataset
 from reelworks.schema import MOVIE_PEOPLE
 
@@ -35,6 +35,11 @@ def movie_id_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.movie_records(Dataset(spark, data_dir).tables)
 
 
+def lookup_movie(spark: SparkSession, data_dir: str, text: str = "war") -> DataFrame:
+    """The serving record of the first movie whose title contains a text."""
+    return serving.look_up_title(Dataset(spark, data_dir).tables, text)
+
+
 def lookup_movies_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving record that each requested title resolves to."""
     data = Dataset(spark, data_dir)
@@ -46,6 +51,11 @@ def catalog_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.completeness(Dataset(spark, data_dir).tables)
 
 
+def catalog_foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored link that breaks a foreign key, which Parquet, unlike a database, does not prevent."""
+    return integrity.stored_orphans(Dataset(spark, data_dir).tables)
+
+
 def genre_year_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget, revenue, return and rating of the training movies by genre and release year."""
     return reports.genre_year_performance(Dataset(spark, data_dir).tables)

@@ -89,6 +89,18 @@ def forecast_in_production(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.forecast_in_production(data.tables, data.empty_registry())
 
 
+def forecast_title(spark: SparkSession, data_dir: str, text: str = "war", model: str = "lr") -> DataFrame:
+    """One model's three forecasts for the first movie whose title contains a text, formatted for display."""
+    data = Dataset(spark, data_dir)
+    return scoring.forecast_title(data.tables, data.empty_registry(), text, model)
+
+
+def accuracy_by_scaling(spark: SparkSession, data_dir: str, model: str = "lr") -> DataFrame:
+    """A model's test scores when it is served with the fixed scaling constants and with the fitted ones."""
+    data = Dataset(spark, data_dir)
+    return scoring.accuracy_by_scaling(data.tables, training.load_or_train(data.tables, data.empty_registry(), [model]))
+
+
 def predict_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every logged prediction call."""
     data = Dataset(spark, data_dir)

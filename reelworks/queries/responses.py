@@ -46,6 +46,11 @@ def parse_companies_and_keywords(spark: SparkSession, data_dir: str) -> DataFram
     return companies.union(keywords).toDF("kind", "id", "name", "origin_country")
 
 
+def parse_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest usable genre list as rows of the genres table."""
+    return extract.current_genres(Dataset(spark, data_dir).responses)
+
+
 def quarantine_bad_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unusable answer with the reason, as written to the quarantine table."""
     data = Dataset(spark, data_dir)
@@ -67,6 +72,11 @@ def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.refetch_worklist(Dataset(spark, data_dir).responses)
 
 
+def discover_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie that discovery lists for the ingest years, once, with the earliest year that lists it."""
+    return discovery.ids_by_year(Dataset(spark, data_dir).responses)
+
+
 def discover_month_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release month of the ingest years, the movies found, the new ones and the pages that never arrived."""
     data = Dataset(spark, data_dir)

@@ -26,6 +26,12 @@ def dimension_existence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.named_dimensions(data.responses, data.tables)
 
 
+def ingest_fetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that the crawler has yet to make before the ingest has all that it needs."""
+    data = Dataset(spark, data_dir)
+    return ingest.fetch_worklist(data.responses, data.tables)
+
+
 def ingest_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monthly ingest, and list every row that it inserted or quarantined."""
     data = Dataset(spark, data_dir)

@@ -6,18 +6,21 @@ They cut lineage, outlive lost executors and give the optimizer real sizes. The
 
 from __future__ import annotations
 
+import posixpath
+import re
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelworks.sources.folder import Folder, TemporaryFolder
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+_BYTE_SIZE = re.compile(r"\s*(-?\d+)([bkmgt])?")
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, str] = {}
@@ -74,12 +77,17 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     straight from files, adaptive execution can split the other side's hot partitions. It cannot do that against an
     aggregate that is computed in the same stage as the join.
     """
+    lookup = materialize(rows)
+    return lookup.hint("broadcast" if fits_broadcast(lookup) else "merge")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the folders that materialized rows come from are within the session's limit for broadcasts."""
     spark = rows.sparkSession
-    location = scratch_path(spark, "lookup")
-    lookup = write_table(rows, location)
-    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    small = Folder(spark, location).size_in_bytes() <= BROADCAST_LIMIT_BYTES
-    return lookup.hint("broadcast" if allowed and small else "merge")
+    folders = {posixpath.dirname(unquote(file)) for file in rows.inputFiles()}
+    amount, unit = _BYTE_SIZE.match(spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    limit = int(amount) * 1024 ** "bkmgt".index(unit or "b")
+    return sum(Folder(spark, folder).size_in_bytes() for folder in folders) <= limit
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -59,6 +59,11 @@ class Snapshot:
     def keys(self, table: Table) -> DataFrame:
         return self.read(table).select(*table.key)
 
+    def create_views(self, tables: Iterable[Table]) -> None:
+        """Let ``spark.sql`` read those of the tables that exist, under their names."""
+        for table in filter(self.has, tables):
+            self.read(table).createOrReplaceTempView(table.name)
+
     def paths(self, name: str) -> list[str]:
         """Where a table's rows are. Own folders are recorded relative to the root, so a catalogue can be moved."""
         return [folder if ":" in folder else self.root.path(folder) for folder in self.folders.get(name, [])]

@@ -6,14 +6,16 @@ asked for. The *current* response for an id is its good response with the greate
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.functions.values import JsonType, json_value
+from reelworks.functions.values import JsonType, finite, text_value
+from reelworks.operators.json_objects import with_json_object
 from reelworks.operators.keyed import last_per_key
 from reelworks.schema import MOVIES
+from reelworks.scratch import fits_broadcast
 from reelworks.sources.logs import RESPONSE_LOG, read_log
 
 _IDS = {"id": "bigint"}
@@ -46,13 +48,11 @@ LISTINGS = ("genre_list", "discover")
 
 FETCH_ORDER = ("fetched_at", "seq")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 _REASON = rf"""
     CASE
         WHEN body IS NULL OR body NOT RLIKE r'[^ \t\r\n]' THEN 'empty'
         WHEN payload IS NULL THEN 'malformed'
-        WHEN to_json(payload.success) = 'false' THEN 'error'
+        WHEN NOT payload.success THEN 'error'
         WHEN request_id IS NULL AND entity NOT IN {LISTINGS} THEN 'no_id'
     END
 """
@@ -76,17 +76,19 @@ class Responses:
         """The responses that answer a request for one id."""
         return Responses(self.log.where(~F.col("entity").isin(*LISTINGS) & F.col("request_id").isNotNull()))
 
-    def inspected(self, fields: Iterable[str] = ()) -> DataFrame:
-        """The log with ``payload``, the named body fields as variants, and ``reason``, null for a good response.
+    def narrowed_to(self, ids: DataFrame) -> Responses:
+        """Spare the parsing of responses that were not asked for one of the ids in a materialized one-column frame.
 
-        Fields are parsed as variants so that a value of the wrong type cannot spoil its neighbours. The body is parsed
-        as the first of two array items, because the parser would otherwise ignore whatever follows the object.
+        That pays only while the ids can be broadcast. Beyond that nothing is left out, since shuffling raw bodies costs
+        more than parsing them, so callers must still join with the ids afterwards.
         """
-        payload = ", ".join(f"`{field}`: variant" for field in ("success", *fields))
-        items = F.from_json(F.expr("'[' || body || ',null]'"), f"array<struct<{payload}>>", _STRICT_JSON)
-        # Filters are not pushed through a generator, so the body is parsed once however often the payload is used.
-        parsed = self.log.withColumn("items", F.explode(F.array(items)))
-        parsed = parsed.selectExpr("* EXCEPT (items)", "CASE WHEN size(items) = 2 THEN items[0] END AS payload")
+        if not fits_broadcast(ids):
+            return self
+        return Responses(self.log.join(F.broadcast(ids.toDF("request_id")), "request_id", "left_semi"))
+
+    def inspected(self, fields: Mapping[str, JsonType] | None = None) -> DataFrame:
+        """The log with ``payload``, the given fields of the body, and ``reason``, which is null for a good response."""
+        parsed = with_json_object(self.log, "body", {"success": "boolean", **(fields or {})}, "payload")
         return parsed.withColumn("reason", F.expr(_REASON))
 
     def bad(self) -> DataFrame:
@@ -96,11 +98,22 @@ class Responses:
 
     def good(self, entity: str, *fields: str) -> DataFrame:
         """An entity's good rows, repeated deliveries included, with the named fields typed in place of the body."""
-        typed = (f"{json_value(f'payload.`{field}`', PAYLOADS[entity][field])} AS `{field}`" for field in fields)
-        good = self.only(entity).inspected(fields).where("reason IS NULL")
-        return good.selectExpr("* EXCEPT (body, payload, reason)", *typed)
+        declared = {field: PAYLOADS[entity][field] for field in fields}
+        parsed = {field: "string" if wanted == "date" else wanted for field, wanted in declared.items()}
+        good = self.only(entity).inspected(parsed).where("reason IS NULL")
+        values = (f"{_tidied(f'payload.`{field}`', wanted)} AS `{field}`" for field, wanted in declared.items())
+        return good.selectExpr("* EXCEPT (body, payload, reason)", *values)
 
     def current(self, entity: str, *fields: str) -> DataFrame:
         """``request_id`` and the named fields of each id's current response. Only those fields are shuffled."""
         good = self.good(entity, *fields).select("request_id", *FETCH_ORDER, *fields)
         return last_per_key(good, ["request_id"], FETCH_ORDER).drop(*FETCH_ORDER)
+
+
+def _tidied(value: str, wanted: JsonType) -> str:
+    """Keep only real days, finite numbers and list entries with an id. A missing list is empty."""
+    if isinstance(wanted, Mapping):
+        return f"coalesce(filter({value}, entry -> entry.id IS NOT NULL), array())"
+    if wanted == "date":
+        return text_value(value, wanted)
+    return finite(value) if wanted == "double" else value

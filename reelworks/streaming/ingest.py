@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from reelworks.functions.rules import above_budget_limit
 from reelworks.operators.keyed import absent_from, first_per_key, union_all
 from reelworks.parallel import run_together
-from reelworks.plans.extract import LINK_LISTS, fetched_rows, first_listed_genres, link_entries
+from reelworks.plans.extract import LINK_LISTS, LIST_ENTITIES, fetched_rows, first_listed_genres, link_entries
 from reelworks.plans.ingest import add_genres, add_links
 from reelworks.plans.landing import set_aside_bad
-from reelworks.schema import LINKS, MOVIES, Table
+from reelworks.schema import MOVIES, Table
 from reelworks.scratch import materialize
 from reelworks.sources.catalog import Catalog, Snapshot, Transaction
-from reelworks.sources.links import STACKED_COLUMNS, stack, unstack
+from reelworks.sources.links import STACKED_COLUMNS
 from reelworks.sources.logs import RESPONSE_LOG
 from reelworks.sources.responses import Responses
 from reelworks.streaming.batches import commit_batches
@@ -27,10 +27,9 @@ STREAMED_MOVIES = Table("streamed_movies", {"movie_id": "bigint", "seq": "bigint
 # The first good answer about each movie's credits and keywords and about each person, company and keyword. It may
 # arrive long before the movie that needs it.
 FIRST_RESPONSES = Table("first_responses", RESPONSE_LOG.columns, key=("entity", "request_id"))
-# The links of streamed movies whose dimension row has not arrived.
-WAITING_LINKS = Table("waiting_links", STACKED_COLUMNS, key=tuple(STACKED_COLUMNS))
+# The links of streamed movies whose dimension row has not arrived. One that was stored already waits for that row too.
+WAITING_LINKS = Table("waiting_links", {**STACKED_COLUMNS, "was_stored": "boolean"}, key=tuple(STACKED_COLUMNS))
 
-_LIST_ENTITIES = ("credits", "movie_keywords")
 _DIMENSION_ENTITIES = ("person", "company", "keyword")
 
 
@@ -53,10 +52,7 @@ def start_catalog_ingest(log: DataFrame, catalog: Catalog, every: str | None = N
 
 def pending_links(tables: Snapshot) -> DataFrame:
     """The stacked links that will be inserted as soon as their dimension row arrives."""
-    waiting = tables.read(WAITING_LINKS)
-    return union_all(
-        stack(link, absent_from(unstack(link, waiting), tables.keys(link.table), link.table.key)) for link in LINKS
-    )
+    return tables.read(WAITING_LINKS).where("NOT was_stored").drop("was_stored")
 
 
 def _insert_movies(change: Transaction, answers: DataFrame) -> DataFrame:
@@ -69,7 +65,7 @@ def _insert_movies(change: Transaction, answers: DataFrame) -> DataFrame:
 def _ingest_batch(change: Transaction, batch: DataFrame) -> None:
     responses = Responses(batch)
     movies = fetched_rows(responses, MOVIES, [*MOVIES.value_columns, *LINK_LISTS["movie"]]).where(above_budget_limit())
-    others = responses.only(*_LIST_ENTITIES, *_DIMENSION_ENTITIES).inspected().where("reason IS NULL")
+    others = responses.only(*LIST_ENTITIES, *_DIMENSION_ENTITIES).inspected().where("reason IS NULL")
     new_movies, new_responses, _, _ = run_together(
         change.spark,
         lambda: _insert_movies(change, movies),
@@ -82,11 +78,11 @@ def _ingest_batch(change: Transaction, batch: DataFrame) -> None:
     completed = _about(kept, new_movies).unionByName(_about(new_responses, change.read(STREAMED_MOVIES)))
     lists = (
         Responses(completed).good(entity, *LINK_LISTS[entity]).withColumnRenamed("request_id", "movie_id")
-        for entity in _LIST_ENTITIES
+        for entity in LIST_ENTITIES
     )
-    links = union_all([change.read(WAITING_LINKS), link_entries(new_movies), *map(link_entries, lists)])
+    links = union_all([change.keys(WAITING_LINKS), link_entries(new_movies), *map(link_entries, lists)])
     added = add_links(change, materialize(links.distinct()), Responses(kept))
-    change.replace(WAITING_LINKS, union_all(stack(kind.link, kind.waiting) for kind in added))
+    change.replace(WAITING_LINKS, added.placed.where("dimension = 'missing'"))
 
 
 def _append_firsts(change: Transaction, table: Table, rows: DataFrame) -> DataFrame:
