@@ -33,7 +33,7 @@ def batch_frame(spark: SparkSession, batch: Batch) -> DataFrame:
         raise TypeError(f"expected a DataFrame, a list of records or one record, got {type(batch).__name__}")
     names = list(dict.fromkeys(name for record in records for name in record))
     if not names:
-        return spark.range(0).drop("id")
+        return spark.range(0).drop("id").limit(0)
     rows = ([None if record.get(name) is None else str(record[name]) for name in names] for record in records)
     return local_frame(spark, rows, ", ".join(f"`{name}` string" for name in names))
 
