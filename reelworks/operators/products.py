@@ -11,7 +11,7 @@ from reelworks.operators.keyed import union_all
 from reelworks.parallel import run_together
 from reelworks.scratch import as_lookup, materialize
 
-ROWS_PER_TILE = 1_000_000
+ROWS_PER_TILE = 100_000
 
 
 def combinations(base: DataFrame, key: str, choices: Sequence[DataFrame]) -> DataFrame:

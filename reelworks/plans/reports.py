@@ -20,7 +20,7 @@ from reelworks.schema import (
     PRODUCTION_LINK,
     Link,
 )
-from reelworks.scratch import materialize
+from reelworks.scratch import as_lookup, materialize
 from reelworks.sources.catalog import Snapshot
 from reelworks.sources.links import link_counts, stored_links
 
@@ -81,7 +81,7 @@ def people_by_genre(tables: Snapshot) -> DataFrame:
     The figure for all years merges the yearly sketches, so the credits are read once.
     """
     years = tables.read(MOVIES).where("release_date IS NOT NULL").selectExpr("movie_id", "year(release_date) AS year")
-    genre_years = tables.read(MOVIE_GENRES).join(years, "movie_id").distinct()
+    genre_years = as_lookup(tables.read(MOVIE_GENRES).join(years, "movie_id").distinct())
     yearly = (
         tables.read(MOVIE_PEOPLE)
         .join(genre_years, "movie_id")

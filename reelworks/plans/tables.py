@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.operators.keyed import first_per_key, last_per_key
-from reelworks.operators.merge import apply_updates
 from reelworks.schema import ROLE_NAMES, ROLES, TABLES, Table
+from reelworks.scratch import materialize
 from reelworks.sources.catalog import Catalog, Snapshot, Transaction
 from reelworks.sources.frames import Batch, batch_frame, conform, local_frame
 
@@ -40,7 +40,7 @@ def insert_absent(catalog: Catalog, table: Table, batch: Batch, order: Sequence[
 
     Of several rows with one key the first wins, by the ``order`` columns or else by position in the batch.
     """
-    rows = first_per_key(_in_order(batch_frame(catalog.spark, batch), table, order), table.key, ["arrival"])
+    rows = first_per_key(_in_order(batch_frame(catalog.spark, batch, table.key), table, order), table.key, ["arrival"])
     with catalog.transaction() as change:
         change.create(table)
         return change.append(table, rows.drop("arrival").join(change.keys(table), list(table.key), "left_anti"))
@@ -51,17 +51,17 @@ def update_rows(catalog: Catalog, table: Table, batch: Batch, order: Sequence[st
 
     Of several rows with one key the last wins. Rows for unstored keys are ignored, and an empty batch writes nothing.
     """
-    rows = batch_frame(catalog.spark, batch)
+    rows = batch_frame(catalog.spark, batch, table.key)
     columns = [column for column in table.value_columns if column in rows.columns]
-    if not columns or rows.isEmpty():
+    if not columns:
         return
     updates = last_per_key(_in_order(rows, table, order), table.key, ["arrival"]).select(table.id_column, *columns)
     with catalog.transaction() as change:
-        change.replace(table, apply_updates(change.read(table), updates, table.id_column))
+        change.update(table, materialize(updates))
 
 
 def compact_table(catalog: Catalog, table: Table) -> None:
-    """Rewrite a table that many small appends have scattered into files that each cover one range of keys."""
+    """Rewrite a table that many small appends and updates have scattered, as files that each cover a range of keys."""
     with catalog.transaction() as change:
         rows = change.read(table)
         change.replace(table, rows.sort(*table.key) if table.key else rows.hint("rebalance"))

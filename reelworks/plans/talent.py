@@ -79,9 +79,9 @@ def director_actor_pairs(tables: Snapshot) -> DataFrame:
     credits = materialize(
         tables.read(MOVIE_PEOPLE)
         .where(F.col("role_id").isin(DIRECTOR, ACTOR))
+        .distinct()
         .join(movies, "movie_id", "left_semi")
         .selectExpr("person_id AS member", "movie_id AS team", "role_id")
-        .distinct()
     )
     directors, actors = (credits.where(F.col("role_id") == role).drop("role_id") for role in (DIRECTOR, ACTOR))
     return (

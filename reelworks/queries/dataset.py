@@ -62,5 +62,6 @@ class Dataset:
     def empty_csv_folder(self) -> CsvFolder:
         return CsvFolder(self.spark, scratch_path(self.spark, "csv"))
 
-    def empty_registry(self) -> ModelRegistry:
-        return ModelRegistry(self.spark, scratch_path(self.spark, "models"))
+    def registry(self, model_dir: str | None = None) -> ModelRegistry:
+        """The models saved in ``model_dir``, or else a new, empty registry."""
+        return ModelRegistry(self.spark, model_dir or scratch_path(self.spark, "models"))

@@ -1,4 +1,7 @@
-"""Training, tuning and using the regressors. Each query starts with an empty registry and trains what it needs."""
+"""Training, tuning and using the regressors.
+
+A query starts with an empty registry and trains what it needs, unless it is given a ``model_dir`` with saved models.
+"""
 
 from __future__ import annotations
 
@@ -31,7 +34,7 @@ def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save all three models for all three targets, and read their scores from the registry."""
     data = Dataset(spark, data_dir)
-    registry = data.empty_registry()
+    registry = data.registry()
     training.train_models(data.tables, registry)
     return registry.latest().drop(*_BOOKKEEPING)
 
@@ -39,13 +42,13 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_refresh_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the catalogue, retrain all nine models on it, and read their scores from the registry."""
     data = Dataset(spark, data_dir)
-    return refresh_and_retrain(data.responses, data.working_catalog(), data.empty_registry()).drop(*_BOOKKEEPING)
+    return refresh_and_retrain(data.responses, data.working_catalog(), data.registry()).drop(*_BOOKKEEPING)
 
 
 def model_registry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the linear models and retrain the one for revenue, then report what the registry holds."""
     data = Dataset(spark, data_dir)
-    registry = data.empty_registry()
+    registry = data.registry()
     training_set = training.TrainingSet.prepare(data.tables)
     training.train_pairs(training_set, registry, [("lr", target) for target in TARGETS])
     training.train_pairs(training_set, registry, [("lr", "revenue")])
@@ -55,19 +58,19 @@ def model_registry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search for the forest settings that predict revenue best, and save that model."""
     data = Dataset(spark, data_dir)
-    return tuning.tune(data.tables, data.empty_registry(), "rf")
+    return tuning.tune(data.tables, data.registry(), "rf")
 
 
 def tune_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search for the boosting settings that predict revenue best, and save that model."""
     data = Dataset(spark, data_dir)
-    return tuning.tune(data.tables, data.empty_registry(), "xgb")
+    return tuning.tune(data.tables, data.registry(), "xgb")
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The 50 features that matter most to the revenue forest."""
     data = Dataset(spark, data_dir)
-    (forest,) = training.load_or_train(data.tables, data.empty_registry(), ["rf"], ["revenue"])
+    (forest,) = training.load_or_train(data.tables, data.registry(model_dir), ["rf"], ["revenue"])
     return training.feature_importance(spark, forest)
 
 
@@ -77,37 +80,37 @@ def prediction_error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_by_genre(_fit_and_predict(data, DEFAULT_MODEL), data.tables)
 
 
-def score_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_catalog(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Revenue, popularity and rating of every stored movie as the default models predict them."""
     data = Dataset(spark, data_dir)
-    return scoring.score_catalog(data.working_catalog(), data.empty_registry())
+    return scoring.score_catalog(data.working_catalog(), data.registry(model_dir))
 
 
-def forecast_in_production(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_in_production(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The forecasts for the movies now in production, formatted for display."""
     data = Dataset(spark, data_dir)
-    return scoring.forecast_in_production(data.tables, data.empty_registry())
+    return scoring.forecast_in_production(data.tables, data.registry(model_dir))
 
 
 def forecast_title(spark: SparkSession, data_dir: str, text: str = "war", model: str = "lr") -> DataFrame:
     """One model's three forecasts for the first movie whose title contains a text, formatted for display."""
     data = Dataset(spark, data_dir)
-    return scoring.forecast_title(data.tables, data.empty_registry(), text, model)
+    return scoring.forecast_title(data.tables, data.registry(), text, model)
 
 
 def accuracy_by_scaling(spark: SparkSession, data_dir: str, model: str = "lr") -> DataFrame:
     """A model's test scores when it is served with the fixed scaling constants and with the fitted ones."""
     data = Dataset(spark, data_dir)
-    return scoring.accuracy_by_scaling(data.tables, training.load_or_train(data.tables, data.empty_registry(), [model]))
+    return scoring.accuracy_by_scaling(data.tables, training.load_or_train(data.tables, data.registry(), [model]))
 
 
-def predict_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_calls(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The answer to every logged prediction call."""
     data = Dataset(spark, data_dir)
-    return scoring.answer_calls(data.calls, data.working_catalog(), data.empty_registry())
+    return scoring.answer_calls(data.calls, data.working_catalog(), data.registry(model_dir))
 
 
 def _fit_and_predict(data: Dataset, model: str) -> DataFrame:
     training_set = training.TrainingSet.prepare(data.tables)
-    trained = training.train_pairs(training_set, data.empty_registry(), [(model, target) for target in TARGETS])
+    trained = training.train_pairs(training_set, data.registry(), [(model, target) for target in TARGETS])
     return training_set.predictions(*trained)

@@ -20,7 +20,7 @@ def stream_ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = data.working_catalog()
     replay(data.responses.log, RESPONSE_LOG, lambda log: ingest.start_catalog_ingest(log, catalog))
     after = catalog.snapshot()
-    inserted = {table: after.read(table, added_since=data.tables) for table in TABLES if table is not ROLES}
+    inserted = {table: after.appended_since(data.tables, table) for table in TABLES if table is not ROLES}
     return Ingested(inserted, ingest.pending_links(after)).outcomes(held_back_as="pending")
 
 
@@ -30,7 +30,7 @@ def stream_ingest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = data.working_catalog()
     replay(data.responses.log, RESPONSE_LOG, lambda log: ingest.start_movie_ingest(log, catalog))
     after = catalog.snapshot()
-    return after.read(ingest.STREAMED_MOVIES).join(after.read(MOVIES, added_since=data.tables), "movie_id")
+    return after.read(ingest.STREAMED_MOVIES).join(after.appended_since(data.tables, MOVIES), "movie_id")
 
 
 def stream_refresh_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +58,9 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read(monitors.FETCH_HEALTH)
 
 
-def stream_predict_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_predict_calls(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Answer the prediction calls batch by batch, each exactly once."""
     data = Dataset(spark, data_dir)
-    answerer, output = CallAnswerer(data.tables, data.empty_registry()), data.empty_catalog()
+    answerer, output = CallAnswerer(data.tables, data.registry(model_dir)), data.empty_catalog()
     replay(data.calls, CALL_LOG, lambda calls: predictions.start_predictions(calls, answerer, output))
     return output.read(ANSWERS)

@@ -125,5 +125,5 @@ def _took_update() -> Column:
 
 
 def _with_inserted_flag(table: Table, before: Snapshot, catalog: Catalog) -> DataFrame:
-    inserted = catalog.snapshot().read(table, added_since=before).withColumn("inserted", F.lit(True))
+    inserted = catalog.snapshot().appended_since(before, table).withColumn("inserted", F.lit(True))
     return before.read(table).withColumn("inserted", F.lit(False)).union(inserted)

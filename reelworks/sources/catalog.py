@@ -13,12 +13,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelworks.operators.keyed import last_per_key
+from reelworks.operators.merge import apply_updates
 from reelworks.schema import Table
 from reelworks.scratch import scratch_scope, write_table
 from reelworks.sources.folder import Folder
@@ -46,18 +49,19 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.folders
 
-    def read(self, table: Table, added_since: Snapshot | None = None) -> DataFrame:
-        """A table's rows, or only those written after an earlier snapshot."""
-        if not self.has(table):
-            raise MissingTable(f"no table {table.name} at {self.root.location}")
-        older = added_since.paths(table.name) if added_since else []
-        paths = [path for path in self.paths(table.name) if path not in older]
-        if not paths:
-            return local_frame(self.spark, [], table.ddl)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+    def read(self, table: Table) -> DataFrame:
+        rows, updates = self._scan(table), _updates_of(table)
+        if not self.paths(updates.name):
+            return rows
+        updated = last_per_key(self._scan(updates), table.key, ["update_no"]).drop("update_no")
+        return rows.join(self.keys(updates), list(table.key), "left_anti").unionByName(updated)
 
     def keys(self, table: Table) -> DataFrame:
-        return self.read(table).select(*table.key)
+        return self._scan(table).select(*table.key)
+
+    def appended_since(self, earlier: Snapshot, table: Table) -> DataFrame:
+        """The rows appended after an earlier snapshot, provided that the table has not been rewritten in between."""
+        return self._scan(table, skip=earlier.paths(table.name))
 
     def create_views(self, tables: Iterable[Table]) -> None:
         """Let ``spark.sql`` read those of the tables that exist, under their names."""
@@ -68,6 +72,14 @@ class Snapshot:
         """Where a table's rows are. Own folders are recorded relative to the root, so a catalogue can be moved."""
         return [folder if ":" in folder else self.root.path(folder) for folder in self.folders.get(name, [])]
 
+    def _scan(self, table: Table, skip: Container[str] = ()) -> DataFrame:
+        if not self.has(table):
+            raise MissingTable(f"no table {table.name} at {self.root.location}")
+        paths = [path for path in self.paths(table.name) if path not in skip]
+        if not paths:
+            return local_frame(self.spark, [], table.ddl)
+        return self.spark.read.schema(table.ddl).parquet(*paths)
+
 
 class Transaction(Snapshot):
     """A snapshot that sees its own writes. Different tables may be written from different threads.
@@ -93,8 +105,24 @@ class Transaction(Snapshot):
         """Make rows the whole content of a table, and return them as read back."""
         folder, written = self._write(table, rows)
         self.folders[table.name] = [folder]
+        self.folders.pop(_updates_of(table).name, None)
         return written
 
+    def update(self, table: Table, updates: DataFrame) -> None:
+        """Overwrite some columns of a few rows. ``updates`` has one row per key and should be materialized.
+
+        Only the changed rows are written, and readers take them in place of the old ones. The table is rewritten once
+        they add up to half its size, so frequent small updates cost in proportion to the rows that they change.
+        """
+        key, log = table.id_column, _updates_of(table)
+        merged = apply_updates(self.read(table).join(updates, key, "left_semi"), updates, key)
+        self.append(log, merged.where("outcome = 'changed'").withColumn("update_no", F.lit(len(self.paths(log.name)))))
+        if 2 * self._size_in_bytes(log) > self._size_in_bytes(table):
+            self.replace(table, self.read(table))
+
+    def _size_in_bytes(self, table: Table) -> int:
+        return sum(Folder(self.spark, path).size_in_bytes() for path in self.paths(table.name))
+
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
         lacking = set(table.columns.items()) - set(rows.dtypes)
         if lacking:
@@ -110,14 +138,19 @@ class Catalog:
         self.spark = spark
         self.root = Folder(spark, location)
         self._commits = self.root.child("commits")
+        self._seen = max((int(name.removesuffix(".json")) for name in self._commits.names()), default=0)
 
     def snapshot(self) -> Snapshot:
-        commits = self._commits.names()
-        if not commits:
+        # Commits are numbered without gaps, so a stream need not list them all again for every batch.
+        version = self._seen
+        while self._commits.exists(_commit_name(version + 1)):
+            version += 1
+        self._seen = version
+        if version == 0:
             files = {name.removesuffix(".parquet"): [name] for name in self.root.names() if name.endswith(".parquet")}
             return Snapshot(self.root, 0, files, {})
-        state = json.loads(self._commits.read_text(commits[-1]))
-        return Snapshot(self.root, int(commits[-1].removesuffix(".json")), state["folders"], state["notes"])
+        state = json.loads(self._commits.read_text(_commit_name(version)))
+        return Snapshot(self.root, version, state["folders"], state["notes"])
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -157,6 +190,15 @@ class Catalog:
     def _commit(self, state: Snapshot) -> None:
         content = json.dumps({"folders": state.folders, "notes": state.notes}, indent=2, sort_keys=True)
         try:
-            self._commits.publish_text(f"{state.version:09d}.json", content)
+            self._commits.publish_text(_commit_name(state.version), content)
         except FileExistsError as taken:
             raise ConcurrentChange(f"{self.root.location} was changed by another job") from taken
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:09d}.json"
+
+
+def _updates_of(table: Table) -> Table:
+    """Where the rows wait that have changed since the table was last rewritten."""
+    return Table(f"{table.name}_updates", {**table.columns, "update_no": "int"}, table.key)

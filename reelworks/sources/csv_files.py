@@ -34,6 +34,8 @@ _DIALECT = {
 # The parser fills this column for a record with too few or too many fields.
 _MISFIT = "_misfit"
 _READING = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISFIT}
+# A file is read by one task, so none may grow large.
+_FILE_LAYOUT = {"lineSep": "\n", "maxRecordsPerFile": "500000"}
 _WRITE_NAME = re.compile(r"(\d{6})-(full|append)")
 
 
@@ -138,7 +140,7 @@ class CsvFolder(CsvSource):
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
         draft = self.draft_path()
-        rows.select(*table.columns).write.options(**_DIALECT, header=True, emptyValue="", lineSep="\n").csv(draft)
+        rows.select(*table.columns).write.options(**_DIALECT, **_FILE_LAYOUT, header=True, emptyValue="").csv(draft)
         return _rows(self._read_files(table, [self.publish(table.name, draft, mode)], lineSep="\n"), table)
 
     def _parts(self, name: str) -> tuple[list[str], list[str]]:
@@ -187,7 +189,7 @@ class CsvArchive(CsvSource):
         ordered = self.rows.repartitionByRange(*order).sortWithinPartitions(*order)
         # Readers skip blank lines, so a record of one empty field is written in quotes.
         lines = ordered.selectExpr("file_name", """coalesce(nullif(record_text, ''), '""') AS line""")
-        lines.write.partitionBy("file_name").text(draft.location, lineSep="\n")
+        lines.write.options(**_FILE_LAYOUT).partitionBy("file_name").text(draft.location)
         for part in draft.names():
             folder.publish(part.removeprefix("file_name="), draft.path(part), "full")
         return folder

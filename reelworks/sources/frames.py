@@ -24,16 +24,16 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) ->
     return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def batch_frame(spark: SparkSession, batch: Batch) -> DataFrame:
-    """A frame, a list of records or one record as a frame. The values of records are carried as text."""
+def batch_frame(spark: SparkSession, batch: Batch, key: Sequence[str] = ()) -> DataFrame:
+    """A frame, a list of records or one record as a frame. Records give text columns, the ``key`` always among them."""
     if isinstance(batch, DataFrame):
         return batch
     records = [batch] if isinstance(batch, Mapping) else batch
     if not isinstance(records, list | tuple) or not all(isinstance(record, Mapping) for record in records):
         raise TypeError(f"expected a DataFrame, a list of records or one record, got {type(batch).__name__}")
-    names = list(dict.fromkeys(name for record in records for name in record))
+    names = list(dict.fromkeys([*key, *(name for record in records for name in record)]))
     if not names:
-        return spark.range(0).drop("id").limit(0)
+        return spark.range(0).drop("id")
     rows = ([None if record.get(name) is None else str(record[name]) for name in names] for record in records)
     return local_frame(spark, rows, ", ".join(f"`{name}` string" for name in names))
 

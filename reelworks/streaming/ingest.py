@@ -6,12 +6,20 @@ The first good answer for a key wins, and no discover listing is needed. Batch b
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelworks.functions.rules import above_budget_limit
 from reelworks.operators.keyed import absent_from, first_per_key, union_all
 from reelworks.parallel import run_together
-from reelworks.plans.extract import LINK_LISTS, LIST_ENTITIES, fetched_rows, first_listed_genres, link_entries
+from reelworks.plans.extract import (
+    DETAIL_ENTITIES,
+    LINK_LISTS,
+    LIST_ENTITIES,
+    fetched_rows,
+    first_listed_genres,
+    link_entries,
+)
 from reelworks.plans.ingest import add_genres, add_links
 from reelworks.plans.landing import set_aside_bad
 from reelworks.schema import MOVIES, Table
@@ -24,13 +32,13 @@ from reelworks.streaming.batches import commit_batches
 
 # The movies that a stream inserted, each with the response that it came from.
 STREAMED_MOVIES = Table("streamed_movies", {"movie_id": "bigint", "seq": "bigint"}, key=("movie_id",))
-# The first good answer about each movie's credits and keywords and about each person, company and keyword. It may
-# arrive long before the movie that needs it.
+# The first good answer about each new movie's credits and keywords, and about each unstored person, company and
+# keyword. It may arrive long before the movie that needs it.
 FIRST_RESPONSES = Table("first_responses", RESPONSE_LOG.columns, key=("entity", "request_id"))
 # The links of streamed movies whose dimension row has not arrived. One that was stored already waits for that row too.
 WAITING_LINKS = Table("waiting_links", {**STACKED_COLUMNS, "was_stored": "boolean"}, key=tuple(STACKED_COLUMNS))
 
-_DIMENSION_ENTITIES = ("person", "company", "keyword")
+_DIMENSION_ENTITIES = {table: entity for table, entity in DETAIL_ENTITIES.items() if table is not MOVIES}
 
 
 def start_movie_ingest(log: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
@@ -57,7 +65,8 @@ def pending_links(tables: Snapshot) -> DataFrame:
 
 def _insert_movies(change: Transaction, answers: DataFrame) -> DataFrame:
     """Insert the first answer of each unstored movie, and return those answers."""
-    inserted = _append_firsts(change, MOVIES, answers)
+    firsts = materialize(first_per_key(answers, MOVIES.key, ["seq"]))
+    inserted = change.append(MOVIES, absent_from(firsts, change.keys(MOVIES), MOVIES.key))
     change.append(STREAMED_MOVIES, inserted.select(*STREAMED_MOVIES.columns))
     return inserted
 
@@ -65,17 +74,17 @@ def _insert_movies(change: Transaction, answers: DataFrame) -> DataFrame:
 def _ingest_batch(change: Transaction, batch: DataFrame) -> None:
     responses = Responses(batch)
     movies = fetched_rows(responses, MOVIES, [*MOVIES.value_columns, *LINK_LISTS["movie"]]).where(above_budget_limit())
-    others = responses.only(*LIST_ENTITIES, *_DIMENSION_ENTITIES).inspected().where("reason IS NULL")
+    settled = _settled_requests(change, batch)
     new_movies, new_responses, _, _ = run_together(
         change.spark,
         lambda: _insert_movies(change, movies),
-        lambda: _append_firsts(change, FIRST_RESPONSES, others.select(*RESPONSE_LOG.columns)),
+        lambda: change.append(FIRST_RESPONSES, absent_from(_first_responses(responses), settled, FIRST_RESPONSES.key)),
         lambda: add_genres(change, first_listed_genres(responses)),
         lambda: set_aside_bad(responses, change),
     )
     # A movie and its credits or keywords yield links in the batch that brings the later of the two.
     kept = change.read(FIRST_RESPONSES)
-    completed = _about(kept, new_movies).unionByName(_about(new_responses, change.read(STREAMED_MOVIES)))
+    completed = _about(kept, new_movies).unionByName(_about(new_responses, change.keys(STREAMED_MOVIES)))
     lists = (
         Responses(completed).good(entity, *LINK_LISTS[entity]).withColumnRenamed("request_id", "movie_id")
         for entity in LIST_ENTITIES
@@ -85,9 +94,18 @@ def _ingest_batch(change: Transaction, batch: DataFrame) -> None:
     change.replace(WAITING_LINKS, added.placed.where("dimension = 'missing'"))
 
 
-def _append_firsts(change: Transaction, table: Table, rows: DataFrame) -> DataFrame:
-    firsts = materialize(first_per_key(rows, table.key, ["seq"]))
-    return change.append(table, absent_from(firsts, change.keys(table), table.key))
+def _first_responses(responses: Responses) -> DataFrame:
+    good = responses.only(*LIST_ENTITIES, *_DIMENSION_ENTITIES.values()).inspected().where("reason IS NULL")
+    return materialize(first_per_key(good.select(*RESPONSE_LOG.columns), FIRST_RESPONSES.key, ["seq"]))
+
+
+def _settled_requests(tables: Snapshot, batch: DataFrame) -> DataFrame:
+    """The requests whose answers need not be kept: those answered before, and those about rows that need nothing."""
+    asked_about = tables.keys(MOVIES).join(batch.selectExpr("request_id AS movie_id"), "movie_id", "left_semi")
+    older_movies = asked_about.join(tables.keys(STREAMED_MOVIES), "movie_id", "left_anti")
+    stored = [tables.keys(table).select(F.lit(entity), "*") for table, entity in _DIMENSION_ENTITIES.items()]
+    stored.append(older_movies.select(F.explode(F.lit(list(LIST_ENTITIES))), "movie_id"))
+    return union_all(keys.toDF(*FIRST_RESPONSES.key) for keys in (tables.keys(FIRST_RESPONSES), *stored))
 
 
 def _about(responses: DataFrame, movies: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelworks.functions.rules import is_established
 from reelworks.operators.keyed import last_per_key
-from reelworks.operators.merge import apply_updates
 from reelworks.parallel import map_together
 from reelworks.plans.extract import fetched_rows
 from reelworks.plans.refresh import REFRESHED_COLUMNS
@@ -44,14 +43,8 @@ def _merge_batch(change: Transaction, answers: DataFrame) -> None:
         .join(change.read(FOLLOWED_MOVIES), "movie_id")
         .where("applied_seq IS NULL OR (fetched_at, seq) > (applied_at, applied_seq)")
     )
-    if newer.isEmpty():
-        return
     updates = {
         MOVIES: newer.select("movie_id", *REFRESHED_COLUMNS),
         FOLLOWED_MOVIES: newer.selectExpr("movie_id", "fetched_at AS applied_at", "seq AS applied_seq"),
     }
-
-    def merge(table: Table) -> None:
-        change.replace(table, apply_updates(change.read(table), updates[table], "movie_id"))
-
-    map_together(change.spark, merge, updates)
+    map_together(change.spark, lambda table: change.update(table, updates[table]), updates)

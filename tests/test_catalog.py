@@ -97,6 +97,21 @@ def test_update_applies_every_row_the_last_of_a_key_winning_and_nulls_overwritin
     assert catalog.snapshot().version == 1
 
 
+def test_small_updates_leave_a_large_table_in_place_until_they_add_up(spark, catalog):
+    insert_absent(catalog, KEYWORDS, spark.range(20_000).selectExpr("id AS keyword_id", "string(id) AS keyword_name"))
+    folders = catalog.snapshot().paths(KEYWORDS.name)
+    for key, name in [(1, "first"), (2, None), (1, "second")]:
+        update_rows(catalog, KEYWORDS, {"keyword_id": key, "keyword_name": name})
+    expected = [(0, "0"), (1, "second"), (2, None)]
+    assert catalog.snapshot().paths(KEYWORDS.name) == folders
+    assert rows_of(catalog.read(KEYWORDS).where("keyword_id < 3")) == expected
+
+    update_rows(catalog, KEYWORDS, spark.range(3, 20_000).selectExpr("id AS keyword_id", "string(-id) AS keyword_name"))
+
+    assert catalog.snapshot().paths(KEYWORDS.name) != folders and catalog.read(KEYWORDS).count() == 20_000
+    assert rows_of(catalog.read(KEYWORDS).where("keyword_id < 4")) == [*expected, (3, "-3")]
+
+
 def test_compaction_keeps_the_rows(catalog):
     insert_absent(catalog, GENRES, {"genre_id": 3})
     compact_table(catalog, GENRES)
