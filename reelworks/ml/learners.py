@@ -66,7 +66,8 @@ class Boosted:
         return GBTRegressor(
             maxIter=self.rounds,
             maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
+            # Spark fits each tree to twice the residual, so a step of half the rate corrects that share of the error.
+            stepSize=self.learning_rate / 2,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             maxBins=_BINS,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.operators.skew import HotKeys
@@ -17,7 +17,7 @@ from reelworks.parallel import map_together
 from reelworks.scratch import as_lookup, materialize, scratch_path, scratch_scope, write_table
 
 _FURTHER_STEPS = 3
-_ITERATIONS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 4
 
 
 def components(memberships: DataFrame) -> DataFrame:
@@ -90,31 +90,19 @@ def influence(memberships: DataFrame, iterations: int, damping: float) -> DataFr
     """PageRank through teams: ``member``, its number of ``teams`` and its ``score``. The scores add up to 1.
 
     In each iteration members split their score among their teams, and teams split what they got among their members.
-    The memberships are partitioned once for each direction, with hot keys salted, so only scores move afterwards.
+    A few iterations form one plan, in which they share the shuffles of the memberships. Hot keys are salted.
     """
     spark = memberships.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     degrees = materialize(memberships.groupBy("member").agg(F.count("*").alias("teams")))
     even_share = 1 / max(degrees.count(), 1)
-    hot = map_together(spark, lambda column: HotKeys.find(memberships, column, partitions), ["member", "team"])
-    routes = {keys.column: (keys, keys.scatter(memberships).repartition(partitions, *keys.join_columns)) for keys in hot}
-
-    def send(shares: DataFrame, sender: str) -> DataFrame:
-        keys, route = routes[sender]
-        return route.join(keys.replicate(shares).hint("shuffle_hash"), keys.join_columns)
-
-    try:
-        for _, route in routes.values():
-            route.persist()
-        scores = degrees.withColumn("score", F.lit(even_share))
-        for iteration in range(1, iterations + 1):
-            given = send(scores.selectExpr("member", "score / teams AS share"), "member")
-            received = send(given.groupBy("team").agg(F.avg("share").alias("share")), "team")
-            score = (1 - damping) * even_share + damping * F.sum("share")
-            scores = received.groupBy("member").agg(F.count("*").alias("teams"), score.alias("score"))
-            if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
-                scores = materialize(scores)
-        return scores
-    finally:
-        for _, route in routes.values():
-            route.unpersist()
+    members, teams = map_together(spark, lambda column: HotKeys.find(memberships, column), ["member", "team"])
+
+    scores = degrees.withColumn("score", F.lit(even_share))
+    for iteration in range(1, iterations + 1):
+        given = members.join(memberships, scores.selectExpr("member", "score / teams AS share"))
+        received = teams.join(memberships, given.groupBy("team").agg(F.avg("share").alias("share")))
+        score = (1 - damping) * even_share + damping * F.sum("share")
+        scores = received.groupBy("member").agg(F.count("*").alias("teams"), score.alias("score"))
+        if iteration % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
+    return scores

@@ -27,10 +27,10 @@ def with_json_object(rows: DataFrame, text: str, fields: Mapping[str, JsonType],
     variants = _parsed(text, dict.fromkeys(fields, "variant"))
     careful = f"transform(array({variants}), it -> {_if_whole('it', variant_struct('it.items[0]', fields))})[0]"
     doubtful = " OR ".join(["quick.error IS NOT NULL", *_doubts("get(quick.items, 0)", fields)])
+    chosen = f"if({doubtful}, {careful}, {_if_whole('quick', 'quick.items[0]')})"
     # Nothing is pushed through a generator, so each step runs once per row however often its result is used.
-    return rows.selectExpr("*", f"explode(array({_parsed(text, fields)})) AS quick").selectExpr(
-        "* EXCEPT (quick)", f"explode(array(if({doubtful}, {careful}, {_if_whole('quick', 'quick.items[0]')}))) AS {name}"
-    )
+    parsed = rows.selectExpr("*", f"explode(array({_parsed(text, fields)})) AS quick")
+    return parsed.selectExpr("* EXCEPT (quick)", f"explode(array({chosen})) AS {name}")
 
 
 def _parsed(text: str, fields: Mapping[str, JsonType]) -> str:

@@ -43,7 +43,8 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, updated: Sequence[str]
         return f"if({takes_fresh}, fresh.{column}, {column}) AS {column}"
 
     unmatched = "WHEN is_stored IS NULL THEN 'inserted' WHEN fresh IS NULL THEN 'unchanged'"
-    return joined.selectExpr(key, *map(merged, values), f"CASE {unmatched} {_compare(updated, 'updated')} END AS action")
+    action = f"CASE {unmatched} {_compare(updated, 'updated')} END AS action"
+    return joined.selectExpr(key, *map(merged, values), action)
 
 
 def _compare(columns: Sequence[str], if_different: str) -> str:

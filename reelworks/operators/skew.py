@@ -1,11 +1,11 @@
-"""Salting for joins that adaptive execution cannot rebalance, such as those against pre-partitioned rows."""
+"""Salting for joins that adaptive execution cannot rebalance, because one side is aggregated in the same stage."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key with fewer rows than this is never worth splitting.
@@ -14,34 +14,29 @@ MIN_HOT_ROWS = 100_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a key column that hold more than one partition's share of rows, and into how many shards to cut."""
+    """The ids in a column that hold more than one partition's share of the rows, each with its number of shards."""
 
     column: str
     shards: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, column: str, partitions: int) -> HotKeys:
-        """Fewer than ``partitions`` keys can exceed a partition's share, which bounds what is collected."""
+    def find(cls, rows: DataFrame, column: str) -> HotKeys:
+        """Fewer ids than there are shuffle partitions can exceed a partition's share, which bounds what is collected."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         fair_share = max(rows.count() / partitions, MIN_HOT_ROWS)
         hot = rows.groupBy(column).count().where(F.col("count") > fair_share).collect()
-        return cls(column, {key: math.ceil(2 * count / fair_share) for key, count in hot})
+        return cls(column, {key: math.ceil(4 * count / fair_share) for key, count in hot})
 
-    @property
-    def join_columns(self) -> list[str]:
-        return [self.column, "shard"] if self.shards else [self.column]
+    def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """Inner-join rows to a lookup with one row per id.
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Put each row of a hot key in one shard. The choice depends on the row alone, so a retried task repeats it."""
+        Each row of a hot id goes to one shard, chosen by the row alone so that a retried task repeats the choice, and
+        the lookup's row is copied to every shard.
+        """
         if not self.shards:
-            return rows
-        return rows.withColumn("shard", F.pmod(F.hash(*rows.columns), self._shard_count()))
-
-    def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Copy the row of a hot key to each of its shards."""
-        if not self.shards:
-            return lookup
-        return lookup.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shard_count() - 1)))
-
-    def _shard_count(self) -> Column:
-        counts = F.map_from_arrays(F.lit(list(self.shards)), F.lit(list(self.shards.values())))
-        return F.coalesce(F.try_element_at(counts.cast("map<bigint,int>"), F.col(self.column)), F.lit(1))
+            return rows.join(lookup.hint("shuffle_hash"), self.column)
+        counts = " ".join(f"WHEN {key}L THEN {count}" for key, count in self.shards.items())
+        shard_count = F.expr(f"CASE {self.column} {counts} ELSE 1 END")
+        scattered = rows.withColumn("shard", F.pmod(F.hash(*rows.columns), shard_count))
+        copied = lookup.withColumn("shard", F.explode(F.sequence(F.lit(0), shard_count - 1)))
+        return scattered.join(copied.hint("shuffle_hash"), [self.column, "shard"]).drop("shard")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelworks.scratch import as_lookup, materialize
 
-# Wide grams keep a search selective however many texts there are. Width 0 serves the empty string, which is in any text.
+# Wide grams keep a search selective however many texts there are. Width 0 is for the empty string, which any text has.
 GRAM_WIDTHS = (0, 1, 2, 3, 4, 6, 8, 12, 16)
 
 
@@ -23,9 +23,10 @@ def join_containing(texts: DataFrame, searches: DataFrame) -> DataFrame:
     """
     text_grams = _text_grams(texts)
     search_grams = materialize(_search_grams(searches.select("parts").distinct()))
-    holders = text_grams.groupBy("gram").agg(F.count("*").alias("holders")).join(search_grams, "gram", "left_semi")
+    wanted = search_grams.select("gram").distinct()
+    holders = text_grams.groupBy("gram").agg(F.count("*").alias("holders")).join(wanted, "gram", "left_semi")
     rarest = (
-        search_grams.join(holders.hint("merge"), "gram", "left")
+        search_grams.join(as_lookup(holders), "gram", "left")
         .groupBy("parts")
         .agg(F.min_by("gram", "holders").alias("gram"), F.every(F.col("holders").isNotNull()).alias("can_match"))
     )

@@ -24,10 +24,9 @@ def read_with_roles(tables: Snapshot, table: Table) -> DataFrame:
 
 
 def create_tables(change: Transaction) -> None:
-    """Create those of the ten tables that are absent. A new roles table gets the four standard roles."""
-    if not change.has(ROLES):
-        change.replace(ROLES, seed_roles(change.spark))
+    """Create those of the ten tables that are absent, and insert those of the four standard roles that are."""
     change.create(*TABLES)
+    change.append(ROLES, seed_roles(change.spark).join(change.keys(ROLES), "role_id", "left_anti"))
 
 
 def create_catalog(catalog: Catalog) -> None:

@@ -1,5 +1,6 @@
 -- uses: current_genres, current_details, established_movies, refreshed_movies
-SELECT 'genres' AS table_name, genre_id AS id, 'inserted' AS outcome FROM current_genres ANTI JOIN genres USING (genre_id)
+SELECT 'genres' AS table_name, genre_id AS id, 'inserted' AS outcome
+FROM current_genres ANTI JOIN genres USING (genre_id)
 UNION ALL
 SELECT 'movies', movie_id,
        CASE WHEN applied_seq IS NULL THEN 'unanswered'

@@ -8,7 +8,8 @@ SELECT * FROM (
                 WHEN entity = 'credits' AND list IN ('cast', 'crew') THEN 'person'
            END AS kind,
            CASE WHEN list = 'cast' THEN CASE WHEN billing < 10 THEN 1 END
-                WHEN list = 'crew' THEN CASE job WHEN 'Director' THEN 2 WHEN 'Producer' THEN 3 WHEN 'Screenplay' THEN 4 END
+                WHEN list = 'crew'
+                    THEN CASE job WHEN 'Director' THEN 2 WHEN 'Producer' THEN 3 WHEN 'Screenplay' THEN 4 END
                 ELSE 0
            END::BIGINT AS role_id
     FROM good_responses JOIN list_entries USING (seq)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,8 @@ _DIALECT = {
 # The parser fills this column for a record with too few or too many fields.
 _MISFIT = "_misfit"
 _READING = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISFIT}
-# A file is read by one task, so none may grow large.
-_FILE_LAYOUT = {"lineSep": "\n", "maxRecordsPerFile": "500000"}
+# Naming the line end keeps a CR inside a field intact. Each file is read by one task, so none may grow large.
+_OWN_FILES = {"lineSep": "\n", "multiLine": True, "maxRecordsPerFile": 500_000}
 _WRITE_NAME = re.compile(r"(\d{6})-(full|append)")
 
 
@@ -78,7 +79,8 @@ class CsvFolder(CsvSource):
         <location>/movies/000001-append/      part files, each with a header
         <location>/movies/000002-full/
 
-    Fields may hold line breaks, so a file cannot be split: a large data set must come as many files.
+    Text fields may hold line breaks, so a file that has any cannot be split across tasks, and a large data set with
+    text must come as many files. A link file of any size is split.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -140,8 +142,8 @@ class CsvFolder(CsvSource):
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
         draft = self.draft_path()
-        rows.select(*table.columns).write.options(**_DIALECT, **_FILE_LAYOUT, header=True, emptyValue="").csv(draft)
-        return _rows(self._read_files(table, [self.publish(table.name, draft, mode)], lineSep="\n"), table)
+        rows.select(*table.columns).write.options(**_DIALECT, **_OWN_FILES, header=True, emptyValue="").csv(draft)
+        return _rows(self._read_files(table, [self.publish(table.name, draft, mode)], _OWN_FILES), table)
 
     def _parts(self, name: str) -> tuple[list[str], list[str]]:
         """The current files from other tools, and the current numbered writes."""
@@ -156,18 +158,16 @@ class CsvFolder(CsvSource):
 
     def _fields(self, table: Table) -> DataFrame:
         foreign, own = self._parts(table.name)
-        # Other tools may end lines with CR LF. Naming the line end of our own files keeps a CR inside a field intact.
-        groups = [(foreign, {}), (own, {"lineSep": "\n"})]
-        frames = [self._read_files(table, paths, **options) for paths, options in groups if paths]
+        groups = [(foreign, {"multiLine": "string" in table.columns.values()}), (own, _OWN_FILES)]
+        frames = [self._read_files(table, paths, options) for paths, options in groups if paths]
         if not frames:
             return local_frame(self.spark, [], f"_source string, _record_no bigint, {_field_schema(table)}")
         return reduce(DataFrame.unionByName, frames)
 
-    def _read_files(self, table: Table, paths: list[str], **options: str) -> DataFrame:
-        reader = self.spark.read.schema(_field_schema(table)).options(**_READING, **options, multiLine=True)
-        return reader.csv(paths).selectExpr(
-            "_metadata.file_path AS _source", "monotonically_increasing_id() AS _record_no", "*"
-        )
+    def _read_files(self, table: Table, paths: list[str], options: Mapping[str, str | bool | int]) -> DataFrame:
+        fields = self.spark.read.schema(_field_schema(table)).options(**_READING, **options).csv(paths)
+        source = "_metadata.file_path || '@' || lpad(_metadata.file_block_start, 15, '0') AS _source"
+        return fields.selectExpr(source, "monotonically_increasing_id() AS _record_no", "*")
 
 
 class CsvArchive(CsvSource):
@@ -189,7 +189,7 @@ class CsvArchive(CsvSource):
         ordered = self.rows.repartitionByRange(*order).sortWithinPartitions(*order)
         # Readers skip blank lines, so a record of one empty field is written in quotes.
         lines = ordered.selectExpr("file_name", """coalesce(nullif(record_text, ''), '""') AS line""")
-        lines.write.options(**_FILE_LAYOUT).partitionBy("file_name").text(draft.location)
+        lines.write.options(**_OWN_FILES).partitionBy("file_name").text(draft.location)
         for part in draft.names():
             folder.publish(part.removeprefix("file_name="), draft.path(part), "full")
         return folder

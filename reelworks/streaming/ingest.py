@@ -101,8 +101,9 @@ def _first_responses(responses: Responses) -> DataFrame:
 
 def _settled_requests(tables: Snapshot, batch: DataFrame) -> DataFrame:
     """The requests whose answers need not be kept: those answered before, and those about rows that need nothing."""
-    asked_about = tables.keys(MOVIES).join(batch.selectExpr("request_id AS movie_id"), "movie_id", "left_semi")
-    older_movies = asked_about.join(tables.keys(STREAMED_MOVIES), "movie_id", "left_anti")
+    asked_about = batch.where(F.col("entity").isin(*LIST_ENTITIES)).selectExpr("request_id AS movie_id").distinct()
+    stored_movies = tables.keys(MOVIES).join(asked_about, "movie_id", "left_semi")
+    older_movies = stored_movies.join(tables.keys(STREAMED_MOVIES), "movie_id", "left_anti")
     stored = [tables.keys(table).select(F.lit(entity), "*") for table, entity in _DIMENSION_ENTITIES.items()]
     stored.append(older_movies.select(F.explode(F.lit(list(LIST_ENTITIES))), "movie_id"))
     return union_all(keys.toDF(*FIRST_RESPONSES.key) for keys in (tables.keys(FIRST_RESPONSES), *stored))

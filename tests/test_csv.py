@@ -20,7 +20,7 @@ NOTES = Table("notes", {"id": "bigint", "first": "string", "second": "string"},
 
 def awkward_rows(count):
     rng = random.Random(3)
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "é", "😀", "a", "null", "﻿"]
+    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "é", "😀", "a", "null", "\ufeff"]
     return [(key, *("".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(2))) for key in range(count)]
 
 
@@ -60,7 +60,7 @@ def test_an_archive_reads_like_the_files_extracted_from_it_and_keeps_their_order
 
 def test_a_file_from_another_tool_may_have_marks_repeated_headers_and_windows_line_ends(spark, tmp_path):
     header = "person_id,gender,person_name,popularity,birthday,deathday,place_of_birth"
-    lines = ["﻿" + header, '1.0,2.0," A, B",1e2,1970-01-02,1970-02-30,x', header, "2,x,,NaN,1970,unknown,"]
+    lines = ["\ufeff" + header, '1.0,2.0," A, B",1e2,1970-01-02,1970-02-30,x', header, "2,x,,NaN,1970,unknown,"]
     malformed = ["3,1,too few", "4,,,,,,,too many", ",1,no key,,,,", "1.5,,,,,,"]
     folder = csv_at(spark, tmp_path, people="\r\n".join(lines + malformed) + "\r\n", genres="")
     assert rows_of(folder.read(PEOPLE)) == [(1, 2, " A, B", 100.0, date(1970, 1, 2), None, "x"), (2, *[None] * 6)]
@@ -68,8 +68,19 @@ def test_a_file_from_another_tool_may_have_marks_repeated_headers_and_windows_li
     assert folder.keys(GENRES).isEmpty() and folder.keys(MOVIES).isEmpty()
 
 
+def test_one_large_link_file_is_split_across_tasks_without_losing_its_order(spark, tmp_path, configure):
+    links = [(n, n % 7) for n in range(3000)]
+    lines = ["\ufeffmovie_id,genre_id", *(f"{movie_id},{genre_id}" for movie_id, genre_id in links), "1", "1,2,3"]
+    folder = csv_at(spark, tmp_path, movie_genres="\r\n".join(lines))
+    configure("spark.sql.files.maxPartitionBytes", "2k")
+    records = folder.well_formed(MOVIE_GENRES)
+    assert records.rdd.getNumPartitions() > 5
+    assert [row[2:] for row in records.orderBy("source", "record_no").collect()] == links
+    assert folder.read(MOVIE_GENRES).select("movie_id").count() == len(links)
+
+
 def test_appending_by_name_widens_the_header_and_loses_nothing_even_after_a_stop(spark, tmp_path, monkeypatch):
-    folder = csv_at(spark, tmp_path, notes="﻿id,first\n1,a\n2,b,misfit\n")
+    folder = csv_at(spark, tmp_path, notes="\ufeffid,first\n1,a\n2,b,misfit\n")
     folder.append_by_name("notes", [{"first": "c", "id": 3}])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(CsvFolder, "publish", lambda *_: 1 / 0)

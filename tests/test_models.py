@@ -4,9 +4,10 @@ import math
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 
 from reelworks.ml import scoring, training, tuning
-from reelworks.ml.learners import LEARNERS, MODELS
+from reelworks.ml.learners import LEARNERS, MODELS, Boosted
 from reelworks.ml.registry import MissingModel, ModelRegistry
 from reelworks.plans import weekly
 from reelworks.schema import MOVIES
@@ -61,6 +62,15 @@ def test_a_reloaded_or_retrained_model_predicts_what_the_trained_one_did(catalog
     assert (record.n_samples, record.test_samples, record.target_max) == (20, 4, 6e7)
 
 
+def test_a_boosting_step_corrects_the_learning_rates_share_of_the_error(spark):
+    corners = spark.range(4).selectExpr("array(id % 2, id DIV 2) AS x", "100D * (id % 2) + 2 * (id DIV 2) AS label")
+    corners = corners.withColumn("features", array_to_vector("x"))
+    stumps = Boosted(rounds=2, max_depth=1, learning_rate=0.1, row_share=1.0, feature_share=1.0)
+    # The first stump takes the large effect and leaves errors of 1; the second could remove them entirely.
+    fitted = stumps.estimator().fit(corners).transform(corners).collect()
+    assert [abs(row.prediction - row.label) for row in fitted] == pytest.approx([0.9] * 4)
+
+
 def test_test_labels_do_not_influence_a_model(spark, catalog, tmp_path):
     honest = training.TrainingSet.prepare(catalog.snapshot())
     held_out = {row.movie_id for row in honest.samples("popularity").where("split = 'test'").collect()}
@@ -108,8 +118,9 @@ def test_fitted_scaling_recovers_a_linear_label(catalog, registry):
 
 def test_calls_get_the_same_single_answer_in_bulk_and_from_a_restarted_stream(spark, catalog, registry, tmp_path):
     # The calls are made up for the test.
-    asked = [("FILM 1", "revenue", None), ("", "revenue", "xgb"), ("sequel", "popularity", "lr"), (None, "revenue", "lr")]
-    asked += [("film", None, "lr"), ("nothing", "gross", "lr"), ("film", "gross", "lr"), ("film", "revenue", "LR")]
+    asked = [("FILM 1", "revenue", None), ("", "revenue", "xgb"), ("sequel", "popularity", "lr")]
+    asked += [(None, "revenue", "lr"), ("film", None, "lr"), ("nothing", "gross", "lr")]
+    asked += [("film", "gross", "lr"), ("film", "revenue", "LR")]
     calls = [(key, None, "predict", *call) for key, call in enumerate(asked)] + [(99, None, "search", "film")]
     streamed = catalog.branch(str(tmp_path / "streamed"))
 

@@ -134,7 +134,7 @@ def test_components_join_chains_of_any_length(spark, network):
     memberships, _, neighbours = network
     labelled = graph.components(local_frame(spark, memberships, MEMBERSHIP))
     found = [sorted(row[1]) for row in labelled.groupBy("component").agg(F.collect_list("member")).collect()]
-    assert sorted(map(tuple, found)) == sorted({tuple(sorted(search_from(member, neighbours))) for member in neighbours})
+    assert sorted(map(tuple, found)) == sorted({tuple(sorted(search_from(one, neighbours))) for one in neighbours})
 
 
 def test_distances_are_shortest_and_name_the_lowest_nearer_neighbour(spark, network):
@@ -148,7 +148,7 @@ def test_influence_is_unchanged_by_salting_hot_members_and_teams(spark, network,
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
     configure("spark.sql.shuffle.partitions", "32")
     frame = local_frame(spark, memberships, MEMBERSHIP)
-    assert [list(skew.HotKeys.find(frame, column, 32).shards) for column in ("member", "team")] == [[0], [0]]
+    assert [list(skew.HotKeys.find(frame, column).shards) for column in ("member", "team")] == [[0], [0]]
 
     degrees = Counter(member for member, _ in memberships)
     scores = dict.fromkeys(neighbours, 1 / len(neighbours))

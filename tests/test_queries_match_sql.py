@@ -1,11 +1,12 @@
-"""Each query that SQL can state returns what DuckDB computes from the same files."""
+"""Each query that SQL can state returns what DuckDB computes from the same files, without a cross join."""
 
+import re
 from importlib import import_module
 
 import pytest
 
 from reelworks.queries.sql_texts import queries_with_sql, sql_text
-from tests.support import assert_same_rows, duckdb_over
+from tests.support import assert_same_rows, duckdb_over, plan_of
 
 MODULES = [
     import_module(f"reelworks.queries.{name}")
@@ -17,4 +18,6 @@ MODULES = [
 def test_query_returns_what_its_sql_states(spark, data_root, name):
     (query,) = (getattr(module, name) for module in MODULES if hasattr(module, name))
     data_dir = str(data_root / "sf0.01")
-    assert_same_rows(query(spark, data_dir).toArrow(), duckdb_over(data_dir), sql_text(name))
+    result = query(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result, "simple"))
+    assert_same_rows(result.toArrow(), duckdb_over(data_dir), sql_text(name))

@@ -2,7 +2,7 @@
 
 import json
 import random
-from datetime import date
+from datetime import date, datetime
 
 from reelworks import Responses
 from reelworks.plans import extract, landing
@@ -59,8 +59,8 @@ def test_damaged_bodies_are_good_exactly_when_python_can_parse_them(spark):
     whole = json.dumps({"title": 'A "b" é', "budget": 1e5, "genres": ids(1, 2), "extra": {"a": [1, None, "x"]}})
     bodies = [whole[:cut] for cut in range(len(whole) + 1)]
     for _ in range(1500):
-        at = rng.randrange(len(whole))
-        bodies.append(whole[:at] + rng.choice(['"', "\\", ",", "]", "}", "{", "[", ":", "0", "\n", ""]) + whole[at + 1 :])
+        at, damage = rng.randrange(len(whole)), rng.choice([*'"\\,]}{[:0\n', ""])
+        bodies.append(whole[:at] + damage + whole[at + 1 :])
 
     def is_object(body):
         try:
@@ -99,7 +99,8 @@ def test_credits_keep_leads_and_three_crew_jobs_whatever_else_the_lists_hold(spa
 
 def test_a_log_can_land_as_json_lines_and_be_read_again_after_compaction(spark, tmp_path):
     rows = [answer(1, "keyword", 3, {"name": "old"}), answer(2, "keyword", 3, {"name": "new"})]
-    (tmp_path / "log.json").write_text("\n".join(json.dumps(row, default=lambda at: at.isoformat()) for row in rows * 2))
+    lines = [json.dumps(row, default=datetime.isoformat) for row in rows * 2]
+    (tmp_path / "log.json").write_text("\n".join(lines))
     landed = Responses.read(spark, str(tmp_path / "log.json"), "json")
 
     compacted = landing.compact_log(landed, str(tmp_path / "compact"))
