@@ -90,24 +90,38 @@ class FeatureSpace:
         ones = self._language_features(movies).union(self.link_indicators(movies, links))
         return numbers.unpivot("movie_id", None, "feature", "value").union(ones.withColumn("value", F.lit(1.0)))
 
-    def with_vectors(self, movies: DataFrame, links: DataFrame) -> DataFrame:
-        """The movies with ``features``, a dense array of finite 32-bit floats."""
-        # The listed ids of one kind fit the bits of one number, so a movie's links add up to four numbers.
+    def with_codes(self, movies: DataFrame, links: DataFrame) -> DataFrame:
+        """The movies with ``code``: their numeric features, their language's number, and one bit per listed id.
+
+        A code is a twentieth the size of the vector that ``decode`` makes of it, so it is what is stored and shuffled.
+        """
         bits = (
             f"bit_or(shiftleft(1L, int(array_position(array({_literals(ids)}), ref_id)) - 1))"
             f" FILTER (WHERE kind = '{kind}') AS {kind}_bits"
             for kind, ids in self.link_ids.items()
         )
         linked = self._listed(links).groupBy("movie_id").agg(*map(F.expr, bits))
-        language = F.array_position(F.lit(self.languages).cast("array<string>"), self._language()) - 1
-        encoded = movies.join(linked, "movie_id", "left").withColumns(
-            {"numbers": F.struct(*numeric_features(self.scaling)), "language_no": language}
+        language_no = F.array_position(F.lit(self.languages).cast("array<string>"), self._language()) - 1
+        code = F.struct(
+            *numeric_features(self.scaling),
+            F.coalesce(language_no, F.lit(-1)).alias("language_no"),
+            *(F.expr(f"coalesce({kind}_bits, 0) AS {kind}_bits") for kind in self.link_ids),
         )
-        values = [f"greatest(least(numbers.{name}, {_FLOAT_LIMIT}), -{_FLOAT_LIMIT})" for name in NUMERIC_FEATURES]
-        values += [f"language_no <=> {number}" for number in range(len(self.languages))]
+        # The shuffle of a merge join also spreads the costly work that follows over more tasks than a scan would.
+        return movies.join(linked.hint("merge"), "movie_id", "left").select(*movies.columns, code.alias("code"))
+
+    def decode(self) -> Column:
+        """``features``: the column ``code`` as a dense array of finite 32-bit floats."""
+        flags = [f"code.language_no = {number}" for number in range(len(self.languages))]
         for link in LINKS:
-            values += [f"getbit(coalesce({link.kind}_bits, 0), {bit})" for bit in range(len(self.link_ids[link.kind]))]
-        return encoded.selectExpr(*movies.columns, f"array({', '.join(f'float({x})' for x in values)}) AS features")
+            flags += [f"getbit(code.{link.kind}_bits, {bit})" for bit in range(len(self.link_ids[link.kind]))]
+        numbers = ", ".join(f"code.{name}" for name in NUMERIC_FEATURES)
+        # The lambda also keeps this out of whole-stage code generation, whose one method would be too long to compile.
+        bounded = f"transform(array({numbers}), x -> float(greatest(least(x, {_FLOAT_LIMIT}), -{_FLOAT_LIMIT})))"
+        return F.expr(f"concat({bounded}, array({', '.join(f'float({flag})' for flag in flags)})) AS features")
+
+    def with_vectors(self, movies: DataFrame, links: DataFrame) -> DataFrame:
+        return self.with_codes(movies, links).select(*movies.columns, self.decode())
 
     def wide_form(self, movies: DataFrame, links: DataFrame) -> DataFrame:
         """``movie_id`` and one float column per feature.

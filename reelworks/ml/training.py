@@ -30,7 +30,7 @@ from reelworks.sources.links import stored_links
 logger = logging.getLogger(__name__)
 
 # A tree learner runs hundreds of short jobs, so a task must hold enough rows to be worth scheduling that often.
-_FEWEST_ROWS_PER_TASK = 5_000
+_FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 500_000
 
 
@@ -52,8 +52,8 @@ class TrainingSet:
         movies = tables.read(MOVIES)
 
         def encode() -> tuple[FeatureSpace, DataFrame]:
-            space, vectors = _encode_training_movies(tables)
-            return space, materialize(vectors)
+            space, codes = _encode_training_movies(tables)
+            return space, materialize(codes)
 
         (space, rows), profiles, cutoffs = run_together(
             tables.spark, encode, lambda: target_profile(movies).collect(), lambda: holdout_cutoffs(movies).collect()
@@ -65,19 +65,24 @@ class TrainingSet:
             raise TooFewSamples(f"{target} has {self.profiles[target].n_samples} samples; training needs at least two")
 
     def samples(self, target: str) -> DataFrame:
-        """``movie_id``, ``label``, ``split`` and the ``features`` vector of each movie that has the target."""
+        """``movie_id``, ``label``, ``split`` and the ``features`` vector of each movie that has the target.
+
+        The rows come in a fixed layout. Spark seeds its row sampling per partition, so that makes a fit repeatable.
+        """
         self.require_samples(target)
-        return self.rows.where(F.col(target).isNotNull()).select(
+        count, cores = self.profiles[target].n_samples, self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(count // _FEWEST_ROWS_PER_TASK, cores), math.ceil(count / _MOST_ROWS_PER_TASK))
+        rows = self.rows.dropna(subset=target).repartition(tasks, "movie_id").sortWithinPartitions("movie_id")
+        return rows.select(
             "movie_id",
             F.col(target).alias("label"),
             split_name(self.cutoffs[target]),
-            array_to_vector("features").alias("features"),
+            array_to_vector(self.space.decode()).alias("features"),
         )
 
     def fit(self, learner: Learner, target: str) -> TrainedModel:
         """Fit a learner on the target's train rows."""
-        train_rows = self.samples(target).where("split = 'train'")
-        regressor = fit_regressor(learner, train_rows, self.profiles[target].train_samples)
+        regressor = learner.estimator().fit(self.samples(target).where("split = 'train'"))
         return TrainedModel(learner.name, target, regressor, self.space)
 
     def predictions(self, *models: TrainedModel) -> DataFrame:
@@ -95,13 +100,6 @@ class TrainingSet:
         return {f"{row.split}_{metric}": row[metric] for row in by_split for metric in METRICS}
 
 
-def fit_regressor(learner: Learner, samples: DataFrame, sample_count: int) -> Regressor:
-    """Fit on samples in a fixed layout. Spark seeds its row sampling per partition, so this makes a fit repeatable."""
-    cores = samples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(sample_count // _FEWEST_ROWS_PER_TASK, cores), math.ceil(sample_count / _MOST_ROWS_PER_TASK), 1)
-    return learner.estimator().fit(samples.repartition(tasks, "movie_id").sortWithinPartitions("movie_id"))
-
-
 def train_and_save(training_set: TrainingSet, registry: ModelRegistry, learner: Learner, target: str) -> TrainedModel:
     """Fit one model, and save it with its settings, its scores and the profile of its labels."""
     trained = training_set.fit(learner, target)
@@ -145,9 +143,9 @@ def load_or_train(
 def export_training_set(tables: Snapshot, location: str) -> DataFrame:
     """Write the vectors and labels in single precision, with their feature space, for learners outside Spark."""
     folder = Folder(tables.spark, location)
-    space, vectors = _encode_training_movies(tables)
-    single = vectors.withColumns({target: F.col(target).cast("float") for target in TARGETS})
-    written = write_table(single, folder.path("vectors"))
+    space, codes = _encode_training_movies(tables)
+    vectors = codes.select("movie_id", space.decode(), *(F.col(target).cast("float") for target in TARGETS))
+    written = write_table(vectors, folder.path("vectors"))
     space.save(folder)
     return written
 
@@ -167,4 +165,4 @@ def _checked_pairs(models: Iterable[str], targets: Iterable[str]) -> list[Pair]:
 def _encode_training_movies(tables: Snapshot) -> tuple[FeatureSpace, DataFrame]:
     movies, links = tables.read(MOVIES), stored_links(tables)
     space = FeatureSpace.fit(movies, links)
-    return space, space.with_vectors(movies.where(is_trainable()), links).select("movie_id", "features", *TARGETS)
+    return space, space.with_codes(movies.where(is_trainable()), links).select("movie_id", "code", *TARGETS)
