@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from reelworks.scratch import scratch_path
 from reelworks.sources.catalog import Catalog, Transaction
 
+# A batch that came as a few large files is cut up, so that the steps on it can use more tasks.
+_ROWS_PER_FILE = 50_000
+
 
 def commit_batches(
     stream: DataFrame,
@@ -37,7 +40,7 @@ def commit_batches(
             # Even a replayed batch must be computed in full, or its state would not be saved. Reading it back in the
             # catalogue's session restores adaptive execution, which Spark turns off for stateful streams.
             location = scratch_path(spark, "batch")
-            batch.write.parquet(location)
+            batch.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(location)
             if change.notes.get(name) != note:
                 apply(change, spark.read.schema(batch.schema).parquet(location))
                 change.notes[name] = note
