@@ -23,7 +23,7 @@ class Linear:
     def estimator(self) -> LinearRegression:
         # The normal equations take one pass over the data. Indicators make them singular, in which case Spark solves
         # them by iteration, in memory; the tight tolerance takes that to the optimum.
-        return LinearRegression(regParam=0.0, maxIter=2000, tol=1e-12)
+        return LinearRegression(regParam=0.0, maxIter=2000, tol=1e-9)
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from reelworks.functions.rules import is_trainable
 from reelworks.ml.evaluation import METRICS, regression_scores
 from reelworks.ml.features import FeatureSpace
 from reelworks.ml.learners import LEARNERS, MODELS, Learner
-from reelworks.ml.registry import ModelRegistry, Pair, Regressor, TrainedModel
+from reelworks.ml.registry import ModelRegistry, Pair, TrainedModel
 from reelworks.ml.samples import TARGETS, check_choices, holdout_cutoffs, split_name, target_profile
 from reelworks.operators.keyed import union_all
 from reelworks.parallel import map_together, run_together

@@ -17,6 +17,7 @@ from reelworks.parallel import map_together
 from reelworks.scratch import as_lookup, materialize, scratch_path, scratch_scope, write_table
 
 _FURTHER_STEPS = 3
+_FIRST_TRIM_DISTANCE = 4
 _ITERATIONS_PER_PLAN = 4
 
 
@@ -74,6 +75,11 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     location = scratch_path(spark, "distances")
     start = sources.select("member", F.lit(None).cast("bigint").alias("via"))
     behind = frontier = write_table(start, f"{location}/distance=0")
+    next_trim = _FIRST_TRIM_DISTANCE
+
+    def found() -> DataFrame:
+        return spark.read.schema("member bigint, via bigint, distance int").parquet(location)
+
     for distance in count(1):
         with scratch_scope(spark):
             entered = memberships.join(frontier, "member", "left_semi")
@@ -83,7 +89,11 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
             ahead = reached.join(frontier.union(behind), "member", "left_anti")
             behind, frontier = frontier, write_table(ahead, f"{location}/distance={distance}")
         if frontier.isEmpty():
-            return spark.read.schema("member bigint, via bigint, distance int").parquet(location)
+            return found()
+        # Most members are near. Dropping them keeps a long, thin tail from scanning all memberships at every step.
+        if distance == next_trim:
+            passed = found().where(F.col("distance") < distance)
+            memberships, next_trim = materialize(memberships.join(passed, "member", "left_anti")), 2 * distance
 
 
 def influence(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -21,7 +21,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> HotKeys:
-        """Fewer ids than there are shuffle partitions can exceed a partition's share, which bounds what is collected."""
+        """Fewer ids than there are partitions can exceed a partition's share, which bounds what is collected."""
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         fair_share = max(rows.count() / partitions, MIN_HOT_ROWS)
         hot = rows.groupBy(column).count().where(F.col("count") > fair_share).collect()

@@ -82,9 +82,9 @@ def load_summary(tables: Snapshot) -> DataFrame:
 
 
 def _load_table(source: CsvSource, change: Transaction, table: Table) -> DataFrame:
-    judged = materialize(_with_outcome(_first_records(source.records(table), table), change, table))
-    change.append(table, judged.where("outcome = 'inserted'").select(*table.columns))
-    return judged.select(
+    records = materialize(_with_outcome(_first_records(source.records(table), table), change, table))
+    change.append(table, records.where("outcome = 'inserted'").select(*table.columns))
+    return records.select(
         F.lit(table.name).alias("table_name"),
         *RECORD_ORDER,
         F.when(F.col("malformed_text").isNull(), key_text(table.key)).alias("row_key"),

@@ -104,7 +104,7 @@ class _NewMovies:
     """
 
     def __init__(self, responses: Responses, stored: DataFrame, years: Sequence[int], columns: Sequence[str]):
-        self.candidates = materialize(_candidates(responses, stored, years))
+        self.candidates = _candidates(responses, stored, years)
         self._responses = responses.narrowed_to(self.candidates.select("movie_id"))
         answers = current_lists(self._responses, "movie", *columns).where(above_budget_limit())
         self.kept = materialize(answers.join(self.candidates, "movie_id"))
@@ -121,9 +121,11 @@ class _NewMovies:
 
 def budget_gate(responses: Responses, movies: DataFrame, years: Sequence[int] = INGEST_YEARS) -> DataFrame:
     """Every discovered movie that is not stored, with its ``outcome``: 'kept', 'low_budget' or 'failed' (no answer)."""
-    budgets = current_rows(responses, MOVIES, ["budget"]).fillna({"budget": 0.0})
+    candidates = _candidates(responses, movies, years)
+    answers = responses.narrowed_to(candidates.select("movie_id"))
+    budgets = current_rows(answers, MOVIES, ["budget"]).fillna({"budget": 0.0})
     outcome = F.when(above_budget_limit(), "kept").when(F.col("budget").isNull(), "failed").otherwise("low_budget")
-    return _candidates(responses, movies, years).join(budgets, "movie_id", "left").withColumn("outcome", outcome)
+    return candidates.join(budgets, "movie_id", "left").withColumn("outcome", outcome)
 
 
 def named_dimensions(responses: Responses, tables: Snapshot, years: Sequence[int] = INGEST_YEARS) -> DataFrame:
@@ -241,7 +243,7 @@ def add_links(store: Store, links: DataFrame, details: Responses) -> AddedLinks:
 
 
 def _candidates(responses: Responses, movies: DataFrame, years: Sequence[int]) -> DataFrame:
-    return ids_by_year(responses, years).join(movies, "movie_id", "left_anti")
+    return materialize(ids_by_year(responses, years).join(movies, "movie_id", "left_anti"))
 
 
 def _stacked_ids(rows: Mapping[Link, DataFrame]) -> DataFrame:

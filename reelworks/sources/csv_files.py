@@ -37,6 +37,8 @@ _MISFIT = "_misfit"
 _READING = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISFIT}
 # Naming the line end keeps a CR inside a field intact. Each file is read by one task, so none may grow large.
 _OWN_FILES = {"lineSep": "\n", "multiLine": True, "maxRecordsPerFile": 500_000}
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n][^,\n]*+)?'
+_ONE_RECORD = rf"\A(?!\z){_FIELD}(?:,{_FIELD})*+\z"
 _WRITE_NAME = re.compile(r"(\d{6})-(full|append)")
 
 
@@ -187,8 +189,10 @@ class CsvArchive(CsvSource):
         draft = Folder(self.spark, folder.draft_path())
         order = ("file_name", "record_no")
         ordered = self.rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        # Readers skip blank lines, so a record of one empty field is written in quotes.
-        lines = ordered.selectExpr("file_name", """coalesce(nullif(record_text, ''), '""') AS line""")
+        # A record that would vanish as a blank line or run into its neighbours is written as one quoted field.
+        text = F.col("record_text")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        lines = ordered.select("file_name", F.when(text.rlike(_ONE_RECORD), text).otherwise(quoted))
         lines.write.options(**_OWN_FILES).partitionBy("file_name").text(draft.location)
         for part in draft.names():
             folder.publish(part.removeprefix("file_name="), draft.path(part), "full")

@@ -47,15 +47,16 @@ def test_an_archive_reads_like_the_files_extracted_from_it_and_keeps_their_order
         csv.writer(text).writerow(row)
         return text.getvalue().removesuffix("\r\n")
 
-    rows = awkward_rows(600)
-    records = [(3 * row[0], "notes", record(row)) for row in rows] + [(1, "notes", ""), (4, "notes", "1,2")]
+    rows = [*awkward_rows(600), (600, 'a "long", ' * 50_000, None)]
+    records = [(3 * row[0], "notes", record(row)) for row in rows]
+    records += [(3 * n + 1, "notes", text) for n, text in enumerate(["", "1,2", '1,"never closed', "1\n2"])]
     random.Random(1).shuffle(records)
     archive = CsvArchive(local_frame(spark, records, "record_no bigint, file_name string, record_text string"))
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     for source in (archive, archive.extract(str(tmp_path))):
         in_order = source.well_formed(NOTES).orderBy("source", "record_no").select(*NOTES.columns)
         assert list(map(tuple, in_order.collect())) == rows
-        assert source.malformed(NOTES).count() == 2
+        assert source.malformed(NOTES).count() == 4
 
 
 def test_a_file_from_another_tool_may_have_marks_repeated_headers_and_windows_line_ends(spark, tmp_path):
