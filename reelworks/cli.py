@@ -141,6 +141,8 @@ def _create(run: Run) -> None:
 @_command("load-csv", "--csv", "--catalog")
 def _load_csv(run: Run) -> DataFrame:
     """Fill or top up the catalogue from CSV files."""
+    if not run.csv.root.exists():
+        raise FileNotFoundError(run.args.csv)
     csv_load.load_csv(run.csv, run.catalog)
     return csv_load.load_summary(run.catalog.snapshot())
 

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import product
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.functions.rules import above_budget_limit
 from reelworks.functions.text import key_text, relabel
-from reelworks.operators.keyed import absent_from, flag_present, union_all
-from reelworks.parallel import map_together, run_together
+from reelworks.operators.keyed import flag_present, union_all
+from reelworks.parallel import run_together
 from reelworks.plans.discovery import INGEST_YEARS, ids_by_year
 from reelworks.plans.extract import (
     DETAIL_ENTITIES,
@@ -26,12 +25,13 @@ from reelworks.plans.extract import (
     link_entries,
 )
 from reelworks.plans.landing import set_aside_bad
-from reelworks.schema import GENRES, LINK_TABLES, LINKS, MOVIES, Link, Table
+from reelworks.plans.linking import DETAILED_LINKS, IS_INSERTED, NAMED, add_genres, add_links, stacked_ids, stored_ids
+from reelworks.schema import GENRES, LINK_TABLES, LINKS, MOVIES, Table
 from reelworks.scratch import materialize, scratch_scope
 from reelworks.sources.catalog import Catalog, Snapshot
 from reelworks.sources.csv_files import CsvFolder
 from reelworks.sources.frames import local_frame
-from reelworks.sources.links import STACKED_COLUMNS, link_table_name, stack, unstack
+from reelworks.sources.links import STACKED_COLUMNS, link_table_name, unstack
 from reelworks.sources.responses import Responses
 
 logger = logging.getLogger(__name__)
@@ -51,34 +51,6 @@ INGEST_AUDIT = Table(
 )
 AUDITED_TABLES = (*DETAIL_ENTITIES, *LINK_TABLES)
 
-_DETAILED_LINKS = tuple(link for link in LINKS if link.dimension in DETAIL_ENTITIES)
-_NAMED = ["kind", "ref_id"]
-_IS_READY = "dimension <> 'missing' AND NOT was_stored"
-
-
-class Store(Protocol):
-    """What the ingest needs of a catalogue, be it Parquet tables or CSV files."""
-
-    def keys(self, table: Table) -> DataFrame: ...
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame: ...
-
-
-@dataclass(frozen=True)
-class AddedLinks:
-    """The dimension rows and links that were inserted, by table, and the state of every link that was offered.
-
-    ``placed`` has the offered links with two more columns: ``was_stored``, and ``dimension``, which says whether the
-    row that the link names was 'stored', is 'new' or is still 'missing'.
-    """
-
-    inserted: dict[Table, DataFrame]
-    placed: DataFrame
-
-    @property
-    def held_back(self) -> DataFrame:
-        return self.placed.where("dimension = 'missing' AND NOT was_stored").select(*STACKED_COLUMNS)
-
 
 @dataclass(frozen=True)
 class Ingested:
@@ -131,10 +103,10 @@ def budget_gate(responses: Responses, movies: DataFrame, years: Sequence[int] =
 def named_dimensions(responses: Responses, tables: Snapshot, years: Sequence[int] = INGEST_YEARS) -> DataFrame:
     """All that the movies due for ingest name: by how many ``movies``, and whether it is ``stored`` or ``fetched``."""
     new = _NewMovies(responses, tables.keys(MOVIES), years, ["budget"])
-    named = new.links().groupBy(*_NAMED).agg(F.count_distinct("movie_id").alias("movies"))
-    fetched = _stacked_ids({link: _fetched_ids(responses, link.dimension) for link in LINKS})
-    named = flag_present(named, _stored_ids(tables), _NAMED, "stored")
-    return flag_present(named, fetched, _NAMED, "fetched").withColumnRenamed("ref_id", "id")
+    named = new.links().groupBy(*NAMED).agg(F.count_distinct("movie_id").alias("movies"))
+    fetched = stacked_ids({link: _fetched_ids(responses, link.dimension) for link in LINKS})
+    named = flag_present(named, stored_ids(tables), NAMED, "stored")
+    return flag_present(named, fetched, NAMED, "fetched").withColumnRenamed("ref_id", "id")
 
 
 def fetch_worklist(responses: Responses, tables: Snapshot, years: Sequence[int] = INGEST_YEARS) -> DataFrame:
@@ -144,8 +116,8 @@ def fetch_worklist(responses: Responses, tables: Snapshot, years: Sequence[int]
     unstored people, companies and keywords that they name. Answers bring new names, so ask again until it is empty.
     """
     new = _NewMovies(responses, tables.keys(MOVIES), years, ["budget"])
-    unstored = new.links().select(*_NAMED).distinct().join(_stored_ids(tables), _NAMED, "left_anti")
-    entity = relabel("kind", {link.kind: DETAIL_ENTITIES[link.dimension] for link in _DETAILED_LINKS})
+    unstored = new.links().select(*NAMED).distinct().join(stored_ids(tables), NAMED, "left_anti")
+    entity = relabel("kind", {link.kind: DETAIL_ENTITIES[link.dimension] for link in DETAILED_LINKS})
     needed = [
         new.candidates.select(F.lit("movie"), "movie_id"),
         new.kept.select(F.explode(F.lit(list(LIST_ENTITIES))), "movie_id"),
@@ -211,62 +183,22 @@ def release_quarantined_links(responses: Responses, catalog: Catalog) -> Ingeste
         return Ingested(added.inserted, change.replace(QUARANTINED_LINKS, added.held_back))
 
 
-def add_genres(store: Store, listed: DataFrame) -> DataFrame:
-    """Insert the listed genres that are not stored, and return them. Stored genres keep their names."""
-    return store.append(GENRES, listed.join(store.keys(GENRES), "genre_id", "left_anti"))
-
-
-def add_links(store: Store, links: DataFrame, details: Responses) -> AddedLinks:
-    """Insert the unstored people, companies and keywords that links name, then the links whose dimension row exists.
-
-    ``links`` holds distinct stacked links and should be materialized.
-    """
-    spark = links.sparkSession
-    unstored = materialize(absent_from(links.select(*_NAMED).distinct(), _stored_ids(store), _NAMED))
-
-    def add_dimension_rows(link: Link) -> tuple[Link, DataFrame]:
-        wanted = unstored.where(F.col("kind") == link.kind).select(F.col("ref_id").alias(link.id_column))
-        fetched = current_rows(details.narrowed_to(wanted), link.dimension).join(wanted, link.id_column, "left_semi")
-        return link, store.append(link.dimension, fetched)
-
-    new_rows = dict(map_together(spark, add_dimension_rows, _DETAILED_LINKS))
-    stored_links = union_all(stack(link, store.keys(link.table)) for link in LINKS).join(links, "movie_id", "left_semi")
-    placed = materialize(
-        flag_present(links, stored_links.distinct(), list(STACKED_COLUMNS), "was_stored")
-        .join(flag_present(unstored, _stacked_ids(new_rows), _NAMED, "added"), _NAMED, "left")
-        .withColumn("dimension", F.expr("CASE added WHEN true THEN 'new' WHEN false THEN 'missing' ELSE 'stored' END"))
-        .drop("added")
-    )
-    ready = placed.where(_IS_READY)
-    new_links = map_together(spark, lambda link: (link.table, store.append(link.table, unstack(link, ready))), LINKS)
-    return AddedLinks({link.dimension: rows for link, rows in new_rows.items()} | dict(new_links), placed)
-
-
 def _candidates(responses: Responses, movies: DataFrame, years: Sequence[int]) -> DataFrame:
     return materialize(ids_by_year(responses, years).join(movies, "movie_id", "left_anti"))
 
 
-def _stacked_ids(rows: Mapping[Link, DataFrame]) -> DataFrame:
-    """``kind`` and ``ref_id`` for the rows of several dimensions."""
-    return union_all(ids.select(F.lit(link.kind), link.id_column).toDF(*_NAMED) for link, ids in rows.items())
-
-
-def _stored_ids(store: Store | Snapshot) -> DataFrame:
-    return _stacked_ids({link: store.keys(link.dimension) for link in LINKS})
-
-
 def _fetched_ids(responses: Responses, dimension: Table) -> DataFrame:
     return current_genres(responses) if dimension is GENRES else current_rows(responses, dimension, [])
 
 
 def _counters(kept: DataFrame, placed: DataFrame) -> DataFrame:
     """Rows collected and inserted per year and table. A dimension row counts in the earliest year that names it."""
-    new_ids = placed.where("dimension = 'new'").groupBy(*_NAMED).agg(F.min("year").alias("year"))
+    new_ids = placed.where("dimension = 'new'").groupBy(*NAMED).agg(F.min("year").alias("year"))
     one = F.lit(1)
     tallies = [
         kept.select("year", F.lit(MOVIES.name), one, one),
         new_ids.select("year", relabel("kind", {link.kind: link.dimension.name for link in LINKS}), one, one),
-        placed.select("year", link_table_name(), "entries", F.expr(_IS_READY).cast("int")),
+        placed.select("year", link_table_name(), "entries", F.expr(IS_INSERTED).cast("int")),
     ]
     named = union_all(tally.toDF("year", "table_name", "collected", "inserted") for tally in tallies)
     return named.groupBy("year", "table_name").sum("collected", "inserted")

@@ -12,7 +12,7 @@ from reelworks.functions.rules import above_budget_limit, is_established
 from reelworks.operators.keyed import flag_present, union_all
 from reelworks.operators.merge import apply_updates, upsert
 from reelworks.plans.extract import current_genres, current_rows
-from reelworks.plans.ingest import add_genres
+from reelworks.plans.linking import add_genres
 from reelworks.schema import GENRES, MOVIE_PEOPLE, MOVIES, PEOPLE, Table
 from reelworks.sources.catalog import Catalog, Snapshot
 from reelworks.sources.responses import Responses

@@ -7,7 +7,6 @@ They cut lineage, outlive lost executors and give the optimizer real sizes. The
 from __future__ import annotations
 
 import posixpath
-import re
 import tempfile
 import threading
 import uuid
@@ -18,10 +17,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelworks.session import bytes_setting
 from reelworks.sources.folder import Folder, TemporaryFolder
 
-_BYTE_SIZE = re.compile(r"\s*(-?\d+)([bkmgt])?")
-
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, str] = {}
 _application_lock = threading.Lock()
@@ -85,8 +83,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the folders that materialized rows come from are within the session's limit for broadcasts."""
     spark = rows.sparkSession
     folders = {posixpath.dirname(unquote(file)) for file in rows.inputFiles()}
-    amount, unit = _BYTE_SIZE.match(spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
-    limit = int(amount) * 1024 ** "bkmgt".index(unit or "b")
+    limit = bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
     return sum(Folder(spark, folder).size_in_bytes() for folder in folders) <= limit
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,3 +27,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """The value of a size setting, such as '10MB', in bytes."""
+    amount, unit = re.match(r"\s*(-?\d+)([bkmgtp])?", spark.conf.get(name).lower()).groups()
+    return int(amount) * 1024 ** "bkmgtp".index(unit or "b")

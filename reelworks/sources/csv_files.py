@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from reelworks.functions.values import text_value
 from reelworks.schema import Table
+from reelworks.session import bytes_setting
+from reelworks.sources.csv_lines import FILE_PART, ONE_RECORD, split_into_records
 from reelworks.sources.folder import Folder
 from reelworks.sources.frames import Batch, batch_frame, local_frame
 
@@ -37,8 +39,6 @@ _MISFIT = "_misfit"
 _READING = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISFIT}
 # Naming the line end keeps a CR inside a field intact. Each file is read by one task, so none may grow large.
 _OWN_FILES = {"lineSep": "\n", "multiLine": True, "maxRecordsPerFile": 500_000}
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n][^,\n]*+)?'
-_ONE_RECORD = rf"\A(?!\z){_FIELD}(?:,{_FIELD})*+\z"
 _WRITE_NAME = re.compile(r"(\d{6})-(full|append)")
 
 
@@ -80,9 +80,6 @@ class CsvFolder(CsvSource):
         <location>/movies.csv                 a file from another tool, or several as movies/*.csv
         <location>/movies/000001-append/      part files, each with a header
         <location>/movies/000002-full/
-
-    Text fields may hold line breaks, so a file that has any cannot be split across tasks, and a large data set with
-    text must come as many files. A link file of any size is split.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -160,16 +157,19 @@ class CsvFolder(CsvSource):
 
     def _fields(self, table: Table) -> DataFrame:
         foreign, own = self._parts(table.name)
-        groups = [(foreign, {"multiLine": "string" in table.columns.values()}), (own, _OWN_FILES)]
+        task_size = bytes_setting(self.spark, "spark.sql.files.maxPartitionBytes")
+        large = [path for path in foreign if Folder(self.spark, path).size_in_bytes() > task_size]
+        groups = [(sorted(set(foreign) - set(large)), {"multiLine": True}), (own, _OWN_FILES)]
         frames = [self._read_files(table, paths, options) for paths, options in groups if paths]
+        if large:
+            frames.append(_parse_records(split_into_records(self.spark, large), table))
         if not frames:
             return local_frame(self.spark, [], f"_source string, _record_no bigint, {_field_schema(table)}")
         return reduce(DataFrame.unionByName, frames)
 
     def _read_files(self, table: Table, paths: list[str], options: Mapping[str, str | bool | int]) -> DataFrame:
         fields = self.spark.read.schema(_field_schema(table)).options(**_READING, **options).csv(paths)
-        source = "_metadata.file_path || '@' || lpad(_metadata.file_block_start, 15, '0') AS _source"
-        return fields.selectExpr(source, "monotonically_increasing_id() AS _record_no", "*")
+        return fields.selectExpr(f"{FILE_PART} AS _source", "monotonically_increasing_id() AS _record_no", "*")
 
 
 class CsvArchive(CsvSource):
@@ -192,18 +192,22 @@ class CsvArchive(CsvSource):
         # A record that would vanish as a blank line or run into its neighbours is written as one quoted field.
         text = F.col("record_text")
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        lines = ordered.select("file_name", F.when(text.rlike(_ONE_RECORD), text).otherwise(quoted))
+        lines = ordered.select("file_name", F.when(text.rlike(ONE_RECORD), text).otherwise(quoted))
         lines.write.options(**_OWN_FILES).partitionBy("file_name").text(draft.location)
         for part in draft.names():
             folder.publish(part.removeprefix("file_name="), draft.path(part), "full")
         return folder
 
     def _fields(self, table: Table) -> DataFrame:
-        # from_csv takes the non-character U+FFFF for a line end, and would leak the rest into the next record.
-        text = F.replace("record_text", F.lit("\uffff"), F.lit("\ufffd"))
-        fields = F.inline(F.array(F.from_csv(text, _field_schema(table), _READING)))
         records = self.rows.where(F.col("file_name") == table.name)
-        return records.select(F.col("file_name").alias("_source"), F.col("record_no").alias("_record_no"), fields)
+        return _parse_records(records.withColumnRenamed("file_name", "source"), table)
+
+
+def _parse_records(records: DataFrame, table: Table) -> DataFrame:
+    # from_csv takes the non-character U+FFFF for a line end, and would leak the rest into the next record.
+    text = F.replace("record_text", F.lit("\uffff"), F.lit("\ufffd"))
+    fields = F.inline(F.array(F.from_csv(text, _field_schema(table), _READING)))
+    return records.select(F.col("source").alias("_source"), F.col("record_no").alias("_record_no"), fields)
 
 
 def _text_table(name: str, columns: list[str]) -> Table:

@@ -1,0 +1,65 @@
+"""Finding the records of CSV files that are too large for one task.
+
+Spark reads a file whose fields may hold line breaks in a single task. Here the files are read as lines, which many
+tasks can do, and the records that span lines are put together again. Such a record begins and ends with a line that has
+an odd number of quotes, so counting those lines from the start of the file tells where every line belongs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from reelworks.scratch import materialize
+
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n][^,\n]*+)?'
+# Matches a text that a CSV reader takes for exactly one record.
+ONE_RECORD = rf"\A(?!\z){_FIELD}(?:,{_FIELD})*+\z"
+
+# A file's name and the offset of the part of it that a task reads. These sort in reading order.
+FILE_PART = "_metadata.file_path || '@' || lpad(_metadata.file_block_start, 15, '0')"
+
+# One stray quote makes the rest of a file look like one record. That is refused before a task tries to hold it.
+_LONGEST_RECORD = 100_000_000
+_STRAY_QUOTE = "a stray quote hides where the records end in "
+
+
+def split_into_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``source``, ``record_no`` and ``record_text`` of each record. A quote outside a quoted field is an error."""
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        f"{FILE_PART} AS source",
+        "monotonically_increasing_id() AS record_no",
+        "value AS line",
+        """(length(value) - length(replace(value, '"'))) % 2 AS odd""",
+    )
+    parts = materialize(lines.groupBy("file", "source").agg(F.sum("odd").alias("odd")))
+    if parts.where("odd > 0").isEmpty():
+        return _as_records(lines)
+
+    odd_before = F.sum("odd").over(Window.partitionBy("file").orderBy("source")) - F.col("odd")
+    odd_so_far = F.col("odd_before") + F.sum("odd").over(Window.partitionBy("source").orderBy("record_no"))
+    lines = lines.join(parts.select("source", odd_before.alias("odd_before")), "source")
+    lines = materialize(lines.withColumn("odd_so_far", odd_so_far))
+    is_piece = F.expr("odd = 1 OR odd_so_far % 2 = 1")
+    return _as_records(lines.where(~is_piece)).union(_joined(lines.where(is_piece)))
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    by_record = pieces.groupBy("file", F.expr("(odd_so_far + 1) DIV 2"))
+    runaway = by_record.agg(F.sum(F.length("line")).alias("length")).where(f"length > {_LONGEST_RECORD}").first()
+    if runaway:
+        raise ValueError(_STRAY_QUOTE + runaway.file)
+    ordered = F.sort_array(F.collect_list(F.struct("source", "record_no", "line"))).alias("pieces")
+    records = by_record.agg(ordered).selectExpr(
+        "pieces[0].source AS source", "pieces[0].record_no AS record_no", r"array_join(pieces.line, '\n') AS line"
+    )
+    refusal = F.raise_error(F.concat(F.lit(_STRAY_QUOTE), "source"))
+    checked = F.when(F.col("record_text").rlike(ONE_RECORD), F.col("record_text")).otherwise(refusal)
+    return _as_records(records).withColumn("record_text", checked)
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    """Drop the CR of Windows line ends, and blank lines."""
+    text = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record_text"
+    return lines.selectExpr("source", "record_no", text).where("record_text <> ''")

@@ -20,8 +20,8 @@ from reelworks.plans.extract import (
     first_listed_genres,
     link_entries,
 )
-from reelworks.plans.ingest import add_genres, add_links
 from reelworks.plans.landing import set_aside_bad
+from reelworks.plans.linking import add_genres, add_links
 from reelworks.schema import MOVIES, Table
 from reelworks.scratch import materialize
 from reelworks.sources.catalog import Catalog, Snapshot, Transaction

@@ -46,6 +46,8 @@ def test_a_catalogue_is_built_maintained_and_queried(spark, run, tmp_path):
 
 
 def test_csv_files_are_written_extended_and_loaded(spark, run, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run("load-csv @csv @catalog")
     run("export-window @landing @csv --first-day 2027-05-01 --last-day 2027-05-31")
     run("backfill people @landing @csv")
     run("ingest-csv @landing @csv --years 2026")

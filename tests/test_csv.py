@@ -24,6 +24,12 @@ def awkward_rows(count):
     return [(key, *("".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(2))) for key in range(count)]
 
 
+def record(row):
+    text = io.StringIO()
+    csv.writer(text).writerow(row)
+    return text.getvalue().removesuffix("\r\n")
+
+
 def movie_record(movie_id):
     return str(movie_id) + "," * 12
 
@@ -42,11 +48,6 @@ def test_numbers_and_dates_survive_writing_and_reading(spark, tmp_path):
 
 
 def test_an_archive_reads_like_the_files_extracted_from_it_and_keeps_their_order(spark, tmp_path, configure):
-    def record(row):
-        text = io.StringIO()
-        csv.writer(text).writerow(row)
-        return text.getvalue().removesuffix("\r\n")
-
     rows = [*awkward_rows(600), (600, 'a "long", ' * 50_000, None)]
     records = [(3 * row[0], "notes", record(row)) for row in rows]
     records += [(3 * n + 1, "notes", text) for n, text in enumerate(["", "1,2", '1,"never closed', "1\n2"])]
@@ -80,6 +81,22 @@ def test_one_large_link_file_is_split_across_tasks_without_losing_its_order(spar
     assert folder.read(MOVIE_GENRES).select("movie_id").count() == len(links)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_records_that_span_lines_and_tasks_are_put_together_again(spark, tmp_path, configure, line_end):
+    rows = awkward_rows(600)
+    rows[300] = (300, "many\n\nlines\n" * 2000, 'and\n"more"')
+    folder = csv_at(spark, tmp_path, notes=line_end.join(["\ufeffid,first,second", *map(record, rows), ""]))
+    configure("spark.sql.files.maxPartitionBytes", "2k")
+    assert [row[2:] for row in folder.well_formed(NOTES).orderBy("source", "record_no").collect()] == rows
+
+
+def test_a_stray_quote_in_a_split_file_is_an_error_rather_than_lost_records(spark, tmp_path, configure):
+    folder = csv_at(spark, tmp_path, notes='1,a 5" reel,x\n' + "2,a,b\n" * 1000)
+    configure("spark.sql.files.maxPartitionBytes", "2k")
+    with pytest.raises(Exception, match="stray quote"):
+        folder.read(NOTES).collect()
+
+
 def test_appending_by_name_widens_the_header_and_loses_nothing_even_after_a_stop(spark, tmp_path, monkeypatch):
     folder = csv_at(spark, tmp_path, notes="\ufeffid,first\n1,a\n2,b,misfit\n")
     folder.append_by_name("notes", [{"first": "c", "id": 3}])
