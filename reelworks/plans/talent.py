@@ -53,7 +53,7 @@ def track_records(tables: Snapshot) -> DataFrame:
 
     Credits are summed per release day first, so the window over a career holds at most one row for each calendar day.
     """
-    credits = tables.read(MOVIE_PEOPLE).join(tables.read(MOVIES).where(is_trainable()), "movie_id")
+    credits = tables.read(MOVIE_PEOPLE).distinct().join(tables.read(MOVIES).where(is_trainable()), "movie_id")
     day = ["person_id", "role_id", "release_date"]
     daily = credits.groupBy(*day).agg(
         F.count("*").alias("movies"),
