@@ -11,13 +11,13 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelworks.session import bytes_setting
+from reelworks.session import bytes_setting, changed_settings
 from reelworks.sources.folder import Folder, TemporaryFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -42,13 +42,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path. It lasts until the enclosing ``scratch_scope`` ends, or else until the application does."""
-    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark).location}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block when it ends. Frames that read them must not escape."""
-    folder = TemporaryFolder(spark, _application_folder(spark))
+    folder = TemporaryFolder(spark, application_folder(spark).location)
     token = _scope.set(folder.location)
     try:
         yield
@@ -57,6 +57,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the shuffle files of each query in the block as soon as it ends, for steps that write their result down."""
+    return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def write_table(rows: DataFrame, location: str) -> DataFrame:
     """Write rows as Parquet to a location that does not exist yet, and read them back."""
     rows.write.parquet(location)
@@ -87,11 +92,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return sum(Folder(spark, folder).size_in_bytes() for folder in folders) <= limit
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> Folder:
+    """This application's own folder in the shared one. It is removed when the application ends."""
     application = spark.sparkContext.applicationId
     with _application_lock:
         if application not in _application_folders:
             folder = TemporaryFolder(spark, shared_folder(spark))
             folder.remove_on_exit()
             _application_folders[application] = folder.location
-        return _application_folders[application]
+        return Folder(spark, _application_folders[application])

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings inside the block, and restore the earlier ones after it."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def bytes_setting(spark: SparkSession, name: str) -> int:
     """The value of a size setting, such as '10MB', in bytes."""
     amount, unit = re.match(r"\s*(-?\d+)([bkmgtp])?", spark.conf.get(name).lower()).groups()
