@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from reelworks.plans.tables import create_tables
 from reelworks.schema import LINK_TABLES, PARENT_TABLES, TABLES, Table
 from reelworks.scratch import materialize
 from reelworks.sources.catalog import Catalog, Snapshot, Transaction
-from reelworks.sources.csv_files import RECORD_ORDER, CsvSource
+from reelworks.sources.csv_files import RECORD_ORDER, CsvFiles, CsvSource
 from reelworks.sources.frames import local_frame
 
 # The latest load's verdict on each malformed record and on the first record of each key. ``outcome`` is 'malformed',
@@ -35,7 +37,7 @@ REJECTED_RECORDS = Table(
 )
 
 
-def load_csv(source: CsvSource, catalog: Catalog) -> None:
+def load_csv(source: CsvSource, catalog: Catalog, tables: Collection[Table] = TABLES) -> None:
     """Insert the first record of every key that is not stored, creating the tables if absent.
 
     Movies and dimensions are written first; a link is inserted only if everything that it names then exists. All tables
@@ -44,16 +46,25 @@ def load_csv(source: CsvSource, catalog: Catalog) -> None:
     spark = catalog.spark
     with catalog.transaction() as change:
         create_tables(change)
+        steps = ([table for table in step if table in tables] for step in (PARENT_TABLES, LINK_TABLES))
         verdicts = union_all(
             verdict
-            for tables in (PARENT_TABLES, LINK_TABLES)
-            for verdict in map_together(spark, lambda table: _load_table(source, change, table), tables)
+            for step in steps
+            for verdict in map_together(spark, lambda table: _load_table(source, change, table), step)
         )
         rejected = verdicts.where("outcome IN ('malformed', 'orphan')").withColumnRenamed("outcome", "reason")
         reports = {LOAD_LOG: verdicts, REJECTED_RECORDS: rejected}
         map_together(spark, lambda table: change.replace(table, reports[table].select(*table.columns)), reports)
 
 
+def load_files(locations: Mapping[Table, Sequence[str]], catalog: Catalog) -> None:
+    """Load tables from files of any name and column layout. Of several files with one key, the first listed wins.
+
+    A file that is absent, or whose header lacks a key column, is refused before anything is written.
+    """
+    load_csv(CsvFiles(catalog.spark, locations), catalog, locations)
+
+
 def read_and_quarantine(source: CsvSource, table: Table, catalog: Catalog) -> DataFrame:
     """Every well-formed record of one data set, typed. The malformed ones become the catalogue's rejected records."""
     rejected = source.malformed(table).withColumns({"table_name": F.lit(table.name), "reason": F.lit("malformed")})

@@ -13,6 +13,7 @@ from reelworks.operators.keyed import union_all
 from reelworks.plans import backfill, csv_export, csv_load, ingest, integrity
 from reelworks.queries.dataset import Dataset
 from reelworks.schema import MOVIE_GENRES, MOVIE_PRODUCTIONS, MOVIES, PRODUCTIONS, ROLES, TABLES, Table
+from reelworks.scratch import scratch_path
 from reelworks.sources.links import link_table_name
 
 # An earlier layout of the movies file.
@@ -48,6 +49,18 @@ def top_up_catalog_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return taken.select("table_name", "row_key", "record_no", "outcome")
 
 
+def load_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the movies from a file in the earlier layout and then from the current one, and name each row's file."""
+    data = Dataset(spark, data_dir)
+    layouts, catalog = (OLD_MOVIES, MOVIES), data.empty_catalog()
+    folder = data.csv_archive.extract(scratch_path(spark, "csv"), layouts)
+    csv_load.load_files({MOVIES: [path for layout in layouts for path in folder.paths(layout.name)]}, catalog)
+    taken = catalog.read(csv_load.LOAD_LOG).where("outcome = 'inserted'")
+    data_set = F.split_part("source", F.lit("/"), F.lit(-3))
+    origins = taken.select(F.col("row_key").cast("bigint").alias("movie_id"), data_set.alias("source_file"))
+    return catalog.read(MOVIES).join(origins, "movie_id")
+
+
 def read_movies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of the movies file as typed rows; the others are quarantined."""
     data = Dataset(spark, data_dir)

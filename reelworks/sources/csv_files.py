@@ -1,8 +1,10 @@
-"""The catalogue as CSV: real files in a folder, or an archive table with one row per record.
+"""The catalogue as CSV: a folder of data sets, files of the caller's choice, or an archive with one row per record.
 
-Both are read the same way. Headers are skipped wherever they stand, with or without a byte order mark. A record is
-*well-formed* if it has its table's number of fields and an integer in every key field. An empty or unreadable field is
-null, and text is never trimmed.
+All are read by the rules in ``csv_records``. A file's own header says which field fills which column: fields that the
+table lacks are dropped, and columns that the file lacks are null. A file without a header has the table's columns.
+Headers are skipped wherever they stand, with or without a byte order mark. A record is *well-formed* if it has its
+file's number of fields and an integer in every key field. An empty or unreadable field is null, and text is never
+trimmed.
 """
 
 from __future__ import annotations
@@ -10,50 +12,46 @@ from __future__ import annotations
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.functions.values import text_value
+from reelworks.operators.keyed import union_all
 from reelworks.schema import Table
-from reelworks.session import bytes_setting
-from reelworks.sources.csv_lines import FILE_PART, ONE_RECORD, split_into_records
+from reelworks.sources.csv_records import BYTE_ORDER_MARK, ONE_RECORD, CsvFile, field_text, read_records, split_fields
 from reelworks.sources.folder import Folder
 from reelworks.sources.frames import Batch, batch_frame, local_frame
 
 # Sorting by these columns gives the order in which the records were written.
 RECORD_ORDER = ("source", "record_no")
 
-_BYTE_ORDER_MARK = "\ufeff"
-_DIALECT = {
+_WRITING = {
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "header": "true",
+    "emptyValue": "",
 }
-# The parser fills this column for a record with too few or too many fields.
-_MISFIT = "_misfit"
-_READING = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISFIT}
-# Naming the line end keeps a CR inside a field intact. Each file is read by one task, so none may grow large.
-_OWN_FILES = {"lineSep": "\n", "multiLine": True, "maxRecordsPerFile": 500_000}
 _WRITE_NAME = re.compile(r"(\d{6})-(full|append)")
 
 
 class CsvSource(ABC):
-    """Named CSV data sets whose records are read by a table's declared columns."""
+    """CSV data sets whose records are read as rows of tables."""
 
     spark: SparkSession
 
     @abstractmethod
-    def _fields(self, table: Table) -> DataFrame:
-        """``_source``, ``_record_no``, the table's columns as text, and the misfit column."""
+    def _typed(self, table: Table) -> DataFrame:
+        """``_source``, ``_record_no``, the table's columns and ``_malformed``, the text of a malformed record."""
 
     def records(self, table: Table) -> DataFrame:
         """``RECORD_ORDER``, the typed columns, and ``malformed_text``, which is null for a well-formed record."""
-        return _typed_records(self._fields(table), table).toDF(*RECORD_ORDER, *table.columns, "malformed_text")
+        return self._typed(table).toDF(*RECORD_ORDER, *table.columns, "malformed_text")
 
     def well_formed(self, table: Table) -> DataFrame:
         return self.records(table).where("malformed_text IS NULL").drop("malformed_text")
@@ -64,13 +62,28 @@ class CsvSource(ABC):
 
     def read(self, table: Table) -> DataFrame:
         """The well-formed records as rows of the table."""
-        return _rows(self._fields(table), table)
+        return _rows(self._typed(table))
 
     def keys(self, table: Table) -> DataFrame:
         """The distinct keys of the well-formed records."""
         return self.read(table).select(*table.key).distinct()
 
 
+class CsvFiles(CsvSource):
+    """For some tables, files of any name, in order. A file that is absent or whose header lacks a key is refused."""
+
+    def __init__(self, spark: SparkSession, locations: Mapping[Table, Sequence[str]]):
+        self.spark = spark
+        self._files = {table: [CsvFile.open(spark, path) for path in paths] for table, paths in locations.items()}
+        for table, files in self._files.items():
+            for file in files:
+                if not _is_header(file.first_record, table):
+                    raise ValueError(f"the header of {file.location} must name {', '.join(table.key)}")
+
+    def _typed(self, table: Table) -> DataFrame:
+        return _read_files(self.spark, self._files.get(table, []), table)
+
+
 class CsvFolder(CsvSource):
     """CSV data sets in a folder. One that is missing or empty has no records.
 
@@ -88,16 +101,19 @@ class CsvFolder(CsvSource):
 
     def paths(self, name: str) -> list[str]:
         """The files and folders that make up a data set now, oldest first."""
-        foreign, own = self._parts(name)
-        return foreign + own
+        folder = self.root.child(name)
+        entries = folder.names()
+        own = [folder.path(entry) for entry in entries if _WRITE_NAME.fullmatch(entry)]
+        full = [position for position, path in enumerate(own) if path.endswith("-full")]
+        if full:
+            return own[full[-1] :]
+        single = [self.root.path(f"{name}.csv")] if self.root.exists(f"{name}.csv") else []
+        return single + [folder.path(entry) for entry in entries if not _WRITE_NAME.fullmatch(entry)] + own
 
     def header(self, name: str) -> list[str]:
         """The column names at the top of a data set; none if it is missing or empty."""
-        for path in self.paths(name):
-            names = self.spark.read.options(**_DIALECT, header=True, multiLine=True).csv(path).columns
-            if names:
-                return [names[0].removeprefix(_BYTE_ORDER_MARK), *names[1:]]
-        return []
+        records = (CsvFile.open(self.spark, path).first_record for path in self.paths(name))
+        return list(next(filter(None, records), ()))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a data set, creating it if absent, and return them as read back."""
@@ -141,39 +157,15 @@ class CsvFolder(CsvSource):
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
         draft = self.draft_path()
-        rows.select(*table.columns).write.options(**_DIALECT, **_OWN_FILES, header=True, emptyValue="").csv(draft)
-        return _rows(self._read_files(table, [self.publish(table.name, draft, mode)], _OWN_FILES), table)
-
-    def _parts(self, name: str) -> tuple[list[str], list[str]]:
-        """The current files from other tools, and the current numbered writes."""
-        folder = self.root.child(name)
-        entries = folder.names()
-        own = [folder.path(entry) for entry in entries if _WRITE_NAME.fullmatch(entry)]
-        full = [position for position, path in enumerate(own) if path.endswith("-full")]
-        if full:
-            return [], own[full[-1] :]
-        single = [self.root.path(f"{name}.csv")] if self.root.exists(f"{name}.csv") else []
-        return single + [folder.path(entry) for entry in entries if not _WRITE_NAME.fullmatch(entry)], own
+        rows.select(*(f"`{column}`" for column in table.columns)).write.options(**_WRITING).csv(draft)
+        return _rows(_read_files(self.spark, [CsvFile.open(self.spark, self.publish(table.name, draft, mode))], table))
 
-    def _fields(self, table: Table) -> DataFrame:
-        foreign, own = self._parts(table.name)
-        task_size = bytes_setting(self.spark, "spark.sql.files.maxPartitionBytes")
-        large = [path for path in foreign if Folder(self.spark, path).size_in_bytes() > task_size]
-        groups = [(sorted(set(foreign) - set(large)), {"multiLine": True}), (own, _OWN_FILES)]
-        frames = [self._read_files(table, paths, options) for paths, options in groups if paths]
-        if large:
-            frames.append(_parse_records(split_into_records(self.spark, large), table))
-        if not frames:
-            return local_frame(self.spark, [], f"_source string, _record_no bigint, {_field_schema(table)}")
-        return reduce(DataFrame.unionByName, frames)
-
-    def _read_files(self, table: Table, paths: list[str], options: Mapping[str, str | bool | int]) -> DataFrame:
-        fields = self.spark.read.schema(_field_schema(table)).options(**_READING, **options).csv(paths)
-        return fields.selectExpr(f"{FILE_PART} AS _source", "monotonically_increasing_id() AS _record_no", "*")
+    def _typed(self, table: Table) -> DataFrame:
+        return _read_files(self.spark, [CsvFile.open(self.spark, path) for path in self.paths(table.name)], table)
 
 
 class CsvArchive(CsvSource):
-    """CSV files kept as a table of ``record_no``, ``file_name`` and ``record_text``. Any size splits across tasks."""
+    """CSV files kept as a table of ``record_no``, ``file_name`` and ``record_text``, each in its table's layout."""
 
     def __init__(self, rows: DataFrame):
         self.spark = rows.sparkSession
@@ -183,55 +175,83 @@ class CsvArchive(CsvSource):
     def open(cls, spark: SparkSession, location: str) -> CsvArchive:
         return cls(spark.read.schema("record_no bigint, file_name string, record_text string").parquet(location))
 
-    def extract(self, location: str) -> CsvFolder:
-        """Restore the archived files into a folder, record for record and in their order."""
+    def extract(self, location: str, tables: Iterable[Table] = ()) -> CsvFolder:
+        """Restore the archived files into a folder, record for record and in their order.
+
+        With ``tables``, only their files are restored, and each that does not start with a header gets its table's.
+        """
+        chosen = {table.name: table for table in tables}
+        rows = self.rows.where(F.col("file_name").isin(*chosen)) if chosen else self.rows
         folder = CsvFolder(self.spark, location)
         draft = Folder(self.spark, folder.draft_path())
         order = ("file_name", "record_no")
-        ordered = self.rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         # A record that would vanish as a blank line or run into its neighbours is written as one quoted field.
         text = F.col("record_text")
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         lines = ordered.select("file_name", F.when(text.rlike(ONE_RECORD), text).otherwise(quoted))
-        lines.write.options(**_OWN_FILES).partitionBy("file_name").text(draft.location)
+        lines.write.partitionBy("file_name").text(draft.location)
+        for name, table in chosen.items():
+            parts = draft.child(f"file_name={name}")
+            parts.create()
+            if not _is_header(CsvFile.open(self.spark, parts.location).first_record, table):
+                parts.write_text("header.csv", ",".join(table.columns))
         for part in draft.names():
             folder.publish(part.removeprefix("file_name="), draft.path(part), "full")
         return folder
 
-    def _fields(self, table: Table) -> DataFrame:
+    def _typed(self, table: Table) -> DataFrame:
         records = self.rows.where(F.col("file_name") == table.name)
-        return _parse_records(records.withColumnRenamed("file_name", "source"), table)
-
-
-def _parse_records(records: DataFrame, table: Table) -> DataFrame:
-    # from_csv takes the non-character U+FFFF for a line end, and would leak the rest into the next record.
-    text = F.replace("record_text", F.lit("\uffff"), F.lit("\ufffd"))
-    fields = F.inline(F.array(F.from_csv(text, _field_schema(table), _READING)))
-    return records.select(F.col("source").alias("_source"), F.col("record_no").alias("_record_no"), fields)
+        return _typed_records(records.withColumnRenamed("file_name", "source"), tuple(table.columns), table)
 
 
 def _text_table(name: str, columns: list[str]) -> Table:
     return Table(name, dict.fromkeys(columns, "string"))
 
 
-def _field_schema(table: Table) -> str:
-    return _text_table(table.name, [*table.columns, _MISFIT]).ddl
+def _is_header(record: Sequence[str], table: Table) -> bool:
+    return set(table.key) <= set(record) and not set(record).isdisjoint(table.columns)
+
+
+def _rows(typed: DataFrame) -> DataFrame:
+    return typed.where("_malformed IS NULL").drop("_source", "_record_no", "_malformed")
+
+
+def _read_files(spark: SparkSession, files: Sequence[CsvFile], table: Table) -> DataFrame:
+    """Neighbouring files share a scan if they are laid out alike and their paths sort in their order."""
+    scans: list[tuple[tuple[str, ...], str, list[str]]] = []
+    for file in files:
+        layout = file.first_record if _is_header(file.first_record, table) else tuple(table.columns)
+        if not (scans and scans[-1][:2] == (layout, file.line_end) and scans[-1][2][-1] + "~" < file.location):
+            scans.append((layout, file.line_end, []))
+        scans[-1][2].append(file.location)
+
+    def read(number: int, layout: tuple[str, ...], line_end: str, locations: list[str]) -> DataFrame:
+        source = F.concat(F.lit(f"{number:06d}:"), "source")
+        return _typed_records(read_records(spark, locations, line_end).withColumn("source", source), layout, table)
 
+    if not scans:
+        return local_frame(spark, [], f"_source string, _record_no bigint, {table.ddl}, _malformed string")
+    return union_all(read(number, *scan) for number, scan in enumerate(scans))
 
-def _rows(fields: DataFrame, table: Table) -> DataFrame:
-    return _typed_records(fields, table).where("_malformed IS NULL").drop("_source", "_record_no", "_malformed")
 
+def _typed_records(records: DataFrame, layout: tuple[str, ...], table: Table) -> DataFrame:
+    def typed(column: str) -> str:
+        if column not in layout:
+            return f"cast(NULL AS {table.columns[column]})"
+        return text_value(f"get(fields, {layout.index(column)})", table.columns[column])
 
-def _typed_records(fields: DataFrame, table: Table) -> DataFrame:
-    typed = {column: text_value(f"`{column}`", sql_type) for column, sql_type in table.columns.items()}
-    text = "array_join(array({}), ',', '')".format(", ".join(f"`{column}`" for column in table.columns))
-    keyless = " OR ".join(f"{typed[column]} IS NULL" for column in table.key) or "false"
-    header, first = ",".join(table.columns), next(iter(table.columns))
-    # The test of the first field spares nearly all records from being joined up again.
-    suspect = F.when(F.col(f"`{first}`").endswith(first), F.coalesce(_MISFIT, F.expr(text))).otherwise("")
-    return fields.where(~suspect.isin(header, _BYTE_ORDER_MARK + header)).selectExpr(
-        "_source",
-        "_record_no",
-        *(f"{value} AS `{column}`" for column, value in typed.items()),
-        f"coalesce({_MISFIT}, CASE WHEN {keyless} THEN {text} END) AS _malformed",
+    text, names = F.col("record_text"), F.lit([name or None for name in layout])
+    unmarked = F.when(text.startswith(f'{BYTE_ORDER_MARK}"'), F.substr(text, F.lit(2))).otherwise(text)
+    # Nothing is pushed through a generator, so each record is split once however often its fields are used.
+    fields = F.explode(F.array(F.expr(f"transform(written, field -> {field_text('field')})")))
+    split = records.withColumn("written", split_fields(unmarked)).withColumn("fields", fields)
+    marked_names = F.lit([BYTE_ORDER_MARK + layout[0], *(name or None for name in layout[1:])])
+    is_header = F.col("fields").eqNullSafe(names) | F.col("fields").eqNullSafe(marked_names)
+    fits = " AND ".join([f"size(fields) = {len(layout)}", *(f"{typed(key)} IS NOT NULL" for key in table.key)])
+    return split.where(~is_header).selectExpr(
+        "source AS _source",
+        "record_no AS _record_no",
+        *(f"{typed(column)} AS `{column}`" for column in table.columns),
+        f"if({fits}, NULL, record_text) AS _malformed",
     )

@@ -46,6 +46,18 @@ class Folder:
         finally:
             stream.close()
 
+    def first_bytes(self, count: int) -> bytes:
+        """The start of the file at this location or, of a folder, of its first file with content; decompressed."""
+        if self._file_system.getFileStatus(self._at()).isDirectory():
+            return next(filter(None, (self.child(name).first_bytes(count) for name in self.names())), b"")
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._file_system.getConf()).getCodec(self._at())
+        stream = self._file_system.open(self._at())
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 

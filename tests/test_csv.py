@@ -1,6 +1,7 @@
 """CSV files and the jobs on them. The damaged records here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 from datetime import date
@@ -90,11 +91,56 @@ def test_records_that_span_lines_and_tasks_are_put_together_again(spark, tmp_pat
     assert [row[2:] for row in folder.well_formed(NOTES).orderBy("source", "record_no").collect()] == rows
 
 
-def test_a_stray_quote_in_a_split_file_is_an_error_rather_than_lost_records(spark, tmp_path, configure):
-    folder = csv_at(spark, tmp_path, notes='1,a 5" reel,x\n' + "2,a,b\n" * 1000)
-    configure("spark.sql.files.maxPartitionBytes", "2k")
-    with pytest.raises(Exception, match="stray quote"):
-        folder.read(NOTES).collect()
+@pytest.mark.parametrize("line_end", ["\r", "\n", "\r\n"], ids=["CR", "LF", "CRLF"])
+def test_a_file_gives_the_same_rows_and_rejects_at_every_split_size(spark, tmp_path, configure, line_end):
+    rows = awkward_rows(200)
+    literal = {'200,a 12" single,x': (200, 'a 12" single', "x"), "201,\uffff,\0": (201, "\uffff", "\0")}
+    rejects = ["202" + "," * 21_000, '203,"stray,x', '205,"closed"early,x', '206,"never closed']
+    lines = ["id,first,second", *map(record, rows), *literal, *rejects[:2], "204,a,b", *rejects[2:], "207,c,d"]
+    folder = csv_at(spark, tmp_path, notes=line_end.join(lines))
+    for split_size in ("512", "1g"):
+        configure("spark.sql.files.maxPartitionBytes", split_size)
+        records = folder.records(NOTES).orderBy("source", "record_no").collect()
+        well_formed = [row[2:5] for row in records if row.malformed_text is None]
+        assert well_formed == [*rows, *literal.values(), (204, "a", "b"), (207, "c", "d")]
+        assert [row.malformed_text for row in records if row.malformed_text] == rejects
+
+
+def test_chosen_files_are_read_by_their_headers_and_the_first_listed_wins(spark, tmp_path):
+    files = {
+        "z.csv": "tagline,title,movie_id\ndropped,Early,550\nshort,1\n",
+        "a.csv.gz": '\ufeff"movie_id","title","budget"\n550,Late,9\n551,Only,7\n',
+        "kinds.txt": "genre_name,genre_id\nDrama,28\n",
+        "links.csv": "genre_id,movie_id\n28,550\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+    paths = [str(tmp_path / name) for name in files]
+    catalog = Catalog(spark, str(tmp_path / "catalog"))
+    for _ in range(2):
+        csv_load.load_files({MOVIES: paths[:2], GENRES: paths[2:3], MOVIE_GENRES: paths[3:]}, catalog)
+        movies = catalog.read(MOVIES).select("movie_id", "title", "budget")
+        assert rows_of(movies) == [(550, "Early", None), (551, "Only", 7.0)]
+        assert rows_of(catalog.read(MOVIE_GENRES)) == [(550, 28)]
+    (rejected,) = catalog.read(csv_load.REJECTED_RECORDS).collect()
+    assert "z.csv" in rejected.source and (rejected.record_text, rejected.reason) == ("short,1", "malformed")
+
+
+def test_an_absent_file_or_a_header_without_the_key_is_refused_before_anything_is_written(spark, tmp_path):
+    csv_at(spark, tmp_path, keyless="title,budget\nx,1\n")
+    catalog = Catalog(spark, str(tmp_path / "catalog"))
+    for name, error in (("absent.csv", FileNotFoundError), ("keyless.csv", ValueError)):
+        with pytest.raises(error, match=name):
+            csv_load.load_files({MOVIES: [str(tmp_path / name)]}, catalog)
+    assert not catalog.root.exists()
+
+
+def test_an_original_record_beats_an_appended_one(spark, tmp_path):
+    csv_at(spark, tmp_path / "csv" / "keywords", part1="keyword_id,keyword_name\n1,original\n")
+    folder, catalog = CsvFolder(spark, str(tmp_path / "csv")), Catalog(spark, str(tmp_path / "catalog"))
+    folder.append(KEYWORDS, frame(spark, KEYWORDS, [(1, "appended")]))
+    csv_load.load_csv(folder, catalog, [KEYWORDS])
+    assert rows_of(catalog.read(KEYWORDS)) == [(1, "original")]
 
 
 def test_appending_by_name_widens_the_header_and_loses_nothing_even_after_a_stop(spark, tmp_path, monkeypatch):
