@@ -1,47 +1,71 @@
 """Strict parsing of a column of JSON objects.
 
 Left to itself, ``from_json`` ignores what follows an object, reads any value as a string, and can lose a whole list
-over one odd entry. Reading every field as a variant avoids all that but is several times slower. So each text is parsed
-with its declared types first, and only the few for which that was not plainly right are parsed again as variants.
+over one odd entry. Reading every field as a variant avoids all that but is several times slower, and fails on a
+repeated key. So each text is parsed with its declared types first. The few for which that was not plainly right are
+parsed again as variants, and the very few for which that fails are parsed field by field.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 
-from reelworks.functions.values import JsonType, struct_type, variant_struct
+from reelworks.functions.values import JsonType, struct_type, variant_struct, variant_value
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 # How a number, boolean, list or object looks after it has been read as a string.
 _NOT_A_STRING = r"\A(?:[\[{]|(?:true|false|-?[0-9.]+(?:[eE][-+]?[0-9]+)?)\z)"
+# The key of the wrapper around each text. No text can know it, so none can close the wrapper early and pass for whole.
+_SEAL = f"s{secrets.token_hex(8)}"
 
 
-def with_json_object(rows: DataFrame, text: str, fields: Mapping[str, JsonType], name: str) -> DataFrame:
-    """Add the column ``name``: the ``fields`` of the object in the column ``text``.
+def json_object(text: str, fields: Mapping[str, JsonType]) -> str:
+    """SQL for a struct of the ``fields`` of the object in the column ``text``.
 
-    It is null unless the text is exactly one complete JSON object. A field that is missing or of another JSON type is
-    null and leaves the others intact.
+    It is null unless the text is exactly one complete JSON object, whichever fields are asked for. A field that is
+    missing or of another JSON type is null and leaves the others intact.
     """
-    variants = _parsed(text, dict.fromkeys(fields, "variant"))
-    careful = f"transform(array({variants}), it -> {_if_whole('it', variant_struct('it.items[0]', fields))})[0]"
-    doubtful = " OR ".join(["quick.error IS NOT NULL", *_doubts("get(quick.items, 0)", fields)])
-    chosen = f"if({doubtful}, {careful}, {_if_whole('quick', 'quick.items[0]')})"
-    # Nothing is pushed through a generator, so each step runs once per row however often its result is used.
-    parsed = rows.selectExpr("*", f"explode(array({_parsed(text, fields)})) AS quick")
-    return parsed.selectExpr("* EXCEPT (quick)", f"explode(array({chosen})) AS {name}")
+    apart = ", ".join(f"'{name}', {_field_alone(text, name, wanted)}" for name, wanted in fields.items())
+    last_resort = _bind(_parsed(text, {}), "bare", f"CASE WHEN {_is_whole('bare')} THEN named_struct({apart}) END")
+    as_variants = f"if({_is_whole('careful')}, {variant_struct(_item('careful'), fields)}, {last_resort})"
+    careful = _bind(_parsed(text, dict.fromkeys(fields, "variant")), "careful", as_variants)
+    doubtful = " OR ".join([f"NOT ({_is_whole('quick')})", *_doubts(_item("quick"), fields)])
+    declared = ", ".join(f"'{name}', {_item('quick')}.`{name}`" for name in fields)
+    return _bind(_parsed(text, fields), "quick", f"if({doubtful}, {careful}, named_struct({declared}))")
+
+
+def with_json_object(rows: DataFrame, text: str, fields: Mapping[str, JsonType], name: str) -> DataFrame:
+    """Add ``json_object`` as a column. Nothing is pushed through a generator, so it is computed once per row."""
+    return rows.selectExpr("*", f"explode(array({json_object(text, fields)})) AS {name}")
 
 
 def _parsed(text: str, fields: Mapping[str, JsonType]) -> str:
-    """Parse the text as the first of two list ``items``, so that anything after the object is an ``error``."""
-    schema = f"items array<{struct_type(fields)}>, error string"
-    return f"""from_json('{{"items":[' || {text} || ',null]}}', '{schema}', {_OPTIONS})"""
+    """Parse the text as the first item of a sealed list, whose second item is reached only if the text is one value."""
+    schema = f"{_SEAL} array<{struct_type({**fields, _SEAL: 'int'})}>, error string"
+    return f"""from_json('{{"{_SEAL}":[' || {text} || ',{{"{_SEAL}":1}}]}}', '{schema}', {_OPTIONS})"""
+
+
+def _item(parsed: str, position: int = 0) -> str:
+    return f"get({parsed}.{_SEAL}, {position})"
+
+
+def _is_whole(parsed: str) -> str:
+    return f"{parsed}.error IS NULL AND {_item(parsed)} IS NOT NULL AND {_item(parsed, 1)}.{_SEAL} IS NOT NULL"
+
+
+def _bind(value: str, name: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _if_whole(parsed: str, value: str) -> str:
-    is_whole = f"{parsed}.error IS NULL AND size({parsed}.items) = 2 AND get({parsed}.items, 0) IS NOT NULL"
-    return f"CASE WHEN {is_whole} THEN {value} END"
+def _field_alone(text: str, name: str, wanted: JsonType) -> str:
+    if isinstance(wanted, Mapping):
+        entry = f"from_json(written, '{struct_type(dict.fromkeys(wanted, 'variant'))}')"
+        entries = _bind(_parsed(text, {name: "array<string>"}), "alone", f"{_item('alone')}.`{name}`")
+        return f"transform({entries}, written -> {_bind(entry, 'entry', variant_struct('entry', wanted))})"
+    return _bind(_parsed(text, {name: "variant"}), "alone", variant_value(f"{_item('alone')}.`{name}`", wanted))
 
 
 def _doubts(struct: str, fields: Mapping[str, JsonType]) -> Iterator[str]:

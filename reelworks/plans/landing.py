@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from reelworks.functions.values import variant_value
 from reelworks.operators.keyed import last_per_key, union_all
+from reelworks.parallel import run_together
 from reelworks.schema import Table
 from reelworks.scratch import materialize
 from reelworks.sources.catalog import Catalog, Transaction
-from reelworks.sources.responses import FETCH_ORDER, PAYLOADS, Responses
+from reelworks.sources.responses import FETCH_ORDER, PAYLOADS, ParsedResponses, Responses
 
 BAD_RESPONSES = Table(
     "bad_responses",
@@ -24,6 +25,25 @@ BAD_RESPONSES = Table(
     },
     key=("seq",),
 )
+# The landed files whose bad responses have been set aside. A file that is replaced counts as new.
+CHECKED_FILES = Table(
+    "checked_files", {"file_path": "string", "file_size": "bigint", "file_modification_time": "timestamp"}
+)
+
+
+def parse_unchecked(responses: Responses, change: Transaction) -> ParsedResponses:
+    """Parse the landed files that no earlier job has checked, and note them. The caller sets aside their bad rows."""
+    log = responses.log
+    if not responses.whole_files:
+        return ParsedResponses.of(log)
+    landed = log.select(*(f"_metadata.{column}" for column in CHECKED_FILES.columns)).distinct()
+    if not change.has(CHECKED_FILES):
+        steps = (lambda: ParsedResponses.of(log), lambda: change.append(CHECKED_FILES, landed))
+        return run_together(responses.spark, *steps)[0]
+    unchecked = change.append(CHECKED_FILES, landed.subtract(change.read(CHECKED_FILES)))
+    # A list of literals lets Spark skip the other files. It is no longer than the listing that Spark holds anyway.
+    is_new = F.col("_metadata.file_path").isin([row.file_path for row in unchecked.collect()])
+    return ParsedResponses.of(log.where(is_new), earlier=Responses(log.where(~is_new)))
 
 
 def set_aside_bad(responses: Responses, change: Transaction) -> None:
@@ -39,24 +59,20 @@ def quarantine_bad_responses(responses: Responses, catalog: Catalog) -> DataFram
     return catalog.read(BAD_RESPONSES)
 
 
-def compact_log(responses: Responses, location: str) -> DataFrame:
-    """Write the current answer for each requested id to a new location, one folder per entity, and read it back.
+def current_answers(responses: Responses) -> DataFrame:
+    """The current answer for each requested id, with its body and the number of ``good_responses`` it stands for.
 
-    ``good_responses`` counts the answers that it stands for. The result can be read with ``Responses.read``.
+    Each task passes on one body per id. Distinct answers are counted beside that, without their bodies.
     """
-    asked = responses.without_listings()
-    # Counting distinct answers takes two shuffles, so the winners are chosen without their bodies.
-    winners = (
-        asked.inspected()
-        .where("reason IS NULL")
-        .select("entity", "request_id", *FETCH_ORDER)
-        .distinct()
-        .groupBy("entity", "request_id")
-        .agg(F.max(F.struct(*FETCH_ORDER)).seq.alias("seq"), F.count("*").alias("good_responses"))
-        .select("seq", "good_responses")
-    )
-    bodies = asked.log.select("entity", "request_id", "seq", "fetched_at", "body")
-    compacted = bodies.dropDuplicates(["seq"]).join(winners, "seq").select(*bodies.columns, "good_responses")
+    key = ["entity", "request_id"]
+    good = responses.without_listings().inspected().where("reason IS NULL")
+    counts = good.groupBy(*key).agg(F.count_distinct("seq").alias("good_responses"))
+    return last_per_key(good.select(*key, "seq", "fetched_at", "body"), key, FETCH_ORDER).join(counts, key)
+
+
+def compact_log(responses: Responses, location: str) -> DataFrame:
+    """Write the ``current_answers`` to a new location, one folder per entity, as a log that ``Responses`` can read."""
+    compacted = current_answers(responses)
     compacted.write.partitionBy("entity").parquet(location)
     return responses.spark.read.schema(compacted.schema).parquet(location).select(*compacted.columns)
 

@@ -6,16 +6,16 @@ asked for. The *current* response for an id is its good response with the greate
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.functions.values import JsonType, finite, text_value
-from reelworks.operators.json_objects import with_json_object
+from reelworks.operators.json_objects import json_object, with_json_object
 from reelworks.operators.keyed import last_per_key
 from reelworks.schema import MOVIES
-from reelworks.scratch import fits_broadcast
+from reelworks.scratch import fits_broadcast, materialize
 from reelworks.sources.logs import RESPONSE_LOG, read_log
 
 _IDS = {"id": "bigint"}
@@ -48,6 +48,8 @@ LISTINGS = ("genre_list", "discover")
 
 FETCH_ORDER = ("fetched_at", "seq")
 
+_BAD_COLUMNS = ("seq", "entity", "request_id", "fetched_at", "body", "reason")
+
 _REASON = rf"""
     CASE
         WHEN body IS NULL OR body NOT RLIKE r'[^ \t\r\n]' THEN 'empty'
@@ -61,20 +63,22 @@ _REASON = rf"""
 class Responses:
     """Views of a response log. All but ``current`` and ``bad`` are row by row, so they also work on a stream."""
 
-    def __init__(self, log: DataFrame):
+    def __init__(self, log: DataFrame, whole_files: bool = False):
+        """``whole_files`` promises that the log is all rows of some files, straight from their scan."""
         self.log = log
+        self.whole_files = whole_files
         self.spark = log.sparkSession
 
     @classmethod
     def read(cls, spark: SparkSession, location: str, file_format: str = "parquet") -> Responses:
-        return cls(read_log(spark, RESPONSE_LOG, location, file_format))
+        return cls(read_log(spark, RESPONSE_LOG, location, file_format), whole_files=True)
 
     def only(self, *entities: str) -> Responses:
-        return Responses(self.log.where(F.col("entity").isin(*entities)))
+        return self._filtered(lambda rows: rows.where(F.col("entity").isin(*entities)))
 
     def without_listings(self) -> Responses:
         """The responses that answer a request for one id."""
-        return Responses(self.log.where(~F.col("entity").isin(*LISTINGS) & F.col("request_id").isNotNull()))
+        return self._filtered(lambda rows: rows.where(f"entity NOT IN {LISTINGS} AND request_id IS NOT NULL"))
 
     def narrowed_to(self, ids: DataFrame) -> Responses:
         """Spare the parsing of responses that were not asked for one of the ids in a materialized one-column frame.
@@ -84,7 +88,7 @@ class Responses:
         """
         if not fits_broadcast(ids):
             return self
-        return Responses(self.log.join(F.broadcast(ids.toDF("request_id")), "request_id", "left_semi"))
+        return self._filtered(lambda rows: rows.join(F.broadcast(ids.toDF("request_id")), "request_id", "left_semi"))
 
     def inspected(self, fields: Mapping[str, JsonType] | None = None) -> DataFrame:
         """The log with ``payload``, the given fields of the body, and ``reason``, which is null for a good response."""
@@ -93,22 +97,67 @@ class Responses:
 
     def bad(self) -> DataFrame:
         """Each unusable response once, with its ``reason``: 'empty', 'malformed', 'error' or 'no_id'."""
-        bad = self.inspected().where("reason IS NOT NULL")
-        return bad.select("seq", "entity", "request_id", "fetched_at", "body", "reason").distinct()
+        return self.inspected().where("reason IS NOT NULL").select(*_BAD_COLUMNS).distinct()
 
     def good(self, entity: str, *fields: str) -> DataFrame:
         """An entity's good rows, repeated deliveries included, with the named fields typed in place of the body."""
-        declared = {field: PAYLOADS[entity][field] for field in fields}
-        parsed = {field: "string" if wanted == "date" else wanted for field, wanted in declared.items()}
-        good = self.only(entity).inspected(parsed).where("reason IS NULL")
-        values = (f"{_tidied(f'payload.`{field}`', wanted)} AS `{field}`" for field, wanted in declared.items())
-        return good.selectExpr("* EXCEPT (body, payload, reason)", *values)
+        return _good_rows(self.only(entity).inspected(_json_types(entity, fields)), entity, fields)
 
     def current(self, entity: str, *fields: str) -> DataFrame:
         """``request_id`` and the named fields of each id's current response. Only those fields are shuffled."""
         good = self.good(entity, *fields).select("request_id", *FETCH_ORDER, *fields)
         return last_per_key(good, ["request_id"], FETCH_ORDER).drop(*FETCH_ORDER)
 
+    def _filtered(self, keep: Callable[[DataFrame], DataFrame]) -> Responses:
+        return Responses(keep(self.log))
+
+
+class ParsedResponses(Responses):
+    """Responses whose bodies were parsed in one pass and written down, for jobs that need both good and bad ones."""
+
+    def __init__(self, log: DataFrame, parsed: DataFrame, earlier: Responses | None):
+        super().__init__(log)
+        self._parsed = parsed
+        self._earlier = earlier
+
+    @classmethod
+    def of(cls, log: DataFrame, earlier: Responses | None = None) -> ParsedResponses:
+        """Parse ``log``. The good ones among ``earlier`` responses count too, but are parsed only when asked for."""
+        whole = log.unionByName(earlier.log) if earlier else log
+        return cls(whole, materialize(parse_bodies(log)), earlier)
+
+    def bad(self) -> DataFrame:
+        return self._parsed.where("reason IS NOT NULL").select(*_BAD_COLUMNS).distinct()
+
+    def good(self, entity: str, *fields: str) -> DataFrame:
+        own = self._parsed.where(F.col("entity") == entity).withColumn("payload", F.col(entity)).drop(*PAYLOADS)
+        rows = _good_rows(own, entity, fields)
+        return rows.unionByName(self._earlier.good(entity, *fields)) if self._earlier else rows
+
+    def _filtered(self, keep: Callable[[DataFrame], DataFrame]) -> Responses:
+        return ParsedResponses(keep(self.log), keep(self._parsed), self._earlier and self._earlier._filtered(keep))
+
+
+def parse_bodies(log: DataFrame) -> DataFrame:
+    """The log with ``reason`` and one struct per entity, of which a row fills its own. Only bad rows keep their body."""
+    schemas = {entity: {"success": "boolean", **_json_types(entity, fields)} for entity, fields in PAYLOADS.items()}
+    parsed = log.selectExpr(
+        "*", *(f"if(entity = '{name}', {json_object('body', schema)}, NULL) AS {name}" for name, schema in schemas.items())
+    )
+    own = " ".join(f"WHEN '{entity}' THEN nvl2({entity}, struct({entity}.success), NULL)" for entity in PAYLOADS)
+    payload = F.expr(f"CASE entity {own} ELSE {json_object('body', {'success': 'boolean'})} END")
+    judged = parsed.withColumn("payload", payload).withColumn("reason", F.expr(_REASON)).drop("payload")
+    return judged.withColumn("body", F.expr("nvl2(reason, body, NULL)"))
+
+
+def _json_types(entity: str, fields: Iterable[str]) -> dict[str, JsonType]:
+    return {field: "string" if PAYLOADS[entity][field] == "date" else PAYLOADS[entity][field] for field in fields}
+
+
+def _good_rows(inspected: DataFrame, entity: str, fields: Iterable[str]) -> DataFrame:
+    values = (f"{_tidied(f'payload.`{field}`', PAYLOADS[entity][field])} AS `{field}`" for field in fields)
+    return inspected.where("reason IS NULL").selectExpr("* EXCEPT (body, payload, reason)", *values)
+
 
 def _tidied(value: str, wanted: JsonType) -> str:
     """Keep only real days, finite numbers and list entries with an id. A missing list is empty."""

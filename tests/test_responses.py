@@ -5,8 +5,10 @@ import random
 from datetime import date, datetime
 
 from reelworks import Responses
+from reelworks.operators.keyed import union_all
 from reelworks.plans import extract, landing
 from reelworks.schema import MOVIES, PEOPLE
+from reelworks.sources.responses import PAYLOADS, ParsedResponses
 from tests.builders import answer, ids, responses_of
 from tests.support import rows_of
 
@@ -22,6 +24,7 @@ def test_each_kind_of_bad_response_gets_its_reason(spark):
         '{"title":"cut': "malformed",
         '{"title":"x"} trailing': "malformed",
         '{"title":"x"}]': "malformed",
+        '{"title":"x","budget":90000},null]} <html>': "malformed",
         '{"title":"x"},{"title":"y"}': "malformed",
         "{'title':'x'}": "malformed",
         '{"budget":NaN}': "malformed",
@@ -74,6 +77,27 @@ def test_damaged_bodies_are_good_exactly_when_python_can_parse_them(spark):
     assert rows_of(responses.good("movie", "title", "budget", "genres").select("seq")) == expected
 
 
+def test_a_repeated_key_costs_neither_the_response_nor_a_field(spark):
+    body = '{"title":"1984","status":{"a":1,"a":2},"budget":90000,"genres":[{"id":1,"id":1},7,{"id":"2"},{"id":3}]}'
+    read = responses_of(spark, [answer(1, "movie", 1, body)]).good("movie", "title", "status", "budget", "genres")
+    assert rows_of(read.select("title", "status", "budget", "genres.id")) == [("1984", None, 90000.0, [1, 3])]
+
+
+def test_every_response_is_either_good_or_bad_whichever_fields_are_read(spark):
+    values = ['"1"', '{"id":1,"id":2}', '[{"id":1,"id":1,"name":"2"}]', "1e999", '"x"},null]}', '"x"}],"items":[{"a":1']
+    rows = []
+    for entity, fields in PAYLOADS.items():
+        for value in values:
+            body = "{" + ",".join(f'"{field}":{value}' for field in ("success", *fields)) + "}"
+            rows.append(answer(len(rows), entity, 1, body))
+    plain = responses_of(spark, rows)
+    good = [(row["seq"],) for row in rows if '"x"' not in row["body"]]
+    for responses, all_fields in ((plain, False), (plain, True), (ParsedResponses.of(plain.log), True)):
+        read = (responses.good(entity, *(PAYLOADS[entity] if all_fields else ())).select("seq") for entity in PAYLOADS)
+        assert rows_of(union_all(read)) == good
+        assert sorted(good + rows_of(responses.bad().select("seq"))) == [(row["seq"],) for row in rows]
+
+
 def test_the_current_answer_is_the_last_fetched_good_one_and_older_ones_do_not_fill_it_in(spark):
     rows = [
         answer(1, "person", 5, {"name": "older", "gender": 1}, minute=10),
