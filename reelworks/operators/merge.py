@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 UPDATED = ("changed", "unchanged")
 
 
-def apply_updates(stored: DataFrame, updates: DataFrame, key: str, due: Column | None = None) -> DataFrame:
-    """Overwrite the stored rows that are ``due`` with the columns of their update, nulls included.
+def apply_updates(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Overwrite stored rows with the columns of their update, nulls included.
 
-    Updates for keys that are not stored are ignored. The added column ``outcome`` is 'not_due', 'unanswered' (due, but
-    without an update), 'changed' or 'unchanged'.
+    Updates for keys that are not stored are ignored. The added column ``outcome`` is 'unanswered' (without an update),
+    'changed' or 'unchanged'.
     """
     columns = [column for column in updates.columns if column != key]
     joined = stored.join(updates.select(key, F.struct(*columns).alias("fresh")), key, "left")
     outcome = F.expr(f"CASE WHEN fresh IS NULL THEN 'unanswered' {_compare(columns, 'changed')} END")
-    if due is not None:
-        outcome = F.when(due, outcome).otherwise("not_due")
     merged = (
         f"if(outcome IN {UPDATED}, fresh.{column}, {column}) AS {column}" if column in columns else column
         for column in stored.columns
@@ -30,20 +28,18 @@ def apply_updates(stored: DataFrame, updates: DataFrame, key: str, due: Column |
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: str, updated: Sequence[str], admit: Column) -> DataFrame:
-    """Overwrite the ``updated`` columns of stored rows, and add the batch's other rows that pass ``admit``.
+    """The batch's stored rows with their ``updated`` columns overwritten, and its new rows that pass ``admit``.
 
     The added column ``action`` is 'inserted', 'updated' (some value differs) or 'unchanged'.
     """
     values = [column for column in stored.columns if column != key]
     incoming = batch.select(key, F.struct(*values).alias("fresh"), admit.alias("admitted"))
-    joined = stored.withColumn("is_stored", F.lit(True)).join(incoming, key, "full").where("is_stored OR admitted")
+    joined = incoming.join(stored.withColumn("is_stored", F.lit(True)), key, "left").where("is_stored OR admitted")
 
     def merged(column: str) -> str:
-        takes_fresh = "fresh IS NOT NULL" if column in updated else "is_stored IS NULL"
-        return f"if({takes_fresh}, fresh.{column}, {column}) AS {column}"
+        return f"fresh.{column}" if column in updated else f"if(is_stored, {column}, fresh.{column}) AS {column}"
 
-    unmatched = "WHEN is_stored IS NULL THEN 'inserted' WHEN fresh IS NULL THEN 'unchanged'"
-    action = f"CASE {unmatched} {_compare(updated, 'updated')} END AS action"
+    action = f"CASE WHEN is_stored IS NULL THEN 'inserted' {_compare(updated, 'updated')} END AS action"
     return joined.selectExpr(key, *map(merged, values), action)
 
 

@@ -24,8 +24,18 @@ from reelworks.plans.extract import (
     current_rows,
     link_entries,
 )
-from reelworks.plans.landing import set_aside_bad
-from reelworks.plans.linking import DETAILED_LINKS, IS_INSERTED, NAMED, add_genres, add_links, stacked_ids, stored_ids
+from reelworks.plans.landing import parse_unchecked, set_aside_bad
+from reelworks.plans.linking import (
+    DETAILED_LINKS,
+    IS_INSERTED,
+    NAMED,
+    add_genres,
+    add_links,
+    current_details,
+    stacked_ids,
+    stored_ids,
+)
+from reelworks.plans.quarantine import QUARANTINED_LINKS
 from reelworks.schema import GENRES, LINK_TABLES, LINKS, MOVIES, Table
 from reelworks.scratch import materialize, scratch_scope
 from reelworks.sources.catalog import Catalog, Snapshot
@@ -36,7 +46,6 @@ from reelworks.sources.responses import Responses
 
 logger = logging.getLogger(__name__)
 
-QUARANTINED_LINKS = Table("quarantined_links", STACKED_COLUMNS, key=tuple(STACKED_COLUMNS))
 INGEST_AUDIT = Table(
     "ingest_audit",
     {
@@ -69,7 +78,7 @@ class Ingested:
         )
 
 
-class _NewMovies:
+class NewMovies:
     """The discovered movies that are not stored (``candidates``), and those of them above the budget limit (``kept``).
 
     The kept movies have the given columns, their link lists and the ``year`` that first lists them.
@@ -102,7 +111,7 @@ def budget_gate(responses: Responses, movies: DataFrame, years: Sequence[int] =
 
 def named_dimensions(responses: Responses, tables: Snapshot, years: Sequence[int] = INGEST_YEARS) -> DataFrame:
     """All that the movies due for ingest name: by how many ``movies``, and whether it is ``stored`` or ``fetched``."""
-    new = _NewMovies(responses, tables.keys(MOVIES), years, ["budget"])
+    new = NewMovies(responses, tables.keys(MOVIES), years, ["budget"])
     named = new.links().groupBy(*NAMED).agg(F.count_distinct("movie_id").alias("movies"))
     fetched = stacked_ids({link: _fetched_ids(responses, link.dimension) for link in LINKS})
     named = flag_present(named, stored_ids(tables), NAMED, "stored")
@@ -115,7 +124,7 @@ def fetch_worklist(responses: Responses, tables: Snapshot, years: Sequence[int]
     These are the details of the discovered movies, the credits and keywords of those above the budget limit, and the
     unstored people, companies and keywords that they name. Answers bring new names, so ask again until it is empty.
     """
-    new = _NewMovies(responses, tables.keys(MOVIES), years, ["budget"])
+    new = NewMovies(responses, tables.keys(MOVIES), years, ["budget"])
     unstored = new.links().select(*NAMED).distinct().join(stored_ids(tables), NAMED, "left_anti")
     entity = relabel("kind", {link.kind: DETAIL_ENTITIES[link.dimension] for link in DETAILED_LINKS})
     needed = [
@@ -133,13 +142,16 @@ def ingest(responses: Responses, catalog: Catalog, years: Sequence[int] = INGEST
 
     Bad responses and links without a dimension row are quarantined. Everything is committed together, so a run that
     stops leaves no movie without its links, and the next run does all its work. A second run inserts nothing.
+
+    Newly landed files are parsed once, for rows and rejects alike. Of older ones, only the needed answers are parsed.
     """
     started_at = datetime.now(UTC)
     logger.info("ingest of the years %s started", list(years))
     with catalog.transaction() as change:
+        responses = parse_unchecked(responses, change)
         new, genres, _ = run_together(
             catalog.spark,
-            lambda: _NewMovies(responses, change.keys(MOVIES), years, MOVIES.value_columns),
+            lambda: NewMovies(responses, change.keys(MOVIES), years, MOVIES.value_columns),
             lambda: add_genres(change, current_genres(responses)),
             lambda: set_aside_bad(responses, change),
         )
@@ -148,7 +160,7 @@ def ingest(responses: Responses, catalog: Catalog, years: Sequence[int] = INGEST
             lambda: change.append(MOVIES, new.kept.select(*MOVIES.columns)),
             lambda: materialize(new.links()),
         )
-        added = add_links(change, links, responses)
+        added = add_links(change, links, current_details(responses))
         held_back, _ = run_together(
             catalog.spark,
             lambda: change.append(QUARANTINED_LINKS, added.held_back),
@@ -166,23 +178,15 @@ def ingest_to_csv(responses: Responses, folder: CsvFolder, years: Sequence[int])
     with scratch_scope(folder.spark):
         new, genres = run_together(
             folder.spark,
-            lambda: _NewMovies(responses, folder.keys(MOVIES), years, MOVIES.value_columns),
+            lambda: NewMovies(responses, folder.keys(MOVIES), years, MOVIES.value_columns),
             lambda: add_genres(folder, current_genres(responses)),
         )
-        added = add_links(folder, materialize(new.links()), responses)
+        added = add_links(folder, materialize(new.links()), current_details(responses))
         held_back = folder.append(QUARANTINED_LINKS, added.held_back.subtract(folder.keys(QUARANTINED_LINKS)))
         movies = folder.append(MOVIES, new.kept)
     return Ingested({MOVIES: movies, GENRES: genres, **added.inserted}, held_back)
 
 
-def release_quarantined_links(responses: Responses, catalog: Catalog) -> Ingested:
-    """Insert the quarantined links whose dimension row has been stored or fetched since; the others stay."""
-    with catalog.transaction() as change:
-        change.create(QUARANTINED_LINKS)
-        added = add_links(change, change.read(QUARANTINED_LINKS), responses)
-        return Ingested(added.inserted, change.replace(QUARANTINED_LINKS, added.held_back))
-
-
 def _candidates(responses: Responses, movies: DataFrame, years: Sequence[int]) -> DataFrame:
     return materialize(ids_by_year(responses, years).join(movies, "movie_id", "left_anti"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -25,6 +25,9 @@ NAMED = ["kind", "ref_id"]
 # Which of the placed links are inserted.
 IS_INSERTED = "dimension <> 'missing' AND NOT was_stored"
 
+# Gives the known rows of a dimension, one per id. It may leave out those whose id is not in the materialized frame.
+Details = Callable[[Table, DataFrame], DataFrame]
+
 
 class Store(Protocol):
     """What the ingest needs of a catalogue, be it Parquet tables or CSV files."""
@@ -55,7 +58,11 @@ def add_genres(store: Store, listed: DataFrame) -> DataFrame:
     return store.append(GENRES, listed.join(store.keys(GENRES), "genre_id", "left_anti"))
 
 
-def add_links(store: Store, links: DataFrame, details: Responses) -> AddedLinks:
+def current_details(responses: Responses) -> Details:
+    return lambda dimension, wanted: current_rows(responses.narrowed_to(wanted), dimension)
+
+
+def add_links(store: Store, links: DataFrame, details: Details) -> AddedLinks:
     """Insert the unstored people, companies and keywords that links name, then the links whose dimension row exists.
 
     ``links`` holds distinct stacked links and should be materialized.
@@ -65,7 +72,7 @@ def add_links(store: Store, links: DataFrame, details: Responses) -> AddedLinks:
 
     def add_dimension_rows(link: Link) -> tuple[Link, DataFrame]:
         wanted = unstored.where(F.col("kind") == link.kind).select(F.col("ref_id").alias(link.id_column))
-        fetched = current_rows(details.narrowed_to(wanted), link.dimension).join(wanted, link.id_column, "left_semi")
+        fetched = details(link.dimension, wanted).join(wanted, link.id_column, "left_semi")
         return link, store.append(link.dimension, fetched)
 
     new_rows = dict(map_together(spark, add_dimension_rows, DETAILED_LINKS))

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.functions.rules import above_budget_limit, is_established
-from reelworks.operators.keyed import flag_present, union_all
+from reelworks.operators.keyed import union_all
 from reelworks.operators.merge import apply_updates, upsert
 from reelworks.plans.extract import current_genres, current_rows
 from reelworks.plans.linking import add_genres
 from reelworks.schema import GENRES, MOVIE_PEOPLE, MOVIES, PEOPLE, Table
-from reelworks.sources.catalog import Catalog, Snapshot
+from reelworks.scratch import scratch_path, write_table
+from reelworks.sources.catalog import Catalog, Snapshot, Transaction
 from reelworks.sources.responses import Responses
 
 # The figures of a movie that keep changing after it is first stored.
@@ -23,7 +24,7 @@ REFRESHED_COLUMNS = ("popularity", "revenue", "status", "vote_average", "vote_co
 
 @dataclass(frozen=True)
 class Refreshed:
-    """What each stage that ran wrote, with an ``outcome`` per row: the new genres, and all movies and people."""
+    """What each stage that ran left, with an ``outcome`` per row: the new genres, and all movies and people."""
 
     written: dict[Table, DataFrame]
 
@@ -43,7 +44,7 @@ def worklist(tables: Snapshot) -> DataFrame:
 
 def refreshed_movies(responses: Responses, movies: DataFrame) -> DataFrame:
     """The movies as a refresh would leave them, with each row's ``outcome``. Nothing is written."""
-    return _with_current(responses, movies, REFRESHED_COLUMNS, is_established())
+    return union_all(_merged_movies(responses, movies, REFRESHED_COLUMNS, is_established()))
 
 
 def refresh_catalog(
@@ -52,26 +53,28 @@ def refresh_catalog(
     """Add newly listed genres, update the figures of established movies, then the popularity of their people.
 
     Each stage has a switch. People are due if their movie is still established after the movie stage. The stages are
-    committed together, and running them again ends with the same tables.
+    committed together. A table in which no row changes is not written, so running them again commits nothing.
     """
     if not (genres or movies or people):
         raise ValueError("switch on at least one stage")
-    written = {}
+    written, reports = {}, scratch_path(catalog.spark, "refreshed")
     with catalog.transaction() as change:
         if genres:
             written[GENRES] = add_genres(change, current_genres(responses)).withColumn("outcome", F.lit("inserted"))
         if movies:
-            written[MOVIES] = change.replace(MOVIES, refreshed_movies(responses, change.read(MOVIES)))
+            merged = _merged_movies(responses, change.read(MOVIES), REFRESHED_COLUMNS, is_established())
+            written[MOVIES] = _store(change, MOVIES, *merged, reports)
         if people:
-            written[PEOPLE] = change.replace(PEOPLE, _refreshed_people(responses, change))
+            written[PEOPLE] = _refresh_people(responses, change, reports)
     return Refreshed(written)
 
 
 def recover_revenue_and_status(responses: Responses, catalog: Catalog) -> DataFrame:
     """Back-fill revenue and status of every movie above the budget limit. Returns the table with each ``outcome``."""
+    reports = scratch_path(catalog.spark, "recovered")
     with catalog.transaction() as change:
-        recovered = _with_current(responses, change.read(MOVIES), ("revenue", "status"), above_budget_limit())
-        return change.replace(MOVIES, recovered)
+        merged = _merged_movies(responses, change.read(MOVIES), ("revenue", "status"), above_budget_limit())
+        return _store(change, MOVIES, *merged, reports)
 
 
 def upsert_movies(responses: Responses, catalog: Catalog) -> DataFrame:
@@ -79,21 +82,42 @@ def upsert_movies(responses: Responses, catalog: Catalog) -> DataFrame:
 
     Returns the table with each row's ``action``.
     """
+    report = scratch_path(catalog.spark, "upserted")
     with catalog.transaction() as change:
-        batch = current_rows(responses, MOVIES)
-        merged = upsert(change.read(MOVIES), batch, "movie_id", REFRESHED_COLUMNS, admit=above_budget_limit())
-        return change.replace(MOVIES, merged)
+        stored = change.read(MOVIES)
+        merged = upsert(stored, current_rows(responses, MOVIES), "movie_id", REFRESHED_COLUMNS, above_budget_limit())
+        touched = write_table(merged.where("action <> 'unchanged'"), report)
+        movies = stored.join(touched, "movie_id", "left_anti").withColumn("action", F.lit("unchanged")).union(touched)
+        if not touched.isEmpty():
+            change.replace(MOVIES, movies)
+    return movies
 
 
-def _with_current(responses: Responses, movies: DataFrame, columns: Sequence[str], due: Column) -> DataFrame:
-    return apply_updates(movies, current_rows(responses, MOVIES, columns), "movie_id", due)
+def _merged_movies(
+    responses: Responses, movies: DataFrame, columns: Sequence[str], due: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The due movies with their current figures, and the others, which take no part in the join."""
+    others = movies.where(~due.eqNullSafe(True)).withColumn("outcome", F.lit("not_due"))
+    return apply_updates(movies.where(due), current_rows(responses, MOVIES, columns), "movie_id"), others
+
+
+def _refresh_people(responses: Responses, change: Transaction, reports: str) -> DataFrame:
+    people, due = change.read(PEOPLE), write_table(_due_people(change), f"{reports}/due_people")
+    popularity = current_rows(responses, PEOPLE, ["popularity"])
+    merged = apply_updates(people.join(due, "person_id", "left_semi"), popularity, "person_id")
+    others = people.join(due, "person_id", "left_anti").withColumn("outcome", F.lit("not_due"))
+    return _store(change, PEOPLE, merged, others, reports)
+
+
+def _store(change: Transaction, table: Table, merged: DataFrame, others: DataFrame, reports: str) -> DataFrame:
+    """Rewrite the table if a merged row changed. The outcomes are kept under ``reports``, not in the table."""
+    merged = write_table(merged, f"{reports}/{table.name}")
+    rows = merged.unionByName(others)
+    if not merged.where("outcome = 'changed'").isEmpty():
+        change.replace(table, rows)
+    return rows
 
 
 def _due_people(tables: Snapshot) -> DataFrame:
     due_movies = tables.read(MOVIES).where(is_established())
     return tables.read(MOVIE_PEOPLE).join(due_movies, "movie_id", "left_semi").select("person_id").distinct()
-
-
-def _refreshed_people(responses: Responses, tables: Snapshot) -> DataFrame:
-    people = flag_present(tables.read(PEOPLE), _due_people(tables), ["person_id"], "due")
-    return apply_updates(people, current_rows(responses, PEOPLE, ["popularity"]), "person_id", F.col("due")).drop("due")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.operators.merge import UPDATED
-from reelworks.plans import changes, extract, ingest, integrity, refresh
+from reelworks.plans import changes, extract, ingest, integrity, quarantine, refresh
 from reelworks.plans.tables import insert_absent
 from reelworks.queries.dataset import Dataset
 from reelworks.schema import GENRES, KEYWORDS, MOVIES, PEOPLE, Table
@@ -46,6 +46,12 @@ def ingest_audit_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read(ingest.INGEST_AUDIT).select("year", "table_name", "collected", "inserted")
 
 
+def release_quarantined_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the quarantined links whose other end has been stored or fetched, and say what became of each link."""
+    data = Dataset(spark, data_dir)
+    return quarantine.release_quarantined_links(data.responses, data.working_catalog())
+
+
 def insert_absent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert each unstored movie from the first answer that arrived for it, and return the movies table."""
     data = Dataset(spark, data_dir)

@@ -8,28 +8,34 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Split a hot join partition even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The crawl monitors keep more state than fits on the heap.
+# The crawl monitors keep more state than fits on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join partition even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Settings given here or to ``spark-submit`` win over ``SQL_DEFAULTS``."""
     builder = SparkSession.builder.appName("reelworks").config(map={"spark.ui.enabled": "false", **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in unset_among(spark, SQL_DEFAULTS).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings to which the session has not been given a value."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block, and restore the earlier ones after it."""

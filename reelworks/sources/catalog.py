@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -27,6 +27,9 @@ from reelworks.scratch import scratch_scope, write_table
 from reelworks.sources.folder import Folder
 from reelworks.sources.frames import local_frame
 
+# A stream merges a table's newest folders when there are more than this.
+MAX_FOLDERS = 24
+
 
 class MissingTable(LookupError):
     """The catalogue has no such table, which usually means that its location is wrong."""
@@ -84,10 +87,13 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that sees its own writes. Different tables may be written from different threads.
 
-    Written rows may carry more columns than the table, such as how each row got there. The frame that a write returns
-    has them; readers of the table do not see them.
+    Rows may come with more columns than their table has; only the table's own are written.
     """
 
+    def __init__(self, base: Snapshot):
+        super().__init__(base.root, base.version + 1, dict(base.folders), dict(base.notes))
+        self.appended_to: dict[str, Table] = {}
+
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent, empty."""
         for table in tables:
@@ -99,6 +105,7 @@ class Transaction(Snapshot):
         self.create(table)
         if not written.isEmpty():
             self.folders[table.name] = [*self.folders[table.name], folder]
+            self.appended_to[table.name] = table
         return written
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -116,26 +123,45 @@ class Transaction(Snapshot):
         """
         key, log = table.id_column, _updates_of(table)
         merged = apply_updates(self.read(table).join(updates, key, "left_semi"), updates, key)
-        self.append(log, merged.where("outcome = 'changed'").withColumn("update_no", F.lit(len(self.paths(log.name)))))
-        if 2 * self._size_in_bytes(log) > self._size_in_bytes(table):
+        number = max(self.notes.get(log.name, 0), len(self.paths(log.name)))
+        if self.append(log, merged.where("outcome = 'changed'").withColumn("update_no", F.lit(number))).isEmpty():
+            return
+        self.notes[log.name] = number + 1
+        if 2 * sum(self._folder_sizes(log)) > sum(self._folder_sizes(table)):
             self.replace(table, self.read(table))
 
-    def _size_in_bytes(self, table: Table) -> int:
-        return sum(Folder(self.spark, path).size_in_bytes() for path in self.paths(table.name))
+    def merge_small_folders(self, table: Table, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """If a table has over ``MAX_FOLDERS`` folders, rewrite the newest as one, with the rows that ``keep`` returns.
+
+        An older folder is taken along only if it is no larger than the newer ones together, so a row is rewritten a
+        logarithmic number of times.
+        """
+        if len(self.folders.get(table.name, [])) <= MAX_FOLDERS:
+            return
+        sizes = self._folder_sizes(table)
+        first = len(sizes) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        folder, _ = self._write(table, keep(self._scan(table, skip=self.paths(table.name)[:first])).hint("rebalance"))
+        self.folders[table.name] = [*self.folders[table.name][:first], folder]
+
+    def _folder_sizes(self, table: Table) -> list[int]:
+        return [Folder(self.spark, path).size_in_bytes() for path in self.paths(table.name)]
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
         lacking = set(table.columns.items()) - set(rows.dtypes)
         if lacking:
             raise ValueError(f"rows for {table.name} lack the columns {sorted(lacking)}")
         folder = f"data/{table.name}/{uuid.uuid4().hex}"
-        return folder, write_table(rows, self.root.path(folder))
+        return folder, write_table(rows.select(*table.columns), self.root.path(folder))
 
 
 class Catalog:
-    """The tables at one location."""
+    """The tables at one location. ``before_commit`` may raise to prevent a commit."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, before_commit: Callable[[], None] = lambda: None):
         self.spark = spark
+        self._before_commit = before_commit
         self.root = Folder(spark, location)
         self._commits = self.root.child("commits")
         self._seen = max((int(name.removesuffix(".json")) for name in self._commits.names()), default=0)
@@ -167,7 +193,7 @@ class Catalog:
         The block is also a scratch scope: only frames that read tables stay valid after it.
         """
         base = self.snapshot()
-        change = Transaction(self.root, base.version + 1, dict(base.folders), dict(base.notes))
+        change = Transaction(base)
         with scratch_scope(self.spark):
             yield change
         if (change.folders, change.notes) != (base.folders, base.notes):
@@ -189,6 +215,7 @@ class Catalog:
 
     def _commit(self, state: Snapshot) -> None:
         content = json.dumps({"folders": state.folders, "notes": state.notes}, indent=2, sort_keys=True)
+        self._before_commit()
         try:
             self._commits.publish_text(_commit_name(state.version), content)
         except FileExistsError as taken:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelworks.scratch import scratch_path
+from reelworks.session import STATE_ON_DISK, changed_settings, unset_among
 from reelworks.sources.catalog import Catalog, Transaction
 
 # A batch that came as a few large files is cut up, so that the steps on it can use more tasks.
@@ -28,7 +29,8 @@ def commit_batches(
 
     With ``every``, such as '10 minutes', it runs until stopped; without, it ends when it has caught up. The checkpoint
     is kept in the catalogue under ``name``, so starting the same job again resumes it. Each commit notes its batch, and
-    a batch that Spark replays after a stop is recognized by that note and skipped.
+    a batch that Spark replays after a stop is recognized by that note and skipped. The small folders that batches
+    append are merged as they add up, and state is kept in RocksDB unless the session names another store.
     """
     spark = catalog.spark
     checkpoint = catalog.root.child(f"checkpoints/{name}")
@@ -43,8 +45,11 @@ def commit_batches(
             batch.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(location)
             if change.notes.get(name) != note:
                 apply(change, spark.read.schema(batch.schema).parquet(location))
+                for table in change.appended_to.values():
+                    change.merge_small_folders(table)
                 change.notes[name] = note
 
     writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", checkpoint.location).start()
+    with changed_settings(stream.sparkSession, unset_among(stream.sparkSession, STATE_ON_DISK)):
+        return writer.option("checkpointLocation", checkpoint.location).start()

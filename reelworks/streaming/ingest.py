@@ -1,17 +1,24 @@
-"""Continuous ingest from the response log, which must be delivered in ``seq`` order.
+"""Continuous ingest from the response log, which should be delivered in ``seq`` order.
 
-The first good answer for a key wins, and no discover listing is needed. Batch boundaries do not affect the result.
+The first good answer for a key wins, and no discover listing is needed. Batch boundaries do not affect the result. An
+answer that comes after a later one has been taken in its place is reported in ``OVERTAKEN_RESPONSES``.
+
+Each body is parsed once, in its own batch. What must wait for another answer is kept as typed rows, and a batch takes
+up only those whose missing end it brings.
 """
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelworks.functions.rules import above_budget_limit
 from reelworks.operators.keyed import absent_from, first_per_key, union_all
-from reelworks.parallel import run_together
+from reelworks.parallel import map_together, run_together
 from reelworks.plans.extract import (
     DETAIL_ENTITIES,
     LINK_LISTS,
@@ -21,29 +28,41 @@ from reelworks.plans.extract import (
     link_entries,
 )
 from reelworks.plans.landing import set_aside_bad
-from reelworks.plans.linking import add_genres, add_links
-from reelworks.schema import MOVIES, Table
+from reelworks.plans.linking import DETAILED_LINKS, NAMED, add_genres, add_links, stacked_ids, stored_ids
+from reelworks.schema import GENRE_LINK, MOVIES, Table
 from reelworks.scratch import materialize
 from reelworks.sources.catalog import Catalog, Snapshot, Transaction
 from reelworks.sources.links import STACKED_COLUMNS
-from reelworks.sources.logs import RESPONSE_LOG
-from reelworks.sources.responses import Responses
+from reelworks.sources.responses import ParsedResponses, Responses
 from reelworks.streaming.batches import commit_batches
 
+logger = logging.getLogger(__name__)
+
+_REQUEST = ["entity", "request_id"]
+
 # The movies that a stream inserted, each with the response that it came from.
 STREAMED_MOVIES = Table("streamed_movies", {"movie_id": "bigint", "seq": "bigint"}, key=("movie_id",))
-# The first good answer about each new movie's credits and keywords, and about each unstored person, company and
-# keyword. It may arrive long before the movie that needs it.
-FIRST_RESPONSES = Table("first_responses", RESPONSE_LOG.columns, key=("entity", "request_id"))
-# The links of streamed movies whose dimension row has not arrived. One that was stored already waits for that row too.
+# The first good response about each movie's credits and keywords, and about each person, company, keyword and genre.
+TAKEN_RESPONSES = Table(
+    "taken_responses", {"entity": "string", "request_id": "bigint", "seq": "bigint"}, key=tuple(_REQUEST)
+)
+# The responses that would have been taken instead of ``taken_seq``, had they come in order.
+OVERTAKEN_RESPONSES = Table("overtaken_responses", {**TAKEN_RESPONSES.columns, "taken_seq": "bigint"})
+# Links that came before their movie, and dimension rows that came before any link to them.
+EARLY_LINKS = Table("early_links", STACKED_COLUMNS, key=tuple(STACKED_COLUMNS))
+EARLY_ROWS = {
+    link.dimension: Table(f"early_{link.dimension.name}", link.dimension.columns, link.dimension.key)
+    for link in DETAILED_LINKS
+}
+# The links of streamed movies that came before their dimension row. One that was stored already waits for that row too.
 WAITING_LINKS = Table("waiting_links", {**STACKED_COLUMNS, "was_stored": "boolean"}, key=tuple(STACKED_COLUMNS))
 
-_DIMENSION_ENTITIES = {table: entity for table, entity in DETAIL_ENTITIES.items() if table is not MOVIES}
+STREAM_TABLES = (STREAMED_MOVIES, TAKEN_RESPONSES, OVERTAKEN_RESPONSES, EARLY_LINKS, WAITING_LINKS, *EARLY_ROWS.values())
 
 
 def start_movie_ingest(log: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
     """Insert each unstored movie from its first answer above the budget limit. Once in, a movie never changes."""
-    catalog.create(STREAMED_MOVIES)
+    catalog.create(STREAMED_MOVIES, OVERTAKEN_RESPONSES)
     answers = fetched_rows(Responses(log), MOVIES).where(above_budget_limit())
     return commit_batches(answers, catalog, "movie_ingest", _insert_movies, every=every)
 
@@ -51,63 +70,106 @@ def start_movie_ingest(log: DataFrame, catalog: Catalog, every: str | None = Non
 def start_catalog_ingest(log: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
     """Insert movies as ``start_movie_ingest`` does, with their links and the dimension rows that these name.
 
-    The answers about a movie and its people may arrive in any order. Early answers and waiting links are kept in the
+    The answers about a movie and its people may arrive in any order. Early rows and waiting links are kept in the
     catalogue and committed with each batch, so they survive restarts. Bad responses are quarantined.
     """
-    catalog.create(STREAMED_MOVIES, FIRST_RESPONSES, WAITING_LINKS)
+    catalog.create(*STREAM_TABLES)
     return commit_batches(log, catalog, "catalog_ingest", _ingest_batch, every=every)
 
 
 def pending_links(tables: Snapshot) -> DataFrame:
     """The stacked links that will be inserted as soon as their dimension row arrives."""
-    return tables.read(WAITING_LINKS).where("NOT was_stored").drop("was_stored")
+    return _still_waiting(tables, tables.read(WAITING_LINKS)).where("NOT was_stored").select(*STACKED_COLUMNS)
 
 
 def _insert_movies(change: Transaction, answers: DataFrame) -> DataFrame:
     """Insert the first answer of each unstored movie, and return those answers."""
     firsts = materialize(first_per_key(answers, MOVIES.key, ["seq"]))
-    inserted = change.append(MOVIES, absent_from(firsts, change.keys(MOVIES), MOVIES.key))
-    change.append(STREAMED_MOVIES, inserted.select(*STREAMED_MOVIES.columns))
-    return inserted
+    as_requests = ["'movie' AS entity", "movie_id AS request_id", "seq"]
+    taken = change.read(STREAMED_MOVIES).selectExpr(*as_requests)
+    new, _ = run_together(
+        change.spark,
+        lambda: materialize(absent_from(firsts, change.keys(MOVIES), MOVIES.key)),
+        lambda: _report_overtaken(change, firsts.selectExpr(*as_requests), taken),
+    )
+    map_together(change.spark, lambda table: change.append(table, new), (MOVIES, STREAMED_MOVIES))
+    return new
+
+
+def _report_overtaken(change: Transaction, firsts: DataFrame, taken: DataFrame) -> None:
+    overtaken = firsts.join(taken.withColumnRenamed("seq", "taken_seq"), _REQUEST).where("seq < taken_seq")
+    if not overtaken.isEmpty():
+        count = change.append(OVERTAKEN_RESPONSES, overtaken.subtract(change.read(OVERTAKEN_RESPONSES))).count()
+        logger.warning("%d responses came out of order and too late; see %s", count, OVERTAKEN_RESPONSES.name)
 
 
 def _ingest_batch(change: Transaction, batch: DataFrame) -> None:
-    responses = Responses(batch)
+    responses = ParsedResponses.of(batch)
     movies = fetched_rows(responses, MOVIES, [*MOVIES.value_columns, *LINK_LISTS["movie"]]).where(above_budget_limit())
-    settled = _settled_requests(change, batch)
-    new_movies, new_responses, _, _ = run_together(
+    taken_before = change.read(TAKEN_RESPONSES)
+    new_movies, firsts, new_genres, _ = run_together(
         change.spark,
         lambda: _insert_movies(change, movies),
-        lambda: change.append(FIRST_RESPONSES, absent_from(_first_responses(responses), settled, FIRST_RESPONSES.key)),
+        lambda: materialize(_first_responses(responses)),
         lambda: add_genres(change, first_listed_genres(responses)),
         lambda: set_aside_bad(responses, change),
     )
-    # A movie and its credits or keywords yield links in the batch that brings the later of the two.
-    kept = change.read(FIRST_RESPONSES)
-    completed = _about(kept, new_movies).unionByName(_about(new_responses, change.keys(STREAMED_MOVIES)))
+    taken, _ = run_together(
+        change.spark,
+        lambda: change.append(TAKEN_RESPONSES, absent_from(firsts, taken_before, _REQUEST)),
+        lambda: _report_overtaken(change, firsts, taken_before),
+    )
+    listed, *_ = run_together(
+        change.spark,
+        lambda: _links_of_streamed_movies(change, responses, taken),
+        *(partial(_keep_unstored_rows, change, responses, taken, dimension) for dimension in EARLY_ROWS),
+    )
+
+    answered = {link: _ids_of(taken, link.dimension) for link in DETAILED_LINKS}
+    woken = change.keys(WAITING_LINKS).join(stacked_ids({GENRE_LINK: new_genres, **answered}), NAMED, "left_semi")
+    early = change.read(EARLY_LINKS).join(new_movies, "movie_id", "left_semi")
+    links = materialize(union_all([link_entries(new_movies), listed, early, woken]).distinct())
+    added = add_links(change, links, lambda dimension, _: change.read(EARLY_ROWS[dimension]))
+    change.append(WAITING_LINKS, added.placed.where("dimension = 'missing'"))
+    _drop_consumed_rows(change)
+
+
+def _first_responses(responses: Responses) -> DataFrame:
+    entities = (*LIST_ENTITIES, *(DETAIL_ENTITIES[dimension] for dimension in EARLY_ROWS))
+    answers = [responses.good(entity).select(*TAKEN_RESPONSES.columns) for entity in entities]
+    genres = responses.good("genre_list", "genres").selectExpr("entity", "explode(genres.id) AS request_id", "seq")
+    return union_all([*answers, genres]).groupBy(*_REQUEST).agg(F.min("seq").alias("seq"))
+
+
+def _links_of_streamed_movies(change: Transaction, responses: Responses, taken: DataFrame) -> DataFrame:
+    """Of the links in the newly taken credits and keywords, return those of streamed movies and keep the early ones."""
     lists = (
-        Responses(completed).good(entity, *LINK_LISTS[entity]).withColumnRenamed("request_id", "movie_id")
+        responses.good(entity, *LINK_LISTS[entity]).withColumnRenamed("request_id", "movie_id")
         for entity in LIST_ENTITIES
     )
-    links = union_all([change.keys(WAITING_LINKS), link_entries(new_movies), *map(link_entries, lists)])
-    added = add_links(change, materialize(links.distinct()), Responses(kept))
-    change.replace(WAITING_LINKS, added.placed.where("dimension = 'missing'"))
+    entries = union_all(link_entries(answers.join(taken, "seq", "left_semi")) for answers in lists)
+    links = materialize(entries.distinct())
+    change.append(EARLY_LINKS, absent_from(links, change.keys(MOVIES), MOVIES.key))
+    streamed = change.keys(STREAMED_MOVIES).join(links, "movie_id", "left_semi")
+    return links.join(streamed, "movie_id", "left_semi")
 
 
-def _first_responses(responses: Responses) -> DataFrame:
-    good = responses.only(*LIST_ENTITIES, *_DIMENSION_ENTITIES.values()).inspected().where("reason IS NULL")
-    return materialize(first_per_key(good.select(*RESPONSE_LOG.columns), FIRST_RESPONSES.key, ["seq"]))
+def _keep_unstored_rows(change: Transaction, responses: Responses, taken: DataFrame, dimension: Table) -> None:
+    stored = change.keys(dimension).join(_ids_of(taken, dimension), dimension.id_column, "left_semi")
+    rows = fetched_rows(responses, dimension).join(taken, "seq", "left_semi")
+    change.append(EARLY_ROWS[dimension], rows.join(stored, dimension.id_column, "left_anti").distinct())
+
+
+def _ids_of(taken: DataFrame, dimension: Table) -> DataFrame:
+    return taken.where(F.col("entity") == DETAIL_ENTITIES[dimension]).selectExpr(f"request_id AS {dimension.id_column}")
 
 
-def _settled_requests(tables: Snapshot, batch: DataFrame) -> DataFrame:
-    """The requests whose answers need not be kept: those answered before, and those about rows that need nothing."""
-    asked_about = batch.where(F.col("entity").isin(*LIST_ENTITIES)).selectExpr("request_id AS movie_id").distinct()
-    stored_movies = tables.keys(MOVIES).join(asked_about, "movie_id", "left_semi")
-    older_movies = stored_movies.join(tables.keys(STREAMED_MOVIES), "movie_id", "left_anti")
-    stored = [tables.keys(table).select(F.lit(entity), "*") for table, entity in _DIMENSION_ENTITIES.items()]
-    stored.append(older_movies.select(F.explode(F.lit(list(LIST_ENTITIES))), "movie_id"))
-    return union_all(keys.toDF(*FIRST_RESPONSES.key) for keys in (tables.keys(FIRST_RESPONSES), *stored))
+def _drop_consumed_rows(change: Transaction) -> None:
+    """Rows that have been used are never taken up again, and go when their folders are merged."""
+    change.merge_small_folders(WAITING_LINKS, partial(_still_waiting, change))
+    for table, early in {MOVIES: EARLY_LINKS, **EARLY_ROWS}.items():
+        change.merge_small_folders(early, partial(absent_from, stored=change.keys(table), key=table.key))
 
 
-def _about(responses: DataFrame, movies: DataFrame) -> DataFrame:
-    return responses.join(movies.selectExpr("movie_id AS request_id"), "request_id", "left_semi")
+def _still_waiting(tables: Snapshot, links: DataFrame) -> DataFrame:
+    return links.join(stored_ids(tables), NAMED, "left_anti")

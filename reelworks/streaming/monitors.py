@@ -1,7 +1,7 @@
 """Watching the crawl as its answers land.
 
 Answers and their copies may be months late and must still count, so neither query has a watermark. Their state grows
-with the log and is spread over the cluster by key; keep it in RocksDB, as ``build_session`` does.
+with the log, is spread over the cluster by key, and is kept on disk.
 """
 
 from __future__ import annotations

@@ -112,6 +112,18 @@ def test_small_updates_leave_a_large_table_in_place_until_they_add_up(spark, cat
     assert rows_of(catalog.read(KEYWORDS).where("keyword_id < 4")) == [*expected, (3, "-3")]
 
 
+def test_merging_small_folders_bounds_their_number_and_leaves_a_large_one_alone(spark, catalog, monkeypatch):
+    monkeypatch.setattr("reelworks.sources.catalog.MAX_FOLDERS", 3)
+    with catalog.transaction() as change:
+        change.replace(KEYWORDS, spark.range(100, 20_000).selectExpr("id AS keyword_id", "'x' AS keyword_name"))
+        (large,) = change.paths(KEYWORDS.name)
+        for key in range(8):
+            change.append(KEYWORDS, frame(spark, KEYWORDS, [(key,)]))
+            change.merge_small_folders(KEYWORDS, lambda rows: rows.where("keyword_id <> 0"))
+            assert len(change.paths(KEYWORDS.name)) <= 3 and large in change.paths(KEYWORDS.name)
+    assert rows_of(catalog.read(KEYWORDS).where("keyword_id < 100")) == [(key, None) for key in range(1, 8)]
+
+
 def test_compaction_keeps_the_rows(catalog):
     insert_absent(catalog, GENRES, {"genre_id": 3})
     compact_table(catalog, GENRES)

@@ -2,12 +2,14 @@ from datetime import date
 
 import pytest
 
-from reelworks import CsvFolder
-from reelworks.plans import ingest
+from reelworks import CsvFolder, Responses
+from reelworks.plans import ingest, landing
 from reelworks.plans.landing import BAD_RESPONSES
+from reelworks.plans.quarantine import QUARANTINED_LINKS, release_quarantined_links
 from reelworks.schema import GENRES, MOVIE_GENRES, MOVIE_KEYWORDS, MOVIE_PEOPLE, MOVIES, PEOPLE
 from reelworks.sources.catalog import Transaction
-from tests.builders import Stopped, answer, catalog_at, csv_at, ids, page, responses_of, stop_at_append
+from reelworks.sources.logs import RESPONSE_LOG
+from tests.builders import Stopped, answer, catalog_at, csv_at, ids, page, responses_of, stop_at_append, write_rows
 from tests.support import rows_of
 
 # Movie 1 is stored, 2 is new, 3 is exactly on the budget limit, 4 was never answered, and 5 is listed for one country.
@@ -69,13 +71,48 @@ def test_ingest_after_a_stop_inserts_everything_and_a_second_run_nothing(spark,
 
 def test_a_quarantined_link_is_released_when_its_person_arrives(spark, catalog):
     ingest.ingest(responses_of(spark, LOG), catalog, [2026])
-    released = ingest.release_quarantined_links(responses_of(spark, [answer(20, "person", 32, {})]), catalog)
-    assert rows_of(released.outcomes()) == [
-        ("movie_genres", "2/21", "quarantined"),
-        ("movie_people", "2/32/1", "inserted"),
-        ("people", "32", "inserted"),
-    ]
-    assert rows_of(catalog.read(ingest.QUARANTINED_LINKS)) == [("genre", 2, 21, 0)]
+    released = release_quarantined_links(responses_of(spark, [answer(20, "person", 32, {})]), catalog)
+    assert rows_of(released) == [(2, "genre", 21, 0, "waiting", None, None), (2, "person", 32, 1, "released", None, True)]
+    assert rows_of(catalog.read(MOVIE_PEOPLE).join(catalog.read(PEOPLE), "person_id").select("person_id"))[-1] == (32,)
+    assert rows_of(catalog.read(QUARANTINED_LINKS)) == [("genre", 2, 21, 0)]
+
+
+def test_a_release_inserts_only_what_released_links_name_even_after_a_stop(spark, tmp_path, monkeypatch):
+    outcomes = {
+        ("Genre", 1, 20, 0): ("invalid", None, None),
+        ("person", 1, 31, 0): ("invalid", None, None),
+        ("person", 1, 30, 1): ("stored", None, None),
+        ("person", 7, 31, 1): ("no_movie", None, None),
+        ("person", 1, 30, 2): ("released", "stored", False),
+        ("genre", 1, 20, 0): ("released", "first", True),
+        ("keyword", 1, 40, 0): ("waiting", None, None),
+    }
+    write_rows(tmp_path / "quarantined_links.parquet", QUARANTINED_LINKS, [*outcomes] * 2)
+    catalog = catalog_at(spark, tmp_path, movies=[(1,)], people=[(30, 1, "stored")], movie_people=[(1, 30, 1)])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at_append(patch, Transaction, MOVIE_PEOPLE)
+        release_quarantined_links(responses_of(spark, LOG), catalog)
+
+    report = release_quarantined_links(responses_of(spark, LOG), catalog).collect()
+
+    assert {(row.kind, row.movie_id, *row[2:4]): row[4:] for row in report} == outcomes and len(report) == len(outcomes)
+    assert rows_of(catalog.read(MOVIE_PEOPLE)) == [(1, 30, 1), (1, 30, 2)] and catalog.read(PEOPLE).count() == 1
+    again = release_quarantined_links(responses_of(spark, LOG), catalog)
+    assert sorted(row.outcome for row in again.collect()) == ["invalid", "invalid", "no_movie", "waiting"]
+    assert catalog.snapshot().version == 1
+
+
+def test_a_landed_file_is_checked_once_but_its_answers_stay_in_use(spark, catalog, tmp_path):
+    write_rows(tmp_path / "the log" / "1.parquet", RESPONSE_LOG, LOG[3:])
+    ingest.ingest(Responses.read(spark, str(tmp_path / "the log")), catalog, [2026])
+    write_rows(tmp_path / "the log" / "2.parquet", RESPONSE_LOG, [*LOG[:3], answer(99, "movie", 9, "")])
+    responses = Responses.read(spark, str(tmp_path / "the log"))
+    with pytest.raises(Stopped), catalog.transaction() as change:
+        assert rows_of(landing.parse_unchecked(responses, change).bad().select("seq")) == [(99,)]
+        raise Stopped
+
+    assert rows_of(ingest.ingest(responses, catalog, [2026]).outcomes()) == OUTCOMES[1:]
+    assert rows_of(catalog.read(BAD_RESPONSES).select("seq")) == [(8,), (99,)]
 
 
 def test_links_stored_before_their_movie_are_neither_repeated_nor_quarantined(spark, tmp_path):
@@ -102,4 +139,4 @@ def test_csv_ingest_after_a_stop_appends_every_row_exactly_once(spark, tmp_path,
     assert rows_of(folder.read(PEOPLE).select("person_id")) == [(30,), (31,)]
     assert rows_of(folder.read(MOVIE_PEOPLE)) == [(2, 30, 1), (2, 31, 1)]
     assert rows_of(folder.read(MOVIE_GENRES)) == [(2, 20)]
-    assert folder.read(ingest.QUARANTINED_LINKS).count() == 2
+    assert folder.read(QUARANTINED_LINKS).count() == 2

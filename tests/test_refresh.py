@@ -47,6 +47,9 @@ def test_people_are_due_by_the_refreshed_figures_and_a_rerun_ends_with_the_same_
     for log in (LOG, []):
         refresh.refresh_catalog(responses_of(spark, log), catalog, movies=True, people=True)
         assert [rows_of(catalog.read(table)) for table in (GENRES, MOVIES, PEOPLE)] == after
+    assert catalog.snapshot().version == 1
+    for table in (GENRES, MOVIES, PEOPLE):
+        assert spark.read.parquet(catalog.snapshot().paths(table.name)[-1]).columns == list(table.columns)
 
 
 @pytest.mark.parametrize("job", [refresh.upsert_movies, refresh.recover_revenue_and_status])
@@ -56,4 +59,4 @@ def test_a_merge_commits_once_and_a_rerun_changes_no_row(spark, catalog, job):
     after = rows_of(catalog.read(MOVIES))
     assert after != before and catalog.snapshot().version == 1
     job(responses_of(spark, LOG), catalog)
-    assert rows_of(catalog.read(MOVIES)) == after
+    assert rows_of(catalog.read(MOVIES)) == after and catalog.snapshot().version == 1

@@ -61,6 +61,27 @@ def test_a_movie_enters_with_its_first_answer_above_the_limit_and_never_changes(
     assert rows_of(catalog.read(ingest.STREAMED_MOVIES)) == [(2, 2)]
 
 
+@pytest.mark.parametrize("start", [ingest.start_movie_ingest, ingest.start_catalog_ingest])
+def test_an_answer_that_lands_after_a_later_one_was_taken_is_reported(spark, tmp_path, deliver, start):
+    catalog = catalog_at(spark, tmp_path / "catalog")
+    later = [answer(3, "movie", 7, {"budget": 7e4}), answer(4, "person", 30, {})]
+    deliver(start, catalog, later)
+    deliver(start, catalog, [answer(1, "movie", 7, {"budget": 6e4}), answer(2, "person", 30, {}), *later])
+    overtaken = [("movie", 7, 1, 3), ("person", 30, 2, 4)]
+    assert rows_of(catalog.read(ingest.OVERTAKEN_RESPONSES)) == overtaken[: 1 + (start is ingest.start_catalog_ingest)]
+    assert spark.read.parquet(catalog.snapshot().paths(MOVIES.name)[-1]).columns == list(MOVIES.columns)
+
+
+def test_a_table_keeps_few_folders_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelworks.sources.catalog.MAX_FOLDERS", 3)
+    catalog = Catalog(spark, str(tmp_path / "catalog"))
+    for seq in range(8):
+        write_rows(tmp_path / "landing" / f"{seq}.parquet", RESPONSE_LOG, [(seq,)])
+    log = stream_log(spark, RESPONSE_LOG, str(tmp_path / "landing"), files_per_batch=1)
+    commit_batches(log, catalog, "copy", lambda change, batch: change.append(RESPONSE_LOG, batch)).awaitTermination()
+    assert len(catalog.snapshot().paths(RESPONSE_LOG.name)) <= 3 and catalog.read(RESPONSE_LOG).count() == 8
+
+
 def test_links_wait_across_restarts_until_both_their_ends_have_arrived(spark, tmp_path, deliver):
     catalog = catalog_at(spark, tmp_path / "catalog", movie_people=[(2, 33, 1)])
     early = [
@@ -90,7 +111,8 @@ def test_links_wait_across_restarts_until_both_their_ends_have_arrived(spark, tm
     assert rows_of(catalog.read(MOVIE_PEOPLE)) == [(2, 30, 1), (2, 31, 1), (2, 33, 1)]
     assert rows_of(catalog.read(MOVIE_GENRES).union(catalog.read(MOVIE_KEYWORDS))) == [(2, 20), (2, 40)]
     assert rows_of(ingest.pending_links(catalog.snapshot())) == [("person", 2, 32, 1)]
-    assert catalog.read(BAD_RESPONSES).count() == 1
+    assert catalog.read(BAD_RESPONSES).count() == 1 and catalog.read(ingest.OVERTAKEN_RESPONSES).isEmpty()
+    assert len(catalog.snapshot().paths(ingest.WAITING_LINKS.name)) == 1
 
 
 def test_a_late_answer_never_overwrites_a_newer_one_and_due_movies_stay_due(spark, tmp_path, deliver):
@@ -113,6 +135,7 @@ def test_health_counts_a_copy_in_a_later_batch_once_and_a_late_row_on_its_own_da
         ("movie", START.date(), 2, 1, 0.5),
         ("movie", START.date() + timedelta(days), 1, 0, 0.0),
     ]
+    assert "RocksDB" in output.root.read_text("checkpoints/fetch_health/offsets/0")
 
 
 def test_a_movie_is_ready_when_the_last_of_its_three_answers_was_first_fetched(spark, tmp_path, deliver):
