@@ -9,26 +9,31 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelworks.ml import scoring, training, tuning
+from reelworks.ml import forecasts, scoring, training, tuning
 from reelworks.ml.learners import DEFAULT_MODEL, MODELS
 from reelworks.ml.registry import ModelRegistry
 from reelworks.ml.samples import TARGETS
-from reelworks.plans import backfill, csv_export, csv_load, ingest, landing, refresh, serving, tables, weekly
+from reelworks.plans import (
+    backfill,
+    csv_export,
+    csv_load,
+    ingest,
+    landing,
+    quarantine,
+    refresh,
+    serving,
+    tables,
+    weekly,
+)
 from reelworks.plans.discovery import INGEST_YEARS
-from reelworks.schema import MOVIES, TABLES
+from reelworks.schema import MOVIES, ROLES, TABLES, Table
 from reelworks.session import build_session
 from reelworks.sources.catalog import Catalog
 from reelworks.sources.csv_files import CsvFolder
 from reelworks.sources.logs import CALL_LOG, RESPONSE_LOG, read_log, stream_log
 from reelworks.sources.responses import Responses
 from reelworks.streaming import monitors
-from reelworks.streaming.ingest import (
-    FIRST_RESPONSES,
-    STREAMED_MOVIES,
-    WAITING_LINKS,
-    start_catalog_ingest,
-    start_movie_ingest,
-)
+from reelworks.streaming.ingest import STREAM_TABLES, start_catalog_ingest, start_movie_ingest
 from reelworks.streaming.predictions import start_predictions
 from reelworks.streaming.refresh import FOLLOWED_MOVIES, start_movie_refresh
 
@@ -37,10 +42,10 @@ KNOWN_TABLES = {
     table.name: table
     for table in (
         *TABLES,
-        *(landing.BAD_RESPONSES, ingest.QUARANTINED_LINKS, ingest.INGEST_AUDIT),
+        *(landing.BAD_RESPONSES, landing.CHECKED_FILES, quarantine.QUARANTINED_LINKS, ingest.INGEST_AUDIT),
         *(csv_load.LOAD_LOG, csv_load.REJECTED_RECORDS, scoring.PREDICTIONS, scoring.ANSWERS),
-        *(STREAMED_MOVIES, FIRST_RESPONSES, WAITING_LINKS, FOLLOWED_MOVIES),
-        *(monitors.READINESS_LOG, monitors.FETCH_HEALTH),
+        *STREAM_TABLES,
+        *(FOLLOWED_MOVIES, monitors.READINESS_LOG, monitors.FETCH_HEALTH),
     )
 }
 RESPONSE_STREAMS = {
@@ -52,6 +57,7 @@ RESPONSE_STREAMS = {
 }
 BACKFILLS = {"keywords": backfill.backfill_keywords, "people": backfill.backfill_people}
 REFRESH_STAGES = ("genres", "movies", "people")
+TABLE_NAMES = [table.name for table in TABLES]
 
 
 def parse_years(text: str) -> list[int]:
@@ -66,6 +72,14 @@ def parse_years(text: str) -> list[int]:
     return sorted(set(years))
 
 
+def parse_table_file(text: str) -> tuple[Table, str]:
+    """A table and a file for it, such as 'movies=/data/films.csv'."""
+    name, _, path = text.partition("=")
+    if name not in TABLE_NAMES or not path:
+        raise ValueError(f"expected <table>=<path>, got {text}")
+    return KNOWN_TABLES[name], path
+
+
 _ARGUMENTS = {
     "--catalog": {"required": True, "help": "location of the catalogue"},
     "--landing": {"required": True, "help": "location of the response log"},
@@ -82,9 +96,13 @@ _ARGUMENTS = {
     "--target": {"choices": TARGETS, "default": "revenue"},
     "--targets": {"nargs": "+", "choices": TARGETS, "default": TARGETS},
     "--scaling": {"choices": scoring.SCALINGS, "default": "fixed"},
-    "--run-id": {"help": "name of the run to start or continue; default: the current ISO week"},
+    "--run-id": {"help": "name of the run to start or continue; default: the last unfinished one"},
+    "--partitions": {"type": int, "default": training.PARTITIONS, "help": "tasks per fit; saved with the model"},
+    "--records": {"required": True, "help": "Parquet files of movie records with their id lists"},
     "--every": {"help": "keep running, with a batch at this interval, such as '10 minutes'; default: catch up and end"},
     "--files-per-batch": {"type": int},
+    "--tables": {"nargs": "+", "choices": TABLE_NAMES, "default": TABLE_NAMES, "metavar": "table"},
+    "files": {"nargs": "+", "type": parse_table_file, "metavar": "table=path", "help": "earlier files win"},
     "text": {},
     "links": {"choices": BACKFILLS},
     "stream": {"choices": RESPONSE_STREAMS},
@@ -138,12 +156,23 @@ def _create(run: Run) -> None:
     tables.create_catalog(run.catalog)
 
 
-@_command("load-csv", "--csv", "--catalog")
+@_command("load-csv", "--csv", "--catalog", "--tables")
 def _load_csv(run: Run) -> DataFrame:
     """Fill or top up the catalogue from CSV files."""
-    if not run.csv.root.exists():
-        raise FileNotFoundError(run.args.csv)
-    csv_load.load_csv(run.csv, run.catalog)
+    absent = [name for name in run.args.tables if not run.csv.paths(name) and name != ROLES.name]
+    if absent:
+        raise FileNotFoundError(f"{run.args.csv} has no data set for {', '.join(absent)}; name the others in --tables")
+    csv_load.load_csv(run.csv, run.catalog, [KNOWN_TABLES[name] for name in run.args.tables])
+    return csv_load.load_summary(run.catalog.snapshot())
+
+
+@_command("load-files", "files", "--catalog")
+def _load_files(run: Run) -> DataFrame:
+    """Load tables from CSV files of any name and column order, matching fields by header."""
+    locations: dict[Table, list[str]] = {}
+    for table, path in run.args.files:
+        locations.setdefault(table, []).append(path)
+    csv_load.load_files(locations, run.catalog)
     return csv_load.load_summary(run.catalog.snapshot())
 
 
@@ -182,7 +211,7 @@ def _ingest_csv(run: Run) -> DataFrame:
 @_command("release-links", "--landing", "--catalog")
 def _release_links(run: Run) -> DataFrame:
     """Insert the quarantined links whose person, company, keyword or genre has arrived since."""
-    return _tally(ingest.release_quarantined_links(run.responses, run.catalog).outcomes())
+    return quarantine.release_quarantined_links(run.responses, run.catalog).groupBy("kind", "outcome").count()
 
 
 @_command("refresh", "--landing", "--catalog", "--stages")
@@ -229,10 +258,10 @@ def _unused_folders(run: Run) -> None:
         print(folder)
 
 
-@_command("train", "--catalog", "--registry", "--models", "--targets")
+@_command("train", "--catalog", "--registry", "--models", "--targets", "--partitions")
 def _train(run: Run) -> DataFrame:
     """Train, evaluate and save models."""
-    training.train_models(run.catalog.snapshot(), run.registry, run.args.models, run.args.targets)
+    training.train_models(run.catalog.snapshot(), run.registry, run.args.models, run.args.targets, run.args.partitions)
     return run.registry.report()
 
 
@@ -242,10 +271,12 @@ def _tune(run: Run) -> DataFrame:
     return tuning.tune(run.catalog.snapshot(), run.registry, run.args.model, run.args.target)
 
 
-@_command("weekly", "--landing", "--catalog", "--registry", "--run-id")
+@_command("weekly", "--landing", "--catalog", "--registry", "--run-id", "--partitions")
 def _weekly(run: Run) -> DataFrame:
     """The weekly chain: refresh everything, then retrain all models."""
-    weekly.refresh_and_retrain(run.responses, run.catalog, run.registry, run.args.run_id)
+    weekly.refresh_and_retrain(
+        run.responses, run.catalog, run.registry, run.args.run_id, partitions=run.args.partitions
+    )
     return run.registry.report()
 
 
@@ -267,6 +298,29 @@ def _predict(run: Run) -> DataFrame:
     return scoring.forecast_title(run.catalog.snapshot(), run.registry, run.args.text, run.args.model, run.args.targets)
 
 
+@_command("forecast", "--records", "--catalog", "--registry", "--model", "--targets")
+def _forecast(run: Run) -> DataFrame:
+    """Forecast any movies from their records, whether they are stored or not."""
+    records = run.spark.read.parquet(run.args.records)
+    return forecasts.forecast_records(records, run.catalog.snapshot(), run.registry, run.args.model, run.args.targets)
+
+
+@_command("forecast-new", "--landing", "--catalog", "--registry", "--to", "--years", "--model", "--targets")
+def _forecast_new(run: Run) -> DataFrame:
+    """Forecast the movies that the next ingest would add."""
+    args = run.args
+    return forecasts.forecast_new_movies(
+        run.responses, run.catalog.snapshot(), run.registry, args.to, args.years, args.model, args.targets
+    )
+
+
+@_command("verify", "--landing", "--catalog", "--registry", "--to")
+def _verify(run: Run) -> DataFrame:
+    """Score the forecasts for movies in production against the figures fetched after their release."""
+    forecasts.verify_forecasts(run.responses, run.catalog.snapshot(), run.registry, run.args.to)
+    return run.spark.read.parquet(f"{run.args.to}/scores")
+
+
 @_command("answer-calls", "--calls", "--catalog", "--registry")
 def _answer_calls(run: Run) -> DataFrame:
     """Answer the logged prediction calls that have no answer yet."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +26,12 @@ from reelworks.schema import LINKS
 from reelworks.sources.folder import Folder
 from reelworks.sources.frames import local_frame
 
-# Every language is a feature. More than this many means that the column holds something other than language codes.
-MAX_LANGUAGES = 10_000
-
 _FILE_NAME = "vocabulary.json"
 _FLOAT_LIMIT = "3.4028234E38"
+# A code's numeric features as finite floats. The lambda also keeps a projection of hundreds of flags out of whole-stage
+# code generation, whose one method would be too long to compile.
+_NUMBERS = f"""transform(array({", ".join(f"code.{name}" for name in NUMERIC_FEATURES)}),
+    x -> float(greatest(least(x, {_FLOAT_LIMIT}), -{_FLOAT_LIMIT})))"""
 
 
 @dataclass(frozen=True)
@@ -101,10 +104,10 @@ class FeatureSpace:
             for kind, ids in self.link_ids.items()
         )
         linked = self._listed(links).groupBy("movie_id").agg(*map(F.expr, bits))
-        language_no = F.array_position(F.lit(self.languages).cast("array<string>"), self._language()) - 1
+        language_no = F.array_position(_string_array(self.languages), self._language()) - 1
         code = F.struct(
             *numeric_features(self.scaling),
-            F.coalesce(language_no, F.lit(-1)).alias("language_no"),
+            F.coalesce(language_no, F.lit(-1)).cast("int").alias("language_no"),
             *(F.expr(f"coalesce({kind}_bits, 0) AS {kind}_bits") for kind in self.link_ids),
         )
         # The shuffle of a merge join also spreads the costly work that follows over more tasks than a scan would.
@@ -112,13 +115,36 @@ class FeatureSpace:
 
     def decode(self) -> Column:
         """``features``: the column ``code`` as a dense array of finite 32-bit floats."""
-        flags = [f"code.language_no = {number}" for number in range(len(self.languages))]
-        for link in LINKS:
-            flags += [f"getbit(code.{link.kind}_bits, {bit})" for bit in range(len(self.link_ids[link.kind]))]
-        numbers = ", ".join(f"code.{name}" for name in NUMERIC_FEATURES)
-        # The lambda also keeps this out of whole-stage code generation, whose one method would be too long to compile.
-        bounded = f"transform(array({numbers}), x -> float(greatest(least(x, {_FLOAT_LIMIT}), -{_FLOAT_LIMIT})))"
-        return F.expr(f"concat({bounded}, array({', '.join(f'float({flag})' for flag in flags)})) AS features")
+        languages = f"transform(array_repeat(0, {len(self.languages)}), (_, number) -> float(code.language_no = number))"
+        flags = (
+            f"float(getbit(code.{link.kind}_bits, {bit}))"
+            for link in LINKS
+            for bit in range(len(self.link_ids[link.kind]))
+        )
+        return F.expr(f"concat({_NUMBERS}, {languages}, array({', '.join(flags)})) AS features")
+
+    def indicators(self) -> Column:
+        """``indicators``: the names of the language and link features that the column ``code`` has, in vector order."""
+        languages = _string_array([f"lang_{language}" for language in self.languages])
+        linked = (
+            F.expr(f"""transform(filter(array({_literals(self.link_ids[link.kind])}),
+                (_, bit) -> getbit(code.{link.kind}_bits, bit) = 1), id -> '{link.id_column}_' || id)""")
+            for link in LINKS
+            if self.link_ids[link.kind]
+        )
+        return F.concat(F.array_compact(F.array(F.get(languages, "code.language_no"))), *linked).alias("indicators")
+
+    def assemble(self, coded: DataFrame) -> DataFrame:
+        """Add ``features``, the values of ``decode`` as a Spark ML vector. It is sparse, however many languages occur."""
+        indicator_names = self.names[len(NUMERIC_FEATURES) :]
+        if not indicator_names:
+            return coded.withColumn("features", array_to_vector(F.expr(_NUMBERS)))
+        sized = {"ml_attr": {"num_attrs": len(NUMERIC_FEATURES)}}
+        numbers = array_to_vector(F.expr(_NUMBERS)).alias("_numbers", metadata=sized)
+        flags = CountVectorizerModel.from_vocabulary(indicator_names, "_names", "_flags", binary=True)
+        flagged = flags.transform(coded.select("*", numbers, self.indicators().alias("_names")))
+        assembled = VectorAssembler(inputCols=["_numbers", "_flags"], outputCol="features").transform(flagged)
+        return assembled.select(*coded.columns, F.col("features").alias("features", metadata={}))
 
     def with_vectors(self, movies: DataFrame, links: DataFrame) -> DataFrame:
         return self.with_codes(movies, links).select(*movies.columns, self.decode())
@@ -160,8 +186,9 @@ def _literals(ids: list[int]) -> str:
     return ", ".join(f"{ref_id}L" for ref_id in ids)
 
 
+def _string_array(values: list[str]) -> Column:
+    return F.lit(values).cast("array<string>")
+
+
 def _languages(training: DataFrame) -> list[str]:
-    found = training.select("original_language").dropna().distinct().limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"the training movies have more than {MAX_LANGUAGES} different languages")
-    return sorted(row.original_language for row in found)
+    return sorted(language for (language,) in training.select("original_language").dropna().distinct().collect())

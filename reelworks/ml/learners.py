@@ -22,7 +22,8 @@ class Linear:
 
     def estimator(self) -> LinearRegression:
         # The normal equations take one pass over the data. Indicators make them singular, in which case Spark solves
-        # them by iteration, in memory; the tight tolerance takes that to the optimum.
+        # them by iteration, in memory; the tight tolerance takes that to the optimum. Above 4,096 features Spark
+        # minimises the same loss by L-BFGS instead, with one pass per iteration.
         return LinearRegression(regParam=0.0, maxIter=2000, tol=1e-9)
 
 

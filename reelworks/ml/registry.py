@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import product
@@ -56,10 +56,12 @@ class TrainedModel:
 
 
 class ModelRegistry:
-    """The models saved at one location."""
+    """The models saved at one location. ``before_commit`` may raise to keep a model from being put in service."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, before_commit: Callable[[], None] = lambda: None):
         self.spark = spark
+        self.location = location
+        self._before_commit = before_commit
         self._models = Folder(spark, f"{location}/models")
         self._records = Folder(spark, f"{location}/records")
 
@@ -78,6 +80,7 @@ class ModelRegistry:
             "n_features": len(trained.space.names),
             "feature_names": trained.space.names,
         }
+        self._before_commit()
         self._records.publish_text(f"{name}.json", json.dumps(record))
 
     def load(self, model: str, target: str) -> TrainedModel:

@@ -46,10 +46,13 @@ def flat_extract(tables: Snapshot, target: str = "revenue") -> DataFrame:
     movies = tables.read(MOVIES).where(is_trainable()).select(*base, F.col(target).alias("target"))
     people = tables.read(PEOPLE).selectExpr("person_id", "popularity AS person_popularity")
     productions = tables.read(PRODUCTIONS).selectExpr("production_id", "origin_country AS production_country")
+    companies, credits = (
+        tables.read(links).join(movies, "movie_id", "left_semi") for links in (MOVIE_PRODUCTIONS, MOVIE_PEOPLE)
+    )
     choices = [
         tables.read(MOVIE_GENRES),
-        tables.read(MOVIE_PRODUCTIONS).join(productions, "production_id", "left"),
-        tables.read(MOVIE_PEOPLE).join(people, "person_id", "left"),
+        companies.join(productions, "production_id", "left"),
+        credits.join(people, "person_id", "left"),
         tables.read(MOVIE_KEYWORDS),
     ]
     linked = ["genre_id", *people.columns, "role_id", *productions.columns, "keyword_id"]

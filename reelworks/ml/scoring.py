@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +11,12 @@ from reelworks.functions.rules import is_in_production, is_trainable
 from reelworks.functions.text import dollars, figure_text
 from reelworks.ml.evaluation import regression_scores
 from reelworks.ml.features import FeatureSpace
-from reelworks.ml.learners import DEFAULT_MODEL
+from reelworks.ml.learners import DEFAULT_MODEL, MODELS
 from reelworks.ml.registry import ModelRegistry, TrainedModel
 from reelworks.ml.samples import TARGETS, check_choices, train_test_split
 from reelworks.ml.training import load_or_train
 from reelworks.operators.keyed import absent_from, union_all
-from reelworks.plans.serving import distinct_titles, look_up_title, resolve_titles
+from reelworks.plans.serving import index_titles, look_up_title, resolve_titles, title_searches
 from reelworks.schema import MOVIES, Table
 from reelworks.scratch import as_lookup, materialize
 from reelworks.sources.catalog import Catalog, Snapshot, Transaction
@@ -49,19 +48,26 @@ ANSWERS = Table(
 
 
 def predict(movies: DataFrame, links: DataFrame, models: Sequence[TrainedModel], scaling: str = "fixed") -> DataFrame:
-    """Each movie once per model, with ``model``, ``target`` and ``prediction``.
+    """Each movie once per model, with the names of its ``indicators``, ``model``, ``target`` and ``prediction``.
 
     ``scaling`` is 'fixed' for the constant centres and spreads, or 'fitted' for exactly the encoding of training.
     Models that share a feature space share one pass over the movies and their stacked links.
     """
-    check_choices([scaling], SCALINGS)
-    spaces = [model.space if scaling == "fitted" else model.space.with_fixed_scaling() for model in models]
-    passes = []
-    for position, space in enumerate(spaces):
-        if space not in spaces[:position]:
-            sharing = [model for model, own_space in zip(models, spaces, strict=True) if own_space == space]
-            passes.append(_predict_in_space(space, movies, links, sharing))
-    return union_all(passes)
+    return union_all(
+        _predict_in_space(space, space.with_codes(movies, links), sharing)
+        for space, sharing in _by_space(models, scaling)
+    )
+
+
+def predict_requested(requests: DataFrame, links: DataFrame, models: Sequence[TrainedModel]) -> DataFrame:
+    """Like ``predict``, but a movie is scored only by the pairs of ``model`` and ``target`` in its array ``wanted``."""
+    scored = []
+    for space, sharing in _by_space(models, "fixed"):
+        coded = materialize(space.with_codes(requests, links))
+        for model in sharing:
+            is_wanted = f"exists(wanted, pair -> pair.model = '{model.name}' AND pair.target = '{model.target}')"
+            scored.append(_predict_in_space(space, coded.where(is_wanted), [model]))
+    return union_all(scored)
 
 
 def score_catalog(
@@ -113,13 +119,14 @@ class CallAnswerer:
     """Answers prediction calls from one snapshot of the catalogue and the nine models that are current at the start.
 
     An answer's ``outcome`` is 'invalid' (no text or target), 'not_found', 'no_model' or 'ok'. Only 'ok' comes with a
-    movie and a prediction. Each text is looked up once and each movie scored once, however often they are asked for.
+    movie and a prediction. Each text is looked up once and each movie scored once per requested model.
+    The titles are indexed at the start: for any calls to come or, with ``only_for``, just for those calls.
     """
 
-    def __init__(self, tables: Snapshot, registry: ModelRegistry):
+    def __init__(self, tables: Snapshot, registry: ModelRegistry, only_for: DataFrame | None = None):
         self._tables = tables
         self._models = load_or_train(tables, registry)
-        self._titles = distinct_titles(tables.read(MOVIES))
+        self._titles = index_titles(tables.read(MOVIES), None if only_for is None else title_searches(only_for))
 
     def answer(self, change: Transaction, calls: DataFrame) -> DataFrame:
         """Append to ``ANSWERS`` an answer for each prediction call that has none yet, and return the new answers."""
@@ -128,25 +135,25 @@ class CallAnswerer:
             "call_id", "query_text", "target_name AS target", f"coalesce(model_name, '{DEFAULT_MODEL}') AS model"
         )
         requests = materialize(absent_from(requests.distinct(), change.keys(ANSWERS), ANSWERS.key))
-        resolved = materialize(resolve_titles(requests, self._titles))
+        resolved = materialize(requests.join(as_lookup(resolve_titles(requests, self._titles)), "query_text", "left"))
         outcome = """CASE WHEN query_text IS NULL OR target IS NULL THEN 'invalid'
                           WHEN movie_id IS NULL THEN 'not_found'
                           WHEN prediction IS NULL THEN 'no_model'
                           ELSE 'ok' END"""
         answers = (
-            requests.join(resolved, "query_text", "left")
-            .join(as_lookup(self._forecasts(resolved)), ["movie_id", "model", "target"], "left")
+            resolved.join(as_lookup(self._forecasts(resolved)), ["movie_id", "model", "target"], "left")
             .withColumn("outcome", F.expr(outcome))
             .withColumn("movie_id", F.expr("if(outcome = 'ok', movie_id, NULL)"))
         )
         return change.append(ANSWERS, answers.select(*ANSWERS.columns))
 
     def _forecasts(self, resolved: DataFrame) -> DataFrame:
-        asked_about = resolved.select("movie_id").distinct()
-        movies = self._tables.read(MOVIES).join(asked_about, "movie_id", "left_semi")
+        known = resolved.where(F.col("model").isin(*MODELS) & F.col("target").isin(*TARGETS))
+        asked_about = known.groupBy("movie_id").agg(F.collect_set(F.struct("model", "target")).alias("wanted"))
+        movies = self._tables.read(MOVIES).drop("overview").join(asked_about, "movie_id")
         links = stored_links(self._tables).join(asked_about, "movie_id", "left_semi")
         # The literals are what an answer shows in place of an unknown budget, language or release date.
-        return predict(movies, links, self._models).selectExpr(
+        return predict_requested(movies, links, self._models).selectExpr(
             "movie_id",
             "model",
             "target",
@@ -160,19 +167,28 @@ class CallAnswerer:
 
 def answer_calls(calls: DataFrame, catalog: Catalog, registry: ModelRegistry) -> DataFrame:
     """Answer the logged prediction calls that the catalogue holds no answer for yet, and return the new answers."""
-    answerer = CallAnswerer(catalog.snapshot(), registry)
+    answerer = CallAnswerer(catalog.snapshot(), registry, only_for=calls.where("route = 'predict'"))
     with catalog.transaction() as change:
         return answerer.answer(change, calls)
 
 
-def _predict_in_space(
-    space: FeatureSpace, movies: DataFrame, links: DataFrame, models: Sequence[TrainedModel]
-) -> DataFrame:
-    scored = space.with_vectors(movies, links).withColumn("features", array_to_vector("features"))
+def _by_space(models: Sequence[TrainedModel], scaling: str) -> list[tuple[FeatureSpace, list[TrainedModel]]]:
+    check_choices([scaling], SCALINGS)
+    spaces = [model.space if scaling == "fitted" else model.space.with_fixed_scaling() for model in models]
+    return [
+        (space, [model for model, own_space in zip(models, spaces, strict=True) if own_space == space])
+        for position, space in enumerate(spaces)
+        if space not in spaces[:position]
+    ]
+
+
+def _predict_in_space(space: FeatureSpace, coded: DataFrame, models: Sequence[TrainedModel]) -> DataFrame:
+    scored = space.assemble(coded)
     for model in models:
         scored = model.regressor.transform(scored).withColumnRenamed("prediction", f"{model.name}_{model.target}")
     outputs = ", ".join(f"'{model.name}', '{model.target}', {model.name}_{model.target}" for model in models)
-    return scored.selectExpr(*movies.columns, f"stack({len(models)}, {outputs}) AS (model, target, prediction)")
+    stacked = F.expr(f"stack({len(models)}, {outputs}) AS (model, target, prediction)")
+    return scored.select(*coded.drop("code").columns, space.indicators(), stacked)
 
 
 def _for_display(scored: DataFrame) -> DataFrame:

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import product
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +27,9 @@ from reelworks.sources.links import stored_links
 
 logger = logging.getLogger(__name__)
 
-# A tree learner runs hundreds of short jobs, so a task must hold enough rows to be worth scheduling that often.
-_FEWEST_ROWS_PER_TASK = 10_000
-_MOST_ROWS_PER_TASK = 500_000
+# How many tasks share a fit, unless the caller says otherwise; one for every few hundred thousand samples is plenty.
+# Spark seeds its row sampling per partition, so this is a setting of the model, and is saved with the others.
+PARTITIONS = 2
 
 
 class TooFewSamples(ValueError):
@@ -46,9 +44,10 @@ class TrainingSet:
     rows: DataFrame
     profiles: Mapping[str, Row]
     cutoffs: Mapping[str, int]
+    partitions: int
 
     @classmethod
-    def prepare(cls, tables: Snapshot) -> TrainingSet:
+    def prepare(cls, tables: Snapshot, partitions: int = PARTITIONS) -> TrainingSet:
         movies = tables.read(MOVIES)
 
         def encode() -> tuple[FeatureSpace, DataFrame]:
@@ -58,7 +57,7 @@ class TrainingSet:
         (space, rows), profiles, cutoffs = run_together(
             tables.spark, encode, lambda: target_profile(movies).collect(), lambda: holdout_cutoffs(movies).collect()
         )
-        return cls(space, rows, {profile.target: profile for profile in profiles}, dict(cutoffs))
+        return cls(space, rows, {profile.target: profile for profile in profiles}, dict(cutoffs), partitions)
 
     def require_samples(self, target: str) -> None:
         if self.profiles[target].n_samples < 2:
@@ -67,18 +66,12 @@ class TrainingSet:
     def samples(self, target: str) -> DataFrame:
         """``movie_id``, ``label``, ``split`` and the ``features`` vector of each movie that has the target.
 
-        The rows come in a fixed layout. Spark seeds its row sampling per partition, so that makes a fit repeatable.
+        The layout of the rows depends on ``partitions`` alone, which makes a fit repeatable on any cluster.
         """
         self.require_samples(target)
-        count, cores = self.profiles[target].n_samples, self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(count // _FEWEST_ROWS_PER_TASK, cores), math.ceil(count / _MOST_ROWS_PER_TASK))
-        rows = self.rows.dropna(subset=target).repartition(tasks, "movie_id").sortWithinPartitions("movie_id")
-        return rows.select(
-            "movie_id",
-            F.col(target).alias("label"),
-            split_name(self.cutoffs[target]),
-            array_to_vector(self.space.decode()).alias("features"),
-        )
+        rows = self.rows.dropna(subset=target).repartition(self.partitions, "movie_id").sortWithinPartitions("movie_id")
+        label, split = F.col(target).alias("label"), split_name(self.cutoffs[target])
+        return self.space.assemble(rows).select("movie_id", label, split, "features")
 
     def fit(self, learner: Learner, target: str) -> TrainedModel:
         """Fit a learner on the target's train rows."""
@@ -104,7 +97,8 @@ def train_and_save(training_set: TrainingSet, registry: ModelRegistry, learner:
     """Fit one model, and save it with its settings, its scores and the profile of its labels."""
     trained = training_set.fit(learner, target)
     scores = training_set.scores(trained)
-    registry.save(trained, {**training_set.profiles[target].asDict(), **scores, "parameters": asdict(learner)})
+    parameters = {**asdict(learner), "partitions": training_set.partitions}
+    registry.save(trained, {**training_set.profiles[target].asDict(), **scores, "parameters": parameters})
     logger.info("saved %s for %s with %s", learner.name, target, scores)
     return trained
 
@@ -119,12 +113,16 @@ def train_pairs(training_set: TrainingSet, registry: ModelRegistry, pairs: Seque
 
 
 def train_models(
-    tables: Snapshot, registry: ModelRegistry, models: Iterable[str] = MODELS, targets: Iterable[str] = TARGETS
+    tables: Snapshot,
+    registry: ModelRegistry,
+    models: Iterable[str] = MODELS,
+    targets: Iterable[str] = TARGETS,
+    partitions: int = PARTITIONS,
 ) -> list[TrainedModel]:
     """Train and save each of the models for each of the targets. A target's models share one split."""
     pairs = _checked_pairs(models, targets)
     with scratch_scope(tables.spark):
-        return train_pairs(TrainingSet.prepare(tables), registry, pairs)
+        return train_pairs(TrainingSet.prepare(tables, partitions), registry, pairs)
 
 
 def load_or_train(

@@ -22,7 +22,9 @@ def combinations(base: DataFrame, key: str, choices: Sequence[DataFrame]) -> Dat
     """
     tiling = as_lookup(_tiling(base, key, choices))
     every_tile = F.expr("sequence(0, coalesce(tiles, 1) - 1)")
-    result = base.join(tiling, key, "left").withColumn("tile", F.explode(every_tile))
+    # With an explicit number of tasks, Spark does not merge them for the small size of their input.
+    tasks = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    result = base.join(tiling, key, "left").withColumn("tile", F.explode(every_tile)).repartition(tasks, key, "tile")
     for position, frame in enumerate(choices):
         is_dealt = F.col("dealt").eqNullSafe(position)
         own_tile = F.array(F.pmod(F.hash(*frame.columns), F.col("tiles")))
@@ -51,7 +53,7 @@ def repeated_pairs(first: DataFrame, second: DataFrame) -> DataFrame:
     This is a prefix-filtered join (Chaudhuri, Ganti and Kaushik, 2006). With teams ordered by size, two members who
     share two teams share one that is the largest of neither. So each member's largest team is left out when pairs are
     formed, and is only probed for the pairs found elsewhere. The very largest team never has its pairs built, and
-    neither does any member with a single team.
+    neither does any member with a single team. The pairs of other large teams are built in tiles.
     """
     sizes = as_lookup(first.union(second).groupBy("team").agg(F.count("*").alias("size")))
     firsts, seconds = run_together(
@@ -60,7 +62,7 @@ def repeated_pairs(first: DataFrame, second: DataFrame) -> DataFrame:
         lambda: _without_largest_team(second, sizes, "second"),
     )
     met = materialize(
-        firsts.join(seconds, "team")
+        combinations(firsts.select("team").distinct(), "team", [firsts, seconds])
         .where("first <> second")
         .selectExpr("first", "second", "team", "least(first_largest, second_largest).team AS last_chance")
     )
@@ -80,4 +82,4 @@ def _without_largest_team(memberships: DataFrame, sizes: DataFrame, name: str) -
     by_member = memberships.join(sizes, "team").groupBy("member")
     largest = by_member.agg(F.max(F.struct("size", "team")).alias("largest"), F.count("*").alias("teams"))
     others = memberships.join(as_lookup(largest.where("teams > 1")), "member").where("team <> largest.team")
-    return others.selectExpr(f"member AS {name}", "team", f"largest AS {name}_largest")
+    return materialize(others.selectExpr(f"member AS {name}", "team", f"largest AS {name}_largest"))

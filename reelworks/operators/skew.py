@@ -34,9 +34,9 @@ class HotKeys:
         the lookup's row is copied to every shard.
         """
         if not self.shards:
-            return rows.join(lookup.hint("shuffle_hash"), self.column)
+            return rows.join(lookup, self.column)
         counts = " ".join(f"WHEN {key}L THEN {count}" for key, count in self.shards.items())
         shard_count = F.expr(f"CASE {self.column} {counts} ELSE 1 END")
         scattered = rows.withColumn("shard", F.pmod(F.hash(*rows.columns), shard_count))
         copied = lookup.withColumn("shard", F.explode(F.sequence(F.lit(0), shard_count - 1)))
-        return scattered.join(copied.hint("shuffle_hash"), [self.column, "shard"]).drop("shard")
+        return scattered.join(copied, [self.column, "shard"]).drop("shard")

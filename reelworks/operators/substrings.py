@@ -2,40 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.scratch import as_lookup, materialize
+from reelworks.scratch import as_lookup, fits_broadcast, materialize
 
 # Wide grams keep a search selective however many texts there are. Width 0 is for the empty string, which any text has.
 GRAM_WIDTHS = (0, 1, 2, 3, 4, 6, 8, 12, 16)
 
+_IS_ONE_GRAM = f"size(parts) = 1 AND length(parts[0]) IN {GRAM_WIDTHS}"
 
-def join_containing(texts: DataFrame, searches: DataFrame) -> DataFrame:
-    """Pair each search with the texts that contain all its parts, literally and anywhere.
 
-    ``texts`` has a unique ``text_id`` and ``text``; it is read three times, so it should be materialized. ``searches``
-    has ``parts``, a non-empty array of strings. The result has ``parts`` and the columns of ``texts``, once per
-    distinct search and matching text.
+class GramIndex:
+    """For each character gram, the texts that hold it and their totals. It is built once, however often it is asked.
 
-    A matching text holds every gram of every part, so each search is equi-joined on the one gram of its own that the
-    fewest texts hold, and only those texts are compared in full. Nothing is capped, and the result is exact.
+    Texts have a unique ``text_id``, a ``text`` and a ``weight``, and should be materialized. Searches have ``parts``, a
+    non-empty array of strings, and match the texts that contain all their parts, literally and anywhere.
     """
-    text_grams = _text_grams(texts)
-    search_grams = materialize(_search_grams(searches.select("parts").distinct()))
-    wanted = search_grams.select("gram").distinct()
-    holders = text_grams.groupBy("gram").agg(F.count("*").alias("holders")).join(wanted, "gram", "left_semi")
-    rarest = (
-        search_grams.join(as_lookup(holders), "gram", "left")
-        .groupBy("parts")
-        .agg(F.min_by("gram", "holders").alias("gram"), F.every(F.col("holders").isNotNull()).alias("can_match"))
-    )
-    candidates = text_grams.join(as_lookup(rarest.where("can_match").drop("can_match")), "gram").drop("gram")
-    return candidates.join(texts, "text_id").where("forall(parts, part -> contains(text, part))")
+
+    def __init__(self, texts: DataFrame, only_for: DataFrame | None = None):
+        """With ``only_for``, grams that none of these searches has may be left out, so no others may be asked."""
+        self._texts = texts
+        self._holders = materialize(_text_grams(texts) if only_for is None else _wanted_grams(texts, only_for))
+        self._totals = materialize(self._holders.groupBy("gram").agg(F.count("*").alias("holders"), *_summary()))
+
+    def summarize(self, searches: DataFrame) -> DataFrame:
+        """For each distinct search with a match: ``parts``, the summed ``weight`` and the ``first_id`` of its texts.
+
+        A search that is a single gram, as the short ones with the most matches are, is answered by that gram's totals.
+        """
+        distinct = searches.select("parts").distinct()
+        direct = distinct.where(_IS_ONE_GRAM).withColumn("gram", F.col("parts")[0]).join(self._totals, "gram")
+        compared = self.matches(distinct.where(f"NOT ({_IS_ONE_GRAM})")).groupBy("parts").agg(*_summary())
+        return direct.select(*compared.columns).union(compared)
+
+    def matches(self, searches: DataFrame) -> DataFrame:
+        """``parts`` and the columns of the texts, once per distinct search and matching text.
+
+        A matching text holds every gram of every part, so each search is equi-joined on the one gram of its own that
+        the fewest texts hold, and only those texts are compared in full. Nothing is capped, and the result is exact.
+        """
+        rarest = (
+            _search_grams(searches)
+            .join(self._totals, "gram", "left")
+            .groupBy("parts")
+            .agg(F.min_by("gram", "holders").alias("gram"), F.every(F.col("holders").isNotNull()).alias("can_match"))
+        )
+        candidates = self._holders.join(as_lookup(rarest.where("can_match")), "gram").select("parts", "text_id")
+        return candidates.join(self._texts, "text_id").where("forall(parts, part -> contains(text, part))")
+
+
+def _summary() -> list[Column]:
+    return [F.sum("weight").alias("weight"), F.min("text_id").alias("first_id")]
+
+
+def _wanted_grams(texts: DataFrame, searches: DataFrame) -> DataFrame:
+    """The texts' grams of the widths that the searches use and, if those can be broadcast, only the searches' own."""
+    wanted = materialize(_search_grams(searches).select("gram").distinct())
+    grams = _text_grams(texts, [width for (width,) in wanted.select(F.length("gram")).distinct().collect()])
+    return grams.join(F.broadcast(wanted), "gram", "left_semi") if fits_broadcast(wanted) else grams
 
 
-def _text_grams(texts: DataFrame) -> DataFrame:
-    return _grams(texts.selectExpr("text_id", "text", f"explode(array{GRAM_WIDTHS}) AS width"), "text_id")
+def _text_grams(texts: DataFrame, widths: Sequence[int] = GRAM_WIDTHS) -> DataFrame:
+    width = F.explode(F.lit(list(widths)).cast("array<int>"))
+    return _grams(texts.withColumn("width", width), "text_id", "weight")
 
 
 def _search_grams(searches: DataFrame) -> DataFrame:
@@ -43,13 +75,13 @@ def _search_grams(searches: DataFrame) -> DataFrame:
     return _grams(searches.selectExpr("parts", "explode(parts) AS text").selectExpr("*", f"{widest} AS width"), "parts")
 
 
-def _grams(rows: DataFrame, owner: str) -> DataFrame:
-    """The hash of each distinct piece of ``text`` that is ``width`` long. Equal hashes only cost a comparison."""
+def _grams(rows: DataFrame, *keep: str) -> DataFrame:
+    """Each distinct piece of ``text`` that is ``width`` long."""
     starts = "explode(sequence(1, if(width = 0, 1, length(text) - width + 1))) AS start"
     return (
         rows.where("width <= length(text)")
-        .selectExpr(owner, "text", "width", starts)
-        .withColumn("piece", F.expr("substring(text, start, width)"))
-        .where("instr(text, piece) = start")
-        .select(owner, F.xxhash64("piece").alias("gram"))
+        .selectExpr(*keep, "text", "width", starts)
+        .withColumn("gram", F.expr("substring(text, start, width)"))
+        .where("instr(text, gram) = start")
+        .select(*keep, "gram")
     )

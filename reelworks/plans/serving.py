@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from reelworks.functions.rules import is_in_production
 from reelworks.functions.text import search_words
-from reelworks.operators.substrings import join_containing
+from reelworks.operators.substrings import GramIndex
 from reelworks.schema import MOVIES
 from reelworks.scratch import as_lookup, materialize
 from reelworks.sources.catalog import Snapshot
 from reelworks.sources.links import stored_links
 
-_RECORD_COLUMNS = ("movie_id", "title", "budget", "runtime", "release_date", "original_language")
-_ID_LISTS = {"genres": "genre", "actors": "person", "keywords": "keyword", "productions": "production"}
+# A movie's record: what a forecast needs of its row, and its lists of ids with the kind of link that fills each.
+RECORD_COLUMNS = ("movie_id", "title", "budget", "runtime", "release_date", "original_language")
+ID_LISTS = {"genres": "genre", "actors": "person", "keywords": "keyword", "productions": "production"}
 
 
 def count_movies(movies: DataFrame) -> DataFrame:
@@ -45,12 +46,9 @@ def answer_searches(calls: DataFrame, movies: DataFrame) -> DataFrame:
     """For every search call, the number of matching movies and the first of them. A call without words is 'invalid'."""
     searches = calls.where("route = 'search'").select("call_id", "query_text").distinct()
     searches = searches.select("call_id", search_words(F.col("query_text")).alias("parts"))
-    found = (
-        join_containing(distinct_titles(movies), searches.where("size(parts) > 0"))
-        .groupBy("parts")
-        .agg(F.sum("movies").alias("matches"), F.min("text_id").alias("movie_id"))
-        .join(movies.select("movie_id", "title"), "movie_id")
-    )
+    worded = searches.where("size(parts) > 0")
+    found = index_titles(movies, only_for=worded).summarize(worded).toDF("parts", "matches", "movie_id")
+    found = found.join(movies.select("movie_id", "title"), "movie_id")
     return searches.join(as_lookup(found), "parts", "left").selectExpr(
         "call_id",
         "if(size(parts) > 0, 'ok', 'invalid') AS outcome",
@@ -60,29 +58,39 @@ def answer_searches(calls: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def distinct_titles(movies: DataFrame) -> DataFrame:
-    """Each lower-case title once, ready to be searched: ``text``, its number of ``movies`` and their lowest id."""
-    titles = movies.where("title IS NOT NULL").groupBy(F.lower("title").alias("text"))
-    return materialize(titles.agg(F.count("*").alias("movies"), F.min("movie_id").alias("text_id")))
+def index_titles(movies: DataFrame, only_for: DataFrame | None = None) -> GramIndex:
+    """Index each lower-case title once, under the lowest id of its movies and with their number as its weight."""
+    by_title = movies.where("title IS NOT NULL").groupBy(F.lower("title").alias("text"))
+    titles = materialize(by_title.agg(F.count("*").alias("weight"), F.min("movie_id").alias("text_id")))
+    return GramIndex(titles, only_for)
+
+
+def title_searches(requests: DataFrame) -> DataFrame:
+    """Each distinct ``query_text`` with the ``parts`` of a search for it as a whole."""
+    return requests.select("query_text").dropna().distinct().withColumn("parts", F.array(F.lower("query_text")))
 
 
-def resolve_titles(requests: DataFrame, titles: DataFrame) -> DataFrame:
-    """For each distinct ``query_text`` that one of the ``distinct_titles`` contains whole, the lowest ``movie_id``."""
-    texts = requests.select("query_text").dropna().distinct().withColumn("parts", F.array(F.lower("query_text")))
-    firsts = join_containing(titles, texts).groupBy("parts").agg(F.min("text_id").alias("movie_id"))
-    return texts.join(firsts, "parts").drop("parts")
+def resolve_titles(requests: DataFrame, titles: GramIndex) -> DataFrame:
+    """For each distinct ``query_text`` that some title contains whole, the lowest ``movie_id``."""
+    searches = title_searches(requests)
+    return searches.join(titles.summarize(searches), "parts").selectExpr("query_text", "first_id AS movie_id")
 
 
 def movie_records(tables: Snapshot, among: DataFrame | None = None) -> DataFrame:
     """Each movie, or each one ``among`` some ids, with the sorted ids of its genres, people, keywords and companies."""
-    movies, links = tables.read(MOVIES).select(*_RECORD_COLUMNS), stored_links(tables)
+    movies, links = tables.read(MOVIES).select(*RECORD_COLUMNS), stored_links(tables)
     if among is not None:
         movies, links = (rows.join(among, "movie_id", "left_semi") for rows in (movies, links))
+    return with_id_lists(movies, links)
+
+
+def with_id_lists(movies: DataFrame, links: DataFrame) -> DataFrame:
+    """The records of any movies, given their stacked links."""
     lists = links.groupBy("movie_id").agg(
-        *(F.expr(f"collect_set(ref_id) FILTER (WHERE kind = '{kind}') AS {name}") for name, kind in _ID_LISTS.items())
+        *(F.expr(f"collect_set(ref_id) FILTER (WHERE kind = '{kind}') AS {name}") for name, kind in ID_LISTS.items())
     )
-    ordered = (f"coalesce(sort_array({name}), array()) AS {name}" for name in _ID_LISTS)
-    return movies.join(lists, "movie_id", "left").selectExpr(*_RECORD_COLUMNS, *ordered)
+    ordered = (f"coalesce(sort_array({name}), array()) AS {name}" for name in ID_LISTS)
+    return movies.join(lists, "movie_id", "left").selectExpr(*RECORD_COLUMNS, *ordered)
 
 
 def look_up_title(tables: Snapshot, text: str) -> DataFrame:
@@ -93,7 +101,8 @@ def look_up_title(tables: Snapshot, text: str) -> DataFrame:
 
 def look_up_requested_titles(calls: DataFrame, tables: Snapshot) -> DataFrame:
     """``look_up_title`` for every distinct text that a prediction call asked about."""
-    resolved = materialize(resolve_titles(calls.where("route = 'predict'"), distinct_titles(tables.read(MOVIES))))
+    requests = calls.where("route = 'predict'")
+    resolved = materialize(resolve_titles(requests, index_titles(tables.read(MOVIES), title_searches(requests))))
     records = movie_records(tables, among=resolved.select("movie_id").distinct())
     return resolved.join(records, "movie_id").select("query_text", *records.columns)
 

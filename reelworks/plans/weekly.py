@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame
 from reelworks.ml.learners import MODELS
 from reelworks.ml.registry import ModelRegistry
 from reelworks.ml.samples import TARGETS
-from reelworks.ml.training import TrainingSet, train_pairs
+from reelworks.ml.training import PARTITIONS, TrainingSet, train_pairs
 from reelworks.plans.refresh import refresh_catalog
 from reelworks.scratch import scratch_scope
 from reelworks.sources.catalog import Catalog
+from reelworks.sources.folder import Folder
 from reelworks.sources.lease import exclusive_run
 from reelworks.sources.responses import Responses
 
 logger = logging.getLogger(__name__)
 
+STAGES = ("refresh", *MODELS)
+
 # How often a failed refresh is tried again, and how long to wait before each try.
 REFRESH_RETRIES = 2
 RETRY_DELAY_SECONDS = 120
@@ -32,17 +35,22 @@ def refresh_and_retrain(
     registry: ModelRegistry,
     run_id: str | None = None,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Run the stages refresh, lr, rf and xgb in turn, and return the registry's latest records.
 
-    Only one run works on a catalogue at a time. Finished stages are recorded under ``run_id``, by default the current
-    ISO week, so starting the same run again continues with the first unfinished stage.
+    Finished stages are recorded under ``run_id``, and starting a run again continues with its first unfinished stage.
+    Without an id, the last run is continued if it is unfinished, however old it is; else a new one begins.
+
+    Only one run works on a catalogue at a time. One that loses its lease stops before its next stage or commit.
     """
-    runs = catalog.root.child("weekly")
-    progress = runs.child(f"runs/{run_id or datetime.now(UTC).strftime('%G-W%V')}")
-    training_set = cache(lambda: TrainingSet.prepare(catalog.snapshot()))
-    with exclusive_run(runs.child("leases")), scratch_scope(catalog.spark):
-        for stage in ("refresh", *MODELS):
+    spark, weekly = catalog.spark, catalog.root.child("weekly")
+    with exclusive_run(weekly.child("leases")) as renew_lease, scratch_scope(spark):
+        catalog = Catalog(spark, catalog.root.location, before_commit=renew_lease)
+        registry = ModelRegistry(spark, registry.location, before_commit=renew_lease)
+        progress = weekly.child(f"runs/{run_id}") if run_id else _open_run(weekly.child("scheduled"))
+        training_set = cache(lambda: TrainingSet.prepare(catalog.snapshot(), partitions))
+        for stage in STAGES:
             if progress.exists(stage):
                 logger.info("stage %s was finished by an earlier attempt", stage)
                 continue
@@ -50,17 +58,24 @@ def refresh_and_retrain(
                 _refresh_with_retries(responses, catalog, retry_delay_seconds)
             else:
                 train_pairs(training_set(), registry, [(stage, target) for target in TARGETS])
+            renew_lease()
             progress.publish_text(stage, datetime.now(UTC).isoformat())
     return registry.latest()
 
 
+def _open_run(runs: Folder) -> Folder:
+    last = max(map(int, runs.names()), default=1)
+    finished = runs.child(f"{last:06d}").exists(STAGES[-1])
+    return runs.child(f"{last + finished:06d}")
+
+
 def _refresh_with_retries(responses: Responses, catalog: Catalog, delay_seconds: float) -> None:
     for retries_left in range(REFRESH_RETRIES, -1, -1):
         try:
             refresh_catalog(responses, catalog, genres=True, movies=True, people=True)
             return
-        except Exception:
-            if not retries_left:
+        except Exception as error:
+            if not retries_left or isinstance(error, AlreadyRunning):
                 raise
             logger.exception("the refresh failed; trying again in %.0f seconds", delay_seconds)
             time.sleep(delay_seconds)

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelworks.ml import evaluation, scoring, training, tuning
+from reelworks.ml import evaluation, forecasts, scoring, training, tuning
 from reelworks.ml.learners import DEFAULT_MODEL
 from reelworks.ml.samples import TARGETS
 from reelworks.plans.weekly import refresh_and_retrain
 from reelworks.queries.dataset import Dataset
+from reelworks.scratch import scratch_path
 
 _BOOKKEEPING = ("trained_at", "parameters", "feature_names")
 
@@ -92,6 +93,20 @@ def forecast_in_production(spark: SparkSession, data_dir: str, model_dir: str |
     return scoring.forecast_in_production(data.tables, data.registry(model_dir))
 
 
+def forecast_unstored_movies(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The default models' forecasts for the newly discovered movies above the budget limit, before they are stored."""
+    data = Dataset(spark, data_dir)
+    location = scratch_path(spark, "forecasts")
+    return forecasts.forecast_new_movies(data.responses, data.tables, data.registry(model_dir), location)
+
+
+def verify_forecasts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How far each model's forecasts for movies in production were from the figures fetched after their release."""
+    data = Dataset(spark, data_dir)
+    location = scratch_path(spark, "verified")
+    return forecasts.verify_forecasts(data.responses, data.tables, data.registry(model_dir), location)
+
+
 def forecast_title(spark: SparkSession, data_dir: str, text: str = "war", model: str = "lr") -> DataFrame:
     """One model's three forecasts for the first movie whose title contains a text, formatted for display."""
     data = Dataset(spark, data_dir)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import threading
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 
 from reelworks.sources.folder import Folder
 
@@ -15,35 +15,39 @@ class AlreadyRunning(RuntimeError):
 
 
 @contextmanager
-def exclusive_run(folder: Folder, lease_seconds: float = 300) -> Iterator[None]:
-    """Hold the folder's lease for the block.
+def exclusive_run(folder: Folder, lease_seconds: float = 300) -> Iterator[Callable[[], None]]:
+    """Hold the folder's lease for the block, which gets a function that renews it or raises ``AlreadyRunning``.
 
     The highest-numbered file holds the time at which the lease lapses. A run takes, renews and releases the lease by
-    publishing the next number, which only one run can do. A killed run stops renewing, and its lease lapses.
+    publishing the next number, which only one run can do. A killed run stops renewing, and its lease lapses. So does
+    that of a run that stalls, which must therefore call the function before each thing that it publishes.
     """
     entries = folder.names()
     if entries and float(folder.read_text(entries[-1])) > time.time():
         raise AlreadyRunning(f"another run holds the lease in {folder.location}")
     number = int(entries[-1]) if entries else 0
+    lock, finished = threading.Lock(), threading.Event()
 
-    def hold_for(seconds: float) -> None:
+    def hold_for(seconds: float = lease_seconds) -> None:
         nonlocal number
-        try:
-            folder.publish_text(f"{number + 1:09d}", str(time.time() + seconds))
-        except FileExistsError as taken:
-            raise AlreadyRunning(f"another run took the lease in {folder.location}") from taken
-        number += 1
-
-    def renew() -> None:
-        while not finished.wait(lease_seconds / 3):
-            hold_for(lease_seconds)
-
-    hold_for(lease_seconds)
-    finished = threading.Event()
-    renewer = threading.Thread(target=renew, daemon=True)
+        with lock:
+            try:
+                folder.publish_text(f"{number + 1:09d}", str(time.time() + seconds))
+            except FileExistsError as taken:
+                raise AlreadyRunning(f"another run took the lease in {folder.location}") from taken
+            number += 1
+
+    def keep_renewing() -> None:
+        # A lost lease stays lost, so the run learns of it at its own next renewal.
+        with suppress(AlreadyRunning):
+            while not finished.wait(lease_seconds / 3):
+                hold_for()
+
+    hold_for()
+    renewer = threading.Thread(target=keep_renewing, daemon=True)
     renewer.start()
     try:
-        yield
+        yield hold_for
     finally:
         finished.set()
         renewer.join()

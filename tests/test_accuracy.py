@@ -2,6 +2,7 @@
 
 import numpy
 import pytest
+from pyspark.sql import functions as F
 
 from reelworks import Catalog
 from reelworks.ml.learners import MODELS, Linear
@@ -9,12 +10,19 @@ from reelworks.ml.registry import ModelRegistry
 from reelworks.ml.samples import TARGETS
 from reelworks.ml.scoring import accuracy_by_scaling
 from reelworks.ml.training import TrainingSet, feature_importance, train_models
+from reelworks.queries import models as model_queries
+from reelworks.queries.responses import parse_movie_details
 
 
 @pytest.fixture(scope="module")
-def trained(spark, data_root, tmp_path_factory):
+def model_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("models"))
+
+
+@pytest.fixture(scope="module")
+def trained(spark, data_root, model_dir):
     tables = Catalog(spark, str(data_root / "sf0.1")).snapshot()
-    registry = ModelRegistry(spark, str(tmp_path_factory.mktemp("models")))
+    registry = ModelRegistry(spark, model_dir)
     models = {(model.name, model.target): model for model in train_models(tables, registry)}
     return tables, models, {(row.model, row.target): row for row in registry.latest().collect()}
 
@@ -37,6 +45,30 @@ def test_budget_matters_most_to_the_revenue_forest(spark, trained):
     assert shares == sorted(shares, reverse=True) and sum(shares) <= 100
 
 
+def test_a_forest_predicts_within_the_range_of_its_train_labels(trained):
+    tables, models, _ = trained
+    predictions = TrainingSet.prepare(tables).predictions(*(models["rf", target] for target in TARGETS)).collect()
+    for target in TARGETS:
+        labels = [row.label for row in predictions if (row.target, row.split) == (target, "train")]
+        predicted = [row.prediction for row in predictions if row.target == target]
+        assert min(labels) <= min(predicted) and max(predicted) <= max(labels)
+
+
+def test_served_predictions_follow_the_actual_figures(spark, data_root, trained, model_dir):
+    def correlations(rows, *group):
+        return [row[-1] for row in rows.groupBy(*group).agg(F.corr("prediction", "actual")).collect()]
+
+    data_dir = str(data_root / "sf0.1")
+    fetched = parse_movie_details(spark, data_dir).unpivot("movie_id", list(TARGETS), "target", "actual")
+    unstored = model_queries.forecast_unstored_movies(spark, data_dir, model_dir).join(fetched, ["movie_id", "target"])
+    found = [
+        *correlations(model_queries.score_catalog(spark, data_dir, model_dir).where("is_training"), "target"),
+        *correlations(unstored.where("actual > 0"), "target"),
+        *correlations(model_queries.verify_forecasts(spark, data_dir, model_dir), "model", "target"),
+    ]
+    assert len(found) == 15 and min(found) > 0.3
+
+
 def test_serving_with_the_fitted_scaling_reproduces_the_recorded_scores(trained):
     tables, models, records = trained
     scores = accuracy_by_scaling(tables, [models["lr", "revenue"], models["xgb", "popularity"]]).collect()

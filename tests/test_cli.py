@@ -4,6 +4,7 @@ import pytest
 
 from reelworks import Catalog, CsvFolder
 from reelworks.cli import main, parse_years
+from reelworks.plans.serving import movie_records
 from reelworks.schema import MOVIE_PEOPLE, MOVIES
 from reelworks.sources.logs import CALL_LOG, RESPONSE_LOG
 from tests.builders import catalog_at, write_rows
@@ -35,7 +36,7 @@ def test_a_catalogue_is_built_maintained_and_queried(spark, run, tmp_path):
     run("create @catalog")
     assert "movie_keywords" in run("worklist @landing @catalog")
     assert "quarantined" in run("ingest @landing @catalog --years 2027")
-    assert "quarantined" in run("release-links @landing @catalog")
+    assert "waiting" in run("release-links @landing @catalog")
     run("refresh @landing @catalog --stages genres movies people")
     run("stream movies @landing @catalog --files-per-batch 1")
     assert "unchanged" in run("recover @landing @catalog") and "inserted" not in run("upsert @landing @catalog")
@@ -49,9 +50,14 @@ def test_csv_files_are_written_extended_and_loaded(spark, run, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("load-csv @csv @catalog")
     run("export-window @landing @csv --first-day 2027-05-01 --last-day 2027-05-31")
+    with pytest.raises(FileNotFoundError, match="movie_people"):
+        run("load-csv @csv @catalog")
     run("backfill people @landing @csv")
     run("ingest-csv @landing @csv --years 2026")
     assert "orphan" in run("load-csv @csv @catalog")
+    (tmp_path / "tags.txt").write_text("keyword_name,keyword_id\nheist,40\n")
+    run("load-files @catalog", f"keywords={tmp_path / 'tags.txt'}")
+    assert "heist" in run("sql @catalog", "SELECT * FROM keywords WHERE keyword_id = 40")
     run("export-csv @catalog @csv")
     run("compact-log @landing @to")
     assert rows_of(Catalog(spark, str(tmp_path / "catalog")).snapshot().keys(MOVIES)) == [(1,), (2,)]
@@ -68,3 +74,7 @@ def test_models_are_trained_and_used(spark, run, tmp_path, few_trees):
     assert "Sequel" in run("answer-calls @calls @catalog @registry") and "Sequel" in run("in-production @catalog")
     run("stream-answers @calls @catalog @registry")
     assert run("sql @catalog", "SELECT * FROM prediction_answers").count("Sequel") == 1
+    assert "New" in run("forecast-new @landing @catalog @registry @to --model lr")
+    assert "test_rmse" in run("verify @landing @catalog @registry", f"--to={tmp_path / 'verified'}")
+    movie_records(Catalog(spark, str(tmp_path / "catalog")).snapshot()).write.parquet(str(tmp_path / "records"))
+    assert "Sequel" in run("forecast @records @catalog @registry --targets revenue")

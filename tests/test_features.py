@@ -54,6 +54,16 @@ def test_odd_movies_are_encoded_without_nulls_or_infinities(spark, tmp_path):
     assert math.isfinite(served[3][0]) and served[3][1:] == [0] * 7
 
 
+def test_any_number_of_languages_gives_sparse_vectors_with_the_values_of_the_dense_ones(spark, tmp_path):
+    movies = [{"movie_id": n, **TRAINABLE, "budget": 1e6 + n, "original_language": f"{n:05d}"} for n in range(10_050)]
+    tables = catalog_at(spark, tmp_path, movies=movies, movie_genres=[(10_040, 5)]).snapshot()
+    space = FeatureSpace.fit(tables.read(MOVIES), stored_links(tables))
+    coded = space.with_codes(tables.read(MOVIES).where("movie_id = 10040"), stored_links(tables))
+    sparse, dense = space.assemble(coded).select("features", space.decode()).first()
+    assert sparse.toArray().tolist() == dense
+    assert [space.names[position] for position in sparse.indices[-2:]] == ["lang_10040", "genre_id_5"]
+
+
 def test_without_training_movies_there_are_only_the_numeric_features_and_no_vectors(spark, tmp_path):
     catalog_at(spark, tmp_path, movies=[(1, "Unreleased")])
     assert features.feature_vectors(spark, str(tmp_path)).isEmpty()

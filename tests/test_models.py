@@ -1,21 +1,25 @@
 """The work around the models: the registry, scoring, tuning and the weekly chain."""
 
 import math
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.ml.functions import array_to_vector
 
-from reelworks.ml import scoring, training, tuning
+from reelworks.ml import forecasts, scoring, training, tuning
+from reelworks.ml.evaluation import errors_by_genre
 from reelworks.ml.learners import LEARNERS, MODELS, Boosted
 from reelworks.ml.registry import MissingModel, ModelRegistry
-from reelworks.plans import weekly
+from reelworks.plans import serving, weekly
+from reelworks.queries import models as model_queries
 from reelworks.schema import MOVIES
 from reelworks.sources.folder import Folder
+from reelworks.sources.frames import local_frame
 from reelworks.sources.lease import AlreadyRunning, exclusive_run
 from reelworks.sources.logs import CALL_LOG, stream_log
 from reelworks.streaming.predictions import start_predictions
-from tests.builders import TRAINABLE, Stopped, answer, catalog_at, frame, responses_of, write_rows
+from tests.builders import TRAINABLE, Stopped, answer, catalog_at, frame, ids, page, responses_of, write_rows
 from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("few_trees")
@@ -62,6 +66,18 @@ def test_a_reloaded_or_retrained_model_predicts_what_the_trained_one_did(catalog
     assert (record.n_samples, record.test_samples, record.target_max) == (20, 4, 6e7)
 
 
+def test_a_fit_depends_on_its_recorded_partitions_but_not_on_the_cluster(catalog, registry, monkeypatch, configure):
+    def predictions(cores):
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", str(cores))
+        training_set = training.TrainingSet.prepare(catalog.snapshot(), partitions=3)
+        assert training_set.samples("revenue").rdd.getNumPartitions() == 3
+        return rows_of(training_set.predictions(*training.train_pairs(training_set, registry, [("rf", "revenue")])))
+
+    assert predictions(cores=1) == predictions(cores=16)
+    assert registry.latest().first().parameters["partitions"] == "3"
+
+
 def test_a_boosting_step_corrects_the_learning_rates_share_of_the_error(spark):
     corners = spark.range(4).selectExpr("array(id % 2, id DIV 2) AS x", "100D * (id % 2) + 2 * (id DIV 2) AS label")
     corners = corners.withColumn("features", array_to_vector("x"))
@@ -116,6 +132,50 @@ def test_fitted_scaling_recovers_a_linear_label(catalog, registry):
     assert [row.prediction for row in scored] == pytest.approx([row.actual for row in scored], rel=1e-4)
 
 
+def test_an_unstored_movie_is_forecast_like_a_stored_one_with_its_features(spark, catalog, registry, tmp_path):
+    twin = {"title": "Twin", "budget": 4e6, "release_date": "2015-06-01", "revenue": 1, "genres": ids(5, 5, 6)}
+    log = [page(1, date(2026, 1, 1), 4, 200, 201, 202), answer(2, "movie", 200, twin)]
+    log += [answer(3, "movie", 201, {"budget": 6e4}), answer(4, "movie", 202, {"budget": 1})]
+    tables = catalog.snapshot()
+    new = forecasts.forecast_new_movies(responses_of(spark, log), tables, registry, str(tmp_path / "forecasts"))
+    stored = forecasts.forecast_records(serving.movie_records(tables).where("movie_id = 4"), tables, registry)
+    assert dict(new.select("movie_id", "indicators").collect()) == {200: ["genre_id_5"], 201: []}
+    figures = ["target", "prediction"]
+    assert rows_of(new.where("movie_id = 200").select(*figures)) == rows_of(stored.select(*figures))
+    assert new.count() == 6 and catalog.snapshot().version == tables.version
+
+
+def test_forecasts_from_stored_values_are_compared_with_fetched_ones(spark, catalog, registry, tmp_path):
+    released = {**TRAINABLE, "release_date": "2026-02-01", "budget": 9e9, "vote_average": None}
+    responses = responses_of(spark, [answer(1, "movie", 99, released), answer(2, "movie", 1, released)])
+    errors = forecasts.verify_forecasts(responses, catalog.snapshot(), registry, str(tmp_path / "checked")).collect()
+    expected = {(99, model, target, released[target]) for model in MODELS for target in ("revenue", "popularity")}
+    assert {(row.movie_id, row.model, row.target, row.actual) for row in errors} == expected
+    served = dict(scoring.forecast_in_production(catalog.snapshot(), registry, "lr").select("target", "prediction").collect())
+    assert all(row.error == served[row.target] - row.actual for row in errors if row.model == "lr")
+    scores = spark.read.parquet(str(tmp_path / "checked" / "scores")).where("test_rmse IS NOT NULL")
+    assert rows_of(scores.where("movies > 0").select("model", "target", "mae")) == sorted(
+        (row.model, row.target, abs(row.error)) for row in errors
+    )
+
+
+def test_errors_by_genre_come_from_test_rows_and_count_a_movie_in_each_of_its_genres(spark, tmp_path):
+    tables = catalog_at(spark, tmp_path, genres=[(5, "Drama")], movie_genres=[(1, 5), (2, 5), (3, 5), (3, 6)]).snapshot()
+    rows = [("revenue", 1, 10.0, "test", 17.0), ("revenue", 2, 20.0, "test", 19.0), ("revenue", 3, 60.0, "train", 0.0)]
+    predictions = local_frame(spark, rows, "target string, movie_id long, label double, split string, prediction double")
+    assert rows_of(errors_by_genre(predictions, tables)) == [
+        ("revenue", 5, "Drama", 3, 30.0, 2, 5.0, 4.0, 3.0),
+        ("revenue", 6, None, 1, 60.0, 0, None, None, None),
+    ]
+
+
+def test_the_genre_error_query_measures_the_boosted_models_predictions(spark, catalog):
+    fitted = model_queries.train_boosted(spark, catalog.root.location).where("target = 'revenue' AND movie_id % 3 = 1")
+    expected = fitted.selectExpr("count(*)", "avg(label)", "avg(if(split = 'test', prediction - label, NULL))").first()
+    report = model_queries.prediction_error_by_genre(spark, catalog.root.location).where("target = 'revenue'").first()
+    assert (report.movies, report.mean_label, report.bias) == pytest.approx(tuple(expected))
+
+
 def test_calls_get_the_same_single_answer_in_bulk_and_from_a_restarted_stream(spark, catalog, registry, tmp_path):
     # The calls are made up for the test.
     asked = [("FILM 1", "revenue", None), ("", "revenue", "xgb"), ("sequel", "popularity", "lr")]
@@ -155,6 +215,16 @@ def test_tuning_saves_the_draw_that_cross_validates_best(catalog, registry, monk
     assert registry.load("rf", "revenue").regressor.getNumTrees == best.trees
 
 
+def test_tuning_the_boosted_model_prefers_the_trees_that_can_follow_the_label(spark, catalog, monkeypatch):
+    # Revenue rises steadily with the budget, which a single stump follows worst.
+    space = {"rounds": (1,), "max_depth": (1, 3, 4), "row_share": (1.0,), "feature_share": (1.0,)}
+    monkeypatch.setitem(tuning.SEARCH_SPACES, "xgb", space)
+    worst, *others = model_queries.tune_boosted(spark, catalog.root.location).orderBy("cv_r2").collect()
+    (best,) = (draw for draw in others if draw.best)
+    assert worst.max_depth == 1 and worst.train_r2 is None
+    assert best.cv_r2 == others[-1].cv_r2 and best.train_r2 > 0.95
+
+
 def test_the_weekly_chain_retries_twice_and_then_trains_nothing(spark, catalog, registry, monkeypatch):
     attempts = []
 
@@ -173,6 +243,39 @@ def test_only_one_weekly_chain_runs_at_a_time(spark, catalog, registry):
         weekly.refresh_and_retrain(responses_of(spark, []), catalog, registry)
 
 
+@pytest.mark.parametrize("stalls_in", ["refresh_catalog", "train_pairs"])
+def test_a_weekly_chain_that_loses_its_lease_commits_nothing_more(spark, catalog, registry, monkeypatch, stalls_in):
+    leases, step = catalog.root.child("weekly/leases"), getattr(weekly, stalls_in)
+
+    def overtaken(*arguments, **options):
+        leases.publish_text(f"{int(leases.names()[-1]) + 1:09d}", "inf")
+        return step(*arguments, **options)
+
+    monkeypatch.setattr(weekly, stalls_in, overtaken)
+    with pytest.raises(AlreadyRunning):
+        weekly.refresh_and_retrain(responses_of(spark, [answer(1, "movie", 1, {})]), catalog, registry)
+    assert catalog.snapshot().version == (stalls_in == "train_pairs") and not registry.pairs()
+
+
+def test_an_unfinished_weekly_run_is_resumed_in_any_week_and_a_finished_one_is_not(spark, catalog, registry, monkeypatch):
+    stages = []
+
+    def train(_, __, pairs):
+        stages.append(pairs[0][0])
+        if stages == ["refresh", "lr", "rf"]:
+            raise Stopped
+
+    monkeypatch.setattr(weekly, "refresh_catalog", lambda *_, **__: stages.append("refresh"))
+    monkeypatch.setattr(weekly, "train_pairs", train)
+    monkeypatch.setattr(weekly.TrainingSet, "prepare", lambda *_: None)
+    with pytest.raises(Stopped):
+        weekly.refresh_and_retrain(responses_of(spark, []), catalog, registry)
+    monkeypatch.setattr(weekly, "datetime", SimpleNamespace(now=lambda zone: datetime.now(zone) + timedelta(weeks=1)))
+    for _ in range(2):
+        weekly.refresh_and_retrain(responses_of(spark, []), catalog, registry)
+    assert stages[3:] == ["rf", "xgb", *weekly.STAGES]
+
+
 def test_a_restarted_weekly_chain_continues_with_the_unfinished_stage(spark, catalog, registry, monkeypatch):
     def stop_before_forests(training_set, registry, pairs):
         if pairs[0][0] == "rf":

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelworks.operators import graph, products, skew
 from reelworks.operators.ranks import exact_median, exact_quantile
-from reelworks.operators.substrings import join_containing
+from reelworks.operators.substrings import GramIndex
 from reelworks.operators.versions import versions
 from reelworks.sources.frames import local_frame
 from tests.support import rows_of
@@ -65,13 +65,22 @@ def test_every_search_finds_exactly_the_texts_that_contain_its_parts(spark):
         return text[start : start + rng.choice([1, 2, 3, 5, 7, 11, 13, 20])]
 
     searches = [[""], ["z"], ["a" * 41], *([piece() for _ in range(rng.randint(1, 3))] for _ in range(300))]
-    matched = join_containing(
-        local_frame(spark, enumerate(texts), "text_id int, text string"),
-        local_frame(spark, [(parts,) for parts in searches], "parts array<string>"),
-    )
+    indexed = local_frame(spark, enumerate(texts), "text_id int, text string").withColumn("weight", F.lit(2))
+    asked = local_frame(spark, [(parts,) for parts in searches], "parts array<string>")
     expected = {(tuple(s), key) for s in searches for key, text in enumerate(texts) if all(part in text for part in s)}
+    matched = GramIndex(indexed).matches(asked)
     assert sorted((tuple(row.parts), row.text_id) for row in matched.collect()) == sorted(expected)
 
+    by_search = {parts: [key for _, key in pairs] for parts, pairs in groupby(sorted(expected), lambda pair: pair[0])}
+    summary = sorted((tuple(parts), *rest) for parts, *rest in GramIndex(indexed, asked).summarize(asked).collect())
+    assert summary == [(parts, 2 * len(keys), keys[0]) for parts, keys in by_search.items()]
+
+
+def test_a_one_letter_search_is_answered_without_pairs(spark, monkeypatch):
+    index = GramIndex(spark.range(100).selectExpr("id AS text_id", "'a' || id AS text", "1 AS weight"))
+    monkeypatch.setattr(index, "_holders", index._holders.limit(0))
+    assert index.summarize(local_frame(spark, [(["a"],)], "parts array<string>")).collect() == [(["a"], 100, 0)]
+
 
 def test_combinations_are_the_same_when_large_keys_are_cut_into_tiles(spark, monkeypatch):
     monkeypatch.setattr(products, "ROWS_PER_TILE", 2)
@@ -103,6 +112,24 @@ def test_the_pairs_of_a_huge_team_are_never_built(spark):
     assert products.repeated_pairs(members(0), members(50_000)).count() == 100_000
 
 
+def test_each_of_several_huge_teams_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(products, "ROWS_PER_TILE", 100)
+    tasks_per_team, combinations = {}, products.combinations
+
+    def watched(*arguments):
+        pairs = combinations(*arguments)
+        placed = pairs.withColumn("task", F.spark_partition_id())
+        tasks_per_team.update(placed.groupBy("team").agg(F.count_distinct("task")).collect())
+        return pairs
+
+    def members(first):
+        return spark.range(60).selectExpr(f"id + {first} AS member", "explode(array(1L, 2L, 3L)) AS team")
+
+    monkeypatch.setattr(products, "combinations", watched)
+    assert products.repeated_pairs(members(0), members(60)).count() == 3 * 60 * 60
+    assert len(tasks_per_team) == 2 and min(tasks_per_team.values()) > 4
+
+
 @pytest.fixture(scope="module")
 def network():
     """A crowd with a busy member and a large team, a chain that hangs off it, a long separate chain and a loner."""

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from reelworks.plans import extract
+from reelworks.plans import extract, landing, serving
 from reelworks.queries import catalog, features, responses
 from reelworks.queries.dataset import Dataset
 from reelworks.schema import PEOPLE
 from reelworks.scratch import as_lookup, materialize
+from reelworks.sources.responses import ParsedResponses, parse_bodies
 from tests.support import plan_of
 
 
@@ -34,6 +35,26 @@ def test_credits_are_reduced_to_one_per_movie_before_their_only_shuffle(spark, d
     assert "EqualTo(entity,credits)" in plan
 
 
+def test_compaction_reduces_bodies_to_one_per_id_before_they_are_shuffled(spark, data_dir):
+    plan = plan_of(landing.current_answers(Dataset(spark, data_dir).responses))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and "body#" not in "".join(shuffled) and "partial_max_by" in plan
+
+
+def test_one_scan_parses_the_log_for_rows_and_rejects_alike(spark, data_dir):
+    log = Dataset(spark, data_dir).responses.log
+    assert re.findall("FileScan|Exchange", plan_of(parse_bodies(log), "simple")) == ["FileScan"]
+    parsed = ParsedResponses.of(log)
+    assert not any("from_json" in plan_of(rows) for rows in (parsed.bad(), extract.current_rows(parsed, PEOPLE)))
+
+
+def test_a_built_title_index_is_asked_without_cutting_the_titles_up_again(spark, data_dir, monkeypatch):
+    data = Dataset(spark, data_dir)
+    index = serving.index_titles(data.movies)
+    monkeypatch.delattr("reelworks.operators.substrings._text_grams")
+    assert "Generate" not in plan_of(serving.resolve_titles(data.calls, index))
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir):
     assert "TakeOrderedAndProject" in plan_of(catalog.in_production_top10(spark, data_dir))
     for query in (features.top50_link_ids, responses.weekly_popularity_risers):
