@@ -1,4 +1,4 @@
-"""Sparse logistic regression on the words of texts and a few numeric inputs."""
+"""Logistic regression on the most telling words of texts and a few numeric inputs."""
 
 from __future__ import annotations
 
@@ -13,7 +13,9 @@ from reelworks.llm.arrays import Words
 # Letters and digits form words, and so do runs of ASCII punctuation, such as "!!". Other signs only separate.
 _KINDS = bytes(0 if byte <= 32 else 1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256))
 _OTHER_SIGNS = r"[^\p{L}\p{M}\p{N}\x00-\x7F]"
-_SWEEPS = 25
+_SWEEPS = 40
+# A word counts if its log-likelihood ratio reaches this share of what the luckiest of all words would get by chance.
+_SIGNIFICANCE = 0.65
 
 
 def word_features(texts: pa.Array) -> pa.ListArray:
@@ -41,29 +43,30 @@ class LinearModel:
     def fit(
         cls, features: pa.ListArray, inputs: np.ndarray, labels: np.ndarray, max_words: int, penalty: float
     ) -> LinearModel:
-        """Coordinate descent with an L1 ``penalty``, over the ``max_words`` words that tell most about the label."""
+        """Coordinate descent over at most ``max_words`` words.
+
+        The ``penalty`` is on squared weights, so words that occur together share the credit, and each also works alone.
+        """
         words = _telling_words(features, labels, max_words)
         rows, numbers = _occurrences(features, words)
         rows_by_word = np.split(rows[np.argsort(numbers, kind="stable")], np.cumsum(np.bincount(numbers)))[:-1]
         everywhere = slice(None)
-        columns = [(everywhere, 1.0), *((everywhere, values) for values in inputs.T), *((at, 1.0) for at in rows_by_word)]
+        columns = [(everywhere, values) for values in (1.0, *inputs.T)] + [(at, 1.0) for at in rows_by_word]
 
         weights = np.zeros(len(columns))
         weights[0] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
         margins = np.full(len(labels), weights[0])
         for _ in range(_SWEEPS):
             for number, (at, values) in enumerate(columns):
-                chances = sigmoid(margins[at])
-                curvature = (chances * (1 - chances) * values**2).sum() + 1e-6
-                newton = weights[number] - ((chances - labels[at]) * values).sum() / curvature
-                shrunk = np.sign(newton) * max(abs(newton) - (penalty if number else 0) / curvature, 0)
-                step = min(max(shrunk - weights[number], -1), 1)
-                if step:
-                    weights[number] += step
-                    margins[at] += step * values
+                chances, ridge = sigmoid(margins[at]), penalty if number else 1e-6
+                slope = ((chances - labels[at]) * values).sum() + ridge * weights[number]
+                curvature = (chances * (1 - chances) * values**2).sum() + ridge
+                step = min(max(-slope / curvature, -1), 1)
+                weights[number] += step
+                margins[at] += step * values
 
         (bias,), input_weights, word_weights = np.split(weights, [1, 1 + inputs.shape[1]])
-        return cls(words[word_weights != 0], word_weights[word_weights != 0], input_weights, float(bias))
+        return cls(words, word_weights, input_weights, float(bias))
 
     def margins(self, features: pa.ListArray, inputs: np.ndarray) -> np.ndarray:
         """The log-odds of the label."""
@@ -80,12 +83,24 @@ def _occurrences(features: pa.ListArray, words: np.ndarray) -> tuple[np.ndarray,
 
 
 def _telling_words(features: pa.ListArray, labels: np.ndarray, count: int) -> np.ndarray:
-    """The words in at least two texts with the greatest chi-squared statistic, best first."""
+    """The words that come with the label more often than chance explains, by a likelihood-ratio test; best first.
+
+    Words that speak against the label are left out, so that padding a text with harmless ones does not clear it.
+    """
     overall = pc.value_counts(features.flatten())
     words, holders = (column.to_numpy() for column in overall.filter(pc.greater(overall.field(1), 1)).flatten())
     if not len(words):
         return words
     among_positive = pc.index_in(features.filter(labels > 0).flatten(), value_set=pa.array(words))
     positive = np.bincount(among_positive.drop_null().to_numpy(), minlength=len(words))
-    surprise = (positive - holders * labels.mean()) ** 2 / (holders * (len(labels) + 1 - holders))
-    return words[np.lexsort((words, -surprise))[:count]]
+    with_word = _log_likelihood(positive, holders)
+    without_word = _log_likelihood(labels.sum() - positive, len(labels) - holders)
+    gains = with_word + without_word - _log_likelihood(labels.sum(), len(labels))
+    gains[positive <= holders * labels.mean()] = 0
+    best = np.lexsort((words, -gains))[:count]
+    return words[best[gains[best] > _SIGNIFICANCE * np.log(len(words))]]
+
+
+def _log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """Of so many hits in so many trials, at the rate that fits them best."""
+    return sum(part * np.log(np.maximum(part, 1) / np.maximum(trials, 1)) for part in (hits, trials - hits))

@@ -100,19 +100,20 @@ def best_threshold(margins: np.ndarray, truth: np.ndarray) -> float:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], settings: ChainSettings) -> DataFrame:
-    """One row per sampled ``doc_id``, with its ``features``, its ``labels`` (-1 for unknown) and its ``fold``.
-
-    Folds go by the words, so a copy of a held-out text is held out too.
-    """
-    verdicts = F.array(*(F.coalesce(F.max((F.col(name).cast("int") > 0).cast("int")), F.lit(-1)) for name in categories))
-    per_document = materialize(labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(verdicts.alias("labels")))
-    labelled = docs.select("doc_id", "text").join(
-        F.broadcast(bounded_sample(per_document, settings.max_training_rows)), "doc_id"
-    )
+    """The sampled texts, copies counting once: a ``doc_id``, ``features``, ``labels`` (-1 for unknown) and ``fold``."""
+    verdicts = (F.coalesce(F.max(F.col(name).cast("boolean")).cast("int"), F.lit(-1)) for name in categories)
+    per_document = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.array(*verdicts).alias("labels"))
+    sampled = bounded_sample(materialize(per_document), settings.max_training_rows)
     features = text_function(docs.sparkSession, word_features, "array<int>")(F.col("text"))
-    examples = labelled.select("doc_id", "labels", features.alias("features"))
-    examples = examples.groupBy("doc_id", "labels").agg(F.max("features").alias("features"))
-    return materialize(examples.withColumn("fold", F.pmod(F.hash("features"), F.lit(settings.folds))))
+    return materialize(
+        docs.select("doc_id", "text")
+        .join(F.broadcast(sampled), "doc_id")
+        .groupBy("doc_id", "labels")
+        .agg(F.max(features).alias("features"))
+        .groupBy("features", "labels")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .withColumn("fold", F.pmod(F.hash("features"), F.lit(settings.folds)))
+    )
 
 
 def _fit_folds(
