@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
 # Before any data, rules are believed to pass nearly all good documents and to catch half of the bad ones. The belief
-# counts like this share of the corpus, so that a corpus without junk is not split into two classes regardless.
+# counts like the square root of the corpus: too little to bias estimates, enough not to take noise for a class of junk.
 _BELIEF_ON_GOOD, _BELIEF_ON_BAD, _BELIEF_GOOD_SHARE = 0.98, 0.5, 0.8
-_BELIEF_WEIGHT = 0.02
 _MOST_ITERATIONS = 200
 _TOLERANCE = 1e-7
 
@@ -65,7 +64,7 @@ class LabelModel:
         total = sum(count for _, count in patterns)
         good = [(votes, count * self.probability(votes)) for votes, count in patterns]
         bad = [(votes, count - share) for (votes, count), (_, share) in zip(patterns, good, strict=True)]
-        belief_count = 2 + _BELIEF_WEIGHT * total
+        belief_count = 2 + math.sqrt(total)
 
         def rate(hits: float, trials: float, belief: float) -> float:
             return (hits + belief * belief_count) / (trials + belief_count)
