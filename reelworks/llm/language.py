@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _FITTING_TASKS = 12
+# The regression value of "none of these languages". It outweighs the others only if next to no gram of a text is known.
+_UNKNOWN_VALUE = 0.005
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,8 @@ class LanguageModel:
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and ``score``, that language's share of the positive regression values, from ``text`` only.
 
-        A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned. Ties
-        go to the first language in code point order. Every row is returned.
+        A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned. One
+        in an unknown script scores near 0. Ties go to the first language in code point order. Every row is returned.
         """
         predict = text_function(docs.sparkSession, self._predict, "language string, score double")
         predicted = wrap(docs, predict(F.col("text")).alias("guess"))
@@ -73,16 +75,22 @@ class LanguageModel:
         labels, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         readable = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         if self.languages and readable.any():
-            known = (block.known(self.vocabulary) for block in Spectra.blocks(texts.filter(readable), self.longest_gram))
+            blocks = Spectra.blocks(texts.filter(readable), self.longest_gram)
+            known = (block.known(self.vocabulary) for block in blocks)
             values = np.concatenate([vectors @ self.weights[places] for vectors, places in known], dtype=np.float64)
             positive = np.maximum(values, 0)
             labels[readable] = np.array(self.languages, object)[values.argmax(axis=1)]
-            scores[readable] = positive.max(axis=1) / np.maximum(positive.sum(axis=1), np.finfo(float).tiny)
+            scores[readable] = positive.max(axis=1) / (positive.sum(axis=1) + _UNKNOWN_VALUE)
         return pa.StructArray.from_arrays([pa.array(labels, pa.string()), pa.array(scores)], ["language", "score"])
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, whose language is determined with a score of at least ``min_score``."""
+    """The rows, unchanged, whose language is determined with a score of at least ``min_score``.
+
+    A model that learned no language cannot judge, and rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     identified = model.identify(wrap(docs, F.col("text")))
     return unwrap(identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))
 

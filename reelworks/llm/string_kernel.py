@@ -36,7 +36,19 @@ class Spectra:
         """Whole texts in lower case, each between two spaces so that its first and last word look like any other."""
         lowered = pc.utf8_lower(texts.fill_null(""))
         for part in text_chunks(lowered, _BLOCK_BYTES, _BLOCK_BYTES // _BLOCK_TEXTS):
-            yield cls._of([f" {text} " for text in lowered[part].to_pylist()], longest)
+            block = [f" {text} " for text in lowered[part].to_pylist()]
+            if block and len(block[0]) > _BLOCK_BYTES:
+                yield cls._of_long_text(block.pop(0), longest)
+            if block:
+                yield cls._of(block, longest)
+
+    @classmethod
+    def _of_long_text(cls, text: str, longest: int) -> Spectra:
+        seen = np.zeros(BUCKETS, bool)
+        for start in range(0, len(text), _BLOCK_BYTES):
+            seen[cls._of([text[start : start + _BLOCK_BYTES + longest - 1]], longest).grams] = True
+        grams = np.flatnonzero(seen).astype(np.int32)
+        return cls(grams, np.ones((1, len(grams)), bool))
 
     @classmethod
     def _of(cls, texts: list[str], longest: int) -> Spectra:
