@@ -33,7 +33,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     identity = F.struct("message_id", F.xxhash64("role", "text", F.isnull("role")).alias("checksum")).alias("node")
     parsed = messages.select(identity, "role", _levels(F.coalesce(F.col("text"), F.lit(""))).alias("levels"))
-    parents = materialize(_trace_quotes(_passages(parsed)))
+    parents = materialize(_trace_quotes(materialize(_passages(parsed))))
     places = _chain_places(parents.groupBy("parent").agg(F.min("node").alias("node")))
 
     own_texts = parsed.select("node", "role", F.col("levels")[0]["text"].alias("text")).distinct()
