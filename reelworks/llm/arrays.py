@@ -51,7 +51,7 @@ def binary_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts. Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has those from ``bounds[t]``."""
+    """The words of several texts. Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` begins at ``bounds[t]``."""
 
     data: np.ndarray
     text_bounds: np.ndarray

@@ -63,7 +63,7 @@ def text_chunks(texts: pa.Array, size: int = _CHUNK_BYTES, least_per_text: int =
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches that are sorted by the integer column ``key`` at the first change of key after every ``rows`` rows."""
+    """Cut batches that are sorted by an integer ``key`` at the first change of key after every ``rows`` rows."""
     pending = None
     for batch in batches:
         pending = batch if pending is None else pa.concat_batches([pending, batch])

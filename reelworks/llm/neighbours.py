@@ -30,14 +30,16 @@ _QUERIES_PER_PRODUCT = 256
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """``rows`` are a written table of ``vec_id``, ``embedding`` and ``partition``; ``sizes`` counts them by partition."""
+    """``rows`` is a written table of ``vec_id``, ``embedding`` and ``partition``; ``sizes`` counts each partition."""
 
     rows: DataFrame
     router: Router
     sizes: np.ndarray
 
     @classmethod
-    def build(cls, vectors: DataFrame, max_training_rows: int = 10_000, partitions: int | None = None) -> PartitionIndex:
+    def build(
+        cls, vectors: DataFrame, max_training_rows: int = 10_000, partitions: int | None = None
+    ) -> PartitionIndex:
         """Index all rows of ``vec_id`` and ``embedding``, with a router fitted on at most ``max_training_rows``.
 
         By default there are half as many partitions as the square root of the rows, as far as the sample can teach
@@ -77,7 +79,7 @@ class PartitionIndex:
         return np.cumsum(np.bincount(found_at, minlength=len(self.sizes))) / len(found_at)
 
     def search(self, queries: DataFrame, probes: int, k: int = 10, tile_rows: int = 8192) -> DataFrame:
-        """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact distance, for each query's nearest ``k``.
+        """Each query's nearest ``k``: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact distance.
 
         Queries have the columns of the indexed rows, and the same ones take no part. A query never finds its own id,
         ties go to the smaller id, and an id that is repeated counts once, at its least distance. A query whose probes

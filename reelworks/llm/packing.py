@@ -103,7 +103,7 @@ def assemble(packed: DataFrame) -> DataFrame:
 
 
 def best_fit(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Put each item in turn into the fullest bin with room. Returns its bin, named by the first item, and its offset."""
+    """Put each item in turn into the fullest bin with room. Returns bins, named by their first item, and offsets."""
     bins, offsets = np.empty((2, len(lengths)), np.int64)
     rooms: list[int] = []
     bins_with_room: dict[int, list[int]] = {}

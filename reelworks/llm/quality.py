@@ -25,7 +25,7 @@ _REPEAT_WINDOW = 5
 
 @dataclass(frozen=True)
 class Rule:
-    """A SQL expression over the ``measure`` columns, with the ranges in which it votes. Else, or on null, it abstains."""
+    """A SQL expression over the ``measure`` columns. Outside its two ranges, or on null, the rule abstains."""
 
     name: str
     value: str
@@ -71,8 +71,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
     """The ``measure`` of every row, its ``votes`` and ``quality``, the probability that it is good, and the verdict.
 
     ``base_failed`` marks texts too short or too repetitive to keep whatever the rules say, null and empty ones among
-    them. Any other text is ``kept`` from ``min_probability`` up. Repeated rows all vote and are all returned, ids may be
-    null, and other columns are ignored.
+    them. Any other text is ``kept`` from ``min_probability`` up. Repeated rows all vote and are all returned, ids may
+    be null, and other columns are ignored.
     """
     voted = materialize(measure(docs)).withColumn("votes", F.array(*(rule.vote() for rule in rules)))
     counts = {tuple(votes): count for votes, count in voted.groupBy("votes").count().collect()}

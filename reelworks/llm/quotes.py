@@ -21,7 +21,9 @@ _JUMPS_PER_PASS = 3
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
-    """Each message without its quotes: ``conversation_id``, ``turn``, ``message_id``, ``replies_to``, ``role``, ``text``.
+    """Each message in its conversation, without its quotes.
+
+    The columns are ``conversation_id``, ``turn``, ``message_id``, ``replies_to``, ``role`` and ``text``.
 
     A message replies to the writer of its shallowest quote that can be traced; the rarest, then the longest passage
     decides. The first reply to a message continues its conversation, so every turn answers the one before it. Later
@@ -141,7 +143,8 @@ def _trace_quotes(passages: DataFrame) -> DataFrame:
     latest = F.coalesce(F.max("writer").over(earlier_rows(["passage", "range"], order)), "carried")
     traced = ranged.join(carried, ["passage", "range"]).withColumn("parent", latest)
     evidence = F.struct(-F.col("depth"), -F.col("writers"), "length", "parent")
-    return traced.where("depth > 0 AND parent IS NOT NULL").groupBy("node").agg(F.max(evidence)["parent"].alias("parent"))
+    quotes = traced.where("depth > 0 AND parent IS NOT NULL")
+    return quotes.groupBy("node").agg(F.max(evidence)["parent"].alias("parent"))
 
 
 def _chain_places(steps: DataFrame) -> DataFrame:

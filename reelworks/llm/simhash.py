@@ -88,7 +88,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, max_trie_keys:
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, max_trie_keys: int) -> DataFrame:
-    """Each row's ``KEY``, ``doc_id`` and ``fingerprint``, and the ``leader`` of its group, with the same identifiers."""
+    """Each row's ``KEY``, ``doc_id`` and ``fingerprint``, and the same identifiers of its group's ``leader``."""
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         encoded = texts.fill_null("").cast(pa.binary()).to_pylist()
@@ -102,7 +102,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, max_tr
     linked = link_fingerprints(distinct, max_distance, max_trie_keys)
     leaders = as_lookup(distinct.join(linked, "fingerprint").groupBy("component").agg(F.min("leader").alias("overall")))
     merged = distinct.join(linked.join(leaders, "component"), "fingerprint", "left")
-    return signed.join(as_lookup(merged.selectExpr("fingerprint", "coalesce(overall, leader) AS leader")), "fingerprint")
+    final = as_lookup(merged.selectExpr("fingerprint", "coalesce(overall, leader) AS leader"))
+    return signed.join(final, "fingerprint")
 
 
 def _deal_into_tries(fingerprints: DataFrame, max_distance: int, max_trie_keys: int) -> DataFrame:

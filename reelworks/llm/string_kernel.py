@@ -105,7 +105,7 @@ class Landmarks:
         return sum(block.T @ block for block in self._blocks()) / np.outer(self.norms, self.norms)
 
     def gram_weights(self, coefficients: np.ndarray) -> np.ndarray:
-        """The matrix whose product with unit vectors equals ``kernel(...) @ coefficients``, at a fraction of the cost."""
+        """The matrix whose product with unit vectors equals ``kernel(...) @ coefficients``, at far less cost."""
         scaled = coefficients / self.norms[:, None]
         return np.concatenate([block @ scaled for block in self._blocks()], dtype=np.float32)
 

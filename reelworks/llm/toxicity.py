@@ -77,7 +77,8 @@ class ClassifierChain:
         results = {}
         for number, link in enumerate(self.links):
             margin = F.col("margins")[number]
-            results |= {f"{link.category}_probability": 1 / (1 + F.exp(-margin)), link.category: margin > link.threshold}
+            results[f"{link.category}_probability"] = 1 / (1 + F.exp(-margin))
+            results[link.category] = margin > link.threshold
         return unwrap(wrap(docs, predict(F.col("text")).alias("margins")), **results)
 
     def _margins(self, texts: pa.Array) -> pa.ListArray:
@@ -138,6 +139,7 @@ def _fit_folds(
     # The last copy holds out a fold that does not exist.
     copies = examples.select("doc_id", "features", F.explode(F.lit(list(range(settings.folds + 1)))).alias("held_out"))
     one_per_task = copies.repartitionById(settings.folds + 1, "held_out").groupBy("held_out")
-    for held_out, result in sorted(one_per_task.applyInArrow(fit_without_fold, "held_out long, result binary").collect()):
+    fitted = one_per_task.applyInArrow(fit_without_fold, "held_out bigint, result binary").collect()
+    for held_out, result in sorted(fitted):
         model, margins[folds == held_out] = pickle.loads(result)
     return model, margins

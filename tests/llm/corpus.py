@@ -41,7 +41,7 @@ def odd_rows(first_id: int = 9000) -> list[tuple]:
     """Nulls in every column, empty and very long texts, every kind of white space, a repeated row and a repeated id."""
     rng = random.Random(0)
     twice = (first_id, prose(rng, 60), "en", "web")
-    texts = [None, "", " \t\n\x0b\x0c\r", "one", "Two WORDS", "a b c\x1cd\x85e É 😀", prose(rng, 30_000)]
+    texts = [None, "", " \t\n\x0b\x0c\r", "one", "Two WORDS", "a\xa0b c\x1cd\x85e É 😀", prose(rng, 30_000)]
     rows = [(first_id + number, text, "en", "web") for number, text in enumerate(texts, start=1)]
     return [*rows, twice, twice, (first_id, prose(rng, 50), None, None), (None, prose(rng, 40), "en", ""), (None,) * 4]
 

@@ -23,7 +23,8 @@ def test_the_kernel_counts_shared_grams_of_every_length_once():
     expected = np.array([[len(one & other) / math.sqrt(len(one) * len(other)) for other in sets[:3]] for one in sets])
     (spectra,) = Spectra.blocks(pa.array(texts), 3)
     landmarks = Landmarks.of([spectra.grams[present] for present in spectra.present[:3]])
-    assert landmarks.kernel(spectra) == pytest.approx(expected) and landmarks.own_kernel() == pytest.approx(expected[:3])
+    assert landmarks.kernel(spectra) == pytest.approx(expected)
+    assert landmarks.own_kernel() == pytest.approx(expected[:3])
 
     coefficients, (vectors, places) = np.arange(6.0).reshape(3, 2), spectra.known(landmarks.vocabulary)
     assert vectors @ landmarks.gram_weights(coefficients)[places] == pytest.approx(expected @ coefficients)

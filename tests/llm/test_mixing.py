@@ -39,7 +39,7 @@ def expected_targets(sizes):
 
 def test_every_source_meets_its_target_to_the_word_however_the_rows_are_stored(spark, configure):
     rng = random.Random(1)
-    sources = ["hot"] * 8 + ["Z", "a", "é", "😀", "￿", None]
+    sources = ["hot"] * 8 + ["Z", "a", "é", "😀", "\uffff", None]
     rows = [(n, prose(rng, rng.randint(0, 300)), "en", rng.choice(sources)) for n in range(400)]
     rows += [*odd_rows(), (-1, "", "en", "wordless")]
     sizes = Counter()
@@ -63,8 +63,9 @@ def test_every_source_meets_its_target_to_the_word_however_the_rows_are_stored(s
 
 
 def test_the_mix_repeats_whole_epochs_and_cuts_one_document_after_a_word(spark):
-    docs = documents(spark, [(1, " a b\n c  d", "en", "twice"), (2, "e f g h", "en", "unweighted"), (3, None, "en", "twice")])
-    mixed = mix(docs, weights_of(spark, twice=1.0, absent=9.0), Budget(share=11 / 8, max_epochs=3))
+    rows = [(1, " a b\n c  d", "en", "books"), (2, "e f g h", "en", "unweighted"), (3, None, "en", "books")]
+    docs = documents(spark, rows)
+    mixed = mix(docs, weights_of(spark, books=1.0, absent=9.0), Budget(share=11 / 8, max_epochs=3))
     assert mixed.columns == [*docs.columns, "epoch"]
     assert sorted(mixed.select("epoch", "text").collect()) == [(0, " a b\n c  d"), (1, " a b\n c  d"), (2, " a b\n c")]
 

@@ -62,7 +62,8 @@ def test_verdicts_agree_with_labels_that_the_rules_never_saw(spark, data_dir):
     labels = queries.read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 1 AS good")
     compared = queries.judge_documents(spark, data_dir).where("NOT base_failed").join(labels, "doc_id")
     outcomes = Counter(map(tuple, compared.select("good", "kept").collect()))
-    assert outcomes[True, False] <= 0.01 * outcomes[True, True] and outcomes[False, True] <= 0.1 * outcomes[False, False]
+    assert outcomes[True, False] <= 0.01 * outcomes[True, True]
+    assert outcomes[False, True] <= 0.1 * outcomes[False, False]
 
 
 def test_measuring_needs_neither_python_nor_a_shuffle(spark, data_dir):

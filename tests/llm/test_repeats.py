@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,7 @@ def test_matching_statistics_equal_those_found_by_counting():
     queried = np.concatenate([symbols, rng.choices(range(1, 6), k=50), [SEPARATOR]])
     ends = np.arange(1, len(queried))
     for at_least in (1, 2, 5):
-        expected = [sum(runs[tuple(queried[start:end])] >= at_least for start in range(max(end - 20, 0), end)) for end in ends]
+        expected = [sum(runs[tuple(queried[start:end])] >= at_least for start in range(end)[-20:]) for end in ends]
         assert FMIndex(symbols, doubled).matching_statistics(queried, ends, at_least, limit=20).tolist() == expected
 
 
@@ -58,7 +59,7 @@ def test_every_window_is_in_one_passage_and_equal_windows_share_their_anchor():
     texts, anchors = tangled_texts(random.Random(2), 35), {}
     passages = Passages.of(Words.of(pa.array(texts)), 35)
     covered = []
-    for text, offset, count, anchor in zip(passages.text, passages.offset, passages.windows, passages.anchor, strict=True):
+    for text, offset, count, anchor, _ in zip(*astuple(passages), strict=True):
         for at in range(offset, offset + count):
             covered.append((text, at))
             assert anchors.setdefault(tuple(texts[text].split()[at : at + 35]), anchor) == anchor

@@ -57,7 +57,8 @@ def keys():
     chain = [2**64 - 1]
     for step in range(100):
         chain.append(flipped(chain[-1], 3 if step % 30 else 4))
-    return sorted({*chain, *(flipped(0, rng.randint(0, 5)) for _ in range(300)), *(rng.getrandbits(64) for _ in range(300))})
+    cloud = [flipped(0, rng.randint(0, 5)) for _ in range(300)]
+    return sorted({*chain, *cloud, *(rng.getrandbits(64) for _ in range(300))})
 
 
 @pytest.mark.parametrize("budget", [0, 3, 7])

@@ -11,7 +11,7 @@ from reelworks.llm import tokens
 from reelworks.llm.tokens import Vocabulary
 from tests.llm.corpus import odd_rows, token_ids
 
-PIECES = [*" \n\t\r\x0b\x1c\x85\xa0 　'.,1aséà中😀\0", "'ll", "the", "<|endoftext|>"]
+PIECES = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.,1aséà中😀\0", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join) | st.text())
 
 
