@@ -1,24 +1,29 @@
 """From raw documents to packed token sequences.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. All but the last
-return the columns they were given. Null texts go in the first stage and repeated rows in the second; a null id, language
-or source is carried along, and an empty table gives an empty result.
+return the columns they were given. Null texts go in the first stage and repeated rows in the second; a null id,
+language or source is carried along, and an empty table gives an empty result.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <new output folder>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.llm.columns import unwrap, wrap
 from reelworks.llm.language import LanguageModel, keep_identified
 from reelworks.llm.mixing import cycled_weights, mix
-from reelworks.llm.packing import cut_pieces, pack
+from reelworks.llm.packing import assemble, cut_pieces, pack
 from reelworks.llm.queries import read_table
 from reelworks.llm.repeats import remove_repeats
 from reelworks.llm.simhash import drop_near_duplicates
 from reelworks.llm.tokens import Vocabulary
 from reelworks.scratch import scratch_path, scratch_scope, short_lived_shuffles, write_table
+from reelworks.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +79,11 @@ def _with_new_text(edited: DataFrame) -> DataFrame:
         length = F.length("text").cast(row["n_chars"].dataType)
         changes["n_chars"] = F.when(F.col("text") != F.col("row.text"), length).otherwise(F.col("row.n_chars"))
     return unwrap(edited, **changes)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into packed token sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a location that does not exist yet")
+    args = parser.parse_args()
+    assemble(run(build_session(), args.data_dir)).write.parquet(args.output)
