@@ -115,7 +115,7 @@ class FeatureSpace:
 
     def decode(self) -> Column:
         """``features``: the column ``code`` as a dense array of finite 32-bit floats."""
-        languages = f"transform(array_repeat(0, {len(self.languages)}), (_, number) -> float(code.language_no = number))"
+        languages = f"transform(array_repeat(0, {len(self.languages)}), (_, n) -> float(code.language_no = n))"
         flags = (
             f"float(getbit(code.{link.kind}_bits, {bit}))"
             for link in LINKS
@@ -135,7 +135,7 @@ class FeatureSpace:
         return F.concat(F.array_compact(F.array(F.get(languages, "code.language_no"))), *linked).alias("indicators")
 
     def assemble(self, coded: DataFrame) -> DataFrame:
-        """Add ``features``, the values of ``decode`` as a Spark ML vector. It is sparse, however many languages occur."""
+        """Add ``features``, the values of ``decode`` as a Spark ML vector. It is sparse, so languages cost nothing."""
         indicator_names = self.names[len(NUMERIC_FEATURES) :]
         if not indicator_names:
             return coded.withColumn("features", array_to_vector(F.expr(_NUMBERS)))

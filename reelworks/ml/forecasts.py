@@ -55,7 +55,7 @@ def forecast_new_movies(
     model: str = DEFAULT_MODEL,
     targets: Iterable[str] = TARGETS,
 ) -> DataFrame:
-    """Write to a new location the forecasts for the movies that the next ingest would add, from their latest answers."""
+    """Forecast the movies that the next ingest would add from their latest answers, into a new location."""
     with scratch_scope(tables.spark):
         new = NewMovies(responses, tables.keys(MOVIES), years, RECORD_COLUMNS[1:])
         records = materialize(with_id_lists(new.kept, new.links()))
@@ -66,7 +66,7 @@ def verify_forecasts(responses: Responses, tables: Snapshot, registry: ModelRegi
     """Compare all models' forecasts for the movies stored as in production with the figures fetched after release.
 
     Forecasts use stored values only. The comparisons, one per movie, model and target with a fetched value, are written
-    to ``<location>/errors`` and returned. ``<location>/scores`` gets each model's scores on them beside its test scores.
+    to ``<location>/errors`` and returned. ``<location>/scores`` gets each model's scores beside its test scores.
     """
     models = load_or_train(tables, registry)
     with scratch_scope(tables.spark):

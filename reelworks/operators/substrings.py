@@ -12,7 +12,7 @@ from reelworks.scratch import as_lookup, fits_broadcast, materialize
 # Wide grams keep a search selective however many texts there are. Width 0 is for the empty string, which any text has.
 GRAM_WIDTHS = (0, 1, 2, 3, 4, 6, 8, 12, 16)
 
-_IS_ONE_GRAM = f"size(parts) = 1 AND length(parts[0]) IN {GRAM_WIDTHS}"
+_IS_ONE_GRAM = f"size(parts) = 1 AND length(get(parts, 0)) IN {GRAM_WIDTHS}"
 
 
 class GramIndex:
@@ -34,7 +34,7 @@ class GramIndex:
         A search that is a single gram, as the short ones with the most matches are, is answered by that gram's totals.
         """
         distinct = searches.select("parts").distinct()
-        direct = distinct.where(_IS_ONE_GRAM).withColumn("gram", F.col("parts")[0]).join(self._totals, "gram")
+        direct = distinct.where(_IS_ONE_GRAM).withColumn("gram", F.get("parts", 0)).join(self._totals, "gram")
         compared = self.matches(distinct.where(f"NOT ({_IS_ONE_GRAM})")).groupBy("parts").agg(*_summary())
         return direct.select(*compared.columns).union(compared)
 

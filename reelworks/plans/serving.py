@@ -78,7 +78,7 @@ def resolve_titles(requests: DataFrame, titles: GramIndex) -> DataFrame:
 
 def movie_records(tables: Snapshot, among: DataFrame | None = None) -> DataFrame:
     """Each movie, or each one ``among`` some ids, with the sorted ids of its genres, people, keywords and companies."""
-    movies, links = tables.read(MOVIES).select(*RECORD_COLUMNS), stored_links(tables)
+    movies, links = tables.read(MOVIES), stored_links(tables)
     if among is not None:
         movies, links = (rows.join(among, "movie_id", "left_semi") for rows in (movies, links))
     return with_id_lists(movies, links)
@@ -90,7 +90,7 @@ def with_id_lists(movies: DataFrame, links: DataFrame) -> DataFrame:
         *(F.expr(f"collect_set(ref_id) FILTER (WHERE kind = '{kind}') AS {name}") for name, kind in ID_LISTS.items())
     )
     ordered = (f"coalesce(sort_array({name}), array()) AS {name}" for name in ID_LISTS)
-    return movies.join(lists, "movie_id", "left").selectExpr(*RECORD_COLUMNS, *ordered)
+    return movies.select(*RECORD_COLUMNS).join(lists, "movie_id", "left").selectExpr(*RECORD_COLUMNS, *ordered)
 
 
 def look_up_title(tables: Snapshot, text: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelworks.sources.folder import Folder
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,\n]*+)'
@@ -60,7 +60,7 @@ def split_fields(record: Column) -> Column:
 def field_text(field: str) -> str:
     """SQL for the text of one of the ``split_fields``; null if it is empty."""
     unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {unquoted} ELSE {field} END"""
+    return f"""if({field} IN ('', '""'), NULL, if(startswith({field}, '"'), {unquoted}, {field}))"""
 
 
 def read_records(spark: SparkSession, locations: list[str], line_end: str) -> DataFrame:

@@ -139,11 +139,10 @@ class ParsedResponses(Responses):
 
 
 def parse_bodies(log: DataFrame) -> DataFrame:
-    """The log with ``reason`` and one struct per entity, of which a row fills its own. Only bad rows keep their body."""
+    """The log with ``reason`` and a struct per entity, of which a row fills its own. Only bad rows keep a body."""
     schemas = {entity: {"success": "boolean", **_json_types(entity, fields)} for entity, fields in PAYLOADS.items()}
-    parsed = log.selectExpr(
-        "*", *(f"if(entity = '{name}', {json_object('body', schema)}, NULL) AS {name}" for name, schema in schemas.items())
-    )
+    structs = (f"if(entity = '{name}', {json_object('body', schemas[name])}, NULL) AS {name}" for name in PAYLOADS)
+    parsed = log.selectExpr("*", *structs)
     own = " ".join(f"WHEN '{entity}' THEN nvl2({entity}, struct({entity}.success), NULL)" for entity in PAYLOADS)
     payload = F.expr(f"CASE entity {own} ELSE {json_object('body', {'success': 'boolean'})} END")
     judged = parsed.withColumn("payload", payload).withColumn("reason", F.expr(_REASON)).drop("payload")

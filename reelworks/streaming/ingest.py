@@ -57,7 +57,8 @@ EARLY_ROWS = {
 # The links of streamed movies that came before their dimension row. One that was stored already waits for that row too.
 WAITING_LINKS = Table("waiting_links", {**STACKED_COLUMNS, "was_stored": "boolean"}, key=tuple(STACKED_COLUMNS))
 
-STREAM_TABLES = (STREAMED_MOVIES, TAKEN_RESPONSES, OVERTAKEN_RESPONSES, EARLY_LINKS, WAITING_LINKS, *EARLY_ROWS.values())
+STREAM_TABLES = (STREAMED_MOVIES, TAKEN_RESPONSES, OVERTAKEN_RESPONSES, EARLY_LINKS, WAITING_LINKS)
+STREAM_TABLES += tuple(EARLY_ROWS.values())
 
 
 def start_movie_ingest(log: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:

@@ -72,7 +72,10 @@ def test_ingest_after_a_stop_inserts_everything_and_a_second_run_nothing(spark,
 def test_a_quarantined_link_is_released_when_its_person_arrives(spark, catalog):
     ingest.ingest(responses_of(spark, LOG), catalog, [2026])
     released = release_quarantined_links(responses_of(spark, [answer(20, "person", 32, {})]), catalog)
-    assert rows_of(released) == [(2, "genre", 21, 0, "waiting", None, None), (2, "person", 32, 1, "released", None, True)]
+    assert rows_of(released) == [
+        (2, "genre", 21, 0, "waiting", None, None),
+        (2, "person", 32, 1, "released", None, True),
+    ]
     assert rows_of(catalog.read(MOVIE_PEOPLE).join(catalog.read(PEOPLE), "person_id").select("person_id"))[-1] == (32,)
     assert rows_of(catalog.read(QUARANTINED_LINKS)) == [("genre", 2, 21, 0)]
 

@@ -151,7 +151,8 @@ def test_forecasts_from_stored_values_are_compared_with_fetched_ones(spark, cata
     errors = forecasts.verify_forecasts(responses, catalog.snapshot(), registry, str(tmp_path / "checked")).collect()
     expected = {(99, model, target, released[target]) for model in MODELS for target in ("revenue", "popularity")}
     assert {(row.movie_id, row.model, row.target, row.actual) for row in errors} == expected
-    served = dict(scoring.forecast_in_production(catalog.snapshot(), registry, "lr").select("target", "prediction").collect())
+    linear = scoring.forecast_in_production(catalog.snapshot(), registry, "lr")
+    served = dict(linear.select("target", "prediction").collect())
     assert all(row.error == served[row.target] - row.actual for row in errors if row.model == "lr")
     scores = spark.read.parquet(str(tmp_path / "checked" / "scores")).where("test_rmse IS NOT NULL")
     assert rows_of(scores.where("movies > 0").select("model", "target", "mae")) == sorted(
@@ -160,10 +161,11 @@ def test_forecasts_from_stored_values_are_compared_with_fetched_ones(spark, cata
 
 
 def test_errors_by_genre_come_from_test_rows_and_count_a_movie_in_each_of_its_genres(spark, tmp_path):
-    tables = catalog_at(spark, tmp_path, genres=[(5, "Drama")], movie_genres=[(1, 5), (2, 5), (3, 5), (3, 6)]).snapshot()
+    stored = catalog_at(spark, tmp_path, genres=[(5, "Drama")], movie_genres=[(1, 5), (2, 5), (3, 5), (3, 6)])
     rows = [("revenue", 1, 10.0, "test", 17.0), ("revenue", 2, 20.0, "test", 19.0), ("revenue", 3, 60.0, "train", 0.0)]
-    predictions = local_frame(spark, rows, "target string, movie_id long, label double, split string, prediction double")
-    assert rows_of(errors_by_genre(predictions, tables)) == [
+    schema = "target string, movie_id bigint, label double, split string, prediction double"
+    predictions = local_frame(spark, rows, schema)
+    assert rows_of(errors_by_genre(predictions, stored.snapshot())) == [
         ("revenue", 5, "Drama", 3, 30.0, 2, 5.0, 4.0, 3.0),
         ("revenue", 6, None, 1, 60.0, 0, None, None, None),
     ]
@@ -257,7 +259,7 @@ def test_a_weekly_chain_that_loses_its_lease_commits_nothing_more(spark, catalog
     assert catalog.snapshot().version == (stalls_in == "train_pairs") and not registry.pairs()
 
 
-def test_an_unfinished_weekly_run_is_resumed_in_any_week_and_a_finished_one_is_not(spark, catalog, registry, monkeypatch):
+def test_a_weekly_run_is_resumed_in_any_week_unless_it_has_finished(spark, catalog, registry, monkeypatch):
     stages = []
 
     def train(_, __, pairs):

@@ -24,7 +24,8 @@ def test_links_are_compared_only_where_a_stored_movie_has_an_answer(spark, tmp_p
 def test_ids_enter_leave_and_move_when_the_training_movies_change(spark, tmp_path):
     genres = [(1, 5), (1, 6), (2, 5), (3, 6), (3, 7), (4, 6)]
     links = stored_links(catalog_at(spark, tmp_path, movie_genres=genres).snapshot())
-    before, after = (frame(spark, MOVIES, [{"movie_id": key, **TRAINABLE} for key in keys]) for keys in ((1, 2), (3, 4)))
+    movies = frame(spark, MOVIES, [{"movie_id": key, **TRAINABLE} for key in (1, 2, 3, 4)])
+    before, after = movies.where("movie_id <= 2"), movies.where("movie_id > 2")
     assert rows_of(rank_drift(before, after, links)) == [
         ("genre_id", 5, 1, None, "left"),
         ("genre_id", 6, 2, 1, "moved"),
@@ -75,7 +76,7 @@ def test_ids_are_counted_per_country_and_month(spark, tmp_path):
 
 def test_a_rise_is_measured_between_the_last_readings_of_two_weeks(spark):
     readings = [(1, 0, 9), (1, 1, 2), (1, 2 * WEEK, 5), (2, WEEK, 1), (2, 2 * WEEK, 8), (3, 0, 7), (3, 2 * WEEK, 6)]
-    log = [answer(seq, "movie", key, {"popularity": value}, minute) for seq, (key, minute, value) in enumerate(readings)]
+    log = [answer(seq, "movie", key, {"popularity": x}, minute) for seq, (key, minute, x) in enumerate(readings)]
     monday = START.date() + timedelta(weeks=2)
     assert rows_of(changes.popularity_risers(responses_of(spark, log))) == [
         (monday, 1, 2, 8.0, 1.0, 7.0),
@@ -118,7 +119,10 @@ def test_repeated_keys_and_names_and_broken_references_in_csv_files_are_reported
 def test_gaps_are_counted_per_release_year(spark, tmp_path):
     movies = [{"movie_id": 1, **TRAINABLE}, {"movie_id": 2, **TRAINABLE, "revenue": 0.0}, {"movie_id": 3}]
     stored = catalog_at(spark, tmp_path, movies=movies, movie_genres=[(1, 5), (2, 5)], movie_people=[(1, 9, 1)])
-    assert rows_of(reports.completeness(stored.snapshot())) == [(0, 1, 1, 1, 1, 1, 1, 1, 0), (2015, 2, 1, 0, 0, 1, 2, 2, 1)]
+    assert rows_of(reports.completeness(stored.snapshot())) == [
+        (0, 1, 1, 1, 1, 1, 1, 1, 0),
+        (2015, 2, 1, 0, 0, 1, 2, 2, 1),
+    ]
 
 
 def test_crew_and_companies_are_condensed_per_training_movie(spark, tmp_path):
