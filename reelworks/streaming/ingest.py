@@ -80,7 +80,8 @@ def start_catalog_ingest(log: DataFrame, catalog: Catalog, every: str | None = N
 
 def pending_links(tables: Snapshot) -> DataFrame:
     """The stacked links that will be inserted as soon as their dimension row arrives."""
-    return _still_waiting(tables, tables.read(WAITING_LINKS)).where("NOT was_stored").select(*STACKED_COLUMNS)
+    waiting = _still_waiting(tables, tables.read(WAITING_LINKS))
+    return waiting.where("NOT was_stored").select(*STACKED_COLUMNS)
 
 
 def _insert_movies(change: Transaction, answers: DataFrame) -> DataFrame:
@@ -126,8 +127,7 @@ def _ingest_batch(change: Transaction, batch: DataFrame) -> None:
         *(partial(_keep_unstored_rows, change, responses, taken, dimension) for dimension in EARLY_ROWS),
     )
 
-    answered = {link: _ids_of(taken, link.dimension) for link in DETAILED_LINKS}
-    woken = change.keys(WAITING_LINKS).join(stacked_ids({GENRE_LINK: new_genres, **answered}), NAMED, "left_semi")
+    woken = _woken_links(change, taken, new_genres)
     early = change.read(EARLY_LINKS).join(new_movies, "movie_id", "left_semi")
     links = materialize(union_all([link_entries(new_movies), listed, early, woken]).distinct())
     added = add_links(change, links, lambda dimension, _: change.read(EARLY_ROWS[dimension]))
@@ -161,6 +161,15 @@ def _keep_unstored_rows(change: Transaction, responses: Responses, taken: DataFr
     change.append(EARLY_ROWS[dimension], rows.join(stored, dimension.id_column, "left_anti").distinct())
 
 
+def _woken_links(change: Transaction, taken: DataFrame, new_genres: DataFrame) -> DataFrame:
+    """The waiting links whose row this batch brings or, if another job has committed since the last, may be stored."""
+    undisturbed = change.notes.get(WAITING_LINKS.name) == change.version - 1
+    change.notes[WAITING_LINKS.name] = change.version
+    arrived = stacked_ids({GENRE_LINK: new_genres} | {link: _ids_of(taken, link.dimension) for link in DETAILED_LINKS})
+    waiting = change.keys(WAITING_LINKS)
+    return waiting.join(arrived if undisturbed else arrived.union(stored_ids(change)), NAMED, "left_semi")
+
+
 def _ids_of(taken: DataFrame, dimension: Table) -> DataFrame:
     return taken.where(F.col("entity") == DETAIL_ENTITIES[dimension]).selectExpr(f"request_id AS {dimension.id_column}")
 

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from reelworks import Catalog
 from reelworks.plans.landing import BAD_RESPONSES
+from reelworks.plans.tables import insert_absent
 from reelworks.schema import MOVIE_GENRES, MOVIE_KEYWORDS, MOVIE_PEOPLE, MOVIES, PEOPLE
 from reelworks.sources.logs import RESPONSE_LOG, stream_log
 from reelworks.streaming import ingest, monitors, refresh
@@ -114,6 +115,10 @@ def test_links_wait_across_restarts_until_both_their_ends_have_arrived(spark, tm
     assert catalog.read(BAD_RESPONSES).count() == 1 and catalog.read(ingest.OVERTAKEN_RESPONSES).isEmpty()
     assert len(catalog.snapshot().paths(ingest.WAITING_LINKS.name)) == 1
 
+    insert_absent(catalog, PEOPLE, {"person_id": 32})
+    deliver(ingest.start_catalog_ingest, catalog, [answer(50, "keyword", 41, {})])
+    assert rows_of(catalog.read(MOVIE_PEOPLE)) == [(2, key, 1) for key in (30, 31, 32, 33)]
+
 
 def test_a_late_answer_never_overwrites_a_newer_one_and_due_movies_stay_due(spark, tmp_path, deliver):
     movies = [{"movie_id": 1, **TRAINABLE}, {"movie_id": 2, **TRAINABLE}, {"movie_id": 3}]
