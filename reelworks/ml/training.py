@@ -57,21 +57,19 @@ class TrainingSet:
         (space, rows), profiles, cutoffs = run_together(
             tables.spark, encode, lambda: target_profile(movies).collect(), lambda: holdout_cutoffs(movies).collect()
         )
-        return cls(space, rows, {profile.target: profile for profile in profiles}, dict(cutoffs), partitions)
+        # The layout of the rows depends on ``partitions`` alone, which makes a fit repeatable on any cluster.
+        vectors = space.assemble(rows.repartition(partitions, "movie_id").sortWithinPartitions("movie_id"))
+        return cls(space, vectors, {profile.target: profile for profile in profiles}, dict(cutoffs), partitions)
 
     def require_samples(self, target: str) -> None:
         if self.profiles[target].n_samples < 2:
             raise TooFewSamples(f"{target} has {self.profiles[target].n_samples} samples; training needs at least two")
 
     def samples(self, target: str) -> DataFrame:
-        """``movie_id``, ``label``, ``split`` and the ``features`` vector of each movie that has the target.
-
-        The layout of the rows depends on ``partitions`` alone, which makes a fit repeatable on any cluster.
-        """
+        """``movie_id``, ``label``, ``split`` and the ``features`` vector of each movie that has the target."""
         self.require_samples(target)
-        rows = self.rows.dropna(subset=target).repartition(self.partitions, "movie_id").sortWithinPartitions("movie_id")
         label, split = F.col(target).alias("label"), split_name(self.cutoffs[target])
-        return self.space.assemble(rows).select("movie_id", label, split, "features")
+        return self.rows.dropna(subset=target).select("movie_id", label, split, "features")
 
     def fit(self, learner: Learner, target: str) -> TrainedModel:
         """Fit a learner on the target's train rows."""

@@ -29,12 +29,13 @@ def json_object(text: str, fields: Mapping[str, JsonType]) -> str:
     missing or of another JSON type is null and leaves the others intact.
     """
     apart = ", ".join(f"'{name}', {_field_alone(text, name, wanted)}" for name, wanted in fields.items())
-    last_resort = _bind(_parsed(text, {}), "bare", f"CASE WHEN {_is_whole('bare')} THEN named_struct({apart}) END")
-    as_variants = f"if({_is_whole('careful')}, {variant_struct(_item('careful'), fields)}, {last_resort})"
+    as_variants = f"if({_is_whole('careful')}, {variant_struct(_item('careful'), fields)}, named_struct({apart}))"
     careful = _bind(_parsed(text, dict.fromkeys(fields, "variant")), "careful", as_variants)
+    is_object = _bind(_parsed(text, {}), "bare", _is_whole("bare"))
     doubtful = " OR ".join([f"NOT ({_is_whole('quick')})", *_doubts(_item("quick"), fields)])
     declared = ", ".join(f"'{name}', {_item('quick')}.`{name}`" for name in fields)
-    return _bind(_parsed(text, fields), "quick", f"if({doubtful}, {careful}, named_struct({declared}))")
+    chosen = f"if({doubtful}, if({is_object}, {careful}, NULL), named_struct({declared}))"
+    return _bind(_parsed(text, fields), "quick", chosen)
 
 
 def with_json_object(rows: DataFrame, text: str, fields: Mapping[str, JsonType], name: str) -> DataFrame:

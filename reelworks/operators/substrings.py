@@ -26,7 +26,8 @@ class GramIndex:
         """With ``only_for``, grams that none of these searches has may be left out, so no others may be asked."""
         self._texts = texts
         self._holders = materialize(_text_grams(texts) if only_for is None else _wanted_grams(texts, only_for))
-        self._totals = materialize(self._holders.groupBy("gram").agg(F.count("*").alias("holders"), *_summary()))
+        totals = self._holders.groupBy("gram").agg(F.count("*").alias("holders"), *_summary())
+        self._totals = materialize(totals) if only_for is None else totals
 
     def summarize(self, searches: DataFrame) -> DataFrame:
         """For each distinct search with a match: ``parts``, the summed ``weight`` and the ``first_id`` of its texts.

@@ -45,7 +45,7 @@ def search_titles(movies: DataFrame, text: str) -> DataFrame:
 def answer_searches(calls: DataFrame, movies: DataFrame) -> DataFrame:
     """For every search call, the number of matching movies and the first of them. A call without words is 'invalid'."""
     searches = calls.where("route = 'search'").select("call_id", "query_text").distinct()
-    searches = searches.select("call_id", search_words(F.col("query_text")).alias("parts"))
+    searches = materialize(searches.select("call_id", search_words(F.col("query_text")).alias("parts")))
     worded = searches.where("size(parts) > 0")
     found = index_titles(movies, only_for=worded).summarize(worded).toDF("parts", "matches", "movie_id")
     found = found.join(movies.select("movie_id", "title"), "movie_id")

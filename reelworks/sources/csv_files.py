@@ -241,13 +241,15 @@ def _typed_records(records: DataFrame, layout: tuple[str, ...], table: Table) ->
             return f"cast(NULL AS {table.columns[column]})"
         return text_value(f"get(fields, {layout.index(column)})", table.columns[column])
 
-    text, names = F.col("record_text"), F.lit([name or None for name in layout])
+    text = F.col("record_text")
     unmarked = F.when(text.startswith(f'{BYTE_ORDER_MARK}"'), F.substr(text, F.lit(2))).otherwise(text)
     # Nothing is pushed through a generator, so each record is split once however often its fields are used.
-    fields = F.explode(F.array(F.expr(f"transform(written, field -> {field_text('field')})")))
-    split = records.withColumn("written", split_fields(unmarked)).withColumn("fields", fields)
-    marked_names = F.lit([BYTE_ORDER_MARK + layout[0], *(name or None for name in layout[1:])])
-    is_header = F.col("fields").eqNullSafe(names) | F.col("fields").eqNullSafe(marked_names)
+    split = records.withColumn("written", split_fields(unmarked)).selectExpr(
+        "*", f"explode(array(transform(written, field -> {field_text('field')}))) AS fields"
+    )
+    # The test of the first field spares nearly all records from being joined up again.
+    suspect = F.when(F.col("fields")[0].endswith(layout[0]), F.array_join("fields", ",", "")).otherwise(text)
+    is_header = suspect.isin(",".join(layout), BYTE_ORDER_MARK + ",".join(layout))
     fits = " AND ".join([f"size(fields) = {len(layout)}", *(f"{typed(key)} IS NOT NULL" for key in table.key)])
     return split.where(~is_header).selectExpr(
         "source AS _source",

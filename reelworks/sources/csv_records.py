@@ -68,22 +68,24 @@ def read_records(spark: SparkSession, locations: list[str], line_end: str) -> Da
 
     Where a stray quote has swallowed lines that then make no record, each of them is a record of its own.
     """
-    lines = spark.read.text(locations, lineSep=line_end).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.expr("_metadata.file_path || '@' || lpad(_metadata.file_block_start, 15, '0') AS source"),
-        F.monotonically_increasing_id().alias("record_no"),
-        F.col("value").alias("line"),
-        (F.col("value").contains('"') & F.col("value").rlike(_ENDS_IN_OPEN_FIELD)).alias("opens"),
+    lines = spark.read.text(locations, lineSep=line_end).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_path || '@' || lpad(_metadata.file_block_start, 15, '0') AS source",
+        "_metadata.file_block_length < _metadata.file_size AS is_split",
+        "monotonically_increasing_id() AS record_no",
+        "value AS line",
+        f"""contains(value, '"') AND value RLIKE r'{_ENDS_IN_OPEN_FIELD}' AS opens""",
     )
-    if lines.where("opens").count():
-        placed = _with_record_starts(lines)
+    (spans_parts,) = lines.where("opens").agg(F.some("is_split")).first()
+    if spans_parts is not None:
+        placed = _with_record_starts(lines, spans_parts)
         alone = placed.where("NOT continues AND NOT opens").select("source", "record_no", "line")
         lines = alone.union(_joined(placed.where("continues OR opens"), line_end))
     text = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record_text"
     return lines.selectExpr("source", "record_no", text).where("record_text <> ''")
 
 
-def _with_record_starts(lines: DataFrame) -> DataFrame:
+def _with_record_starts(lines: DataFrame, spans_parts: bool) -> DataFrame:
     """Add whether each line ``continues`` a quoted field, and the ``start`` of its record.
 
     A line either ends the same way whether or not it began inside quotes, or keeps that state, or flips it. So the
@@ -91,29 +93,35 @@ def _with_record_starts(lines: DataFrame) -> DataFrame:
     summed up in these terms, which tells the later parts how they begin.
     """
     in_part = Window.partitionBy("source").orderBy("record_no")
-    before_line = in_part.rowsBetween(Window.unboundedPreceding, -1)
-    before_part = Window.partitionBy("file").orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
     stays_open = ~F.col("line").contains('"') | F.concat(F.lit('"'), "line").rlike(_ENDS_IN_OPEN_FIELD)
-    lines = _with_state(lines.withColumn("resets", stays_open == F.col("opens")), before_line)
-
-    place = F.struct("source", "record_no")
+    lines = _with_state(lines.withColumn("resets", stays_open == F.col("opens")), in_part)
+    if spans_parts:
+        lines = lines.join(_part_beginnings(lines), "source")
+    else:
+        lines = lines.selectExpr("*", "false AS part_open", "NULL AS inherited")
+    own_start = F.max(F.expr("if(continues, NULL, struct(source, record_no))")).over(in_part)
+    lines = lines.selectExpr("*", "open <> (part_open AND NOT reset) AS continues")
+    return lines.withColumn("start", F.coalesce(own_start, "inherited"))
+
+
+def _part_beginnings(lines: DataFrame) -> DataFrame:
+    """Per ``source``: whether the part begins inside quotes, and where the last record before it starts."""
     parts = lines.groupBy("file", "source").agg(
-        F.some("resets").alias("resets"),
-        F.max_by(F.col("opens") != (F.col("open") & ~F.col("resets")), "record_no").alias("opens"),
-        F.max(F.when(~F.col("open"), F.col("record_no"))).alias("last_start_if_closed"),
-        F.max(F.when(F.col("open") != F.col("reset"), F.col("record_no"))).alias("last_start_if_open"),
+        F.expr("some(resets) AS resets"),
+        F.expr("max_by(opens <> (open AND NOT resets), record_no) AS opens"),
+        F.expr("max(record_no) FILTER (WHERE NOT open) AS last_start_if_closed"),
+        F.expr("max(record_no) FILTER (WHERE open <> reset) AS last_start_if_open"),
     )
-    last_start = F.expr("if(open, last_start_if_open, last_start_if_closed)")
-    parts = _with_state(parts, before_part).withColumn("record_no", last_start)
-    inherited = F.max(F.when(F.col("record_no").isNotNull(), place)).over(before_part)
-
-    lines = lines.join(parts.select("source", F.col("open").alias("part_open"), inherited.alias("inherited")), "source")
-    lines = lines.withColumn("continues", F.col("open") != (F.col("part_open") & ~F.col("reset")))
-    return lines.withColumn("start", F.coalesce(F.max(F.when(~F.col("continues"), place)).over(in_part), "inherited"))
+    in_file = Window.partitionBy("file").orderBy("source")
+    parts = _with_state(parts, in_file).withColumn("last", F.expr("if(open, last_start_if_open, last_start_if_closed)"))
+    last_start = F.expr("nvl2(last, struct(source, last AS record_no), NULL)")
+    inherited = F.max(last_start).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    return parts.select("source", F.col("open").alias("part_open"), inherited.alias("inherited"))
 
 
-def _with_state(rows: DataFrame, earlier: WindowSpec) -> DataFrame:
+def _with_state(rows: DataFrame, order: WindowSpec) -> DataFrame:
     """From each row's ``resets`` and ``opens``: whether the earlier rows ``reset`` the state, and leave it ``open``."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     counted = rows.withColumn("flips", F.count_if("opens").over(earlier))
     at_reset = F.max(F.when(F.col("resets"), F.col("flips"))).over(earlier)
     return counted.withColumn("at_reset", at_reset).selectExpr(

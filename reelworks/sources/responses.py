@@ -124,7 +124,10 @@ class ParsedResponses(Responses):
     def of(cls, log: DataFrame, earlier: Responses | None = None) -> ParsedResponses:
         """Parse ``log``. The good ones among ``earlier`` responses count too, but are parsed only when asked for."""
         whole = log.unionByName(earlier.log) if earlier else log
-        return cls(whole, materialize(parse_bodies(log)), earlier)
+        # A log of fewer splits than cores is cheap to spread, and would otherwise leave most of them idle.
+        cores = log.sparkSession.sparkContext.defaultParallelism
+        spread = log if log.rdd.getNumPartitions() >= cores else log.repartition(cores, "seq")
+        return cls(whole, materialize(parse_bodies(spread)), earlier)
 
     def bad(self) -> DataFrame:
         return self._parsed.where("reason IS NOT NULL").select(*_BAD_COLUMNS).distinct()

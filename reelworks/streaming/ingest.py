@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelworks.functions.rules import above_budget_limit
 from reelworks.operators.keyed import absent_from, first_per_key, union_all
-from reelworks.parallel import map_together, run_together
+from reelworks.parallel import run_together
 from reelworks.plans.extract import (
     DETAIL_ENTITIES,
     LINK_LISTS,
@@ -89,12 +89,13 @@ def _insert_movies(change: Transaction, answers: DataFrame) -> DataFrame:
     firsts = materialize(first_per_key(answers, MOVIES.key, ["seq"]))
     as_requests = ["'movie' AS entity", "movie_id AS request_id", "seq"]
     taken = change.read(STREAMED_MOVIES).selectExpr(*as_requests)
-    new, _ = run_together(
+    new = absent_from(firsts, change.keys(MOVIES), MOVIES.key)
+    run_together(
         change.spark,
-        lambda: materialize(absent_from(firsts, change.keys(MOVIES), MOVIES.key)),
+        lambda: change.append(MOVIES, new),
+        lambda: change.append(STREAMED_MOVIES, new),
         lambda: _report_overtaken(change, firsts.selectExpr(*as_requests), taken),
     )
-    map_together(change.spark, lambda table: change.append(table, new), (MOVIES, STREAMED_MOVIES))
     return new
 
 
