@@ -265,10 +265,10 @@ def _train(run: Run) -> DataFrame:
     return run.registry.report()
 
 
-@_command("tune", "--catalog", "--registry", "--model", "--target")
+@_command("tune", "--catalog", "--registry", "--model", "--target", "--partitions")
 def _tune(run: Run) -> DataFrame:
     """Search for better settings of a tree model, and save the best."""
-    return tuning.tune(run.catalog.snapshot(), run.registry, run.args.model, run.args.target)
+    return tuning.tune(run.catalog.snapshot(), run.registry, run.args.model, run.args.target, run.args.partitions)
 
 
 @_command("weekly", "--landing", "--catalog", "--registry", "--run-id", "--partitions")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import product
@@ -27,9 +28,10 @@ from reelworks.sources.links import stored_links
 
 logger = logging.getLogger(__name__)
 
-# How many tasks share a fit, unless the caller says otherwise; one for every few hundred thousand samples is plenty.
-# Spark seeds its row sampling per partition, so this is a setting of the model, and is saved with the others.
+# How many tasks share a fit, unless the caller says otherwise. Spark seeds its row sampling per partition, so this is a
+# setting of the model, and is saved with the others.
 PARTITIONS = 2
+_ADVISED_ROWS_PER_PARTITION = 500_000
 
 
 class TooFewSamples(ValueError):
@@ -57,6 +59,9 @@ class TrainingSet:
         (space, rows), profiles, cutoffs = run_together(
             tables.spark, encode, lambda: target_profile(movies).collect(), lambda: holdout_cutoffs(movies).collect()
         )
+        advised = math.ceil(max(profile.n_samples for profile in profiles) / _ADVISED_ROWS_PER_PARTITION)
+        if partitions < advised:
+            logger.warning("training in %d partitions; this many samples call for %d", partitions, advised)
         # The layout of the rows depends on ``partitions`` alone, which makes a fit repeatable on any cluster.
         vectors = space.assemble(rows.repartition(partitions, "movie_id").sortWithinPartitions("movie_id"))
         return cls(space, vectors, {profile.target: profile for profile in profiles}, dict(cutoffs), partitions)

@@ -222,6 +222,7 @@ def _read_files(spark: SparkSession, files: Sequence[CsvFile], table: Table) ->
     scans: list[tuple[tuple[str, ...], str, list[str]]] = []
     for file in files:
         layout = file.first_record if _is_header(file.first_record, table) else tuple(table.columns)
+        # The tilde sorts after whatever a record's source adds to its file's path.
         if not (scans and scans[-1][:2] == (layout, file.line_end) and scans[-1][2][-1] + "~" < file.location):
             scans.append((layout, file.line_end, []))
         scans[-1][2].append(file.location)
