@@ -34,7 +34,7 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = WINDOW, shard_passages: int = 8192, crowded_above: int = 256
+    docs: DataFrame, window: int = WINDOW, shard_passages: int = 8192, crowded_above: int = 1024
 ) -> DataFrame:
     """Cut from ``text`` each word in a run of ``window`` words that also starts anywhere else, in any document.
 
