@@ -17,7 +17,7 @@ from reelworks.llm.columns import NOT_SPACE, SPACE, unwrap, words_of, wrap
 from reelworks.llm.ordered import sum_before, with_prefix_sum
 from reelworks.scratch import as_lookup, materialize
 
-_RANGES_PER_PARTITION = 16
+_RANGES_PER_PARTITION = 2
 
 
 @dataclass(frozen=True)
