@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelworks.llm.columns import let
 from reelworks.llm.ordered import earlier_rows, in_ranges
-from reelworks.scratch import materialize
+from reelworks.scratch import materialize, short_lived_shuffles
 
 _MARKS = r"^[ \t]*>[> \t]*"
 _ATTRIBUTION = r"(?i)(wrote|writes|schrieb|a écrit|escribió) ?:\s*$"
@@ -34,11 +34,14 @@ def link_replies(messages: DataFrame) -> DataFrame:
     earliest. A null or empty text is a conversation alone, with an empty text. Other columns are ignored.
     """
     identity = F.struct("message_id", F.xxhash64("role", "text", F.isnull("role")).alias("checksum")).alias("node")
-    parsed = messages.select(identity, "role", _levels(F.coalesce(F.col("text"), F.lit(""))).alias("levels"))
-    parents = materialize(_trace_quotes(materialize(_passages(parsed))))
-    places = _chain_places(parents.groupBy("parent").agg(F.min("node").alias("node")))
-
-    own_texts = parsed.select("node", "role", F.col("levels")[0]["text"].alias("text")).distinct()
+    levels = messages.select(identity, "role", _levels(F.coalesce(F.col("text"), F.lit(""))).alias("levels"))
+    own_text, passages = F.col("levels")[0]["text"].alias("text"), _passages(F.col("levels")).alias("passages")
+    with short_lived_shuffles(messages.sparkSession):
+        parsed = materialize(levels.select("node", "role", own_text, passages))
+        parents = materialize(_trace_quotes(parsed.select("node", F.inline("passages"))))
+        places = _chain_places(parents.groupBy("parent").agg(F.min("node").alias("node")))
+
+    own_texts = parsed.drop("passages").distinct()
     linked = own_texts.join(parents.join(places, "node", "left"), "node", "left")
     return linked.select(
         F.coalesce("head", "node")["message_id"].alias("conversation_id"),
@@ -109,8 +112,8 @@ def _levels(text: Column) -> Column:
     return let(let(F.transform(lines, parse), without_attributions), by_depth)
 
 
-def _passages(parsed: DataFrame) -> DataFrame:
-    """``node``, ``depth``, ``passage`` (a hash) and its ``length``, ignoring case, punctuation and spacing.
+def _passages(levels: Column) -> Column:
+    """An array of ``depth``, ``passage`` (a hash) and its ``length``, ignoring case, punctuation and spacing.
 
     Lines survive trimming, and paragraphs survive rewrapping. A level followed by the next one tells apart equal short
     answers to different questions.
@@ -119,14 +122,20 @@ def _passages(parsed: DataFrame) -> DataFrame:
     def normalised(level: Column) -> Column:
         return level.withField("text", F.regexp_replace(F.lower(level["text"]), r"[^\p{L}\p{N}\n]+", ""))
 
-    def with_context(levels: Column) -> Column:
-        return F.transform(levels, lambda level, at: level.withField("context", F.get(levels, at + 1)["text"]))
+    def of_level(level: Column, deeper: Column) -> Column:
+        def described(span: Column) -> Column:
+            depth = level["depth"].alias("depth")
+            return F.struct(depth, F.xxhash64(span).alias("passage"), F.length(span).alias("length"))
+
+        in_context = F.concat(level["text"], F.lit(">"), deeper["text"])
+        spans = F.concat(F.split(level["text"], "\n"), F.split(level["text"], "\n\n"), F.array(in_context))
+        unwrapped = F.array_distinct(F.transform(spans, lambda span: F.replace(span, F.lit("\n"))))
+        return F.transform(F.filter(unwrapped, lambda span: (span != "") & ~span.startswith(">")), described)
+
+    def of_all(plain: Column) -> Column:
+        return F.flatten(F.transform(plain, lambda level, at: of_level(level, F.get(plain, at + 1))))
 
-    levels = parsed.select("node", F.inline(let(F.transform("levels", normalised), with_context)))
-    spans = F.concat(F.split("text", "\n"), F.split("text", "\n\n"), F.array(F.concat("text", F.lit(">"), "context")))
-    unwrapped = F.array_distinct(F.transform(spans, lambda span: F.replace(span, F.lit("\n"))))
-    passages = levels.select("node", "depth", F.explode(unwrapped).alias("span")).where("span RLIKE '^[^>]'")
-    return passages.select("node", "depth", F.xxhash64("span").alias("passage"), F.length("span").alias("length"))
+    return let(F.transform(levels, normalised), of_all)
 
 
 def _trace_quotes(passages: DataFrame) -> DataFrame:
