@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +29,18 @@ MAX_DISTANCE = 3
 MAX_TRIE_KEYS = 50_000
 
 _SEED = 42
+_HASHES_AT_ONCE = 1 << 14
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits set in over half of the shingles' XXH64 hashes, as a signed integer. Only A to Z are lower-cased."""
     words = text.lower().split()
-    shifted = (words[shift:] for shift in range(min(shingle_words, len(words))))
+    shifted = (islice(words, shift, None) for shift in range(min(shingle_words, len(words))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted, strict=False)), repeat(_SEED)), "<u8")
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    ones = np.zeros(64, np.int64)
+    for first in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _HASHES_AT_ONCE].view(np.uint8))
+        ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(ones > len(hashes) // 2).tobytes(), "little", signed=True)
 
 
