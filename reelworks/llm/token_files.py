@@ -17,6 +17,7 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,8 +109,8 @@ def _write_files(
 
     file_system, folder = _open(location)
     documents = encoded()
-    for first in documents:
-        name = f"tokens-{uuid.uuid4().hex}.zst"
+    for number, first in enumerate(documents):
+        name = f"tokens-{TaskContext.get().partitionId():06d}-{number:04d}-{uuid.uuid4().hex}.zst"
         with file_system.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=_BUFFER_BYTES) as stream:
             writer = FrameWriter(stream, vocabulary.id_type, level)
             for doc_id, ids in chain([first], documents):

@@ -55,7 +55,8 @@ def test_all_documents_come_back_in_id_order_from_many_files(spark, tmp_path, co
     assert unordered(found) == unordered((row[0], token_ids(row[1])) for row in rows)
     assert [row.doc_id for row in read] == sorted((row[0] for row in rows), key=lambda key: (key is None, key))
     assert [row.start for row in read] == np.cumsum([0, *(row.n_tokens for row in read[:-1])]).tolist()
-    assert files.manifest().count() > 20
+    names = [row.file for row in files.manifest().orderBy("start").collect()]
+    assert len(names) > 20 and names == sorted(names)
     with pytest.raises(FileExistsError):
         TokenFiles.write(docs, location, Vocabulary.load())
 
