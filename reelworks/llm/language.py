@@ -25,8 +25,8 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _FITTING_TASKS = 12
-# The regression value of "none of these languages". It outweighs the others only if next to no gram of a text is known.
-_UNKNOWN_VALUE = 0.005
+# A text of whose characters the landmarks have less than this share is probably in none of their languages.
+_FAMILIAR_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class LanguageModel:
         """Add ``lang_pred`` and ``score``, that language's share of the positive regression values, from ``text`` only.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned. One
-        in an unknown script scores near 0. Ties go to the first language in code point order. Every row is returned.
+        in an unknown script is marked down. Ties go to the first language in code point order. Every row is returned.
         """
         predict = text_function(docs.sparkSession, self._predict, "language string, score double")
         predicted = wrap(docs, predict(F.col("text")).alias("guess"))
@@ -76,13 +76,18 @@ class LanguageModel:
         readable = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         if self.languages and readable.any():
             blocks = Spectra.blocks(texts.filter(readable), self.longest_gram)
-            known = (block.known(self.vocabulary) for block in blocks)
-            values = np.concatenate([vectors @ self.weights[places] for vectors, places in known], dtype=np.float64)
-            positive = np.maximum(values, 0)
-            labels[readable] = np.array(self.languages, object)[values.argmax(axis=1)]
-            scores[readable] = positive.max(axis=1) / (positive.sum(axis=1) + _UNKNOWN_VALUE)
+            best, scores[readable] = map(np.concatenate, zip(*map(self._best_language, blocks), strict=True))
+            labels[readable] = np.array(self.languages, object)[best]
         return pa.StructArray.from_arrays([pa.array(labels, pa.string()), pa.array(scores)], ["language", "score"])
 
+    def _best_language(self, block: Spectra) -> tuple[np.ndarray, np.ndarray]:
+        vectors, places = block.known(self.vocabulary)
+        values = (vectors @ self.weights[places]).astype(np.float64)
+        positive = np.maximum(values, 0)
+        share = positive.max(axis=1) / np.maximum(positive.sum(axis=1), np.finfo(np.float64).tiny)
+        familiarity = np.minimum(block.share_of_known_characters(self.vocabulary) / _FAMILIAR_SHARE, 1)
+        return values.argmax(axis=1), share * familiarity
+
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The rows, unchanged, whose language is determined with a score of at least ``min_score``.

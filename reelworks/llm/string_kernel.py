@@ -16,8 +16,10 @@ import pyarrow.compute as pc
 
 from reelworks.llm.batches import text_chunks
 
-_BUCKET_BITS = 20
-BUCKETS = 1 << _BUCKET_BITS
+# Single characters take the first buckets, and longer grams the others.
+_CHARACTER_BUCKETS = 1 << 16
+_HASH_BITS = 20
+BUCKETS = _CHARACTER_BUCKETS + (1 << _HASH_BITS)
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BLOCK_BYTES = 1 << 17
@@ -61,7 +63,8 @@ class Spectra:
         for shift in range(min(longest, len(characters))):
             count = len(characters) - shift
             hashes = (hashes[:count] + characters[shift:]) * _MULTIPLIER
-            np.copyto(buckets[shift, :count], hashes >> (32 - _BUCKET_BITS), where=left[:count] > shift)
+            numbers = _CHARACTER_BUCKETS + (hashes >> (32 - _HASH_BITS)) if shift else characters % _CHARACTER_BUCKETS
+            np.copyto(buckets[shift, :count], numbers, where=left[:count] > shift)
 
         seen = np.zeros(BUCKETS + 1, bool)
         seen[buckets] = seen[BUCKETS] = True
@@ -74,11 +77,16 @@ class Spectra:
 
     def known(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The texts as unit vectors, cut down to the grams in a sorted vocabulary, and those grams' places in it."""
-        places = np.minimum(np.searchsorted(vocabulary, self.grams), len(vocabulary) - 1)
-        shared = vocabulary[places] == self.grams
+        places, shared = _find(self.grams, vocabulary)
         norms = np.sqrt(np.count_nonzero(self.present, axis=1, keepdims=True), dtype=np.float32)
         return self.present.compress(shared, axis=1) / norms, places[shared]
 
+    def share_of_known_characters(self, vocabulary: np.ndarray) -> np.ndarray:
+        """For each text, the share of its distinct characters that the vocabulary has."""
+        characters = np.searchsorted(self.grams, _CHARACTER_BUCKETS)
+        present, (_, shared) = self.present[:, :characters], _find(self.grams[:characters], vocabulary)
+        return (present & shared).sum(axis=1) / present.sum(axis=1)
+
 
 @dataclass(frozen=True)
 class Landmarks:
@@ -114,3 +122,9 @@ class Landmarks:
 
     def _presence(self, places: np.ndarray | slice) -> np.ndarray:
         return np.unpackbits(self.bits[places], axis=1, count=len(self.norms)).astype(np.float32)
+
+
+def _find(grams: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each gram's place in a sorted vocabulary, and whether it is really there."""
+    places = np.minimum(np.searchsorted(vocabulary, grams), len(vocabulary) - 1)
+    return places, vocabulary[places] == grams
