@@ -1,5 +1,7 @@
 """Every command, run in the order in which a team would use them."""
 
+from datetime import date
+
 import pytest
 
 from reelworks import Catalog, CsvFolder
@@ -7,7 +9,7 @@ from reelworks.cli import main, parse_years
 from reelworks.plans.serving import movie_records
 from reelworks.schema import MOVIE_PEOPLE, MOVIES
 from reelworks.sources.logs import CALL_LOG, RESPONSE_LOG
-from tests.builders import catalog_at, write_rows
+from tests.builders import answer, catalog_at, page, write_rows
 from tests.support import rows_of
 from tests.test_ingest import LOG
 from tests.test_models import RELEASED, UPCOMING
@@ -74,6 +76,8 @@ def test_models_are_trained_and_used(spark, run, tmp_path, few_trees):
     assert "Sequel" in run("answer-calls @calls @catalog @registry") and "Sequel" in run("in-production @catalog")
     run("stream-answers @calls @catalog @registry")
     assert run("sql @catalog", "SELECT * FROM prediction_answers").count("Sequel") == 1
+    unstored = [page(50, date(2026, 1, 1), 200), answer(51, "movie", 200, {"title": "New", "budget": 9e6})]
+    write_rows(tmp_path / "landing" / "more.parquet", RESPONSE_LOG, unstored)
     assert "New" in run("forecast-new @landing @catalog @registry @to --model lr")
     assert "test_rmse" in run("verify @landing @catalog @registry", f"--to={tmp_path / 'verified'}")
     movie_records(Catalog(spark, str(tmp_path / "catalog")).snapshot()).write.parquet(str(tmp_path / "records"))
