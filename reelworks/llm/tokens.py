@@ -20,7 +20,7 @@ from reelworks.llm.batches import text_chunks
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 16 << 20
 _LIBRARY_CALL_BYTES = 64 << 10
 _WORDS_PER_LINE = 64
 
@@ -53,7 +53,10 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text. A null text is empty."""
-        return _encoder(self).encode(texts)
+        encoded = _encoder(self).encode(texts)
+        # Workers outlive their tasks, and Arrow would hold on to the freed buffers all that time.
+        pa.default_memory_pool().release_unused()
+        return encoded
 
 
 class _Encoder:
