@@ -1,4 +1,4 @@
-"""An FM-index over word numbers that advances many backward searches in step (Ferragina and Manzini, 2000)."""
+"""A compressed FM-index over word numbers that runs many backward searches in step (Ferragina and Manzini, 2000)."""
 
 from __future__ import annotations
 
@@ -29,24 +29,45 @@ class BitVector:
 class WaveletTree:
     """A sequence as one bit vector per level of a wavelet tree, in the pointerless matrix layout.
 
-    Each level sorts the symbols stably by one more bit, lowest first, so the leaves come in the order of the symbols.
+    The tree has the shape of a prefix code: a frequent symbol leaves it after few levels. The levels so hold at most
+    one bit per symbol more than the sequence's entropy (Claude, Navarro and Ordóñez, 2015).
     """
 
     def __init__(self, symbols: np.ndarray):
+        counts = np.bincount(symbols)
+        self._codes, self._depths = _prefix_code(counts)
         self._levels: list[tuple[BitVector, int]] = []
-        for level in range(int(symbols.max()).bit_length()):
-            bits = (symbols >> level & 1).astype(bool)
-            zeros = symbols.compress(~bits)
+        self.n_bits = 0
+        # A one above the last bit of each code shows where it ends.
+        codes = (self._codes | np.int64(1) << self._depths).take(symbols)
+        while len(codes):
+            bits = (codes & 1).astype(bool)
+            zeros = codes.compress(~bits)
             self._levels.append((BitVector(bits), len(zeros)))
-            symbols = np.concatenate([zeros, symbols.compress(bits)])
+            self.n_bits += len(bits)
+            codes = np.concatenate([zeros, codes.compress(bits)]) >> 1
+            codes = codes[: np.count_nonzero(codes > 1)]
+        self._leaf_shifts = np.cumsum(counts) - counts - self._descend(np.arange(len(counts)), np.zeros_like(counts))
 
     def sorted_rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """For each symbol, the number of smaller ones anywhere plus the number of equal ones before its position."""
-        for level, (bits, zeros) in enumerate(self._levels):
-            ones = bits.rank(positions)
-            left = positions - ones
-            positions = left + (symbols >> level & 1) * (zeros + ones - left)
-        return positions
+        return self._descend(symbols, positions) + self._leaf_shifts.take(symbols)
+
+    def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Follow each position to its symbol's leaf. With the deepest first, those still on their way are a slice."""
+        depths = self._depths.take(symbols)
+        order = np.argsort(-depths, kind="stable")
+        codes, moved = self._codes.take(symbols.take(order)), positions.take(order, axis=-1)
+        moved[..., np.count_nonzero(depths) :] = 0
+        on_their_way = len(symbols) - np.cumsum(np.bincount(depths))[:-1]
+        for level, count in enumerate(on_their_way):
+            (bits, zeros), moving = self._levels[level], moved[..., :count]
+            ones = bits.rank(moving)
+            moving -= ones
+            moving += (codes[:count] >> level & 1) * (zeros + ones - moving)
+        arrived = np.empty_like(moved)
+        arrived[..., order] = moved
+        return arrived
 
 
 class FMIndex:
@@ -80,6 +101,26 @@ class FMIndex:
         return lengths
 
 
+def _prefix_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol's Shannon code, first bit lowest, and its length, which is 0 for one that does not occur.
+
+    A level lists the 0-children of all inner nodes above it, then their 1-children. Leaves take its last places, so
+    the symbols that end there can be cut off without moving the others.
+    """
+    depths = np.zeros(len(counts), np.int8)
+    depths[counts > 0] = np.maximum(np.ceil(np.log2(counts.sum() / counts[counts > 0])), 1)
+    inner = [1]
+    for leaves in np.bincount(depths)[1:]:
+        inner.append(2 * inner[-1] - leaves)
+    codes, nodes = np.zeros((2, len(counts)), np.int64)
+    for depth in range(len(inner) - 1, 0, -1):
+        nodes[depths == depth] = np.arange(inner[depth], 2 * inner[depth - 1])
+        bits = nodes >= inner[depth - 1]
+        nodes -= bits * inner[depth - 1]
+        codes = codes << 1 | bits
+    return codes, depths
+
+
 def _suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Prefix doubling, on the suffixes that are still tied. Separators sort first and by position."""
     suffixes = np.argsort(symbols, kind="stable")

@@ -8,7 +8,7 @@ import pytest
 
 from reelworks.llm import queries
 from reelworks.llm.arrays import Words
-from reelworks.llm.fm_index import SEPARATOR, FMIndex
+from reelworks.llm.fm_index import SEPARATOR, FMIndex, WaveletTree
 from reelworks.llm.passages import Passages
 from reelworks.llm.repeats import remove_repeats
 from tests.llm.corpus import (
@@ -42,6 +42,20 @@ def tangled_texts(rng, window):
     return [*texts, "x " * window, "y " * (window + 1), " ".join(rng.choices("ab", k=300))]
 
 
+@pytest.mark.parametrize(
+    "symbols",
+    [[0], [3] * 64, [0, 1, 2, 3] * 32, [9, 0, 0, 4], np.random.default_rng(1).zipf(1.5, 700) % 300],
+    ids=["alone", "constant", "even", "gaps in the alphabet", "skewed"],
+)
+def test_the_wavelet_tree_counts_exactly_and_stays_within_a_bit_of_the_entropy(symbols):
+    symbols = np.array(symbols)
+    tree, counts = WaveletTree(symbols), np.bincount(symbols)
+    asked, positions = np.indices((len(counts), len(symbols) + 1)).reshape(2, -1)
+    expected = [np.cumsum([np.sum(symbols < symbol), *(symbols == symbol)]) for symbol in range(len(counts))]
+    assert np.array_equal(tree.sorted_rank(asked, positions), np.concatenate(expected))
+    assert tree.n_bits <= np.log2(len(symbols) / counts[symbols]).sum() + len(symbols)
+
+
 def test_matching_statistics_equal_those_found_by_counting():
     rng = random.Random(1)
     passages = [rng.choices(range(1, 6), k=rng.randint(1, 25)) for _ in range(30)]
