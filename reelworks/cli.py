@@ -97,7 +97,7 @@ _ARGUMENTS = {
     "--targets": {"nargs": "+", "choices": TARGETS, "default": TARGETS},
     "--scaling": {"choices": scoring.SCALINGS, "default": "fixed"},
     "--run-id": {"help": "name of the run to start or continue; default: the last unfinished one"},
-    "--partitions": {"type": int, "default": training.PARTITIONS, "help": "tasks per fit; saved with the model"},
+    "--partitions": {"type": int, "help": "tasks per fit, by default as the samples call for; saved with the model"},
     "--records": {"required": True, "help": "Parquet files of movie records with their id lists"},
     "--every": {"help": "keep running, with a batch at this interval, such as '10 minutes'; default: catch up and end"},
     "--files-per-batch": {"type": int},

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from reelworks.ml.learners import MODELS
 from reelworks.ml.registry import ModelRegistry
 from reelworks.ml.samples import TARGETS
-from reelworks.ml.training import PARTITIONS, TrainingSet, train_pairs
+from reelworks.ml.training import TrainingSet, train_pairs
 from reelworks.plans.refresh import refresh_catalog
 from reelworks.scratch import scratch_scope
 from reelworks.sources.catalog import Catalog
@@ -35,7 +35,7 @@ def refresh_and_retrain(
     registry: ModelRegistry,
     run_id: str | None = None,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
-    partitions: int = PARTITIONS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Run the stages refresh, lr, rf and xgb in turn, and return the registry's latest records.
 
