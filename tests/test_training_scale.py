@@ -1,5 +1,7 @@
 """How fits are spread over tasks and over time as the catalogue grows."""
 
+import time
+
 import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
@@ -38,6 +40,23 @@ def fits(monkeypatch):
     return given
 
 
+@pytest.fixture
+def overlaps(monkeypatch):
+    """For each fit on a cluster of twelve cores, how many were running when it began. Each fit stops soon after."""
+    running, counts = [], []
+
+    def record(*_):
+        running.append(None)
+        counts.append(len(running))
+        time.sleep(0.5)
+        running.pop()
+        raise Stopped
+
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 12)
+    monkeypatch.setattr(Estimator, "fit", record)
+    return counts
+
+
 def test_fits_read_stored_vectors_instead_of_assembling_them_again(spark, catalog):
     samples = training.TrainingSet.prepare(catalog.snapshot()).samples("revenue")
     stored = spark.read.parquet(*samples.inputFiles())
@@ -53,3 +72,21 @@ def test_a_search_spreads_each_whole_fold_by_its_size(spark, catalog, counted_as
     with pytest.raises(Stopped):
         models.tune_forest(spark, catalog.root.location)
     assert fits == {(12, 8)}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.forecast_unstored_movies,
+    ],
+)
+def test_a_query_spreads_all_train_rows_by_their_number(spark, catalog, counted_as_large, fits, query):
+    with pytest.raises(Stopped):
+        query(spark, catalog.root.location)
+    assert fits == {(24, 16)}
+
+
+def test_large_fits_take_turns(spark, catalog, counted_as_large, overlaps):
+    with pytest.raises(Stopped):
+        models.forecast_unstored_movies(spark, catalog.root.location)
+    assert overlaps == [1, 1, 1]
