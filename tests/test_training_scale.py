@@ -7,7 +7,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from reelworks.ml import training
-from reelworks.queries import models
+from reelworks.queries import models, streams
 from reelworks.sources.logs import CALL_LOG, RESPONSE_LOG
 from tests.builders import TRAINABLE, Stopped, catalog_at, write_rows
 
@@ -81,6 +81,7 @@ def test_a_search_spreads_each_whole_fold_by_its_size(spark, catalog, counted_as
         models.forest_feature_importance,
         models.train_forest,
         models.predict_calls,
+        streams.stream_predict_calls,
     ],
 )
 def test_a_query_spreads_all_train_rows_by_their_number(spark, catalog, counted_as_large, fits, query):
