@@ -83,6 +83,7 @@ def test_a_search_spreads_each_whole_fold_by_its_size(spark, catalog, counted_as
         models.predict_calls,
         streams.stream_predict_calls,
         models.train_all_models,
+        models.verify_forecasts,
     ],
 )
 def test_a_query_spreads_all_train_rows_by_their_number(spark, catalog, counted_as_large, fits, query):
