@@ -86,6 +86,7 @@ def test_a_search_spreads_each_whole_fold_by_its_size(spark, catalog, counted_as
         models.verify_forecasts,
         models.weekly_refresh_and_retrain,
         models.prediction_error_by_genre,
+        models.score_catalog,
     ],
 )
 def test_a_query_spreads_all_train_rows_by_their_number(spark, catalog, counted_as_large, fits, query):
