@@ -88,6 +88,7 @@ def test_a_search_spreads_each_whole_fold_by_its_size(spark, catalog, counted_as
         models.prediction_error_by_genre,
         models.score_catalog,
         models.forecast_in_production,
+        models.train_boosted,
     ],
 )
 def test_a_query_spreads_all_train_rows_by_their_number(spark, catalog, counted_as_large, fits, query):
