@@ -101,3 +101,9 @@ def test_large_fits_take_turns(spark, catalog, counted_as_large, overlaps):
     with pytest.raises(Stopped):
         models.forecast_unstored_movies(spark, catalog.root.location)
     assert overlaps == [1, 1, 1]
+
+
+def test_a_large_search_fits_every_fold_but_not_all_at_once(spark, catalog, counted_as_large, overlaps):
+    with pytest.raises(Stopped):
+        models.tune_boosted(spark, catalog.root.location)
+    assert len(overlaps) == 6 and max(overlaps) <= 3
